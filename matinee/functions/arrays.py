@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -15,12 +16,12 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return to_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
 
 
-def to_lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
+def to_lists(values: pa.Array, lengths: ArrayLike) -> pa.Array:
     """Values cut into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(boundaries(lengths).astype(np.int32), values)
 
 
-def boundaries(lengths: np.ndarray) -> np.ndarray:
+def boundaries(lengths: ArrayLike) -> np.ndarray:
     """Where consecutive runs of the given lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

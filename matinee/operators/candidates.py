@@ -1,6 +1,6 @@
 """Candidate films that outside recommenders proposed. A list is one user's candidates from one recommender."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import highest_first, is_finite, scaled_between
@@ -11,6 +11,7 @@ from matinee.operators.ranking import top_k_per_group, with_position
 from matinee.sources.tables import stored
 
 LIST = ("user_id", "recommender")
+LONGEST_SORTED_LIST = 50_000
 
 
 def clean_candidates(scores: DataFrame) -> DataFrame:
@@ -19,21 +20,18 @@ def clean_candidates(scores: DataFrame) -> DataFrame:
     return usable.groupBy(*LIST, "movie_id").agg(F.max("score").alias("score"))
 
 
-def rank_candidates(entries: DataFrame) -> DataFrame:
-    """Every entry's ``rank`` in its list, and its score scaled to the list's range.
+def rank_candidates(scores: DataFrame) -> DataFrame:
+    """The entries of stored raw ``scores``, each with its ``rank`` in its list and its score scaled to the list's range.
 
-    There is no cut-off, so a list may be of any length. All entries are therefore numbered in one range-partitioned
-    sort, and a rank is the distance from the list's first entry.
+    There is no cut-off, so a list may be of any length. Those too long for one task are ranked by a sort that
+    spans many.
     """
-    placed = with_position(entries, [*LIST, *_best_first()], "position")
-    lists = placed.groupBy(*LIST).agg(
-        F.expr("min(position) AS start"), F.expr("min(score) AS low"), F.expr("max(score) AS high")
-    )
-    return lookup(placed, stored(lists), LIST).select(
-        *entries.columns,
-        scaled_between("score", "low", "high", F.expr("high > low")).alias("scaled_score"),
-        F.expr("int(position - start + 1) AS rank"),
-    )
+    long_lists = stored(scores.groupBy(*LIST).count().where(f"count > {LONGEST_SORTED_LIST}").select(*LIST))
+    ranked = _rank_within_tasks(lookup(scores, long_lists, LIST, "left_anti"))
+    if not long_lists.isEmpty():
+        ranked = ranked.unionByName(_rank_across_tasks(lookup(scores, long_lists, LIST, "left_semi")))
+    scaled = scaled_between("score", "low", "high", F.expr("high > low")).alias("scaled_score")
+    return ranked.select(*LIST, "movie_id", "score", scaled, "rank")
 
 
 def top_candidates(entries: DataFrame, k: int) -> DataFrame:
@@ -62,5 +60,22 @@ def rerank_by_feedback(entries: DataFrame, movies: DataFrame, feedback: Feedback
     return best.select(*LIST, "rank", "movie_id", "boost", "personal_score")
 
 
+def _rank_within_tasks(scores: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*LIST).orderBy(*_best_first())
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return clean_candidates(scores.repartition(*LIST)).withColumns(
+        {"rank": F.row_number().over(in_order), "low": F.min("score").over(whole), "high": F.max("score").over(whole)}
+    )
+
+
+def _rank_across_tasks(scores: DataFrame) -> DataFrame:
+    placed = with_position(clean_candidates(scores), [*LIST, *_best_first()], "position")
+    lists = placed.groupBy(*LIST).agg(
+        F.min("position").alias("start"), F.min("score").alias("low"), F.max("score").alias("high")
+    )
+    ranked = lookup(placed, stored(lists), LIST).withColumn("rank", F.expr("int(position - start + 1)"))
+    return ranked.drop("position", "start")
+
+
 def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("movie_id")]

@@ -6,38 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from matinee.session import task_slots
+from matinee.session import splits_skewed_joins, task_slots
 from matinee.sources.tables import stored
 
 ROWS_PER_LANE = 25_000
+SAMPLES_PER_LANE = 50
 MAX_HOT_KEYS = 1_000
-SMALL_SCAN_BYTES_PER_TASK = 4 << 20
+SMALL_SCAN_BYTES_PER_TASK = 2 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which any key may be very frequent, to a ``table`` with few rows per key.
 
     The table is broadcast if its size is within the session's broadcast threshold. Otherwise both sides are
-    shuffled, with each hot key dealt out over several lanes and its table rows copied to each of them.
+    shuffled and hot keys are split: by adaptive execution if the session guarantees that, or else by salting,
+    which costs an extra pass over the rows.
 
     The table should be stored, or be a projection, filter or aggregate of a stored one, so that its size is
     known. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if _size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+    spark, keys = rows.sparkSession, [keys] if isinstance(keys, str) else list(keys)
+    if _size_in_bytes(table) <= spark._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(rows, keys)
-    if hot.isEmpty():
-        return rows.join(table.hint("merge"), keys, how)
-
-    def with_lanes(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
-        return marked.fillna(1, "_lanes")
-
-    # The lane follows from the row's values, so a task that is run again sends every row the same way.
-    dealt = with_lanes(rows).select(*rows.columns, F.pmod(F.hash(*rows.columns), "_lanes").alias("_lane"))
-    copied = with_lanes(table).select(*table.columns, F.expr("explode(sequence(0, _lanes - 1)) AS _lane"))
-    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    rows, table = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, table))
+    if splits_skewed_joins(spark):
+        # Spark splits a partition only if both sides come straight from a shuffle. The extra key sees to that.
+        return rows.join(table.hint("merge"), [*keys, "_key"], how).drop("_key")
+    return _salted_join(rows, table, keys, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -47,18 +42,28 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def cogroup_tiles(left: DataFrame, right: DataFrame, tiles: int) -> PandasCogroupedOps:
-    """Bring together the rows of two tables that have the same ``tile``, numbered from 0, each tile in its own task."""
+    """Bring together the rows of two tables with the same ``tile``, numbered from 0, each tile in its own task."""
     # New column identities keep the sides apart when both come from one table.
     sides = [side.toDF(*side.columns).repartitionById(tiles, "tile").groupBy("tile") for side in (left, right)]
     return sides[0].cogroup(sides[1])
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Lane counts for the most frequent keys. Any key left out holds under a thousandth of the rows."""
-    most_lanes = 8 * task_slots(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().where(f"count > {ROWS_PER_LANE}")
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return stored(hottest.selectExpr("_key", f"int(least(ceil(count / {ROWS_PER_LANE}), {most_lanes})) AS _lanes"))
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal each hot key's rows over several lanes, and copy its table rows to each of them."""
+    hot = F.broadcast(_hot_keys(rows))
+    dealt, copied = (side.join(hot, "_key", "left").drop("_key").fillna(1, "_lanes") for side in (rows, table))
+    # The lane follows from the row's values, so a task that is run again sends every row the same way.
+    dealt = dealt.withColumn("_lane", F.pmod(F.hash(*dealt.columns), "_lanes")).drop("_lanes")
+    copied = copied.withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))")).drop("_lanes")
+    return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
+
+def _hot_keys(rows: DataFrame) -> DataFrame:
+    """Lane counts for the keys that are most frequent in a sample. Any other holds under a thousandth of the rows."""
+    sample = rows.select("_key").sample(min(1.0, SAMPLES_PER_LANE / ROWS_PER_LANE), seed=0)
+    counts = sample.groupBy("_key").count().where(f"count > {SAMPLES_PER_LANE}")
+    lanes = f"int(least(ceil(count / {SAMPLES_PER_LANE}), {8 * task_slots(rows.sparkSession)})) AS _lanes"
+    return stored(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr("_key", lanes))
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import places_in, to_matrix, to_vectors
-from matinee.operators.joins import cogroup_tiles, lookup
+from matinee.functions.numbers import highest_first
+from matinee.operators.joins import cogroup_tiles
 from matinee.session import concurrently, task_slots
 from matinee.sources.tables import stored
 
@@ -47,13 +48,14 @@ class LatentSpace:
     @classmethod
     def fit(cls, postings: DataFrame, most_dims: int = MOST_DIMS) -> "LatentSpace":
         """Fit the space to the stored rows of ``ngram_tfidf``."""
-        spark, tiles = postings.sparkSession, _tile_count(postings)
+        spark = postings.sparkSession
         vocabulary = postings.groupBy("term").agg(F.expr("sum(weight * weight) AS energy"))
-        terms, films, heavy = concurrently(
+        tiles, terms, films, heavy = concurrently(
             spark,
+            lambda: _tile_count(postings),
             vocabulary.count,
             postings.select("movie_id").distinct().count,
-            vocabulary.orderBy(F.round("energy", 9).desc(), "term").limit(HEAVY_TERMS).select("term").toArrow,
+            vocabulary.orderBy(*highest_first("energy", tie="term")).limit(HEAVY_TERMS).select("term").toArrow,
         )
         dims = min(most_dims, terms, max(LEAST_DIMS, terms - 1))
         energies, heavy_axes = _leading_eigenpairs(_heavy_gram(postings, heavy, tiles), dims + SPARE_AXES)
@@ -62,16 +64,16 @@ class LatentSpace:
         else:
             start = _starting_axes(vocabulary, heavy, heavy_axes)
             energies, axes = _iterate(postings, start, energies[:dims].sum(), dims, tiles)
-        return cls(stored(axes), np.sqrt(energies[:dims]), films)
+        return cls(axes, np.sqrt(energies[:dims]), films)
 
     def project(self, movies: DataFrame, postings: DataFrame) -> DataFrame:
         """Every film's unit-length ``vec`` of ``dims`` numbers, and the share of its row that it has ``captured``."""
         dims = len(self.singular_values)
         schema = "movie_id BIGINT, captured DOUBLE, vec ARRAY<DOUBLE>"
         vectors = _per_tile(postings, self.axes, _tile_count(postings), _unit_projections, schema)
-        return movies.join(vectors.hint("merge"), "movie_id", "left").selectExpr(
-            "movie_id", f"{dims} AS dims", "coalesce(captured, 0D) AS captured", f"coalesce(vec, array_repeat(0D, {dims})) AS vec"
-        )
+        without_terms = movies.join(postings.select("movie_id").distinct(), "movie_id", "left_anti")
+        zeros = without_terms.selectExpr("movie_id", "0D AS captured", f"array_repeat(0D, {dims}) AS vec")
+        return vectors.unionByName(zeros).selectExpr("movie_id", f"{dims} AS dims", "captured", "vec")
 
     def spectrum(self) -> DataFrame:
         """Each ``component``'s singular value, and the share of all rows' energy captured up to it."""
@@ -99,7 +101,7 @@ def _starting_axes(vocabulary: DataFrame, heavy: pa.Table, heavy_axes: np.ndarra
     exact = F.broadcast(vocabulary.sparkSession.createDataFrame(heavy.append_column("exact", to_vectors(heavy_axes))))
     random = f"transform(sequence(1, {RANDOM_AXES}), axis -> if(exact IS NULL, sign(xxhash64(term, axis)), 0D))"
     axes = f"concat(coalesce(exact, array_repeat(0D, {heavy_axes.shape[1]})), {random}) AS axes"
-    return stored(vocabulary.join(exact, "term", "left").selectExpr("term", axes))
+    return vocabulary.join(exact, "term", "left").selectExpr("term", axes)
 
 
 def _iterate(postings: DataFrame, axes: DataFrame, captured: float, dims: int, tiles: int) -> tuple[np.ndarray, DataFrame]:
@@ -162,7 +164,8 @@ def _per_tile(
 ) -> DataFrame:
     """Run ``compute`` on each tile of films, with the axes rows of just those terms that the tile uses."""
     rows = _with_tile(postings.select("movie_id", "term", "weight"), tiles)
-    used = lookup(rows.select("tile", "term").distinct(), axes, "term")
+    # However common a term is, it is asked for once per tile.
+    used = rows.select("tile", "term").distinct().hint("merge").join(axes, "term")
     return cogroup_tiles(rows, used, tiles).applyInArrow(compute, schema)
 
 

@@ -13,7 +13,7 @@ from matinee.functions.arrays import to_matrix, to_vectors
 from matinee.operators.joins import lookup
 from matinee.operators.nearest import tiles
 from matinee.operators.nearest.cells import SCORES_AT_A_TIME, ceilings, most_promising, partition, probe
-from matinee.operators.nearest.tiles import SLACK, Search, fits_one_tile, nearest_others
+from matinee.operators.nearest.tiles import SLACK, ScoreRows, Search, fits_one_tile, nearest_others
 from matinee.sources.tables import stored
 
 CELLS_PER_TILE = 8
@@ -32,7 +32,7 @@ def unit_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFra
 
 def best_matches(queries: DataFrame, targets: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
     """Exactly the ``k`` targets with the highest dot product for each query, less its ``excluded`` ones."""
-    search = Search(_score_rows, k, cosines=False)
+    search = Search(_scorer, k, cosines=False)
     if fits_one_tile(targets):
         return search.everywhere(queries, targets, excluded)
     return _search_bounded_cells(search, queries, targets, excluded)
@@ -44,7 +44,7 @@ def approximate_best_matches(queries: DataFrame, targets: DataFrame, k: int) ->
     Queries that point the same way rank targets alike. They are clustered by direction, each cluster's centre
     draws up a shortlist, and a query scores only that of its own cluster.
     """
-    search = Search(_score_rows, k, cosines=False)
+    search = Search(_scorer, k, cosines=False)
     if queries.isEmpty():
         return search.everywhere(queries, targets.limit(0))
     cells, directions = partition(stored(unit_vectors(queries, "id", "vec")), isqrt)
@@ -56,12 +56,12 @@ def approximate_best_matches(queries: DataFrame, targets: DataFrame, k: int) ->
 
 def cosine_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> DataFrame:
     """Exactly the ``k`` nearest others among unit vectors of one length, for the ``seeds`` or for all."""
-    return nearest_others(vectors, seeds, k, _score_rows, None if fits_one_tile(vectors) else _search_bounded_cells)
+    return nearest_others(vectors, seeds, k, _scorer, None if fits_one_tile(vectors) else _search_bounded_cells)
 
 
 def approximate_cosine_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> DataFrame:
     """As ``cosine_neighbors``, looking only into the best log2(n) of sqrt(n) cells. Scores are the true cosines."""
-    return nearest_others(vectors, seeds, k, _score_rows, _search_promising_cells)
+    return nearest_others(vectors, seeds, k, _scorer, _search_promising_cells)
 
 
 def neighbors_by_length(
@@ -79,7 +79,7 @@ def neighbors_by_length(
 
     lists = [neighbors(vectors.where(f"size(vec) = {dims}"), None, k) for dims in main]
     if kinds > len(main) or not main:
-        lists.append(nearest_others(vectors.where(~F.size("vec").isin(main)), None, k, _score_rows, _search_each_length))
+        lists.append(nearest_others(vectors.where(~F.size("vec").isin(main)), None, k, _scorer, _search_each_length))
     return reduce(DataFrame.unionByName, lists)
 
 
@@ -101,17 +101,22 @@ def _search_bounded_cells(
     cells, members = partition(targets, lambda count: ceil(CELLS_PER_TILE * count / tiles.TILE_TARGETS))
     k = search.k
     first_probes = probe(queries, cells, lambda batch: most_promising(to_matrix(batch["vec"]), cells, 1, k))
-    first = stored(search.merge(search.in_cells(first_probes, members, excluded)))
+    first = search.merge(search.in_cells(first_probes, members, excluded))
 
     def could_improve(batch: pa.RecordBatch) -> np.ndarray:
         return ceilings(to_matrix(batch["vec"]), cells) >= np.asarray(batch["floor"])[:, None] - SLACK
 
-    demanding = stored(queries.join(search.floors(first), "id", "left").fillna(tiles.NO_FLOOR, "floor"))
-    return search.merge(search.in_cells(probe(demanding, cells, could_improve), members, excluded))
+    second_probes = probe(search.with_floors(queries, first), cells, could_improve)
+    return search.merge(search.in_cells(second_probes, members, excluded))
 
 
-def _score_rows(queries: pa.Table, targets: pa.Table) -> Iterator[np.ndarray]:
-    left, right = to_matrix(queries["vec"]), to_matrix(targets["vec"])
-    step = max(64, SCORES_AT_A_TIME // len(right))
-    for start in range(0, len(left), step):
-        yield from left[start : start + step] @ right.T
+def _scorer(queries: pa.Table, targets: pa.Table) -> ScoreRows:
+    all_queries, all_targets = to_matrix(queries["vec"]), to_matrix(targets["vec"])
+
+    def score_rows(asking: slice, offered: slice) -> Iterator[np.ndarray]:
+        left, right = all_queries[asking], all_targets[offered]
+        step = max(64, SCORES_AT_A_TIME // len(right))
+        for start in range(0, len(left), step):
+            yield from left[start : start + step] @ right.T
+
+    return score_rows

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import boundaries, places_in
-from matinee.operators.joins import lookup
-from matinee.operators.nearest.tiles import SLACK, Search, fits_one_tile, nearest_others
+from matinee.operators.joins import lookup, spread
+from matinee.operators.nearest.tiles import SLACK, ScoreRows, Search, fits_one_tile, nearest_others
 from matinee.operators.ranking import top_k_per_group
 from matinee.sources.tables import stored
 
@@ -25,21 +25,21 @@ REACH_BANDS = 20
 
 
 def sparse_vectors(movies: DataFrame, postings: DataFrame) -> DataFrame:
-    """One row per film (``id``) with its ``ngram_tfidf`` row as ``terms`` and ``weights``, commonest term first."""
+    """One row per film (``id``) with its ``ngram_tfidf`` row as ``terms`` and ``vec``, commonest term first."""
     rows = postings.groupBy("movie_id").agg(F.expr("sort_array(collect_list(struct(df, term, weight)), false) AS row"))
     return movies.join(rows, "movie_id", "left").selectExpr(
-        "movie_id AS id", "coalesce(row.term, array()) AS terms", "coalesce(row.weight, array()) AS weights"
+        "movie_id AS id", "coalesce(row.term, array()) AS terms", "coalesce(row.weight, array()) AS vec"
     )
 
 
 def lexical_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> DataFrame:
     """Exactly the ``k`` nearest others among stored ``sparse_vectors``. Unrelated films fill short lists."""
-    return nearest_others(vectors, seeds, k, _score_rows, None if fits_one_tile(vectors) else _search_within_reach)
+    return nearest_others(vectors, seeds, k, _scorer, None if fits_one_tile(vectors) else _search_within_reach)
 
 
 def approximate_lexical_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> DataFrame:
     """As ``lexical_neighbors``, looking only at each term's champions. The work is linear; the scores are true."""
-    return nearest_others(vectors, seeds, k, _score_rows, _search_champions)
+    return nearest_others(vectors, seeds, k, _scorer, _search_champions)
 
 
 def _search_champions(search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -58,31 +58,40 @@ def _search_within_reach(search: Search, queries: DataFrame, targets: DataFrame)
     # A term has a fixed number of bands, which bounds the window.
     crowded = bands.selectExpr("*", "sum(films) OVER (PARTITION BY term) AS df").where(f"df > {CHAMPIONS_PER_TERM}")
 
-    demanding = stored(queries.join(search.floors(first), "id"))
+    demanding = search.with_floors(queries, first)
     probes = lookup(_by_term(demanding), stored(crowded), "term").where(f"reach * band_reach >= floor - {SLACK}")
     second = search.in_cells(probes.select(*demanding.columns, "cell"), banded.drop("term", "reach"))
     return search.merge(first.unionByName(second))
 
 
 def _by_term(vectors: DataFrame) -> DataFrame:
-    reach = "sqrt(aggregate(slice(weights, 1, place + 1), 0D, (total, weight) -> total + weight * weight))"
-    placed = vectors.selectExpr("*", "posexplode(terms) AS (place, term)")
+    reach = "sqrt(aggregate(slice(vec, 1, place + 1), 0D, (total, weight) -> total + weight * weight))"
+    placed = spread(vectors, "id").selectExpr("*", "posexplode(terms) AS (place, term)")
     return placed.selectExpr(*vectors.columns, "term", f"{reach} AS reach")
 
 
-def _score_rows(queries: pa.Table, targets: pa.Table) -> Iterator[np.ndarray]:
-    asked, offered = pc.list_flatten(queries["terms"]), pc.list_flatten(targets["terms"])
-    vocabulary = pc.unique(asked)
-    term = places_in(offered, vocabulary)
-    by_term = np.argsort(term, kind="stable")
-    starts = boundaries(np.bincount(term, minlength=len(vocabulary))).tolist()
-    holders = np.repeat(np.arange(len(targets)), np.asarray(pc.list_value_length(targets["terms"])))[by_term]
-    weights = np.asarray(pc.list_flatten(targets["weights"]))[by_term]
-
-    entries = zip(places_in(asked, vocabulary).tolist(), pc.list_flatten(queries["weights"]).to_pylist())
-    for length in pc.list_value_length(queries["terms"]).to_pylist():
-        scores = np.zeros(len(targets))
-        for _, (term, weight) in zip(range(length), entries):
-            posted = slice(starts[term], starts[term + 1])
-            scores[holders[posted]] += weight * weights[posted]
-        yield scores
+def _scorer(queries: pa.Table, targets: pa.Table) -> ScoreRows:
+    vocabulary = pc.unique(pc.list_flatten(queries["terms"]))
+
+    def entries(vectors: pa.Table) -> tuple[np.ndarray, ...]:
+        """Where each vector's entries start, and each entry's vector, term and weight."""
+        lengths = np.asarray(pc.list_value_length(vectors["terms"]))
+        terms, weights = pc.list_flatten(vectors["terms"]), np.asarray(pc.list_flatten(vectors["vec"]))
+        return boundaries(lengths), np.repeat(np.arange(len(vectors)), lengths), places_in(terms, vocabulary), weights
+
+    query_starts, _, query_terms, query_weights = entries(queries)
+    target_starts, *target_entries = entries(targets)
+
+    def score_rows(asking: slice, offered: slice) -> Iterator[np.ndarray]:
+        holders, terms, weights = (x[target_starts[offered.start] : target_starts[offered.stop]] for x in target_entries)
+        by_term = np.argsort(terms, kind="stable")
+        holders, terms, weights = holders[by_term] - offered.start, terms[by_term], weights[by_term]
+        for query in range(asking.start, asking.stop):
+            own = slice(query_starts[query], query_starts[query + 1])
+            firsts, ends = terms.searchsorted(query_terms[own]), terms.searchsorted(query_terms[own], "right")
+            scores = np.zeros(offered.stop - offered.start)
+            for first, end, weight in zip(firsts.tolist(), ends.tolist(), query_weights[own].tolist()):
+                np.add.at(scores, holders[first:end], weight * weights[first:end])
+            yield scores
+
+    return score_rows

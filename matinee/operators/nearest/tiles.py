@@ -1,7 +1,8 @@
 """Scoring queries against targets in tiles of bounded size.
 
 Spark decides which queries meet which targets and deals them into tiles. A task scores one tile with NumPy and
-emits only each query's best ``k``, so pairs are never turned into rows.
+emits only each query's best ``k``, so pairs are never turned into rows. Queries and targets have an ``id``, their
+numbers in ``vec``, and whatever else their scorer needs.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,72 +12,77 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from matinee.functions.arrays import boundaries, places_in, to_lists
 from matinee.functions.numbers import SCORE_DECIMALS, comparable
 from matinee.operators.joins import cogroup_tiles, lookup
 from matinee.operators.ranking import top_k_per_group
-from matinee.session import task_slots
+from matinee.session import concurrently, task_slots
 from matinee.sources.tables import stored
 
+# A tile has room for this many queries and targets, and for this many numbers on either side.
 TILE_QUERIES = 10_000
 TILE_TARGETS = 100_000
+TILE_VALUES = 12_800_000
 # Scores this close may compare as equal, so every bound leaves this much room.
 SLACK = 2 * 10.0**-SCORE_DECIMALS
 NO_FLOOR = -1e300
 
 _NEIGHBOR_LISTS = "id BIGINT, neighbors ARRAY<STRUCT<id: BIGINT, score: DOUBLE>>"
 
-ScoreRows = Callable[[pa.Table, pa.Table], Iterator[np.ndarray]]
+# Given a tile's queries and targets, a scorer returns a function of a range of each, which yields every such
+# query's scores against those targets.
+ScoreRows = Callable[[slice, slice], Iterator[np.ndarray]]
+Scorer = Callable[[pa.Table, pa.Table], ScoreRows]
 
 
 @dataclass(frozen=True)
 class Search:
     """A search for each query's ``k`` best targets; equal scores go to the lower id.
 
-    ``score_rows`` yields, for each query of a tile in turn, its scores against the tile's targets. Scores that are
-    ``cosines`` are compared at a fixed number of decimals and kept between -1 and 1.
+    Scores that are ``cosines`` are compared at a fixed number of decimals and kept between -1 and 1. Wherever
+    ``excluded`` is taken, it has the pairs of query ``id`` and ``target_id`` that may not be returned.
     """
 
-    score_rows: ScoreRows
+    scorer: Scorer
     k: int
     cosines: bool = True
 
     def everywhere(self, queries: DataFrame, targets: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-        """The lists of stored ``queries`` against all ``targets``, which must fit in one tile.
-
-        ``excluded`` has the pairs of query ``id`` and ``target_id`` that may not be returned.
-        """
-        tiles = max(task_slots(queries.sparkSession), ceil(queries.count() / TILE_QUERIES))
+        """The lists of stored ``queries`` against all ``targets``, which must fit in one tile."""
+        tiles = max(task_slots(queries.sparkSession), queries.agg(_pieces(TILE_QUERIES)).first()[0])
         if excluded is not None:
             queries = _with_excluded(queries, excluded, targets, [])
-        queries = queries.withColumn("tile", F.expr(f"pmod(hash(id), {tiles})"))
-        targets = targets.withColumn("tile", F.expr(f"explode(sequence(0, {tiles - 1}))"))
-        return self._score(cogroup_tiles(queries, targets, tiles))
+        queries = queries.selectExpr("*", "0 AS part", f"pmod(hash(id), {tiles}) AS tile")
+        targets = _before_copying(targets, tiles).selectExpr("*", "0 AS part", f"explode(sequence(0, {tiles - 1})) AS tile")
+        return self._score(queries, targets, tiles)
 
     def in_cells(self, probes: DataFrame, members: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """Partial lists: each probe, a query with a ``cell``, against the stored ``members`` of that cell.
 
-        A crowded cell is split both ways. A probe with a ``floor`` returns only what scores at least that.
+        A crowded cell is cut into parts, by shards of probes and blocks of members, and small parts share a tile.
+        A probe with a ``floor`` returns only what scores at least that.
         """
-        probes, tile = stored(probes), ["cell", "shard", "block"]
-        shards = probes.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {TILE_QUERIES})) AS shards"))
-        blocks = members.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {TILE_TARGETS})) AS blocks"))
-        cells = stored(shards.join(blocks, "cell"))
+        probes = stored(probes)
+        asked = probes.groupBy("cell").agg(_pieces(TILE_QUERIES).alias("shards"), _load(TILE_QUERIES).alias("asked"))
+        held = members.groupBy("cell").agg(_pieces(TILE_TARGETS).alias("blocks"), _load(TILE_TARGETS).alias("held"))
+        cells = stored(asked.join(held, "cell"))
+        load = cells.selectExpr("coalesce(sum(asked * blocks + held * shards), 0)").first()[0]
+        tiles = max(task_slots(probes.sparkSession), ceil(load))
 
         dealt = lookup(members, cells, "cell").withColumn("block", F.expr("pmod(hash(id), blocks)"))
-        targets = dealt.selectExpr(*members.columns, "block", "explode(sequence(0, shards - 1)) AS shard")
+        targets = _before_copying(dealt, tiles).selectExpr(
+            *members.columns, "block", "explode(sequence(0, shards - 1)) AS shard"
+        )
         queries = lookup(probes, cells, "cell").selectExpr(
             *probes.columns, "pmod(hash(id), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block"
         )
         if excluded is not None:
             queries = _with_excluded(queries, excluded, stored(dealt.select("id", "cell", "block")), ["cell", "block"])
-        tasks = max(task_slots(probes.sparkSession), ceil(probes.count() / TILE_QUERIES))
-        left, right = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in (queries, targets))
-        return self._score(left.cogroup(right))
+        placing = ("*", "concat_ws(' ', shard, block, cell) AS part", f"pmod(hash(shard, block, cell), {tiles}) AS tile")
+        return self._score(queries.selectExpr(*placing), targets.selectExpr(*placing), tiles)
 
     def merge(self, partial_lists: DataFrame) -> DataFrame:
         """One list per query from its partial lists, which may overlap."""
@@ -87,48 +93,71 @@ class Search:
         in_order = "sort_array(collect_list(struct(rank, struct(target_id AS id, score) AS neighbor))).neighbor"
         return best.groupBy("id").agg(F.expr(f"{in_order} AS neighbors"))
 
-    def floors(self, lists: DataFrame) -> DataFrame:
-        """The score that a target needs to enter each query's list."""
-        return lists.selectExpr("id", f"coalesce(try_element_at(neighbors, {self.k}).score, {NO_FLOOR}) AS floor")
+    def with_floors(self, queries: DataFrame, lists: DataFrame) -> DataFrame:
+        """Store the queries with the ``floor`` that a target must reach to enter their lists."""
+        floors = lists.selectExpr("id", f"try_element_at(neighbors, {self.k}).score AS floor")
+        return stored(queries.join(floors, "id", "left").fillna(NO_FLOOR, "floor"))
 
-    def _score(self, tiles: PandasCogroupedOps) -> DataFrame:
-        score_rows, k, cosines = self.score_rows, self.k, self.cosines
-        return tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, score_rows, k, cosines), _NEIGHBOR_LISTS)
+    def _score(self, queries: DataFrame, targets: DataFrame, tiles: int) -> DataFrame:
+        scorer, k, cosines = self.scorer, self.k, self.cosines
+        return cogroup_tiles(queries, targets, tiles).applyInArrow(
+            lambda left, right: _best_in_tile(left, right, scorer, k, cosines), _NEIGHBOR_LISTS
+        )
 
 
+# A way of finding the lists of queries among targets that does not try every pair.
 Route = Callable[[Search, DataFrame, DataFrame], DataFrame]
 
 
 def fits_one_tile(targets: DataFrame) -> bool:
     """Whether ``Search.everywhere`` may be used for these targets."""
-    return targets.count() <= TILE_TARGETS
+    return targets.agg(_pieces(TILE_TARGETS)).first()[0] <= 1
 
 
-def nearest_others(
-    vectors: DataFrame, seeds: DataFrame | None, k: int, score_rows: ScoreRows, route: Route | None
-) -> DataFrame:
+def nearest_others(vectors: DataFrame, seeds: DataFrame | None, k: int, scorer: Scorer, route: Route | None) -> DataFrame:
     """The ``k`` nearest other rows of stored ``vectors`` for each ``id`` in ``seeds``, or for all of them.
 
     Without a ``route`` the vectors must fit in one tile. A route cannot tell copies of a vector apart, so they are
     folded first: each distinct vector is searched for once, and only its lowest ids can be on anyone's list.
     """
-    search = Search(score_rows, k + 1)
+    search = Search(scorer, k + 1)
     queries = vectors if seeds is None else stored(vectors.join(seeds.distinct(), "id", "left_semi"))
     if route is None:
         lists = search.everywhere(queries, vectors)
     else:
         vector = [column for column in vectors.columns if column != "id"]
-        originals = stored(queries.groupBy(*vector).agg(F.min("id").alias("id")))
-        targets = stored(top_k_per_group(vectors, vector, ["id"], search.k).drop("rank"))
+        # Sorting by a hash first spares most comparisons of whole vectors.
+        hashed = vectors.withColumn("hash", F.xxhash64(*vector))
+        originals, targets = concurrently(
+            vectors.sparkSession,
+            lambda: stored(queries.groupBy(*vector).agg(F.min("id").alias("id"))),
+            lambda: stored(top_k_per_group(hashed, ["hash", *vector], ["id"], search.k).select(*vectors.columns)),
+        )
+        found = stored(route(search, originals, targets).withColumnRenamed("id", "original"))
         copies = lookup(queries, originals.withColumnRenamed("id", "original"), vector).select("id", "original")
-        lists = lookup(copies, stored(route(search, originals, targets).withColumnRenamed("id", "original")), "original")
+        lists = lookup(copies, found, "original")
     return lists.selectExpr("id", f"slice(filter(neighbors, neighbor -> neighbor.id != id), 1, {k}) AS neighbors")
 
 
 def flatten(lists: DataFrame, query: str, target: str, score: str) -> DataFrame:
     """Neighbour lists as rows with a ``rank`` from 1, under the given column names."""
-    rows = lists.selectExpr("id", "posexplode(neighbors) AS (place, neighbor)")
-    return rows.selectExpr(f"id AS {query}", "place + 1 AS rank", f"neighbor.id AS {target}", f"neighbor.score AS {score}")
+    return lists.selectExpr("id", "posexplode(neighbors) AS (place, neighbor)").selectExpr(
+        f"id AS {query}", "place + 1 AS rank", f"neighbor.id AS {target}", f"neighbor.score AS {score}"
+    )
+
+
+def _load(rows_per_tile: int) -> Column:
+    """How many tiles a group of vectors fills."""
+    return F.expr(f"greatest(count(*) / {rows_per_tile}, sum(size(vec)) / {TILE_VALUES})")
+
+
+def _pieces(rows_per_tile: int) -> Column:
+    return F.ceil(_load(rows_per_tile)).cast("int")
+
+
+def _before_copying(targets: DataFrame, tiles: int) -> DataFrame:
+    """A few targets may go to very many tiles, and the few tasks that read them should not make all the copies."""
+    return targets.repartition(tiles, "id") if tiles > task_slots(targets.sparkSession) else targets
 
 
 def _with_excluded(queries: DataFrame, excluded: DataFrame, targets: DataFrame, block: list[str]) -> DataFrame:
@@ -138,24 +167,47 @@ def _with_excluded(queries: DataFrame, excluded: DataFrame, targets: DataFrame,
     return queries.join(sets, ["id", *block], "left")
 
 
-def _best_in_tile(queries: pa.Table, targets: pa.Table, score_rows: ScoreRows, k: int, cosines: bool) -> pa.Table:
-    targets = targets.sort_by("id")
-    queries = queries if len(targets) else queries.slice(0, 0)
+def _best_in_tile(queries: pa.Table, targets: pa.Table, scorer: Scorer, k: int, cosines: bool) -> pa.Table:
+    targets = targets.sort_by([("part", "ascending"), ("id", "ascending")])
+    queries = queries.filter(pc.is_in(queries["part"], targets["part"])).sort_by("part")
+    ids = np.asarray(targets["id"])
     floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(queries), NO_FLOOR)
-    excluded, excluded_starts = np.empty(0, np.int64), np.zeros(len(queries) + 1, np.int64)
-    if "excluded" in queries.column_names:
-        excluded = places_in(pc.list_flatten(queries["excluded"]), targets["id"])
-        excluded_starts = boundaries(np.asarray(pc.list_value_length(queries["excluded"]).fill_null(0)))
-
-    places, found = [np.empty(0, np.int64)], [np.empty(0)]
-    for query, scores in enumerate(score_rows(queries, targets) if len(queries) else ()):
-        scores[excluded[excluded_starts[query] : excluded_starts[query + 1]]] = -np.inf
-        kth_best = np.partition(scores, -k)[-k] if len(scores) > k else NO_FLOOR
-        near = np.flatnonzero(scores >= max(kth_best, floors[query]) - SLACK)
-        keys = np.rint(scores[near] * 10.0**SCORE_DECIMALS) if cosines else scores[near]
-        places.append(near[np.argsort(-keys, kind="stable")[:k]])
-        found.append(scores[places[-1]])
-
-    ids, scores = np.asarray(targets["id"])[np.concatenate(places)], np.concatenate(found)
-    neighbors = pa.StructArray.from_arrays([ids, scores.clip(-1, 1) if cosines else scores], ["id", "score"])
-    return pa.table({"id": queries["id"], "neighbors": to_lists(neighbors, np.array([len(best) for best in places[1:]]))})
+    excluded = queries["excluded"].to_numpy() if "excluded" in queries.column_names else [None] * len(queries)
+
+    lengths, found_ids, found_scores = [], [ids[:0]], [np.empty(0)]
+    for query, (offered, scores) in enumerate(_scores_by_part(queries, targets, scorer)):
+        if excluded[query] is not None:
+            scores[np.searchsorted(ids[offered], excluded[query])] = -np.inf
+        best = _best_places(scores, k, floors[query], cosines)
+        lengths.append(len(best))
+        found_ids.append(ids[offered][best])
+        found_scores.append(scores[best])
+
+    scores = np.concatenate(found_scores)
+    fields = {"id": np.concatenate(found_ids), "score": scores.clip(-1, 1) if cosines else scores}
+    return pa.table({"id": queries["id"], "neighbors": to_lists(pa.record_batch(fields).to_struct_array(), lengths)})
+
+
+def _scores_by_part(queries: pa.Table, targets: pa.Table, scorer: Scorer) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each query in turn, the range of the targets in its part and its scores against them."""
+    if not len(queries):
+        return
+    score_rows, parts = scorer(queries, targets), pc.unique(targets["part"])
+    asking, offering = (
+        boundaries(np.bincount(places_in(side["part"], parts), minlength=len(parts))) for side in (queries, targets)
+    )
+    for part in range(len(parts)):
+        offered = slice(offering[part], offering[part + 1])
+        for scores in score_rows(slice(asking[part], asking[part + 1]), offered):
+            yield offered, scores
+
+
+def _best_places(scores: np.ndarray, k: int, floor: float, cosines: bool) -> np.ndarray:
+    if len(scores) > k:
+        # The k-th highest of some groups' maxima is a cheap lower bound on the k-th highest score.
+        groups = min(len(scores), 4 * k)
+        maxima = scores[: len(scores) - len(scores) % groups].reshape(-1, groups).max(axis=0)
+        floor = max(floor, np.sort(maxima)[-k])
+    near = np.flatnonzero(scores >= floor - SLACK)
+    keys = np.rint(scores[near] * 10.0**SCORE_DECIMALS) if cosines else scores[near]
+    return near[np.argsort(-keys, kind="stable")[:k]]

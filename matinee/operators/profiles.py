@@ -1,8 +1,13 @@
 """Taste profiles, and how well a film fits one.
 
 ``postings`` are a stored table of ``movie_id``, ``term`` and ``weight``. A term may be a word or a hash bucket.
+
+Joining term by term would shuffle a row for every term of every like and candidate. Instead users are dealt into
+tiles, each tile receives the postings of the films that it touches once, and the sums are made inside the task.
+Only a user who would overfill a tile takes the join, which spreads them over the cluster by term.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -10,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from matinee.functions.arrays import boundaries, places_in
 from matinee.operators.joins import cogroup_tiles, lookup, spread
@@ -27,39 +33,54 @@ def count_likes(ratings: DataFrame) -> DataFrame:
 
 
 def user_profiles(likes: DataFrame, postings: DataFrame) -> DataFrame:
-    """The sum of the vectors of each user's liked films, as a ``weight`` per user and ``term``."""
-    liked_terms = lookup(likes, postings, "movie_id")
-    return liked_terms.groupBy("user_id", "term").agg(F.expr("sum(times * weight) AS weight"))
+    """The sum of the vectors of each user's stored ``likes``, as a ``weight`` per user and ``term``."""
+    schema = StructType([likes.schema["user_id"], postings.schema["term"], postings.schema["weight"]])
+    return _per_user(likes, postings, "true", _profiles_in_tile, schema, _profiles_by_joins)
 
 
 def with_content_score(candidates: DataFrame, likes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add to rows with a user and a film the cosine between profile and film; 0 if either is missing or zero.
-
-    Joining term by term would shuffle a row for every term of every like and candidate. Instead users are dealt
-    into tiles, each tile receives the postings of the films that it touches once, and profiles never leave the
-    task. A user who would overfill a tile takes the join instead, which spreads them over the cluster by term.
-    """
+    """Add to rows with a user and a film the cosine between profile and film; 0 if either is missing or zero."""
     touches = stored(candidates.unionByName(likes, allowMissingColumns=True))
+    schema = StructType([*touches.drop("times").schema, StructField("content_score", DoubleType())])
+    scored = _per_user(touches, postings, "times IS NULL", _scores_in_tile, schema, _scores_by_joins)
+    return scored.withColumn("content_score", F.expr("least(content_score, 1D)"))
+
+
+def _per_user(
+    touches: DataFrame,
+    postings: DataFrame,
+    wanted: str,
+    in_tile: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    by_joins: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute a result for each user with a ``wanted`` row in ``touches``, in the way that suits their load."""
     lengths = postings.groupBy("movie_id").agg(F.count("*").alias("terms"))
-    loads = lookup(touches, lengths, "movie_id", "left").groupBy("user_id").agg(
-        F.expr("sum(1 + coalesce(terms, 0)) AS load"), F.expr("bool_or(times IS NULL) AS has_candidates")
-    )
-    loads = stored(loads.where("has_candidates").select("user_id", "load"))
+    per_user = lookup(touches, lengths, "movie_id", "left").groupBy("user_id")
+    loads = per_user.agg(F.expr("sum(1 + coalesce(terms, 0)) AS load"), F.expr(f"bool_or({wanted}) AS wanted"))
+    loads = stored(loads.where("wanted").select("user_id", "load"))
     total, heaviest = loads.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
+    tiles = max(task_slots(touches.sparkSession), ceil(total / TILE_POSTINGS))
+    limit = TILE_POSTINGS // 8
 
     def of_users(condition: str) -> DataFrame:
         return lookup(touches, loads.where(condition).select("user_id"), "user_id", "left_semi")
 
-    tiles = max(task_slots(touches.sparkSession), ceil(total / TILE_POSTINGS))
-    scored = _score_in_tiles(of_users(f"load <= {TILE_POSTINGS}"), postings, tiles)
-    if heaviest > TILE_POSTINGS:
-        scored = scored.unionByName(_score_by_joins(stored(of_users(f"load > {TILE_POSTINGS}")), postings))
-    return scored.select(*candidates.columns, F.expr("least(content_score, 1D) AS content_score"))
+    light = of_users(f"load <= {limit}").withColumn("tile", F.expr(f"pmod(hash(user_id), {tiles})"))
+    needed = lookup(light.select("tile", "movie_id").distinct(), postings, "movie_id")
+    result = cogroup_tiles(light, needed, tiles).applyInArrow(in_tile, schema)
+    if heaviest <= limit:
+        return result
+    return result.unionByName(by_joins(spread(stored(of_users(f"load > {limit}")), "movie_id"), postings))
+
 
+def _profiles_by_joins(likes: DataFrame, postings: DataFrame) -> DataFrame:
+    return lookup(likes, postings, "movie_id").groupBy("user_id", "term").agg(F.expr("sum(times * weight) AS weight"))
 
-def _score_by_joins(touches: DataFrame, postings: DataFrame) -> DataFrame:
+
+def _scores_by_joins(touches: DataFrame, postings: DataFrame) -> DataFrame:
     candidates = touches.where("times IS NULL").drop("times")
-    profiles = stored(user_profiles(spread(touches, "movie_id").where("times IS NOT NULL"), postings))
+    profiles = stored(_profiles_by_joins(touches.where("times IS NOT NULL"), postings))
     profile_norms = profiles.groupBy("user_id").agg(F.expr("sqrt(sum(weight * weight)) AS profile_norm"))
 
     terms = lookup(candidates.select("user_id", "movie_id").distinct(), postings, "movie_id")
@@ -71,44 +92,42 @@ def _score_by_joins(touches: DataFrame, postings: DataFrame) -> DataFrame:
     return fitted.selectExpr(*candidates.columns, "coalesce(try_divide(fit, profile_norm), 0D) AS content_score")
 
 
-def _score_in_tiles(touches: DataFrame, postings: DataFrame, tiles: int) -> DataFrame:
-    schema = touches.drop("times").withColumn("content_score", F.lit(None).cast("double")).schema
-    touches = touches.withColumn("tile", F.expr(f"pmod(hash(user_id), {tiles})"))
-    needed = lookup(touches.select("tile", "movie_id").distinct(), postings, "movie_id")
-    return cogroup_tiles(touches, needed, tiles).applyInArrow(_score_tile, schema)
+def _profiles_in_tile(likes: pa.Table, postings: pa.Table) -> pa.Table:
+    likes, postings = likes.sort_by("user_id"), postings.sort_by("movie_id")
+    users, terms = pc.unique(likes["user_id"]), pc.unique(postings["term"])
+    slots, weights = _sum_likes(likes, postings, users, terms)
+    user, term = np.divmod(slots, len(terms))
+    return pa.table({"user_id": users.take(user), "term": terms.take(term), "weight": weights})
 
 
-def _score_tile(touches: pa.Table, postings: pa.Table) -> pa.Table:
+def _scores_in_tile(touches: pa.Table, postings: pa.Table) -> pa.Table:
     touches, postings = touches.sort_by("user_id"), postings.sort_by("movie_id")
-    films, terms, users = pc.unique(postings["movie_id"]), pc.unique(postings["term"]), pc.unique(touches["user_id"])
-    term, weight = places_in(postings["term"], terms), np.asarray(postings["weight"])
-    film_of_posting = places_in(postings["movie_id"], films)
-    starts = boundaries(np.bincount(film_of_posting, minlength=len(films) + 1))
-    film_norms = np.sqrt(np.bincount(film_of_posting, weight * weight, len(films) + 1))
-
-    def unfold(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each posting of each row's film: the row and the posting. Then where each user's postings start."""
-        film = places_in(rows["movie_id"], films)
-        lengths = starts[film + 1] - starts[film]
-        row, ends = np.repeat(np.arange(len(film)), lengths), boundaries(lengths)
-        first_rows = np.searchsorted(places_in(rows["user_id"], users), np.arange(len(users) + 1))
-        return row, np.arange(len(row)) + (starts[film] - ends[:-1])[row], ends[first_rows]
-
+    users, terms = pc.unique(touches["user_id"]), pc.unique(postings["term"])
     likes, candidates = touches.filter(pc.is_valid(touches["times"])), touches.filter(pc.is_null(touches["times"]))
-    like, liked, like_starts = unfold(likes)
-    candidate, offered, offer_starts = unfold(candidates)
-    liked_terms, liked_weights = term[liked], weight[liked] * np.asarray(likes["times"])[like]
-    offered_terms, tastes = term[offered], np.zeros(len(offered))
-
-    profile = np.zeros(len(terms))
-    for user in range(len(users)):
-        own, asked = slice(*like_starts[user : user + 2]), slice(*offer_starts[user : user + 2])
-        np.add.at(profile, liked_terms[own], liked_weights[own])
-        if norm := np.sqrt(profile[liked_terms[own]] @ liked_weights[own]):
-            tastes[asked] = profile[offered_terms[asked]] / norm
-        profile[liked_terms[own]] = 0
-
-    fits = np.bincount(candidate, tastes * weight[offered], len(candidates))
-    norms = film_norms[places_in(candidates["movie_id"], films)]
-    scores = np.divide(fits, norms, out=np.zeros(len(candidates)), where=norms > 0)
+    slots, tastes = _sum_likes(likes, postings, users, terms)
+    profile_squares = np.bincount(slots // len(terms), tastes**2, len(users))[places_in(candidates["user_id"], users)]
+
+    row, slot, weight = _unfold(candidates, postings, users, terms)
+    place = np.searchsorted(slots, slot)
+    taste = np.where(np.append(slots, -1)[place] == slot, np.append(tastes, 0)[place], 0)
+    norms = np.sqrt(profile_squares * np.bincount(row, weight**2, len(candidates)))
+    scores = np.bincount(row, taste * weight, len(candidates)) / np.where(norms > 0, norms, np.inf)
     return candidates.drop_columns(["times", "tile"]).append_column("content_score", pa.array(scores))
+
+
+def _sum_likes(likes: pa.Table, postings: pa.Table, users: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
+    """The slots that the profiles fill, ascending, and their weights."""
+    row, slot, weight = _unfold(likes, postings, users, terms)
+    slots, places = np.unique(slot, return_inverse=True)
+    return slots, np.bincount(places, weight * np.asarray(likes["times"])[row]).astype(np.float64)
+
+
+def _unfold(rows: pa.Table, postings: pa.Table, users: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
+    """For every posting of every row's film: the row, a slot that numbers the user and the term, and the weight."""
+    films, wanted = np.asarray(postings["movie_id"]), np.asarray(rows["movie_id"])
+    first = np.searchsorted(films, wanted)
+    lengths = np.searchsorted(films, wanted, side="right") - first
+    row = np.repeat(np.arange(len(rows)), lengths)
+    posting = np.arange(len(row)) + (first - boundaries(lengths)[:-1])[row]
+    slot = places_in(rows["user_id"], users)[row] * len(terms) + places_in(postings["term"], terms)[posting]
+    return row, slot, np.asarray(postings["weight"])[posting]

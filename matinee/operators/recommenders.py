@@ -15,6 +15,7 @@ from matinee.sources.tables import stored
 
 LIST_LENGTH = 20
 NEIGHBOR_POOL = 299
+HISTORY_CHUNK = 10_000
 # Rank fusion: the weights of the two positions, and the position of a film that has none.
 OWN_WEIGHT, POPULAR_WEIGHT, ABSENT_POSITION = 0.45, 0.55, 10_000
 
@@ -39,16 +40,21 @@ def recommend_similar(
 ) -> DataFrame:
     """For each of the ``known_seeds``, the first ``k`` films outside the user's history in the seed's pool.
 
-    A pool is found once per distinct seed, and a user takes no more of it than their history could use up.
+    A pool is found once per distinct seed and stays an array. A history meets it in chunks of bounded size, so
+    there is never a row per user and pool film.
     """
     pools = stored(neighbors_of(seeds.selectExpr("seed_id AS id"), pool).withColumnRenamed("id", "seed_id"))
-    needed = f"slice(neighbors, 1, int(least({k} + history_size, {pool})))"
-    offered = lookup(spread(seeds, "user_id"), pools, "seed_id").selectExpr(
-        "user_id", "seed_id", f"posexplode({needed}) AS (place, film)"
+    chunk = F.expr(f"pmod(hash(movie_id), ceil(history_size / {HISTORY_CHUNK}))")
+    chunks = lookup(holdout.history, seeds, "user_id").groupBy("user_id", "seed_id", chunk)
+    met = lookup(chunks.agg(F.collect_set("movie_id").alias("films")), pools, "seed_id")
+    seen = met.groupBy("user_id").agg(F.expr("flatten(collect_list(array_intersect(neighbors.id, films))) AS seen"))
+
+    offered = lookup(spread(seeds, "user_id").join(seen, "user_id", "left"), pools, "seed_id")
+    within_reach = f"slice(neighbors, 1, {k} + size(coalesce(seen, array())))"
+    unseen = f"slice(filter({within_reach}, film -> array_contains(seen, film.id) IS NOT TRUE), 1, {k})"
+    return offered.selectExpr("user_id", "seed_id", f"posexplode({unseen}) AS (place, film)").selectExpr(
+        "user_id", "place + 1 AS rank", "seed_id", "film.id AS movie_id", "film.score AS sim"
     )
-    offered = offered.selectExpr("user_id", "seed_id", "place", "film.id AS movie_id", "film.score AS sim")
-    best = top_k_per_group(without_seen(offered, holdout.history), ["user_id"], ["place"], k)
-    return best.select("user_id", "rank", "seed_id", "movie_id", "sim")
 
 
 def fuse_with_popular(

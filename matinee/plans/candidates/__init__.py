@@ -12,11 +12,12 @@ from matinee.operators.recommenders import fuse_candidates
 from matinee.plans.inputs import Inputs
 from matinee.session import concurrently
 from matinee.sources.folders import scratch_folder
+from matinee.sources.layout import Export
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable candidate with its rank in its list and its score on a scale from 0 to 1."""
-    return candidates.rank_candidates(Inputs(spark, data_dir).entries())
+    return candidates.rank_candidates(Export(spark, data_dir).table("candidate_scores"))
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:

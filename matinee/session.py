@@ -8,11 +8,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SKEW_JOIN_SWITCHES = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 # Results never depend on these settings; they only make the jobs faster.
 SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **dict.fromkeys(_SKEW_JOIN_SWITCHES, "true"),
+    # Micro-batches and iterations repeat more stages than the default hundred compiled classes cover.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,6 +32,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution splits an oversized join partition even where that takes another shuffle."""
+    return all(spark.conf.get(switch).lower() == "true" for switch in _SKEW_JOIN_SWITCHES)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order.
 

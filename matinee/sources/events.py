@@ -14,8 +14,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_objects(lines: DataFrame, schema: str) -> DataFrame:
     """One row per line that is exactly one JSON object. A field that is missing or of another type is null."""
-    # from_json alone would accept whatever follows the first object on a line.
-    whole = lines.where(r"value RLIKE '\\}\\s*\\z' AND json_array_length(concat('[', value, ']')) = 1")
+    # Parsing into a struct keeps the fields before a syntax error, so the line must first parse as a list of one.
+    as_list = F.from_json(F.expr("concat('[', value, ']')"), "ARRAY<STRING>", _STRICT_JSON)
+    whole = lines.where(F.col("value").rlike(r"\}\s*\z") & (F.size(as_list) == 1))
     return whole.select(F.inline(F.array(F.from_json("value", schema, _STRICT_JSON))))
 
 

@@ -1,5 +1,6 @@
 """Upserts into a Parquet table, without a table format on the classpath."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,12 @@ class KeyedTable:
         winners = [F.max_by(name, self.precedence).alias(name) for name in columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(F.max("_version"), *winners).select(*columns)
 
+    def start_with(self, rows: Callable[[], DataFrame]) -> "KeyedTable":
+        """Compute and write the table's first snapshot, unless an earlier run has written to it."""
+        if not self._committed():
+            self._commit(rows(), 1, "snapshot")
+        return self
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, all of them or none. The rows may be computed from this table."""
         version = self._next_version()

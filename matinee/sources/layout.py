@@ -11,20 +11,22 @@ from matinee.sources.folders import require
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.tables import read_optional_table, read_table
 
-_REQUIRED_TABLES = {
+EXPORT_SCHEMAS = {
     "ratings": schemas.RATINGS,
     "movies": schemas.MOVIES,
+    "movie_tags": schemas.TAGS,
     "rating_events": schemas.RATING_EVENTS,
     "feedback_events": schemas.FEEDBACK_EVENTS,
     "browse_requests": schemas.BROWSE_REQUESTS,
     "candidate_scores": schemas.CANDIDATE_SCORES,
     "poster_results": schemas.POSTER_RESULTS,
+    "poster_cache": schemas.POSTER_CACHE,
     "stop_words": schemas.STOP_WORDS,
     "embeddings": schemas.EMBEDDINGS,
     "text_lines": schemas.TEXT_LINES,
     "dat_lines": schemas.DAT_LINES,
 }
-_OPTIONAL_TABLES = {"movie_tags": schemas.TAGS, "poster_cache": schemas.POSTER_CACHE}
+OPTIONAL_IN_EXPORT = ("movie_tags", "poster_cache")
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,8 @@ class Export:
 
     def table(self, name: str) -> DataFrame:
         """A table as delivered. Tags and the poster cache count as empty when they are missing."""
-        if name in _OPTIONAL_TABLES:
-            return read_optional_table(self.spark, self.path(name), _OPTIONAL_TABLES[name])
-        return read_table(self.spark, self.path(name), _REQUIRED_TABLES[name])
+        read = read_optional_table if name in OPTIONAL_IN_EXPORT else read_table
+        return read(self.spark, self.path(name), EXPORT_SCHEMAS[name])
 
 
 @dataclass(frozen=True)

@@ -19,10 +19,8 @@ def maintain_movie_stats(spark: SparkSession, feed: Feed, processed_dir: str, ou
     table and looked up, with no watermark. The clean ratings must not change for the life of the checkpoint.
     """
     base, counted = Processed(spark, processed_dir).ratings_table(), ratings_table(spark, f"{out_dir}/counted")
-    totals = _totals(spark, out_dir)
-    if totals.read().isEmpty():
-        starting = base.read().groupBy("movie_id").agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
-        totals.upsert(starting.selectExpr("*", "-1L AS batch_id"))
+    starting = base.read().groupBy("movie_id").agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
+    totals = _totals(spark, out_dir).start_with(lambda: starting.selectExpr("*", "-1L AS batch_id"))
 
     def apply(events: DataFrame, batch_id: int) -> None:
         keys = events.select(*RATING_KEY).distinct()

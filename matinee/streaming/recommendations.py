@@ -42,12 +42,13 @@ def maintain_popular_lists(
 ) -> StreamingQuery:
     """Whenever a user is active, replace their list with the ``k`` most popular films that they have not seen.
 
-    The films seen in the stream are a table beside the lists rather than state of the stream, so that no user's
-    history has to fit in one row.
+    The order of the films is fixed at the first start. The films seen in the stream are a table beside the lists
+    rather than state of the stream, so that no user's history has to fit in one row.
     """
     processed = Processed(spark, processed_dir)
     ratings, lists = processed.ratings_table(), popular_lists(spark, out_dir)
-    ranking = popularity_ranking(build_catalog(processed.movies(), ratings.read()))
+    order = KeyedTable(spark, f"{out_dir}/ranking", "movie_id BIGINT, global_rank BIGINT", ("movie_id",))
+    ranking = order.start_with(lambda: popularity_ranking(build_catalog(processed.movies(), ratings.read()))).read()
     watched = KeyedTable(spark, f"{out_dir}/seen", "user_id BIGINT, movie_id BIGINT", ("user_id", "movie_id"))
 
     def refresh(events: DataFrame, _: int) -> None:

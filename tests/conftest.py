@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from matinee.session import session_builder
+from tests.exports import odd_tables, write_export
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     settings = {
         "spark.driver.memory": "6g",
@@ -31,5 +32,10 @@ def sample_export(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def small_export(data_root) -> str:
-    return str(data_root / "sf0.001")
+def odd_export(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_export(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("empty"), {})

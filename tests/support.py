@@ -1,5 +1,8 @@
 """Building small tables and comparing results."""
 
+from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from math import isclose
 from pathlib import Path
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matinee.plans import named_queries
 from matinee.plans.specification import sql_for
 
 
@@ -27,6 +31,15 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return _in_order(list(zip(*(column.to_pylist() for column in columns))))
 
 
+def lists_of(rows: DataFrame | pa.Table) -> dict[int, list[tuple]]:
+    """The remaining columns per owner, in the order of the second column, which must count from 1."""
+    lists = defaultdict(list)
+    for owner, rank, *rest in rows_of(rows):
+        lists[owner].append(tuple(rest))
+        assert rank == len(lists[owner])
+    return lists
+
+
 def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     got, wanted = rows_of(actual), _in_order(expected) if isinstance(expected, list) else rows_of(expected)
     for left, right in zip(got, wanted):
@@ -42,8 +55,15 @@ def specified(name: str, export_dir: str) -> pa.Table:
         return connection.sql(sql_for(name)).to_arrow_table()
 
 
-def assert_as_specified(result: DataFrame, name: str, export_dir: str) -> None:
-    actual, expected = result.toArrow(), specified(name, export_dir)
+def run_queries(spark: SparkSession, export_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    """Run named queries several at a time, since on small tables each mostly waits. A failure stays with its query."""
+    queries = named_queries()
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(lambda query: query(spark, export_dir).toArrow(), queries[name]) for name in names}
+
+
+def assert_as_specified(actual: pa.Table, name: str, export_dir: str) -> None:
+    expected = specified(name, export_dir)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)
