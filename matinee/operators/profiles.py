@@ -13,7 +13,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -23,8 +23,10 @@ from matinee.operators.splits import LIKED_STARS
 from matinee.session import task_slots
 from matinee.sources.tables import stored
 
-# How many postings the users of one tile touch together.
-TILE_POSTINGS = 4_000_000
+# Work is measured in postings touched, and a like or candidate itself counts for a few.
+TILE_LOAD = 5_000_000
+HEAVIEST_USER_IN_TILE = 500_000
+ROW_LOAD = 8
 
 
 def count_likes(ratings: DataFrame) -> DataFrame:
@@ -56,22 +58,22 @@ def _per_user(
 ) -> DataFrame:
     """Compute a result for each user with a ``wanted`` row in ``touches``, in the way that suits their load."""
     lengths = postings.groupBy("movie_id").agg(F.count("*").alias("terms"))
-    per_user = lookup(touches, lengths, "movie_id", "left").groupBy("user_id")
-    loads = per_user.agg(F.expr("sum(1 + coalesce(terms, 0)) AS load"), F.expr(f"bool_or({wanted}) AS wanted"))
+    per_user = lookup(touches, lengths, "movie_id", "left").fillna(0, "terms").groupBy("user_id")
+    loads = per_user.agg(F.expr(f"sum({ROW_LOAD} + terms) AS load"), F.expr(f"bool_or({wanted}) AS wanted"))
     loads = stored(loads.where("wanted").select("user_id", "load"))
     total, heaviest = loads.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
-    tiles = max(task_slots(touches.sparkSession), ceil(total / TILE_POSTINGS))
-    limit = TILE_POSTINGS // 8
+    tiles = max(task_slots(touches.sparkSession), ceil(total / TILE_LOAD))
 
-    def of_users(condition: str) -> DataFrame:
+    def of_users(condition: Column) -> DataFrame:
         return lookup(touches, loads.where(condition).select("user_id"), "user_id", "left_semi")
 
-    light = of_users(f"load <= {limit}").withColumn("tile", F.expr(f"pmod(hash(user_id), {tiles})"))
+    is_heavy = F.col("load") > HEAVIEST_USER_IN_TILE
+    light = of_users(~is_heavy).withColumn("tile", F.expr(f"pmod(hash(user_id), {tiles})"))
     needed = lookup(light.select("tile", "movie_id").distinct(), postings, "movie_id")
     result = cogroup_tiles(light, needed, tiles).applyInArrow(in_tile, schema)
-    if heaviest <= limit:
+    if heaviest <= HEAVIEST_USER_IN_TILE:
         return result
-    return result.unionByName(by_joins(spread(stored(of_users(f"load > {limit}")), "movie_id"), postings))
+    return result.unionByName(by_joins(spread(stored(of_users(is_heavy)), "movie_id"), postings))
 
 
 def _profiles_by_joins(likes: DataFrame, postings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +36,14 @@ def with_position(rows: DataFrame, order: Order, position: str) -> DataFrame:
     The rows are sorted into ranges and numbered within each; the sizes of the earlier ranges are then added.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = stored(ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"))
-    # One row per partition, which bounds both the window and the broadcast.
-    sizes = numbered.groupBy("_range").agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
-    shifts = sizes.selectExpr("_range", "sum(size) OVER (ORDER BY _range) - last_row AS _shift")
-    return numbered.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr(f"_row + _shift AS {position}"))
+    numbered = stored(ranges.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    # One row per partition is collected, however many rows there are.
+    ends = sorted(numbered.groupBy("_range").agg(F.count("*"), F.max("_row")).collect())
+    shifts, rows_so_far = [0] * (ends[-1][0] + 1 if ends else 1), 0
+    for range_no, size, last_row in ends:
+        rows_so_far += size
+        shifts[range_no] = rows_so_far - last_row
+    return numbered.select(*rows.columns, (F.col("_row") + F.lit(np.array(shifts))[F.col("_range")]).alias(position))
 
 
 def exact_quantile(rows: DataFrame, column: str, share: Fraction) -> int | None:
@@ -53,10 +57,9 @@ def exact_quantile(rows: DataFrame, column: str, share: Fraction) -> int | None:
     while low != high:
         shift = max(0, (high - low).bit_length() - HISTOGRAM_BITS)
         inside = rows.where(F.col(column).between(low, high))
-        buckets = inside.groupBy(F.shiftright(column, shift)).agg(
-            F.count("*").alias("size"), F.min(column).alias("low"), F.max(column).alias("high")
-        )
-        running = buckets.selectExpr("low", "high", "sum(size) OVER (ORDER BY low) - size AS before")
-        low, high, before = running.where(f"before < {wanted}").orderBy(F.desc("low")).first()
-        wanted -= before
+        buckets = inside.groupBy(F.shiftright(column, shift)).agg(F.count("*"), F.min(column), F.max(column))
+        for _, size, low, high in sorted(buckets.collect()):
+            if wanted <= size:
+                break
+            wanted -= size
     return low

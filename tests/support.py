@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 
@@ -55,6 +56,18 @@ def specified(name: str, export_dir: str) -> pa.Table:
         return connection.sql(sql_for(name)).to_arrow_table()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_queries(spark: SparkSession, export_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
     """Run named queries several at a time, since on small tables each mostly waits. A failure stays with its query."""
     queries = named_queries()

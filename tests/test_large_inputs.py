@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import joins, popularity, profiles, shelves
+from matinee.operators import candidates, joins, popularity, profiles, recommenders, shelves
 from matinee.operators.nearest import dense, sparse, tiles
 from matinee.operators.nearest.cells import ceilings, partition
 from matinee.sources import keyed_table
 from matinee.sources.tables import stored
-from tests.support import assert_as_specified, assert_rows, run_queries, table
+from tests.support import assert_as_specified, assert_rows, configured, run_queries, table
 
 NAMES = [
     "lexical_neighbors",
@@ -18,30 +18,39 @@ NAMES = [
     "search_catalog",
     "personal_top_picks",
     "hybrid_rerank_candidates",
+    "user_profiles",
     "recommend_popular",
+    "recommend_lexical",
     "merge_rating_events",
     "feedback_rerank_candidates",
     "build_content_features",
     "resolve_posters",
     "rank_candidates",
 ]
+SALTING = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+ADAPTIVE_SPLITTING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 VECTORS = "id BIGINT, vec ARRAY<DOUBLE>"
 
 
 @pytest.fixture(scope="module", autouse=True)
 def tiny_limits(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, configured(spark, SALTING):
         patch.setattr(joins, "ROWS_PER_LANE", 50)
         patch.setattr(tiles, "TILE_TARGETS", 100)
         patch.setattr(tiles, "TILE_QUERIES", 150)
         patch.setattr(sparse, "CHAMPIONS_PER_TERM", 8)
-        patch.setattr(profiles, "TILE_POSTINGS", 12_000)
+        patch.setattr(profiles, "HEAVIEST_USER_IN_TILE", 3000)
+        patch.setattr(candidates, "LONGEST_SORTED_LIST", 35)
+        patch.setattr(recommenders, "HISTORY_CHUNK", 40)
         patch.setattr(shelves, "SHORTLIST_DISLIKES", 2)
         patch.setattr(popularity, "PAGE_LISTS", 2)
         patch.setattr(keyed_table, "COMPACT_AFTER", 2)
         yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture(scope="module")
@@ -54,22 +63,24 @@ def test_query_still_matches_its_sql(results, odd_export, name):
     assert_as_specified(results[name].result(), name, odd_export)
 
 
+@pytest.fixture(params=[SALTING, ADAPTIVE_SPLITTING], ids=["salting", "adaptive"])
+def either_skew_handling(spark, request):
+    with configured(spark, {**request.param, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, how):
+def test_lookup_equals_a_plain_join(spark, either_skew_handling, how):
     rows = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
     values = table(spark, "key BIGINT, value STRING", [(7, "a"), (7, "b"), (4, "c"), (None, "d"), (-1, "e")])
     assert_rows(joins.lookup(rows, values, "key", how), rows.join(values, "key", how))
 
 
-def test_lookup_spreads_a_hot_key_over_the_tasks(spark):
-    rows = spark.range(9000).selectExpr("if(id % 2 = 0, 7, id) AS key", "id")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = joins.lookup(rows, spark.range(9000).toDF("key"), "key")
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert sum(sizes) == 9000 and max(sizes) < 9000 / 4
+def test_lookup_spreads_a_hot_key_over_the_tasks(spark, either_skew_handling):
+    rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 2 = 0, 7, id) AS key", "xxhash64(id) AS payload")
+    joined = joins.lookup(rows, rows.groupBy("key").count(), "key")
+    sizes = [size for _, size, _ in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload")).collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 4
 
 
 def test_short_lexical_lists_are_exact_although_most_films_are_never_scored(spark):
