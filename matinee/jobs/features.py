@@ -32,7 +32,8 @@ def featurize_movies(spark: SparkSession, processed_dir: str, features_dir: str,
     """Write ``vectors`` for other films with the feature model that ``build_content_features`` saved."""
     processed, model = Processed(spark, processed_dir), FeatureModel.load(spark, f"{features_dir}/model")
     movies = processed.movies()
-    write_table(with_feature_vectors(movies, model.transform(movies, processed.tags()), model.buckets), f"{out_dir}/vectors")
+    postings = model.transform(movies, processed.tags())
+    write_table(with_feature_vectors(movies, postings, model.buckets), f"{out_dir}/vectors")
     return read_features(spark, out_dir)
 
 

@@ -36,18 +36,18 @@ def convert_dat_to_csv(spark: SparkSession, raw_dir: str, out_dir: str) -> DataF
     Lines with too many fields go to the table ``rejected``. Returns the lines written and rejected per dataset.
     """
     files = {dataset: delimited.read_dat(spark, raw_dir, dataset) for dataset in delimited.DAT_DATASETS}
-    lines = reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS dataset", "line", "accepted") for name, rows in files.items()))
 
     def convert(dataset: str) -> None:
         delimited.write_csv(files[dataset].where("accepted").select(*delimited.FIELDS[dataset]), out_dir, dataset)
 
-    concurrently(
-        spark,
-        *(partial(convert, dataset) for dataset in files),
-        lambda: write_table(lines.where("NOT accepted").drop("accepted"), f"{out_dir}/rejected"),
-    )
-    counts = ("count_if(accepted) AS lines_written", "count_if(NOT accepted) AS lines_rejected")
-    return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS dataset", *counts) for name, rows in files.items()))
+    def per_dataset(*expressions: str) -> DataFrame:
+        parts = (lines.selectExpr(f"'{dataset}' AS dataset", *expressions) for dataset, lines in files.items())
+        return reduce(DataFrame.union, parts)
+
+    rejected = per_dataset("line", "accepted").where("NOT accepted").drop("accepted")
+    conversions = [partial(convert, dataset) for dataset in files]
+    concurrently(spark, *conversions, lambda: write_table(rejected, f"{out_dir}/rejected"))
+    return per_dataset("count_if(accepted) AS lines_written", "count_if(NOT accepted) AS lines_rejected")
 
 
 def load_csv(spark: SparkSession, raw_dir: str, out_dir: str, table: str) -> DataFrame:
@@ -70,9 +70,16 @@ def prepare_data(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
             records[name].agg(F.count("*"), F.count_if(_TABLES[name].is_valid())).first,
             lambda: load_csv(spark, raw_dir, out_dir, name).count(),
         )
-        return dict(table_name=name, lines_read=read, invalid=read - valid, duplicates=valid - written, rows_written=written)
-
-    return spark.createDataFrame(pa.Table.from_pylist(concurrently(spark, *(partial(prepare, name) for name in records))))
+        return {
+            "table_name": name,
+            "lines_read": read,
+            "invalid": read - valid,
+            "duplicates": valid - written,
+            "rows_written": written,
+        }
+
+    report = concurrently(spark, *(partial(prepare, name) for name in records))
+    return spark.createDataFrame(pa.Table.from_pylist(report))
 
 
 def clean_export(spark: SparkSession, export_dir: str, out_dir: str, tables: tuple[str, ...] = tuple(_TABLES)) -> None:

@@ -33,7 +33,9 @@ def train_als(
     return errors.withColumn("sizes", sizes).select("sizes.*", *errors.columns)
 
 
-def retrain_als(spark: SparkSession, processed_dir: str, model_dir: str, settings: AlsSettings = AlsSettings()) -> DataFrame:
+def retrain_als(
+    spark: SparkSession, processed_dir: str, model_dir: str, settings: AlsSettings = AlsSettings()
+) -> DataFrame:
     """Fit the model to all ratings, merged events included, and save it in place of the earlier one.
 
     Returns what the saved model covers, and its error on the ratings that it was fitted to.
@@ -50,7 +52,9 @@ def retrain_als(spark: SparkSession, processed_dir: str, model_dir: str, setting
     )
 
 
-def tune_als(spark: SparkSession, processed_dir: str, model_dir: str, grid: tuple[AlsSettings, ...] = TUNING_GRID) -> DataFrame:
+def tune_als(
+    spark: SparkSession, processed_dir: str, model_dir: str, grid: tuple[AlsSettings, ...] = TUNING_GRID
+) -> DataFrame:
     """Fit a model for each setting to one time split, and save the one with the least test error.
 
     Ties go to the earlier setting. If no test rating can be scored, no model is best and none is saved.
@@ -60,7 +64,8 @@ def tune_als(spark: SparkSession, processed_dir: str, model_dir: str, grid: tupl
 
     def attempt(settings: AlsSettings) -> tuple[FactorModel, dict]:
         model = training.fit(settings).save(scratch_folder(spark, "model"))
-        return model, {"setting": settings.name, **model.errors(split.test, training.mean).first().asDict(), "best": False}
+        errors = model.errors(split.test, training.mean).first()
+        return model, {"setting": settings.name, **errors.asDict(), "best": False}
 
     attempts = concurrently(spark, *(partial(attempt, settings) for settings in grid))
     if scored := [(model, report) for model, report in attempts if report["rmse"] is not None]:

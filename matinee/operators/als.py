@@ -19,7 +19,7 @@ from matinee.operators.metrics import rmse
 from matinee.operators.nearest.dense import approximate_best_matches, best_matches
 from matinee.operators.nearest.tiles import flatten
 from matinee.session import concurrently, task_slots
-from matinee.sources.tables import empty_table, read_table, stored
+from matinee.sources.tables import empty_table, read_table, stored, write_table
 
 RATINGS_PER_CODE = 50_000
 RATINGS_PER_BLOCK = 4_000_000
@@ -58,7 +58,7 @@ class FactorModel:
 
     def save(self, path: str) -> "FactorModel":
         """Write the model as one Parquet table, in place of the earlier one, and return it as loaded back."""
-        self.factors.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("side").parquet(path)
+        write_table(self.factors, path, partition_by="side")
         return self.load(self.factors.sparkSession, path)
 
     def vectors(self, side: str) -> DataFrame:
@@ -75,7 +75,9 @@ class FactorModel:
     def errors(self, ratings: DataFrame, baseline: float | None) -> DataFrame:
         """One row: how many ratings can be scored, and the error on them of the model and of a constant."""
         return self.predict(ratings).agg(
-            F.count("*").alias("scored_rows"), rmse("prediction").alias("rmse"), rmse(F.lit(baseline)).alias("baseline_rmse")
+            F.count("*").alias("scored_rows"),
+            rmse("prediction").alias("rmse"),
+            rmse(F.lit(baseline)).alias("baseline_rmse"),
         )
 
     def top_films(
@@ -94,7 +96,8 @@ class FactorModel:
 
     def approximate_candidates(self, k: int) -> DataFrame:
         """As ``candidates``, scoring each user only against a shortlist shared by users of similar taste."""
-        return flatten(approximate_best_matches(self.vectors("user"), self.vectors("movie"), k), "user_id", "movie_id", "score")
+        lists = approximate_best_matches(self.vectors("user"), self.vectors("movie"), k)
+        return flatten(lists, "user_id", "movie_id", "score")
 
     def _among(self, side: str, wanted: DataFrame | None) -> DataFrame:
         if wanted is None:
@@ -143,7 +146,8 @@ class TrainingSet:
             numItemBlocks=blocks,
             checkpointInterval=5,
         ).fit(self.coded)
-        return FactorModel(self._decoded("user", fitted.userFactors).unionByName(self._decoded("movie", fitted.itemFactors)))
+        users, films = self._decoded("user", fitted.userFactors), self._decoded("movie", fitted.itemFactors)
+        return FactorModel(users.unionByName(films))
 
     def _decoded(self, side: str, fitted: DataFrame) -> DataFrame:
         shares = fitted.toDF("code", "factors").join(self.codes[side], "code")
@@ -176,4 +180,5 @@ def _with_code(ratings: DataFrame, side: str, codes: DataFrame) -> DataFrame:
     shared_out = lookup(ratings, split_ids, key, "left").selectExpr(
         *ratings.columns, f"pmod(hash('{side}', user_id, movie_id, ts), coalesce(shares, 1)) AS share"
     )
-    return lookup(shared_out, codes.selectExpr(f"id AS {key}", "share", f"code AS {side}_code"), [key, "share"]).drop("share")
+    by_share = codes.selectExpr(f"id AS {key}", "share", f"code AS {side}_code")
+    return lookup(shared_out, by_share, [key, "share"]).drop("share")

@@ -21,7 +21,7 @@ def clean_candidates(scores: DataFrame) -> DataFrame:
 
 
 def rank_candidates(scores: DataFrame) -> DataFrame:
-    """The entries of stored raw ``scores``, each with its ``rank`` in its list and its score scaled to the list's range.
+    """The entries of stored raw ``scores``, each with its ``rank`` and its score scaled to its list's range.
 
     There is no cut-off, so a list may be of any length. Those too long for one task are ranked by a sort that
     spans many.

@@ -50,7 +50,9 @@ def term_counts(movies: DataFrame, tags: DataFrame | None, stop_words: DataFrame
 
 def term_weights(movies: DataFrame, tags: DataFrame | None, stop_words: DataFrame) -> DataFrame:
     """``term_counts`` with the number of films that have each term (``df``) and its TF-IDF ``weight``."""
-    counts, films = concurrently(movies.sparkSession, lambda: stored(term_counts(movies, tags, stop_words)), movies.count)
+    counts, films = concurrently(
+        movies.sparkSession, lambda: stored(term_counts(movies, tags, stop_words)), movies.count
+    )
     weighted = lookup(counts, _frequencies(counts, "term"), "term")
     return weighted.select("movie_id", "term", "tf", "df", _tf_idf(films))
 

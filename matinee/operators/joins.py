@@ -52,8 +52,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     """Deal each hot key's rows over several lanes, and copy its table rows to each of them."""
     hot = F.broadcast(_hot_keys(rows))
     dealt, copied = (side.join(hot, "_key", "left").drop("_key").fillna(1, "_lanes") for side in (rows, table))
-    # The lane follows from the row's values, so a task that is run again sends every row the same way.
-    dealt = dealt.withColumn("_lane", F.pmod(F.hash(*dealt.columns), "_lanes")).drop("_lanes")
+    # A task that is run again must send every row the same way, so lanes ignore floats and collections.
+    exact_columns = [name for name, data_type in dealt.dtypes if data_type in ("int", "bigint", "string")]
+    dealt = dealt.withColumn("_lane", F.pmod(F.hash(*exact_columns), "_lanes")).drop("_lanes")
     copied = copied.withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))")).drop("_lanes")
     return dealt.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 

@@ -84,8 +84,9 @@ class LatentSpace:
 
 
 def _heavy_gram(postings: DataFrame, heavy: pa.Table, tiles: int) -> np.ndarray:
+    """X'X among the heavy terms."""
     size = len(heavy)
-    columns = F.broadcast(postings.sparkSession.createDataFrame(heavy.append_column("column", pa.array(np.arange(size)))))
+    columns = postings.sparkSession.createDataFrame(heavy.append_column("column", pa.array(np.arange(size))))
 
     def tile_gram(rows: pa.Table) -> pa.Table:
         films, film = np.unique(np.asarray(rows["movie_id"]), return_inverse=True)
@@ -93,18 +94,21 @@ def _heavy_gram(postings: DataFrame, heavy: pa.Table, tiles: int) -> np.ndarray:
         tile[film, np.asarray(rows["column"])] = np.asarray(rows["weight"])
         return _gram_entries(tile)
 
-    in_tiles = _with_tile(postings.join(columns, "term"), tiles).repartitionById(tiles, "tile")
+    in_tiles = _with_tile(postings.join(F.broadcast(columns), "term"), tiles).repartitionById(tiles, "tile")
     return _sum_entries(in_tiles.groupBy("tile").applyInArrow(tile_gram, _ENTRIES), size)
 
 
 def _starting_axes(vocabulary: DataFrame, heavy: pa.Table, heavy_axes: np.ndarray) -> DataFrame:
+    """The heavy terms' exact axes, beside axes that give each light term a random sign."""
     exact = F.broadcast(vocabulary.sparkSession.createDataFrame(heavy.append_column("exact", to_vectors(heavy_axes))))
     random = f"transform(sequence(1, {RANDOM_AXES}), axis -> if(exact IS NULL, sign(xxhash64(term, axis)), 0D))"
     axes = f"concat(coalesce(exact, array_repeat(0D, {heavy_axes.shape[1]})), {random}) AS axes"
     return vocabulary.join(exact, "term", "left").selectExpr("term", axes)
 
 
-def _iterate(postings: DataFrame, axes: DataFrame, captured: float, dims: int, tiles: int) -> tuple[np.ndarray, DataFrame]:
+def _iterate(
+    postings: DataFrame, axes: DataFrame, captured: float, dims: int, tiles: int
+) -> tuple[np.ndarray, DataFrame]:
     """Multiply the axes by X'X until that gains little; return the energies and the best ``dims`` axes."""
     width = dims + SPARE_AXES + RANDOM_AXES
     summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("axes")))).alias("axes")
@@ -120,12 +124,18 @@ def _iterate(postings: DataFrame, axes: DataFrame, captured: float, dims: int, t
 
 def _best_rotation(postings: DataFrame, axes: DataFrame, width: int, tiles: int) -> tuple[np.ndarray, np.ndarray]:
     """The combinations of the axes that are orthonormal and capture the most energy (Rayleigh-Ritz)."""
-    own = axes.mapInArrow(
-        lambda batches: (out for batch in batches for out in _gram_entries(to_matrix(batch["axes"])).to_batches()), _ENTRIES
-    )
-    projected = _per_tile(postings, axes, tiles, lambda rows, own: _gram_entries(_projections(rows, own)[1]), _ENTRIES)
+
+    def gram_of_axes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _gram_entries(to_matrix(batch["axes"])).to_batches()
+
+    def gram_of_projections(rows: pa.Table, tile_axes: pa.Table) -> pa.Table:
+        return _gram_entries(_projections(rows, tile_axes)[1])
+
     overlap, energy = concurrently(
-        axes.sparkSession, lambda: _sum_entries(own, width), lambda: _sum_entries(projected, width)
+        axes.sparkSession,
+        lambda: _sum_entries(axes.mapInArrow(gram_of_axes, _ENTRIES), width),
+        lambda: _sum_entries(_per_tile(postings, axes, tiles, gram_of_projections, _ENTRIES), width),
     )
     scale = 1 / np.sqrt(np.maximum(np.diag(overlap), 1e-200))
     spans, directions = np.linalg.eigh(overlap * np.outer(scale, scale))
@@ -172,29 +182,30 @@ def _per_tile(
 def _projections(rows: pa.Table, axes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A tile's film ids, and X times the axes. Terms are added in order, so equal rows give identical results."""
     rows = rows.sort_by("term")
-    return _weighted_sums(np.asarray(rows["movie_id"]), rows, to_matrix(axes["axes"]), places_in(rows["term"], axes["term"]))
+    term_axes = to_matrix(axes["axes"])[places_in(rows["term"], axes["term"])]
+    return _weighted_sums(np.asarray(rows["movie_id"]), np.asarray(rows["weight"]), term_axes)
 
 
 def _back_projections(rows: pa.Table, axes: pa.Table) -> pa.Table:
     """A tile's share of X'X times the axes."""
     films, projections = _projections(rows, axes)
-    film = np.searchsorted(films, np.asarray(rows["movie_id"]))
-    terms, shares = _weighted_sums(places_in(rows["term"], axes["term"]), rows, projections, film)
+    of_film = projections[np.searchsorted(films, np.asarray(rows["movie_id"]))]
+    terms, shares = _weighted_sums(places_in(rows["term"], axes["term"]), np.asarray(rows["weight"]), of_film)
     return pa.table({"term": axes["term"].take(terms), "axes": to_vectors(shares)})
 
 
 def _unit_projections(rows: pa.Table, axes: pa.Table) -> pa.Table:
     films, projections = _projections(rows, axes)
     captured = (projections**2).sum(axis=1, keepdims=True)
-    vectors = np.divide(projections, np.sqrt(captured), out=np.zeros_like(projections), where=captured >= NEGLIGIBLE_ENERGY)
+    vectors = np.zeros_like(projections)
+    np.divide(projections, np.sqrt(captured), out=vectors, where=captured >= NEGLIGIBLE_ENERGY)
     return pa.table({"movie_id": films, "captured": np.minimum(captured.ravel(), 1.0), "vec": to_vectors(vectors)})
 
 
-def _weighted_sums(keys: np.ndarray, rows: pa.Table, matrix: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and for each the sum over its postings of the weight times the picked row of the matrix."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return distinct, np.add.reduceat(matrix[picks[order]] * np.asarray(rows["weight"])[order, None], starts)
+def _weighted_sums(keys: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and for each the weighted sum of its vectors."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.column_stack([np.bincount(places, weights * column) for column in vectors.T])
 
 
 def _gram_entries(matrix: np.ndarray) -> pa.Table:

@@ -67,7 +67,8 @@ def list_metrics(lists: DataFrame, truth: DataFrame, k: int) -> DataFrame:
     truth = stored(truth.selectExpr("user_id", "movie_id", "true AS relevant"))
     judged = lists.where(f"rank <= {k}").join(truth, ["user_id", "movie_id"], "left")
     per_list = judged.groupBy("user_id", "recommender").agg(
-        F.count("relevant").alias("hits"), F.sum(F.when(F.col("relevant"), discounted_gain()).otherwise(0)).alias("gain")
+        F.count("relevant").alias("hits"),
+        F.sum(F.when(F.col("relevant"), discounted_gain()).otherwise(0)).alias("gain"),
     )
     sizes = truth.groupBy("user_id").agg(F.count("*").alias("truth_size"))
     ideal_gains = ", ".join(f"{gain!r}D" for gain in accumulate(1 / log2(rank + 1) for rank in range(1, k + 1)))
@@ -85,8 +86,8 @@ def list_metrics(lists: DataFrame, truth: DataFrame, k: int) -> DataFrame:
 def ranking_report(lists: DataFrame, truth: DataFrame, recommenders: DataFrame, k: int) -> DataFrame:
     """The means of ``list_metrics`` per recommender; null for one without a user to evaluate."""
     means = [F.avg(name).alias(name) for name in ("precision_at_k", "recall_at_k", "ndcg_at_k")]
-    report = list_metrics(lists, truth, k).groupBy("recommender").agg(F.count("*").alias("users_evaluated"), *means)
-    return recommenders.join(report, "recommender", "left").fillna(0, "users_evaluated")
+    rows = list_metrics(lists, truth, k).unionByName(recommenders, allowMissingColumns=True)
+    return rows.groupBy("recommender").agg(F.count("user_id").alias("users_evaluated"), *means)
 
 
 def hit_curves(lists: DataFrame, truth: DataFrame, recommenders: DataFrame, ks: Sequence[int] = CURVE_KS) -> DataFrame:
@@ -140,11 +141,12 @@ def snapshots(
 def lift(summary: DataFrame, model: str, baselines: Sequence[str] | None = None) -> DataFrame:
     """By how many percent ``model`` beats the best baseline on each measure; by default all others are baselines."""
     name = F.col("recommender")
-    sides = {"model_value": name == model, "baseline_value": name != model if baselines is None else name.isin(*baselines)}
+    is_baseline = name != model if baselines is None else name.isin(*baselines)
     per_measure = [
         F.struct(
             F.lit(measure).alias("metric"),
-            *(F.max(F.when(chosen, F.col(measure))).alias(side) for side, chosen in sides.items()),
+            F.max(F.when(name == model, F.col(measure))).alias("model_value"),
+            F.max(F.when(is_baseline, F.col(measure))).alias("baseline_value"),
         )
         for measure in MEASURES
     ]

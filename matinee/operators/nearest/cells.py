@@ -39,8 +39,8 @@ def partition(vectors: DataFrame, cell_count: Callable[[int], int]) -> tuple[Cel
     count, dims = vectors.selectExpr("count(*)", "max(size(vec))").first()
     wanted = max(2, min(cell_count(count), MAX_CENTER_VALUES // dims))
     sample = vectors.sample(min(1.0, wanted * TRAINING_VECTORS_PER_CELL / count), seed=0)
-    fitted = KMeans(k=wanted, initMode="random", maxIter=4, seed=0).fit(sample.select(array_to_vector("vec").alias("features")))
-    centers = np.array(fitted.clusterCenters())
+    k_means = KMeans(k=wanted, initMode="random", maxIter=4, seed=0)
+    centers = np.array(k_means.fit(sample.select(array_to_vector("vec").alias("features"))).clusterCenters())
 
     def locate(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         points = to_matrix(batch["vec"])
@@ -48,7 +48,8 @@ def partition(vectors: DataFrame, cell_count: Callable[[int], int]) -> tuple[Cel
         radius, length = np.linalg.norm(points - centers[cell], axis=1), np.linalg.norm(points, axis=1)
         return {"cell": cell, "radius": radius, "length": length}
 
-    members = stored(_with_computed(vectors, locate, {"cell": "bigint", "radius": "double", "length": "double"}, wanted))
+    types = {"cell": "bigint", "radius": "double", "length": "double"}
+    members = stored(_with_computed(vectors, locate, types, len(centers)))
     extents = np.zeros((3, len(centers)))
     for cell, *extent in members.groupBy("cell").agg(F.count("*"), F.max("radius"), F.max("length")).collect():
         extents[:, cell] = extent

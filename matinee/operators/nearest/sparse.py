@@ -83,7 +83,8 @@ def _scorer(queries: pa.Table, targets: pa.Table) -> ScoreRows:
     target_starts, *target_entries = entries(targets)
 
     def score_rows(asking: slice, offered: slice) -> Iterator[np.ndarray]:
-        holders, terms, weights = (x[target_starts[offered.start] : target_starts[offered.stop]] for x in target_entries)
+        span = slice(target_starts[offered.start], target_starts[offered.stop])
+        holders, terms, weights = (column[span] for column in target_entries)
         by_term = np.argsort(terms, kind="stable")
         holders, terms, weights = holders[by_term] - offered.start, terms[by_term], weights[by_term]
         for query in range(asking.start, asking.stop):

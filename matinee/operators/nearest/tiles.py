@@ -26,6 +26,7 @@ from matinee.sources.tables import stored
 TILE_QUERIES = 10_000
 TILE_TARGETS = 100_000
 TILE_VALUES = 12_800_000
+MOST_UNFOLDED_COPIES = 200
 # Scores this close may compare as equal, so every bound leaves this much room.
 SLACK = 2 * 10.0**-SCORE_DECIMALS
 NO_FLOOR = -1e300
@@ -56,8 +57,8 @@ class Search:
         if excluded is not None:
             queries = _with_excluded(queries, excluded, targets, [])
         queries = queries.selectExpr("*", "0 AS part", f"pmod(hash(id), {tiles}) AS tile")
-        targets = _before_copying(targets, tiles).selectExpr("*", "0 AS part", f"explode(sequence(0, {tiles - 1})) AS tile")
-        return self._score(queries, targets, tiles)
+        every_tile = f"explode(sequence(0, {tiles - 1})) AS tile"
+        return self._score(queries, _before_copying(targets, tiles).selectExpr("*", "0 AS part", every_tile), tiles)
 
     def in_cells(self, probes: DataFrame, members: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """Partial lists: each probe, a query with a ``cell``, against the stored ``members`` of that cell.
@@ -81,8 +82,9 @@ class Search:
         )
         if excluded is not None:
             queries = _with_excluded(queries, excluded, stored(dealt.select("id", "cell", "block")), ["cell", "block"])
-        placing = ("*", "concat_ws(' ', shard, block, cell) AS part", f"pmod(hash(shard, block, cell), {tiles}) AS tile")
-        return self._score(queries.selectExpr(*placing), targets.selectExpr(*placing), tiles)
+        part = F.concat_ws(" ", "shard", "block", "cell")
+        placing = {"part": part, "tile": F.pmod(F.hash(part), tiles)}
+        return self._score(queries.withColumns(placing), targets.withColumns(placing), tiles)
 
     def merge(self, partial_lists: DataFrame) -> DataFrame:
         """One list per query from its partial lists, which may overlap."""
@@ -107,6 +109,8 @@ class Search:
 
 # A way of finding the lists of queries among targets that does not try every pair.
 Route = Callable[[Search, DataFrame, DataFrame], DataFrame]
+# Given a table of seed ids, which may repeat, and a length: the neighbour lists of those seeds.
+NeighborsOf = Callable[[DataFrame, int], DataFrame]
 
 
 def fits_one_tile(targets: DataFrame) -> bool:
@@ -114,28 +118,16 @@ def fits_one_tile(targets: DataFrame) -> bool:
     return targets.agg(_pieces(TILE_TARGETS)).first()[0] <= 1
 
 
-def nearest_others(vectors: DataFrame, seeds: DataFrame | None, k: int, scorer: Scorer, route: Route | None) -> DataFrame:
+def nearest_others(
+    vectors: DataFrame, seeds: DataFrame | None, k: int, scorer: Scorer, route: Route | None
+) -> DataFrame:
     """The ``k`` nearest other rows of stored ``vectors`` for each ``id`` in ``seeds``, or for all of them.
 
-    Without a ``route`` the vectors must fit in one tile. A route cannot tell copies of a vector apart, so they are
-    folded first: each distinct vector is searched for once, and only its lowest ids can be on anyone's list.
+    Without a ``route`` the vectors must fit in one tile.
     """
     search = Search(scorer, k + 1)
     queries = vectors if seeds is None else stored(vectors.join(seeds.distinct(), "id", "left_semi"))
-    if route is None:
-        lists = search.everywhere(queries, vectors)
-    else:
-        vector = [column for column in vectors.columns if column != "id"]
-        # Sorting by a hash first spares most comparisons of whole vectors.
-        hashed = vectors.withColumn("hash", F.xxhash64(*vector))
-        originals, targets = concurrently(
-            vectors.sparkSession,
-            lambda: stored(queries.groupBy(*vector).agg(F.min("id").alias("id"))),
-            lambda: stored(top_k_per_group(hashed, ["hash", *vector], ["id"], search.k).select(*vectors.columns)),
-        )
-        found = stored(route(search, originals, targets).withColumnRenamed("id", "original"))
-        copies = lookup(queries, originals.withColumnRenamed("id", "original"), vector).select("id", "original")
-        lists = lookup(copies, found, "original")
+    lists = search.everywhere(queries, vectors) if route is None else _folding_copies(route, search, queries, vectors)
     return lists.selectExpr("id", f"slice(filter(neighbors, neighbor -> neighbor.id != id), 1, {k}) AS neighbors")
 
 
@@ -146,6 +138,25 @@ def flatten(lists: DataFrame, query: str, target: str, score: str) -> DataFrame:
     )
 
 
+def _folding_copies(route: Route, search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """No route can keep copies of a vector from meeting each other, so large groups of them are folded first.
+
+    Each distinct query is searched for once, and only a target's ``k`` lowest ids can be on anyone's list.
+    """
+    vector = [column for column in targets.columns if column != "id"]
+    hashed = targets.withColumn("hash", F.xxhash64(*vector))
+    if hashed.groupBy("hash").count().where(f"count > {MOST_UNFOLDED_COPIES}").isEmpty():
+        return route(search, queries, targets)
+    originals, first_copies = concurrently(
+        targets.sparkSession,
+        lambda: stored(queries.groupBy(*vector).agg(F.min("id").alias("id"))),
+        lambda: stored(top_k_per_group(hashed, ["hash", *vector], ["id"], search.k).select(*targets.columns)),
+    )
+    lists = stored(route(search, originals, first_copies).withColumnRenamed("id", "original"))
+    copies = lookup(queries, originals.withColumnRenamed("id", "original"), vector).select("id", "original")
+    return lookup(copies, lists, "original").drop("original")
+
+
 def _load(rows_per_tile: int) -> Column:
     """How many tiles a group of vectors fills."""
     return F.expr(f"greatest(count(*) / {rows_per_tile}, sum(size(vec)) / {TILE_VALUES})")

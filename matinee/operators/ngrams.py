@@ -24,9 +24,8 @@ def ngram_tfidf(movies: DataFrame, stop_words: DataFrame, least_films: int = LEA
         "movie_id", "word", "word || ' ' || lead(word) OVER (PARTITION BY movie_id ORDER BY place) AS pair"
     )
     terms = words.selectExpr("movie_id", "explode(array(word, pair)) AS term").where("term IS NOT NULL")
-    counts, films = concurrently(
-        movies.sparkSession, lambda: stored(terms.groupBy("movie_id", "term").agg(F.expr("count(*) AS tf"))), movies.count
-    )
+    per_film = terms.groupBy("movie_id", "term").agg(F.count("*").alias("tf"))
+    counts, films = concurrently(movies.sparkSession, lambda: stored(per_film), movies.count)
 
     vocabulary = counts.groupBy("term").agg(F.count("*").alias("df")).where(f"df >= {least_films}")
     raw = lookup(counts, vocabulary, "term").selectExpr("*", f"tf * (ln({films + 1} / (df + 1)) + 1) AS raw")

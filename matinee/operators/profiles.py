@@ -13,7 +13,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -37,43 +37,42 @@ def count_likes(ratings: DataFrame) -> DataFrame:
 def user_profiles(likes: DataFrame, postings: DataFrame) -> DataFrame:
     """The sum of the vectors of each user's stored ``likes``, as a ``weight`` per user and ``term``."""
     schema = StructType([likes.schema["user_id"], postings.schema["term"], postings.schema["weight"]])
-    return _per_user(likes, postings, "true", _profiles_in_tile, schema, _profiles_by_joins)
+    return _per_user(likes, postings, _profiles_in_tile, schema, _profiles_by_joins)
 
 
 def with_content_score(candidates: DataFrame, likes: DataFrame, postings: DataFrame) -> DataFrame:
     """Add to rows with a user and a film the cosine between profile and film; 0 if either is missing or zero."""
     touches = stored(candidates.unionByName(likes, allowMissingColumns=True))
     schema = StructType([*touches.drop("times").schema, StructField("content_score", DoubleType())])
-    scored = _per_user(touches, postings, "times IS NULL", _scores_in_tile, schema, _scores_by_joins)
+    scored = _per_user(touches, postings, _scores_in_tile, schema, _scores_by_joins)
     return scored.withColumn("content_score", F.expr("least(content_score, 1D)"))
 
 
 def _per_user(
     touches: DataFrame,
     postings: DataFrame,
-    wanted: str,
     in_tile: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     by_joins: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Compute a result for each user with a ``wanted`` row in ``touches``, in the way that suits their load."""
+    """Compute a result from each user's stored rows in ``touches``, in the way that suits their load."""
     lengths = postings.groupBy("movie_id").agg(F.count("*").alias("terms"))
-    per_user = lookup(touches, lengths, "movie_id", "left").fillna(0, "terms").groupBy("user_id")
-    loads = per_user.agg(F.expr(f"sum({ROW_LOAD} + terms) AS load"), F.expr(f"bool_or({wanted}) AS wanted"))
-    loads = stored(loads.where("wanted").select("user_id", "load"))
+    weighed = lookup(touches, lengths, "movie_id", "left").fillna(0, "terms")
+    loads = stored(weighed.groupBy("user_id").agg(F.expr(f"sum({ROW_LOAD} + terms) AS load")))
     total, heaviest = loads.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
     tiles = max(task_slots(touches.sparkSession), ceil(total / TILE_LOAD))
 
-    def of_users(condition: Column) -> DataFrame:
-        return lookup(touches, loads.where(condition).select("user_id"), "user_id", "left_semi")
+    def in_tiles(rows: DataFrame) -> DataFrame:
+        dealt = rows.withColumn("tile", F.expr(f"pmod(hash(user_id), {tiles})"))
+        needed = lookup(dealt.select("tile", "movie_id").distinct(), postings, "movie_id")
+        return cogroup_tiles(dealt, needed, tiles).applyInArrow(in_tile, schema)
 
-    is_heavy = F.col("load") > HEAVIEST_USER_IN_TILE
-    light = of_users(~is_heavy).withColumn("tile", F.expr(f"pmod(hash(user_id), {tiles})"))
-    needed = lookup(light.select("tile", "movie_id").distinct(), postings, "movie_id")
-    result = cogroup_tiles(light, needed, tiles).applyInArrow(in_tile, schema)
     if heaviest <= HEAVIEST_USER_IN_TILE:
-        return result
-    return result.unionByName(by_joins(spread(stored(of_users(is_heavy)), "movie_id"), postings))
+        return in_tiles(touches)
+    heavy_users = stored(loads.where(f"load > {HEAVIEST_USER_IN_TILE}").select("user_id"))
+    light = lookup(touches, heavy_users, "user_id", "left_anti")
+    heavy = stored(lookup(touches, heavy_users, "user_id", "left_semi"))
+    return in_tiles(light).unionByName(by_joins(spread(heavy, "movie_id"), postings))
 
 
 def _profiles_by_joins(likes: DataFrame, postings: DataFrame) -> DataFrame:
@@ -105,7 +104,8 @@ def _profiles_in_tile(likes: pa.Table, postings: pa.Table) -> pa.Table:
 def _scores_in_tile(touches: pa.Table, postings: pa.Table) -> pa.Table:
     touches, postings = touches.sort_by("user_id"), postings.sort_by("movie_id")
     users, terms = pc.unique(touches["user_id"]), pc.unique(postings["term"])
-    likes, candidates = touches.filter(pc.is_valid(touches["times"])), touches.filter(pc.is_null(touches["times"]))
+    candidates = touches.filter(pc.is_null(touches["times"]))
+    likes = touches.filter(pc.and_(pc.is_valid(touches["times"]), pc.is_in(touches["user_id"], candidates["user_id"])))
     slots, tastes = _sum_likes(likes, postings, users, terms)
     profile_squares = np.bincount(slots // len(terms), tastes**2, len(users))[places_in(candidates["user_id"], users)]
 

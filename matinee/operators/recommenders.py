@@ -1,6 +1,6 @@
 """Recommenders that need no training: popular films, films like the last liked one, and their fusion."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import comparable
 from matinee.operators.candidates import LIST, top_candidates, without_seen
 from matinee.operators.joins import lookup, spread
+from matinee.operators.nearest.tiles import NeighborsOf
 from matinee.operators.popularity import first_unseen
 from matinee.operators.ranking import top_k_per_group
 from matinee.operators.splits import Holdout
@@ -25,27 +26,24 @@ def recommend_popular(holdout: Holdout, ranking: DataFrame, k: int = LIST_LENGTH
     return first_unseen(holdout.users, holdout.history, ranking, k)
 
 
-def known_seeds(holdout: Holdout, movies: DataFrame) -> DataFrame:
-    """The active users whose seed film is in the catalog, with its ``seed_id`` and their ``history_size``."""
+def with_known_seeds(holdout: Holdout, movies: DataFrame) -> Holdout:
+    """The holdout of the users whose seed film is in the catalog, with its ``seed_id`` added to their rows."""
     seeds = lookup(holdout.seeds(), movies.selectExpr("movie_id AS seed_id"), "seed_id", "left_semi")
-    return stored(seeds.join(holdout.users, "user_id").select("user_id", "seed_id", "history_size"))
+    return Holdout(holdout.ratings, stored(holdout.users.join(seeds.select("user_id", "seed_id"), "user_id")))
 
 
 def recommend_similar(
-    holdout: Holdout,
-    seeds: DataFrame,
-    neighbors_of: Callable[[DataFrame, int], DataFrame],
-    k: int = LIST_LENGTH,
-    pool: int = NEIGHBOR_POOL,
+    seeded: Holdout, neighbors_of: NeighborsOf, k: int = LIST_LENGTH, pool: int = NEIGHBOR_POOL
 ) -> DataFrame:
-    """For each of the ``known_seeds``, the first ``k`` films outside the user's history in the seed's pool.
+    """For each user ``with_known_seeds``, the first ``k`` films outside their history in their seed's pool.
 
     A pool is found once per distinct seed and stays an array. A history meets it in chunks of bounded size, so
     there is never a row per user and pool film.
     """
+    seeds = seeded.users.select("user_id", "seed_id")
     pools = stored(neighbors_of(seeds.selectExpr("seed_id AS id"), pool).withColumnRenamed("id", "seed_id"))
     chunk = F.expr(f"pmod(hash(movie_id), ceil(history_size / {HISTORY_CHUNK}))")
-    chunks = lookup(holdout.history, seeds, "user_id").groupBy("user_id", "seed_id", chunk)
+    chunks = seeded.history.groupBy("user_id", "seed_id", chunk)
     met = lookup(chunks.agg(F.collect_set("movie_id").alias("films")), pools, "seed_id")
     seen = met.groupBy("user_id").agg(F.expr("flatten(collect_list(array_intersect(neighbors.id, films))) AS seen"))
 
@@ -72,15 +70,16 @@ def fuse_with_popular(
     films = both.repartition(*by).groupBy(*by, "movie_id").agg(F.min("own_position").alias("own_position"))
     positions = ranking.selectExpr("movie_id", "global_rank - 1 AS popular_position")
     placed = lookup(films, positions, "movie_id", "left").fillna(ABSENT_POSITION, ["own_position", "popular_position"])
-    fused = placed.selectExpr("*", f"{OWN_WEIGHT}D * own_position + {POPULAR_WEIGHT}D * popular_position AS fused_score")
+    fused_score = OWN_WEIGHT * F.col("own_position") + POPULAR_WEIGHT * F.col("popular_position")
+    fused = placed.withColumn("fused_score", fused_score)
     return top_k_per_group(fused, by, [comparable("fused_score"), "movie_id"], k)
 
 
 def recommend_fused(
-    seeds: DataFrame, similar: DataFrame, popular: DataFrame, ranking: DataFrame, k: int = LIST_LENGTH
+    seeded: Holdout, similar: DataFrame, popular: DataFrame, ranking: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Fuse the similar and popular lists of each user among the ``known_seeds``."""
-    return fuse_with_popular(similar, popular.join(seeds, "user_id", "left_semi"), ranking, k=k)
+    """Fuse the similar and popular lists of each user ``with_known_seeds``."""
+    return fuse_with_popular(similar, popular.join(seeded.users, "user_id", "left_semi"), ranking, k=k)
 
 
 def fuse_candidates(entries: DataFrame, holdout: Holdout, ranking: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

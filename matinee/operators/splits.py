@@ -17,6 +17,8 @@ TRAIN_SHARE = 0.8
 LEAST_RATINGS = 8
 LIKED_STARS = 4.0
 
+_IS_HELD_OUT = "ts = holdout_ts AND movie_id = holdout_id"
+
 
 @dataclass(frozen=True)
 class TimeSplit:
@@ -83,8 +85,8 @@ class Holdout:
 
     @property
     def history(self) -> DataFrame:
-        """The active users' other ratings."""
-        return self.labelled().where("split = 'history'").drop("split")
+        """The active users' other ratings, each with its user's row."""
+        return lookup(self.ratings, self.users, "user_id").where(f"NOT ({_IS_HELD_OUT})")
 
     @property
     def remaining(self) -> DataFrame:
@@ -94,7 +96,7 @@ class Holdout:
 
     def labelled(self) -> DataFrame:
         """Every rating of an active user with its ``split``: ``holdout`` or ``history``."""
-        split = "if(ts = holdout_ts AND movie_id = holdout_id, 'holdout', 'history') AS split"
+        split = f"if({_IS_HELD_OUT}, 'holdout', 'history') AS split"
         return lookup(self.ratings, self.users, "user_id").selectExpr("user_id", "movie_id", "ts", "rating", split)
 
     def seeds(self) -> DataFrame:
@@ -106,7 +108,8 @@ class Holdout:
 
 def leave_last_out(ratings: DataFrame, least_ratings: int = LEAST_RATINGS) -> Holdout:
     """Hold out the newest rating of every user who has enough of them. Within a second, the highest id is newest."""
-    per_user = ratings.groupBy("user_id").agg(F.expr("max(struct(ts, movie_id)) AS newest"), F.count("*").alias("given"))
+    newest = F.max(F.struct("ts", "movie_id")).alias("newest")
+    per_user = ratings.groupBy("user_id").agg(newest, F.count("*").alias("given"))
     users = per_user.where(f"given >= {least_ratings}").selectExpr(
         "user_id", "newest.movie_id AS holdout_id", "newest.ts AS holdout_ts", "given - 1 AS history_size"
     )

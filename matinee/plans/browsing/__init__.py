@@ -79,4 +79,5 @@ def feedback_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that each user likes and dislikes, going by their films."""
-    return feedback.feedback_genres(feedback_state(spark, data_dir), clean_movies(Export(spark, data_dir).table("movies")))
+    movies = clean_movies(Export(spark, data_dir).table("movies"))
+    return feedback.feedback_genres(feedback_state(spark, data_dir), movies)

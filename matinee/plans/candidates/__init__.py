@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.jobs.recommend import publish_lists
 from matinee.operators import candidates
 from matinee.operators.candidates import LIST
-from matinee.operators.hybrid import blend
+from matinee.operators.hybrid import blend, with_scaled_scores
 from matinee.operators.joins import lookup
 from matinee.operators.profiles import with_content_score
 from matinee.operators.recommenders import fuse_candidates
@@ -24,7 +24,8 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ready-to-serve list per user and recommender: the twenty best unrated candidates, with titles."""
     data = Inputs(spark, data_dir)
     concurrently(spark, data.ratings, data.movies)
-    return publish_lists(spark, data.processed.folder, data.export.path("candidate_scores"), scratch_folder(spark, "lists"))
+    out_dir = scratch_folder(spark, "lists")
+    return publish_lists(spark, data.processed.folder, data.export.path("candidate_scores"), out_dir)
 
 
 def feedback_rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def hybrid_rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best candidates of each list by the blend of their own score and their content score."""
     data = Inputs(spark, data_dir)
     scored = with_content_score(data.entries(), *concurrently(spark, data.likes, data.word_postings))
-    best = lookup(blend(scored, LIST), data.movies(), "movie_id", "left")
+    best = lookup(blend(with_scaled_scores(scored, LIST), LIST), data.movies(), "movie_id", "left")
     return best.select(*LIST, "rank", "movie_id", "title", "genres", "score", "content_score", "hybrid_score")
 
 

@@ -61,8 +61,9 @@ def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A poster for every film: cached, found by title and year, found by title, or a placeholder."""
-    data = Inputs(spark, data_dir)
-    return posters.resolve_posters(clean_movies(data.raw("movies")), data.raw("poster_cache"), data.raw("poster_results"))
+    export = Export(spark, data_dir)
+    movies = clean_movies(export.table("movies"))
+    return posters.resolve_posters(movies, export.table("poster_cache"), export.table("poster_results"))
 
 
 def update_poster_cache(spark: SparkSession, data_dir: str) -> DataFrame:

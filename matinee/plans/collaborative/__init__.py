@@ -37,8 +37,12 @@ def retrain_als(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest.merge_rating_events(spark, data.processed.folder, data.export.path("rating_events"))
         return training.retrain_als(spark, data.processed.folder, scratch_folder(spark, "model"))
 
-    report, served = concurrently(spark, retrain, lambda: split_by_time(ratings).train.select("user_id").distinct().count())
-    return report.selectExpr("train_rows", "users", "films", f"users - {served} AS new_users", "train_rmse", "baseline_rmse")
+    def count_served() -> int:
+        return split_by_time(ratings).train.select("user_id").distinct().count()
+
+    report, served = concurrently(spark, retrain, count_served)
+    new_users = f"users - {served} AS new_users"
+    return report.selectExpr("train_rows", "users", "films", new_users, "train_rmse", "baseline_rmse")
 
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +79,16 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty unseen films for every user: from the model where it knows them, else by popularity."""
     data = Inputs(spark, data_dir)
     model_dir, _ = concurrently(spark, data.model_dir, data.movies)
-    return recommend.recommend_with_fallback(spark, data.processed.folder, model_dir, scratch_folder(spark, "recommendations"))
+    out_dir = scratch_folder(spark, "recommendations")
+    return recommend.recommend_with_fallback(spark, data.processed.folder, model_dir, out_dir)
 
 
 def evaluate_hybrid_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether blending in content improves on the model, with held-out ratings kept from both."""
     data = Inputs(spark, data_dir)
     features_dir, _ = concurrently(spark, data.features_dir, data.ratings)
-    report = evaluation.evaluate_hybrid_holdout(spark, data.processed.folder, features_dir, scratch_folder(spark, "holdout"))
+    out_dir = scratch_folder(spark, "holdout")
+    report = evaluation.evaluate_hybrid_holdout(spark, data.processed.folder, features_dir, out_dir)
     return report.withColumnRenamed("recommender", "model")
 
 

@@ -48,7 +48,8 @@ def metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog each stored recommender shows in any active user's top ten."""
     data = Inputs(spark, data_dir)
-    return metrics.coverage_curves(_active_lists(data, SUMMARY_K), data.movies(), data.recommenders(), [SUMMARY_K]).drop("k")
+    lists = _active_lists(data, SUMMARY_K)
+    return metrics.coverage_curves(lists, data.movies(), data.recommenders(), [SUMMARY_K]).drop("k")
 
 
 def metric_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def metric_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality as the hybrid blend moves from pure content to each recommender's own score."""
     data = Inputs(spark, data_dir)
-    return sweep_blend_weights(data.entries(), data.recommenders(), *concurrently(spark, data.holdout, data.word_postings))
+    holdout, postings = concurrently(spark, data.holdout, data.word_postings)
+    return sweep_blend_weights(data.entries(), data.recommenders(), holdout, postings)
 
 
 def evaluate_popularity_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,9 @@ def evaluate_popularity_holdout(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _active_lists(data: Inputs, k: int) -> DataFrame:
-    lists, holdout, _ = concurrently(data.spark, lambda: stored(top_candidates(data.entries(), k)), data.holdout, data.movies)
+    lists, holdout, _ = concurrently(
+        data.spark, lambda: stored(top_candidates(data.entries(), k)), data.holdout, data.movies
+    )
     return lists.join(holdout.users, "user_id", "left_semi")
 
 

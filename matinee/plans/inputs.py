@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from functools import wraps
 from threading import Lock
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +18,17 @@ from matinee.operators.feedback import Feedback, feedback_state
 from matinee.operators.nearest.sparse import sparse_vectors
 from matinee.operators.ngrams import ngram_tfidf
 from matinee.operators.profiles import count_likes
-from matinee.operators.recommenders import known_seeds
+from matinee.operators.recommenders import with_known_seeds
 from matinee.operators.splits import LIKED_STARS, Holdout, leave_last_out
 from matinee.session import concurrently
 from matinee.sources.folders import scratch_folder
 from matinee.sources.layout import Export, Processed
 from matinee.sources.tables import stored
 
+Result = TypeVar("Result")
 
-def _once[Result](build: Callable[["Inputs"], Result]) -> Callable[["Inputs"], Result]:
+
+def _once(build: Callable[["Inputs"], Result]) -> Callable[["Inputs"], Result]:
     """Remember a method's result. Threads that ask while it is being built wait for it."""
 
     @wraps(build)
@@ -93,9 +96,9 @@ class Inputs:
         return leave_last_out(self.ratings())
 
     @_once
-    def seeds(self) -> DataFrame:
-        """The active users whose seed film is in the catalog."""
-        return known_seeds(*concurrently(self.spark, self.holdout, self.movies))
+    def seeded(self) -> Holdout:
+        """The holdout of the users whose seed film is in the catalog."""
+        return with_known_seeds(*concurrently(self.spark, self.holdout, self.movies))
 
     def likes(self) -> DataFrame:
         """How often each user liked each film. The higher of two copies stays, so filtering can precede cleaning."""

@@ -23,8 +23,8 @@ def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_lexical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty unseen films whose titles and genres resemble the film that each active user last liked."""
     data = Inputs(spark, data_dir)
-    seeds, vectors = concurrently(spark, data.seeds, data.sparse_vectors)
-    return recommenders.recommend_similar(data.holdout(), seeds, partial(lexical_neighbors, vectors))
+    seeded, vectors = concurrently(spark, data.seeded, data.sparse_vectors)
+    return recommenders.recommend_similar(seeded, partial(lexical_neighbors, vectors))
 
 
 def recommend_semantic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def recommend_fused(spark: SparkSession, data_dir: str) -> DataFrame:
     semantic, popular = concurrently(
         spark, lambda: _semantic_lists(data), lambda: recommenders.recommend_popular(data.holdout(), data.ranking())
     )
-    return recommenders.recommend_fused(data.seeds(), semantic, popular, data.ranking()).selectExpr(
+    return recommenders.recommend_fused(data.seeded(), semantic, popular, data.ranking()).selectExpr(
         "user_id", "rank", "movie_id", "own_position AS semantic_position", "popular_position", "fused_score"
     )
 
@@ -54,8 +54,8 @@ def fused_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _semantic_lists(data: Inputs) -> DataFrame:
-    seeds, vectors = concurrently(data.spark, data.seeds, data.latent_vectors)
-    return recommenders.recommend_similar(data.holdout(), seeds, partial(cosine_neighbors, vectors))
+    seeded, vectors = concurrently(data.spark, data.seeded, data.latent_vectors)
+    return recommenders.recommend_similar(seeded, partial(cosine_neighbors, vectors))
 
 
 def _comparison(data: Inputs, table: str) -> DataFrame:

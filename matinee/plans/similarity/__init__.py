@@ -47,7 +47,8 @@ def semantic_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the 299 nearest of each supplied embedding, by cosine."""
-    return flatten(dense.neighbors_by_length(_embeddings(spark, data_dir), NEIGHBOR_POOL), "seed_id", "neighbor_id", "sim")
+    lists = dense.neighbors_by_length(_embeddings(spark, data_dir), NEIGHBOR_POOL)
+    return flatten(lists, "seed_id", "neighbor_id", "sim")
 
 
 def approx_vector_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

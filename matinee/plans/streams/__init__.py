@@ -21,8 +21,10 @@ from matinee.streaming.runner import Feed
 
 def stream_read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rating events among the lines of the JSON delivery."""
-    delivery, folder = restore(Export(spark, data_dir).table("text_lines"), "jsonl", "events"), scratch_folder(spark, "stream")
-    activity.ingest_events(spark, Feed(f"{delivery}/events.jsonl", f"{folder}/checkpoint"), f"{folder}/out").awaitTermination()
+    delivery = restore(Export(spark, data_dir).table("text_lines"), "jsonl", "events")
+    folder = scratch_folder(spark, "stream")
+    feed = Feed(f"{delivery}/events.jsonl", f"{folder}/checkpoint")
+    activity.ingest_events(spark, feed, f"{folder}/out").awaitTermination()
     return read_table(spark, f"{folder}/out", RATINGS)
 
 
@@ -48,7 +50,8 @@ def stream_popular_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     """The twenty most popular films that each user of the live feed has not seen, as of their last event."""
     data = Inputs(spark, data_dir)
     concurrently(spark, data.ratings, data.movies)
-    out_dir = _backfill(data.export, partial(recommendations.maintain_popular_lists, processed_dir=data.processed.folder))
+    start = partial(recommendations.maintain_popular_lists, processed_dir=data.processed.folder)
+    out_dir = _backfill(data.export, start)
     rows = recommendations.popular_lists(spark, out_dir).read().selectExpr("user_id", "posexplode(movie_ids)")
     return rows.selectExpr("user_id", "pos + 1 AS rank", "col AS movie_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import decimal_number, whole_number
-from matinee.sources.folders import exists, require
+from matinee.sources.folders import exists, replaceable, require
 from matinee.sources.schemas import TAGS
 from matinee.sources.tables import empty_table
 
@@ -53,7 +53,8 @@ def read_csv(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
 
 def write_csv(records: DataFrame, folder: str, dataset: str) -> None:
     """Write ``<dataset>.csv`` in place of the earlier one, each part file with a header."""
-    records.write.mode("overwrite").options(**_WITH_HEADER).csv(f"{folder}/{dataset}.csv")
+    path = replaceable(records.sparkSession, f"{folder}/{dataset}.csv")
+    records.write.mode("overwrite").options(**_WITH_HEADER).csv(path)
 
 
 def read_written_csv(spark: SparkSession, folder: str, dataset: str) -> DataFrame:

@@ -14,9 +14,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_objects(lines: DataFrame, schema: str) -> DataFrame:
     """One row per line that is exactly one JSON object. A field that is missing or of another type is null."""
-    # Parsing into a struct keeps the fields before a syntax error, so the line must first parse as a list of one.
-    as_list = F.from_json(F.expr("concat('[', value, ']')"), "ARRAY<STRING>", _STRICT_JSON)
-    whole = lines.where(F.col("value").rlike(r"\}\s*\z") & (F.size(as_list) == 1))
+    # from_json ignores whatever follows the first value, so a line must first parse with an end mark right after it.
+    marked = F.from_json(F.format_string('[%s, "end of line"]', "value"), "ARRAY<STRING>", _STRICT_JSON)
+    whole = lines.where(F.slice(marked, 2, 2) == F.lit(["end of line"]))
     return whole.select(F.inline(F.array(F.from_json("value", schema, _STRICT_JSON))))
 
 
@@ -42,4 +42,4 @@ def send_rating_events(events: DataFrame, folder: str) -> None:
 
 def _watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.options(**limit).text(require(spark, folder))
+    return spark.readStream.options(**limit).text(require(spark, folder), lineSep="\n")

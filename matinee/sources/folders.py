@@ -1,15 +1,19 @@
 """Folders on whichever file system a path names, and scratch space in the cluster's checkpoint folder."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import islice
 from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"part-|[._]|\w+=")
+
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = Lock()
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -37,12 +41,19 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, fetched as they are asked for; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        yield from (entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path itself if it is unused or looks like an earlier output. A mistyped path should cost nobody a folder."""
+    for name in islice(names_in(spark, path), 100):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"Not replacing {path}: it holds {name}, so it is not an earlier output.")
+    return path
 
 
 def touch(spark: SparkSession, path: str) -> None:

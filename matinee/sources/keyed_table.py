@@ -1,13 +1,13 @@
 """Upserts into a Parquet table, without a table format on the classpath."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
-from matinee.sources.folders import names_in, touch
+from matinee.sources.folders import exists, names_in, touch
 from matinee.sources.tables import read_optional_table
 
 COMPACT_AFTER = 32
@@ -49,7 +49,7 @@ class KeyedTable:
 
     def start_with(self, rows: Callable[[], DataFrame]) -> "KeyedTable":
         """Compute and write the table's first snapshot, unless an earlier run has written to it."""
-        if not self._committed():
+        if self._next_version() == 1:
             self._commit(rows(), 1, "snapshot")
         return self
 
@@ -68,25 +68,28 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use. They are left for the storage's retention policy to expire."""
         base, changes = self._current_folders()
-        return [folder for folder in self._committed() if folder not in (base, *changes)]
+        return sorted(folder for folder in self._committed() if folder not in (base, *changes))
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/_upserts/{version:012d}-{kind}"
         rows.write.mode("overwrite").parquet(folder)
-        touch(self.spark, f"{folder}.done")
+        touch(self.spark, f"{folder}/_COMMITTED")
 
-    def _committed(self) -> list[str]:
+    def _committed(self) -> Iterator[str]:
+        """The committed folders, newest first."""
         log = f"{self.path}/_upserts"
-        return [f"{log}/{name.removesuffix('.done')}" for name in names_in(self.spark, log) if name.endswith(".done")]
+        folders = (f"{log}/{name}" for name in sorted(names_in(self.spark, log), reverse=True))
+        return (folder for folder in folders if exists(self.spark, f"{folder}/_COMMITTED"))
 
     def _next_version(self) -> int:
-        return 1 + max((int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._committed()), default=0)
+        newest = next(self._committed(), None)
+        return 1 if newest is None else int(newest.rpartition("/")[2].partition("-")[0]) + 1
 
     def _current_folders(self) -> tuple[str, list[str]]:
-        base, changes = self.path, []
+        """The newest snapshot, or else the starting files, and the changes since."""
+        changes = []
         for folder in self._committed():
             if folder.endswith("snapshot"):
-                base, changes = folder, []
-            else:
-                changes.append(folder)
-        return base, changes
+                return folder, changes
+            changes.append(folder)
+        return self.path, changes

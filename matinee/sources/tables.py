@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.sources.folders import exists, require, scratch_folder
+from matinee.sources.folders import exists, replaceable, require, scratch_folder
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -23,9 +23,10 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table in place of the earlier one and return its rows as written."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a table in place of the whole earlier one and return its rows as written."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(replaceable(rows.sparkSession, path), partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

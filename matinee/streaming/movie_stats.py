@@ -19,23 +19,13 @@ def maintain_movie_stats(spark: SparkSession, feed: Feed, processed_dir: str, ou
     table and looked up, with no watermark. The clean ratings must not change for the life of the checkpoint.
     """
     base, counted = Processed(spark, processed_dir).ratings_table(), ratings_table(spark, f"{out_dir}/counted")
-    starting = base.read().groupBy("movie_id").agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
-    totals = _totals(spark, out_dir).start_with(lambda: starting.selectExpr("*", "-1L AS batch_id"))
+    totals = _totals(spark, out_dir).start_with(lambda: _starting_totals(base.read()))
 
     def apply(events: DataFrame, batch_id: int) -> None:
         keys = events.select(*RATING_KEY).distinct()
-        earlier = clean_ratings(base.read(among=keys).unionByName(counted.read(among=keys))).withColumnRenamed("rating", "earlier")
-        news = stored(clean_ratings(events).join(earlier, list(RATING_KEY), "left").where("(rating <= earlier) IS NOT TRUE"))
-        changes = news.groupBy("movie_id").agg(
-            F.expr("count_if(earlier IS NULL) AS added"), F.expr("sum(rating - coalesce(earlier, 0)) AS raised")
-        )
+        news = stored(_new_or_raised(events, base.read(among=keys).unionByName(counted.read(among=keys))))
         # Totals go first and remember their batch, so a replay after either write adds nothing twice.
-        due = changes.join(totals.read(), "movie_id", "left").where(f"coalesce(batch_id, -1) < {batch_id}").fillna(0)
-        totals.upsert(
-            due.selectExpr(
-                "movie_id", "rating_count + added AS rating_count", "rating_sum + raised AS rating_sum", f"{batch_id}L AS batch_id"
-            )
-        )
+        totals.upsert(_updated_totals(totals.read(), news, batch_id))
         counted.upsert(news.drop("earlier"))
 
     events = watch_rating_events(spark, feed.in_dir, feed.files_per_batch)
@@ -44,7 +34,32 @@ def maintain_movie_stats(spark: SparkSession, feed: Feed, processed_dir: str, ou
 
 def read_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ``rating_count`` and ``avg_rating`` per film that ``maintain_movie_stats`` keeps."""
-    return _totals(spark, out_dir).read().selectExpr("movie_id", "rating_count", "rating_sum / rating_count AS avg_rating")
+    totals = _totals(spark, out_dir).read()
+    return totals.selectExpr("movie_id", "rating_count", "rating_sum / rating_count AS avg_rating")
+
+
+def _starting_totals(ratings: DataFrame) -> DataFrame:
+    totals = ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
+    return totals.selectExpr("*", "-1L AS batch_id")
+
+
+def _new_or_raised(events: DataFrame, known: DataFrame) -> DataFrame:
+    """The events that add a rating or raise one, each with the ``earlier`` rating if there was one."""
+    earlier = clean_ratings(known).withColumnRenamed("rating", "earlier")
+    return clean_ratings(events).join(earlier, list(RATING_KEY), "left").where("earlier IS NULL OR rating > earlier")
+
+
+def _updated_totals(totals: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
+    changes = news.groupBy("movie_id").agg(
+        F.expr("count_if(earlier IS NULL) AS added"), F.expr("sum(rating - coalesce(earlier, 0)) AS raised")
+    )
+    due = changes.join(totals, "movie_id", "left").where(f"batch_id IS NULL OR batch_id < {batch_id}")
+    return due.fillna(0).selectExpr(
+        "movie_id",
+        "rating_count + added AS rating_count",
+        "rating_sum + raised AS rating_sum",
+        f"{batch_id}L AS batch_id",
+    )
 
 
 def _totals(spark: SparkSession, out_dir: str) -> KeyedTable:

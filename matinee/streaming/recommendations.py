@@ -16,8 +16,12 @@ from matinee.sources.tables import stored
 from matinee.streaming.activity import first_sightings
 from matinee.streaming.runner import Feed, append_batch, read_batches
 
+_SCORED_FILMS = "ARRAY<STRUCT<movie_id: BIGINT, als_score: DOUBLE>>"
 
-def score_new_users(spark: SparkSession, feed: Feed, model_dir: str, out_dir: str, k: int = LIST_LENGTH) -> StreamingQuery:
+
+def score_new_users(
+    spark: SparkSession, feed: Feed, model_dir: str, out_dir: str, k: int = LIST_LENGTH
+) -> StreamingQuery:
     """Append the model's ``k`` best films, as one nested row, for each user that it knows when they are first seen.
 
     The stream works from its own copy of the model, so retraining does not disturb it.
@@ -26,7 +30,7 @@ def score_new_users(spark: SparkSession, feed: Feed, model_dir: str, out_dir: st
 
     def score(users: DataFrame, batch_id: int) -> None:
         lists = model.top_films(k, users=users)
-        nested = "CAST(neighbors AS ARRAY<STRUCT<movie_id: BIGINT, als_score: DOUBLE>>) AS recommendations"
+        nested = f"CAST(neighbors AS {_SCORED_FILMS}) AS recommendations"
         append_batch(lists.selectExpr("id AS user_id", nested), out_dir, batch_id)
 
     return feed.for_each_batch(first_sightings(watch_rating_events(spark, feed.in_dir, feed.files_per_batch)), score)
@@ -34,7 +38,7 @@ def score_new_users(spark: SparkSession, feed: Feed, model_dir: str, out_dir: st
 
 def read_scored_users(spark: SparkSession, out_dir: str) -> DataFrame:
     """The nested rows that ``score_new_users`` has written."""
-    return read_batches(spark, out_dir, "user_id BIGINT, recommendations ARRAY<STRUCT<movie_id: BIGINT, als_score: DOUBLE>>")
+    return read_batches(spark, out_dir, f"user_id BIGINT, recommendations {_SCORED_FILMS}")
 
 
 def maintain_popular_lists(

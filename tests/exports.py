@@ -1,4 +1,4 @@
-"""Small exports for the tests. Every row here, the deliberately corrupted lines included, is made up for them."""
+"""Small exports for the tests. Every row here is made up for them."""
 
 import random
 from math import inf, nan
@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from matinee.sources.layout import EXPORT_SCHEMAS
+from tests.odd_lines import DAT_LINES, TEXT_LINES
 from tests.support import arrow_table
 
 GUEST, COMPLETIST, GRUMBLER = 7, -3, 11
@@ -15,6 +16,7 @@ LARGEST_ID = 2**63 - 1
 
 WORDS = "red ring cold storm café night über river the of story 2049 x rose_bud ночь 映画 king's".split()
 GENRES = ["Drama", "Drama", "Comedy", "Sci-Fi", "Road Movie", "Horror", "drama", " Drama", "", " ", "*"]
+GENRE_FILTERS = [[], [], [], ["Drama"], ["Comedy", "Drama", "Comedy"], [None], ["", None], ["*"], ["Unknown"]]
 ODD_TITLES = [
     "",
     " ",
@@ -88,10 +90,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     reactions = ["like"] * 10 + ["dislike"] * 6 + ["clear"] * 3 + ["reset", "LIKE", "hover"]
     presses = [(rng.choice(users[:30]), film(), rng.choice(reactions)) for _ in range(700)]
-    presses += [(GRUMBLER, movie, "dislike") for movie in films[:250]] + [(101, movie, "dislike") for movie in films[:60]]
+    presses += [(GRUMBLER, movie, "dislike") for movie in films[:250]]
+    presses += [(101, movie, "dislike") for movie in films[:60]]
 
     def request(request_id: int) -> tuple:
-        genres = rng.choice([[], [], [], ["Drama"], ["Comedy", "Drama", "Comedy"], [None], ["", None], ["*"], ["Unknown"]])
+        genres = rng.choice(GENRE_FILTERS)
         years = rng.choice([(0, 9999), (0, 9999), (1990, 2000), (2000, 1990)])
         thresholds = rng.choice([(0.0, 0), (0.0, 0), (-1.0, -5), (3.5, 0), (3.0, 9), (3.0, 10), (3.5, 200), (9.0, 0)])
         strategy = rng.choice(["weighted", "average", "votes", "blend", "Votes"])
@@ -109,13 +112,15 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     years, paths = [None, 1800, 1966, 1999, 2001], ["", "/a.jpg", "/B.jpg", "/é.jpg"]
     posters = [(title, rng.choice(years), rng.randint(1, 3), rng.choice(paths)) for title in bare_titles * 4]
 
+    tags = [(user(), film(), rng.choice(["", "\tA\\b", phrase(), phrase()]), 1) for _ in range(900)]
+
     vectors = [[rng.gauss(0, 1) for _ in range(rng.choice([8] * 12 + [3]))] for _ in range(360)]
     vectors += [None, [], [0.0] * 8, [nan] * 8, [inf, 1.0, 1.0], [None, 1.0, 1.0], [1.0], *[[1.0] * 8, [2.0] * 8] * 20]
 
     return {
         "movies": spoiled(movies[40:]) + movies[:40],
         "ratings": ratings,
-        "movie_tags": spoiled([(user(), film(), rng.choice(["", "\tA\\b", phrase(), phrase()]), 1) for _ in range(900)]),
+        "movie_tags": spoiled(tags),
         "rating_events": spoiled(events, keep=(4,)),
         "feedback_events": spoiled([(n, *press) for n, press in enumerate(presses)], keep=(0,)),
         "browse_requests": [request(n) for n in range(500)],
@@ -127,45 +132,3 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "text_lines": [(dataset, line) for dataset, lines in TEXT_LINES.items() for line in lines],
         "dat_lines": [(dataset, line.encode("latin-1")) for dataset, lines in DAT_LINES.items() for line in lines],
     }
-
-
-TEXT_LINES = {
-    "ratings": [
-        *("1,1,3,10", "userId,movieId,rating,timestamp", "1,1,5,10", "1,1,2,11", "", "   ", "\t", ",,,", "1,2,3"),
-        *('"2"," 3 ","4.5","12"', "+3,-4,.5,0013,extra", "3.7,1,4,1", "1e2,1,4,1", "x,1,4,12", "٣,1,4,1", "\t4,1,4,1"),
-        *("2,1,NaN,13", "2,1,Infinity,13", "2,1,4d,13", "2,1,1e999,13", "2,1,0x10,13", "5,1,-1,1", "5,2,4.,1"),
-        *("9223372036854775807,1,4,1", "9223372036854775808,1,4,1", "#6,1,4,1"),
-    ],
-    "movies": [
-        *("movieId,title,genres", '1,"A ""B"", C",x', "2,Back\\slash,", '3,"Ends with \\",Drama', "4,,Drama", '5,"",x'),
-        *(" 6 , Padded , Drama ", "7,Café 映画", "8,Same,A", "8,Same,B", "8,Same", "8,Earlier,Z", "x,Bad Id,y", "9,a,b,c,d"),
-        *('10,"""",""""', "11, ,", "movieId,title,genres", "12,Red Storm of the Night (1999),Sci-Fi|Drama", "13,The,"),
-    ],
-    "tags": ["userId,movieId,tag,timestamp", "1,1,a,1", "1,1,a,1", '1,1,"x, ""y""",2', "1,1,,3", "1,1, \t,3", "1,1,b"],
-    "events": [
-        *['{"user_id": 1, "movie_id": 2, "rating": 3, "timestamp": 4}'] * 2,
-        ' {"timestamp": -4, "extra": {"user_id": 9}, "rating": 1e0, "user_id": 2} ',
-        '{"user_id": 3, "movie_id": 2.0, "rating": "4", "timestamp": "5"}',
-        '{"movie_id": {"a": [1]}, "rating": [4], "timestamp": true, "user_id": 4}',
-        '{"rating": "NaN", "movie_id": 9223372036854775808, "user_id": 9223372036854775807, "timestamp": null}',
-        '{"user_id": 5, "drop_no": "first", "Rating": 4, "ts": 1}',
-        *('{"user_id": 9223372036854775808}', '{"user_id": "6"}', '{"user_id": 6.0}', '{"USER_ID": 6}', "{}", "", "ping"),
-        *('{"user_id": 7, "movie_id": 20', '{"user_id": 7, "client": {"app": 1}', '{"user_id": 7} trailing', "7", "null"),
-        *('[{"user_id": 7}]', '{"user_id": 7}{"user_id": 8}', '{"user_id": 7}, {"user_id": 8}', "{'user_id': 7}"),
-        *('{"user_id": 07}', '{"user_id": 7, "note": \'quoted\'}', '{"user_id": 7}] {}'),
-    ],
-    "other": ["1,1,1,1"],
-}
-
-DAT_LINES = {
-    "ratings": ["1::2::3::4", "1::2::3::4", "", " ", "::", "::::::", "::::::::", " 1 ::x::NaN", "1::2::3::4::5", "1:::2"],
-    "movies": [
-        *("1::Café: Deux (1999)::Drama", '2::"Quoted", Too::A|B', '3::"::"', "4::Back\\::\\", "#5::Hash::\x85\xa0\xff"),
-        *("movieId::title::genres", '6::""::null', "7::Carriage\rReturn::x", "8::\ttab\t:: "),
-    ],
-    "users": [
-        *("1::F::25::16::01234", "1::F::25::16::01234", " 2 :: M ::+18::-1::90387-0163", "x::::?::3.0", "::"),
-        *("3::M::2147483648::2147483647:: ", "4::F::1::1::1::extra", ""),
-    ],
-    "other": ["1::2"],
-}

@@ -1,32 +1,20 @@
 """The collaborative model and what is built on it, against products of its saved factors."""
 
-from collections import Counter, defaultdict
-from math import ceil, floor, log2
+from collections import defaultdict
+from functools import partial
+from math import log2
 
 import numpy as np
 import pytest
 
 from matinee.jobs import chain, evaluation, recommend, training
 from matinee.operators import als
-from matinee.operators.als import AlsSettings, FactorModel
+from matinee.operators.als import AlsSettings, FactorModel, TrainingSet
+from matinee.operators.splits import split_by_time
+from matinee.session import concurrently
 from matinee.sources.folders import MissingInputError
-from tests.support import assert_rows, lists_of, rows_of, run_queries, specified
-
-NAMES = [
-    "tune_als",
-    "run_batch_chain",
-    "evaluate_hybrid_holdout",
-    "recommend_hybrid",
-    "recommend_with_fallback",
-    "stream_recommendations",
-    "retrain_als",
-    "train_als",
-    "als_factors",
-    "als_predictions",
-    "als_candidates",
-    "approx_als_candidates",
-    "approx_time_cutoff",
-]
+from matinee.sources.layout import Processed
+from tests.support import assert_rows, lists_of, rows_of, specified
 
 
 def factors_of(spark, model_dir: str) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
@@ -68,11 +56,30 @@ def test_model_beats_the_mean_on_both_sides_of_the_split(predictions, sample_exp
 
 
 def test_splitting_busy_ids_into_shares_keeps_the_fit(spark, work_dir, tmp_path, monkeypatch):
-    whole = training.train_als(spark, f"{work_dir}/processed", f"{tmp_path}/whole").first()
+    split = split_by_time(Processed(spark, f"{work_dir}/processed").ratings())
+    whole = TrainingSet.of(split.train)
     monkeypatch.setattr(als, "RATINGS_PER_CODE", 700)
-    shared = training.train_als(spark, f"{work_dir}/processed", f"{tmp_path}/shared").first()
-    assert shared.rmse != whole.rmse and shared.rmse == pytest.approx(whole.rmse, rel=0.01)
-    assert_rows(*(FactorModel.load(spark, f"{tmp_path}/{name}").factors.drop("factors") for name in ("whole", "shared")))
+    shared = TrainingSet.of(split.train)
+    assert all(shared.codes[side].count() > whole.codes[side].count() for side in ("user", "movie"))
+
+    def error(name: str, ratings: TrainingSet, seed: int) -> float:
+        model = ratings.fit(AlsSettings(seed=seed)).save(f"{tmp_path}/{name}{seed}")
+        return model.errors(split.test, ratings.mean).first().rmse
+
+    def mean_error(name: str, ratings: TrainingSet) -> float:
+        """Other codes mean another random start, which alone moves the error, so several starts are compared."""
+        return np.mean(concurrently(spark, *(partial(error, name, ratings, seed) for seed in range(4))))
+
+    assert mean_error("shared", shared) == pytest.approx(mean_error("whole", whole), rel=0.01)
+    saved = [FactorModel.load(spark, f"{tmp_path}/{name}0") for name in ("whole", "shared")]
+    assert_rows(*(model.factors.drop("factors") for model in saved))
+
+
+def test_highly_predicted_films_are_later_rated_above_average(predictions, sample_export):
+    later = [row[:4] for row in rows_of(specified("split_by_time", sample_export)) if row[4] == "test"]
+    top = {user: sorted(scores, key=scores.get)[-20:] for user, scores in predictions.items()}
+    recommended = [rating for user, film, _, rating in later if film in top.get(user, ())]
+    assert np.mean(recommended) > np.mean([rating for *_, rating in later])
 
 
 def test_candidates_are_the_highest_predictions(spark, work_dir, predictions):
@@ -113,20 +120,23 @@ def test_hybrid_blends_predictions_with_profile_cosines(spark, work_dir, predict
         films = sorted(scores, key=scores.get, reverse=True)[:100]
         own = np.array([scores[film] for film in films])
         fit = np.array([unit(vectors[film]) for film in films]) @ unit(profiles[user])
-        blended = sorted(zip(films, own, fit, 0.75 * scaled(own) + 0.25 * scaled(fit)), key=lambda r: (-round(r[3], 9), r[0]))
+        hybrid = 0.75 * scaled(own) + 0.25 * scaled(fit)
+        blended = sorted(zip(films, own, fit, hybrid), key=lambda row: (-round(row[3], 9), row[0]))
         for rank, (film, *figures) in enumerate(blended[:20], 1):
             expected.append((user, film, *described.get(film, (None, None)), *figures, rank))
     assert_rows(spark.read.parquet(f"{work_dir}/recommendations"), expected)
 
 
 def test_fallback_serves_every_user_with_unrated_films(spark, work_dir, predictions, sample_export, tmp_path):
-    lists = lists_of(recommend.recommend_with_fallback(spark, f"{work_dir}/processed", f"{work_dir}/model", str(tmp_path)))
+    written = recommend.recommend_with_fallback(spark, f"{work_dir}/processed", f"{work_dir}/model", str(tmp_path))
+    lists = lists_of(written)
     popular = {film: score for film, score, _ in rows_of(specified("popularity_rank", sample_export))}
     rated = {(user, film) for user, film, *_ in rows_of(specified("clean_ratings", sample_export))}
     assert set(lists) == {user for user, _ in rated} > set(predictions)
     for user, found in lists.items():
         assert {source for source, _, _ in found} == {"model" if user in predictions else "popular"}
-        scores = {m: score for m, score in predictions.get(user, popular).items() if m in popular and (user, m) not in rated}
+        offered = predictions.get(user, popular)
+        scores = {film: offered[film] for film in offered if film in popular and (user, film) not in rated}
         assert_highest([row[1:] for row in found], scores, 20)
 
 
@@ -173,82 +183,3 @@ def test_tuning_saves_the_best_model(spark, work_dir, tmp_path):
     report = training.tune_als(spark, f"{work_dir}/processed", str(tmp_path), grid)
     assert_rows(report.select("setting", "best"), [("rank2_reg5.0", False), ("rank3_reg0.08", True)])
     assert {len(vec) for side in factors_of(spark, str(tmp_path)) for vec in side.values()} == {3}
-
-
-class TestNamedQueries:
-    """What must hold of each query's result whatever the fitted factors are."""
-
-    @pytest.fixture(scope="class", params=["odd_export", "empty_export"])
-    @classmethod
-    def export(cls, request):
-        return request.getfixturevalue(request.param)
-
-    @pytest.fixture(scope="class")
-    @classmethod
-    def result(cls, spark, export):
-        results = run_queries(spark, export, NAMES)
-        return lambda name: results[name].result()
-
-    @pytest.fixture(scope="class")
-    @classmethod
-    def split(cls, export):
-        rows = rows_of(specified("split_by_time", export))
-        train, test = ([row[:4] for row in rows if row[4] == side] for side in ("train", "test"))
-        users, films = (Counter(row[column] for row in train) for column in (0, 1))
-        return train, test, users, films, [row for row in test if row[0] in users and row[1] in films]
-
-    def test_training_reports(self, result, split):
-        train, test, _, _, scored = split
-        mean = sum(row[3] for row in train) / max(len(train), 1)
-        baseline = np.sqrt(np.mean([(row[3] - mean) ** 2 for row in scored])) if scored else None
-        cutoff = max((row[2] for row in train), default=None)
-        assert_rows(result("train_als").drop_columns("rmse"), [(cutoff, len(train), len(test), len(scored), baseline)])
-        tuned = result("tune_als").sort_by("rmse")
-        assert_rows(tuned.select(["scored_rows", "baseline_rmse"]), [(len(scored), baseline)] * 4)
-        assert tuned["best"].to_pylist() == [bool(scored), False, False, False]
-
-    def test_retraining_covers_the_live_feed(self, result, split, export):
-        merged = rows_of(specified("merge_rating_events", export))
-        users, films = ({row[column] for row in merged} for column in (0, 1))
-        expected = (len(merged), len(users), len(films), len(users - set(split[2])))
-        assert_rows(result("retrain_als").select(range(4)), [expected])
-
-    def test_factors_and_predictions(self, result, split):
-        _, _, users, films, scored = split
-        expected = [("user", *item) for item in users.items()] + [("movie", *item) for item in films.items()]
-        assert_rows(result("als_factors").drop_columns("factors"), expected)
-        assert all(len(vec) == 40 and 0 <= min(vec) <= max(vec) < np.inf for *_, vec in rows_of(result("als_factors")))
-        assert_rows(result("als_predictions").drop_columns("prediction"), scored)
-
-    @pytest.mark.parametrize(("name", "length"), [("als_candidates", 100), ("approx_als_candidates", 100), ("recommend_hybrid", 20)])
-    def test_every_trained_user_gets_a_full_list(self, result, split, name, length):
-        lists = lists_of(result(name).select(["user_id", "rank", "movie_id"]))
-        assert {user: len(set(films)) for user, films in lists.items()} == dict.fromkeys(split[2], length)
-
-    def test_stream_serves_the_trained_users_of_the_feed(self, result, split, export):
-        streamed = set(specified("stream_first_seen_users", export)["user_id"].to_pylist()) & set(split[2])
-        assert {user: len(rows) for user, rows in lists_of(result("stream_recommendations")).items()} == dict.fromkeys(streamed, 20)
-
-    def test_fallback_lists_run_out_only_with_the_unrated_films(self, result, split, export):
-        train, test, users, films, _ = split
-        catalog, rated = set(specified("clean_movies", export)["movie_id"].to_pylist()), defaultdict(set)
-        for user, film, *_ in train + test:
-            rated[user].add(film)
-        lists = lists_of(result("recommend_with_fallback"))
-        for user in rated:
-            left = (catalog & set(films) if user in users else catalog) - rated[user]
-            assert len({film for _, film, _ in lists[user]} & left) == len(lists[user]) == min(20, len(left))
-
-    def test_evaluations_count_their_rows(self, result, split, export):
-        train, test, users, _, _ = split
-        total, active, films = len(train + test), len(specified("holdouts", export)), len(specified("clean_movies", export))
-        assert_rows(result("run_batch_chain").select(range(5)), [(total, films, len(train), len(users), 20 * len(users))])
-        expected = [(model, total - active, active) for model in ("als", "hybrid")]
-        assert_rows(result("evaluate_hybrid_holdout").select(range(3)), expected)
-
-    def test_approximate_cutoff_is_within_a_thousandth(self, result, split):
-        times = [row[2] for row in split[0] + split[1]]
-        [(total, cutoff, train_rows, test_rows)] = rows_of(result("approx_time_cutoff"))
-        assert total == train_rows + test_rows == len(times) and cutoff in (times or [None])
-        assert floor(0.799 * total) <= sum(ts <= cutoff for ts in times) == train_rows
-        assert sum(ts < cutoff for ts in times) <= ceil(0.801 * total)

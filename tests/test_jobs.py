@@ -39,7 +39,8 @@ def processed_dir(spark, csv_dir, tmp_path) -> str:
 
 
 def test_conversion_writes_utf8_csv_and_reports_rejected_lines(spark, tmp_path):
-    raw_dir = files(tmp_path / "dat", "dat", ratings=b"1::2::3::4\n1::2::3::4::5\n", movies=b'1::Caf\xe9: "A", B::Drama')
+    ratings, movies = b"1::2::3::4\n1::2::3::4::5\n", b'1::Caf\xe9: "A", B::Drama'
+    raw_dir = files(tmp_path / "dat", "dat", ratings=ratings, movies=movies)
     with pytest.raises(MissingInputError, match="users.dat"):
         ingest.convert_dat_to_csv(spark, raw_dir, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
@@ -69,6 +70,12 @@ def test_missing_required_inputs_are_named(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_folder_that_is_not_an_earlier_output_is_not_replaced(spark, processed_dir):
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        dashboard.build_catalog(spark, processed_dir, out_dir=processed_dir)
+    assert Processed(spark, processed_dir).movies().count() == 2
+
+
 def test_unreadable_tags_are_an_error(spark, csv_dir, tmp_path):
     # Made up for the test: a file that claims to be compressed and is not.
     files(Path(csv_dir) / "tags.csv", "gz", part=b"not gzip")
@@ -151,7 +158,8 @@ def test_command_line_runs_the_dashboard_jobs(spark, odd_export, tmp_path):
         " --requests-path {export}/browse_requests.parquet --feedback-path {export}/feedback_events.parquet",
     ):
         cli.main([word.format(export=odd_export, work=tmp_path) for word in command.split()])
-    for shelf, name in {"picks": "personal_top_picks", "acclaimed": "acclaimed_picks", "search": "search_catalog"}.items():
+    queries = {"picks": "personal_top_picks", "acclaimed": "acclaimed_picks", "search": "search_catalog"}
+    for shelf, name in queries.items():
         expected = specified(name, odd_export)
         assert_rows(spark.read.parquet(f"{tmp_path}/shelves/{shelf}").select(expected.column_names), expected)
     assert not spark.read.parquet(f"{tmp_path}/shelves/similar").isEmpty()

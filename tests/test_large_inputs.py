@@ -43,6 +43,7 @@ def tiny_limits(spark):
         patch.setattr(joins, "ROWS_PER_LANE", 50)
         patch.setattr(tiles, "TILE_TARGETS", 100)
         patch.setattr(tiles, "TILE_QUERIES", 150)
+        patch.setattr(tiles, "MOST_UNFOLDED_COPIES", 10)
         patch.setattr(sparse, "CHAMPIONS_PER_TERM", 8)
         patch.setattr(profiles, "HEAVIEST_USER_IN_TILE", 3000)
         patch.setattr(candidates, "LONGEST_SORTED_LIST", 35)
@@ -79,7 +80,8 @@ def test_lookup_equals_a_plain_join(spark, either_skew_handling, how):
 def test_lookup_spreads_a_hot_key_over_the_tasks(spark, either_skew_handling):
     rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 2 = 0, 7, id) AS key", "xxhash64(id) AS payload")
     joined = joins.lookup(rows, rows.groupBy("key").count(), "key")
-    sizes = [size for _, size, _ in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload")).collect()]
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload"))
+    sizes = [size for _, size, _ in per_task.collect()]
     assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 4
 
 
@@ -91,7 +93,7 @@ def test_short_lexical_lists_are_exact_although_most_films_are_never_scored(spar
     vectors = stored(table(spark, "id BIGINT, terms ARRAY<STRING>, vec ARRAY<DOUBLE>", rows))
     scores = matrix @ matrix.T - 2 * np.eye(600)
     best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :5]
-    expected = [(seed, rank, other, scores[seed, other]) for seed in range(600) for rank, other in enumerate(best[seed], 1)]
+    expected = [(seed, place + 1, other, scores[seed, other]) for (seed, place), other in np.ndenumerate(best)]
     assert_rows(tiles.flatten(sparse.lexical_neighbors(vectors, None, 5), "seed", "other", "sim"), expected)
 
 
@@ -113,7 +115,8 @@ def test_best_matches_skip_cells_without_losing_a_target(spark):
     assert len(lists) == 200
     for query, neighbors in lists:
         assert not any(excluded[query, target] for target, _ in neighbors)
-        assert [score for _, score in neighbors] == pytest.approx(sorted(scores[query, ~excluded[query]], reverse=True)[:7])
+        highest = sorted(scores[query, ~excluded[query]], reverse=True)[:7]
+        assert [score for _, score in neighbors] == pytest.approx(highest)
 
 
 def test_ceilings_hold_and_rule_out_most_cells(spark):

@@ -39,7 +39,8 @@ def result(spark, export):
 @pytest.fixture(scope="module")
 def tfidf(export) -> tuple[dict[int, int], np.ndarray]:
     """Each film's row number, and the films-by-terms matrix."""
-    return as_matrix(sorted(specified("clean_movies", export)["movie_id"].to_pylist()), specified("ngram_tfidf", export))
+    ids = sorted(specified("clean_movies", export)["movie_id"].to_pylist())
+    return as_matrix(ids, specified("ngram_tfidf", export))
 
 
 def as_matrix(ids: list[int], postings: pa.Table) -> tuple[dict[int, int], np.ndarray]:
@@ -133,7 +134,8 @@ def test_fused_lists_follow_from_the_semantic_and_popular_ones(result, export):
     for user, seed, *_ in rows_of(specified("seed_movies", export)):
         places = {film: 10_000 for film, _ in popular[user]} | {row[1]: n for n, row in enumerate(semantic[user])}
         fused = sorted((45 * place + 55 * position[film], film) for film, place in places.items() if seed in position)
-        expected += [(user, n, film, places[film], position[film], score / 100) for n, (score, film) in enumerate(fused[:20], 1)]
+        for rank, (score, film) in enumerate(fused[:20], 1):
+            expected.append((user, rank, film, places[film], position[film], score / 100))
     assert_rows(result("recommend_fused"), expected)
 
 
@@ -146,7 +148,8 @@ def test_comparison_and_lift_follow_from_the_four_recommenders(result, export, t
         rows = rows_of(lists.select(["user_id", "movie_id", "rank"]))
         for k in (5, 10, 15, 20):
             hits = np.array([rank for user, film, rank in rows if rank <= k and (user, film) in truth])
-            means = [total / len(truth) if truth else None for total in (len(hits), sum(1 / hits), sum(1 / np.log2(hits + 1)))]
+            totals = len(hits), sum(1 / hits), sum(1 / np.log2(hits + 1))
+            means = [total / len(truth) if truth else None for total in totals]
             measured[name, k] = (*means, len({film for _, film, rank in rows if rank <= k}) / max(len(tfidf[0]), 1))
     assert_rows(result("compare_recommenders"), [(*key, len(truth), *values) for key, values in measured.items()])
 
@@ -162,8 +165,9 @@ def test_comparison_and_lift_follow_from_the_four_recommenders(result, export, t
 def test_approximate_neighbors_are_nearly_as_good_as_the_exact_ones(result, export, name):
     found, exact = lists_of(result(f"approx_{name}")), lists_of(specified(name, export))
     assert_well_formed(found)
-    assert {seed: len(pairs) for seed, pairs in found.items()} == {seed: len(pairs[:12]) for seed, pairs in exact.items()}
+    assert set(found) == set(exact)
     for seed, pairs in found.items():
+        assert len(pairs) == len(exact[seed][:12])
         assert np.allclose([sim for _, sim in pairs], [dict(exact[seed]).get(other, 0.0) for other, _ in pairs])
     got, best = ([sim for pairs in lists.values() for _, sim in pairs[:12]] for lists in (found, exact))
     assert sum(best) - sum(got) <= min(0.04 * len(best), 0.1 * sum(best))

@@ -49,7 +49,8 @@ def processed_dir(spark, tmp_path) -> str:
     """Four films whose popularity order is 1, 2, 3, 4."""
     ratings = [(1, 1, 5.0, 0), (2, 2, 4.0, 0), (2, 3, 3.0, 0), (3, 4, 1.0, 0)]
     table(spark, schemas.RATINGS, ratings).write.parquet(f"{tmp_path}/processed/ratings")
-    table(spark, schemas.MOVIES, [(n, "Film", None) for n in (1, 2, 3, 4)]).write.parquet(f"{tmp_path}/processed/movies")
+    movies = [(film, "Film", None) for film in (1, 2, 3, 4)]
+    table(spark, schemas.MOVIES, movies).write.parquet(f"{tmp_path}/processed/movies")
     return f"{tmp_path}/processed"
 
 

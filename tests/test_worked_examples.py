@@ -33,7 +33,8 @@ def test_bayesian_score_uses_priors_that_include_unrated_films(films):
 
 def test_controls_filter_and_score(films):
     controls = browsing.Controls(("X", "Y"), 1990, 1995, min_avg=0, min_votes=0, strategy="average")
-    assert_rows(browsing.top_picks(films, controls).select("rank", "movie_id", "rank_score"), [(1, 3, 5.0), (2, 1, 4.0)])
+    picks = browsing.top_picks(films, controls)
+    assert_rows(picks.select("rank", "movie_id", "rank_score"), [(1, 3, 5.0), (2, 1, 4.0)])
 
 
 def test_display_prefers_the_personal_score_and_sends_halves_to_even(films):
@@ -51,7 +52,9 @@ def test_reasons_apply_in_order(spark):
 def test_boosts_apply_once_each_and_add_up(spark, films):
     presses = [(4, "like"), (None, "reset"), (1, "like"), (2, "like"), (2, "dislike"), (3, "like"), (3, "clear")]
     events = table(spark, schemas.FEEDBACK_EVENTS, [(n, 1, *press) for n, press in enumerate(presses)])
-    boosted = Feedback.of(feedback_state(events), films).personalise(films.selectExpr("*", "1L AS user_id"), "avg_rating")
+    feedback = Feedback.of(feedback_state(events), films)
+    offered = table(spark, PAIRS, [(1, film) for film in (1, 2, 3, 4)]).join(films, "movie_id")
+    boosted = feedback.personalise(offered, "avg_rating")
     assert_rows(boosted.select("movie_id", "boost"), [(1, 0.57), (2, -0.83), (3, -0.15), (4, 0.0)])
 
 
@@ -102,7 +105,8 @@ def test_fusion_weighs_positions_counted_from_zero(spark):
 @pytest.mark.parametrize(("k", "hits", "gain"), [(3, 1, 1 / log2(3)), (5, 2, 1 / log2(3) + 1 / log2(5))])
 def test_list_metrics(spark, k, hits, gain):
     lists, truth = table(spark, LISTS, [("r", 1, n, n) for n in (1, 2, 3, 4)]), table(spark, PAIRS, [(1, 2), (1, 4)])
-    assert_rows(metrics.list_metrics(lists, truth, k), [(1, "r", 2, hits, hits / k, hits / 2, gain / (1 + 1 / log2(3)))])
+    ideal = 1 + 1 / log2(3)
+    assert_rows(metrics.list_metrics(lists, truth, k), [(1, "r", 2, hits, hits / k, hits / 2, gain / ideal)])
 
 
 def test_a_user_without_a_list_is_a_miss(spark):
