@@ -1,5 +1,5 @@
 """Finding, for each of many vectors, the others with the highest dot products.
 
-Every search returns neighbour lists: one row per query ``id`` with ``neighbors``, an array of ``id`` and ``score``
-from best to worst. ``tiles.flatten`` turns them into ranked rows.
+Every search returns neighbour lists: for each query ``id`` that finds anything, two arrays with the ids of its
+``neighbors`` from best to worst and their ``scores``. ``tiles.flatten`` turns them into ranked rows.
 """

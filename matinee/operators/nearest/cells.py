@@ -64,7 +64,7 @@ def probe(queries: DataFrame, cells: Cells, choose: Callable[[pa.RecordBatch], n
         return {"cell": to_lists(pa.array(np.nonzero(mask)[1]), mask.sum(axis=1))}
 
     marked = _with_computed(queries, chosen_cells, {"cell": "array<bigint>"}, len(cells.centers))
-    return marked.withColumn("cell", F.explode("cell"))
+    return stored(marked).withColumn("cell", F.explode("cell"))
 
 
 def most_promising(queries: np.ndarray, cells: Cells, least_cells: int, least_vectors: int) -> np.ndarray:

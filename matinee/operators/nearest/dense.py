@@ -13,7 +13,8 @@ from matinee.functions.arrays import to_matrix, to_vectors
 from matinee.operators.joins import lookup
 from matinee.operators.nearest import tiles
 from matinee.operators.nearest.cells import SCORES_AT_A_TIME, ceilings, most_promising, partition, probe
-from matinee.operators.nearest.tiles import SLACK, ScoreRows, Search, fits_one_tile, nearest_others
+from matinee.operators.nearest.selection import SLACK, ScoreRows
+from matinee.operators.nearest.tiles import Search, fits_one_tile, nearest_others
 from matinee.sources.tables import stored
 
 CELLS_PER_TILE = 8
@@ -50,8 +51,8 @@ def approximate_best_matches(queries: DataFrame, targets: DataFrame, k: int) ->
     cells, directions = partition(stored(unit_vectors(queries, "id", "vec")), isqrt)
     centers = pa.table({"id": np.arange(len(cells.centers)), "vec": to_vectors(cells.centers)})
     shortlists = best_matches(queries.sparkSession.createDataFrame(centers), targets, SHORTLIST_PER_PLACE * k)
-    members = lookup(shortlists.selectExpr("id AS cell", "explode(neighbors.id) AS id"), targets, "id")
-    return search.in_cells(queries.join(directions.drop("vec"), "id"), stored(members))
+    members = lookup(shortlists.selectExpr("id AS cell", "explode(neighbors) AS id"), targets, "id")
+    return search.in_cells(stored(queries.join(directions.drop("vec"), "id")), stored(members))
 
 
 def cosine_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> DataFrame:
@@ -91,7 +92,7 @@ def _search_promising_cells(search: Search, queries: DataFrame, targets: DataFra
     cells, members = partition(targets, isqrt)
     k, looks = search.k, ceil(log2(cells.sizes.sum()))
     probes = probe(queries, cells, lambda batch: most_promising(to_matrix(batch["vec"]), cells, looks, k))
-    return search.merge(search.in_cells(probes, members))
+    return search.in_cells(probes, members)
 
 
 def _search_bounded_cells(
@@ -101,13 +102,13 @@ def _search_bounded_cells(
     cells, members = partition(targets, lambda count: ceil(CELLS_PER_TILE * count / tiles.TILE_TARGETS))
     k = search.k
     first_probes = probe(queries, cells, lambda batch: most_promising(to_matrix(batch["vec"]), cells, 1, k))
-    first = search.merge(search.in_cells(first_probes, members, excluded))
+    first = search.in_cells(first_probes, members, excluded)
 
     def could_improve(batch: pa.RecordBatch) -> np.ndarray:
         return ceilings(to_matrix(batch["vec"]), cells) >= np.asarray(batch["floor"])[:, None] - SLACK
 
     second_probes = probe(search.with_floors(queries, first), cells, could_improve)
-    return search.merge(search.in_cells(second_probes, members, excluded))
+    return search.in_cells(second_probes, members, excluded)
 
 
 def _scorer(queries: pa.Table, targets: pa.Table) -> ScoreRows:

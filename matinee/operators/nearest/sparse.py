@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arrays import boundaries, places_in
 from matinee.operators.joins import lookup, spread
-from matinee.operators.nearest.tiles import SLACK, ScoreRows, Search, fits_one_tile, nearest_others
+from matinee.operators.nearest.selection import SLACK, ScoreRows
+from matinee.operators.nearest.tiles import Search, fits_one_tile, nearest_others
 from matinee.operators.ranking import top_k_per_group
 from matinee.sources.tables import stored
 
@@ -47,7 +48,7 @@ def _search_champions(search: Search, queries: DataFrame, targets: DataFrame) ->
     champions = top_k_per_group(_by_term(targets), ["term"], [F.desc("reach"), "id"], CHAMPIONS_PER_TERM)
     fillers = targets.orderBy("id").limit(search.k).selectExpr("*", "'' AS cell")
     members = stored(champions.selectExpr(*targets.columns, "term AS cell").unionByName(fillers))
-    return search.merge(search.in_cells(queries.selectExpr("*", "explode(array_append(terms, '')) AS cell"), members))
+    return search.in_cells(queries.selectExpr("*", "explode(array_append(terms, '')) AS cell"), members)
 
 
 def _search_within_reach(search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -59,9 +60,9 @@ def _search_within_reach(search: Search, queries: DataFrame, targets: DataFrame)
     crowded = bands.selectExpr("*", "sum(films) OVER (PARTITION BY term) AS df").where(f"df > {CHAMPIONS_PER_TERM}")
 
     demanding = search.with_floors(queries, first)
-    probes = lookup(_by_term(demanding), stored(crowded), "term").where(f"reach * band_reach >= floor - {SLACK}")
-    second = search.in_cells(probes.select(*demanding.columns, "cell"), banded.drop("term", "reach"))
-    return search.merge(first.unionByName(second))
+    hopeful = lookup(_by_term(demanding), stored(crowded), "term").where(f"reach * band_reach >= floor - {SLACK}")
+    probes = stored(hopeful.select(*demanding.columns, "cell"))
+    return search.in_cells(probes, banded.drop("term", "reach"), found=first)
 
 
 def _by_term(vectors: DataFrame) -> DataFrame:

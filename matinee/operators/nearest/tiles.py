@@ -5,19 +5,15 @@ emits only each query's best ``k``, so pairs are never turned into rows. Queries
 numbers in ``vec``, and whatever else their scorer needs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import boundaries, places_in, to_lists
-from matinee.functions.numbers import SCORE_DECIMALS, comparable
 from matinee.operators.joins import cogroup_tiles, lookup
+from matinee.operators.nearest.selection import NO_FLOOR, Scorer, best_in_tile, merge_lists
 from matinee.operators.ranking import top_k_per_group
 from matinee.session import concurrently, task_slots
 from matinee.sources.tables import stored
@@ -27,16 +23,8 @@ TILE_QUERIES = 10_000
 TILE_TARGETS = 100_000
 TILE_VALUES = 12_800_000
 MOST_UNFOLDED_COPIES = 200
-# Scores this close may compare as equal, so every bound leaves this much room.
-SLACK = 2 * 10.0**-SCORE_DECIMALS
-NO_FLOOR = -1e300
 
-_NEIGHBOR_LISTS = "id BIGINT, neighbors ARRAY<STRUCT<id: BIGINT, score: DOUBLE>>"
-
-# Given a tile's queries and targets, a scorer returns a function of a range of each, which yields every such
-# query's scores against those targets.
-ScoreRows = Callable[[slice, slice], Iterator[np.ndarray]]
-Scorer = Callable[[pa.Table, pa.Table], ScoreRows]
+_NEIGHBOR_LISTS = "id BIGINT, neighbors ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -60,13 +48,15 @@ class Search:
         every_tile = f"explode(sequence(0, {tiles - 1})) AS tile"
         return self._score(queries, _before_copying(targets, tiles).selectExpr("*", "0 AS part", every_tile), tiles)
 
-    def in_cells(self, probes: DataFrame, members: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-        """Partial lists: each probe, a query with a ``cell``, against the stored ``members`` of that cell.
+    def in_cells(
+        self, probes: DataFrame, members: DataFrame, excluded: DataFrame | None = None, found: DataFrame | None = None
+    ) -> DataFrame:
+        """The lists of queries among the ``members`` of the cells that they probe, and any lists ``found`` before.
 
-        A crowded cell is cut into parts, by shards of probes and blocks of members, and small parts share a tile.
-        A probe with a ``floor`` returns only what scores at least that.
+        Probes and members are queries and targets with a ``cell``. Both are read twice. A crowded cell is cut into
+        parts, by shards of probes and blocks of members, and small parts share a tile. A probe with a ``floor``
+        takes only what scores at least that.
         """
-        probes = stored(probes)
         asked = probes.groupBy("cell").agg(_pieces(TILE_QUERIES).alias("shards"), _load(TILE_QUERIES).alias("asked"))
         held = members.groupBy("cell").agg(_pieces(TILE_TARGETS).alias("blocks"), _load(TILE_TARGETS).alias("held"))
         cells = stored(asked.join(held, "cell"))
@@ -84,26 +74,23 @@ class Search:
             queries = _with_excluded(queries, excluded, stored(dealt.select("id", "cell", "block")), ["cell", "block"])
         part = F.concat_ws(" ", "shard", "block", "cell")
         placing = {"part": part, "tile": F.pmod(F.hash(part), tiles)}
-        return self._score(queries.withColumns(placing), targets.withColumns(placing), tiles)
-
-    def merge(self, partial_lists: DataFrame) -> DataFrame:
-        """One list per query from its partial lists, which may overlap."""
-        found = partial_lists.repartition("id").selectExpr("id", "inline(neighbors) AS (target_id, score)")
-        distinct = found.groupBy("id", "target_id").agg(F.max("score").alias("score"))
-        score = comparable("score") if self.cosines else F.col("score")
-        best = top_k_per_group(distinct, ["id"], [score.desc(), "target_id"], self.k)
-        in_order = "sort_array(collect_list(struct(rank, struct(target_id AS id, score) AS neighbor))).neighbor"
-        return best.groupBy("id").agg(F.expr(f"{in_order} AS neighbors"))
+        partial_lists = self._score(queries.withColumns(placing), targets.withColumns(placing), tiles)
+        return self._merge(partial_lists if found is None else partial_lists.unionByName(found), tiles)
 
     def with_floors(self, queries: DataFrame, lists: DataFrame) -> DataFrame:
         """Store the queries with the ``floor`` that a target must reach to enter their lists."""
-        floors = lists.selectExpr("id", f"try_element_at(neighbors, {self.k}).score AS floor")
+        floors = lists.selectExpr("id", f"try_element_at(scores, {self.k}) AS floor")
         return stored(queries.join(floors, "id", "left").fillna(NO_FLOOR, "floor"))
 
+    def _merge(self, partial_lists: DataFrame, tiles: int) -> DataFrame:
+        k, cosines = self.k, self.cosines
+        by_query = partial_lists.repartition(tiles, "id").sortWithinPartitions("id")
+        return by_query.mapInArrow(lambda batches: merge_lists(batches, k, cosines), _NEIGHBOR_LISTS)
+
     def _score(self, queries: DataFrame, targets: DataFrame, tiles: int) -> DataFrame:
         scorer, k, cosines = self.scorer, self.k, self.cosines
         return cogroup_tiles(queries, targets, tiles).applyInArrow(
-            lambda left, right: _best_in_tile(left, right, scorer, k, cosines), _NEIGHBOR_LISTS
+            lambda left, right: best_in_tile(left, right, scorer, k, cosines), _NEIGHBOR_LISTS
         )
 
 
@@ -128,13 +115,16 @@ def nearest_others(
     search = Search(scorer, k + 1)
     queries = vectors if seeds is None else stored(vectors.join(seeds.distinct(), "id", "left_semi"))
     lists = search.everywhere(queries, vectors) if route is None else _folding_copies(route, search, queries, vectors)
-    return lists.selectExpr("id", f"slice(filter(neighbors, neighbor -> neighbor.id != id), 1, {k}) AS neighbors")
+    # One entry of each list is too many: the query itself, or else the last.
+    spare = f"int(coalesce(nullif(array_position(neighbors, id), 0), {k + 1})) AS spare"
+    kept = "concat(slice({0}, 1, spare - 1), slice({0}, spare + 1, size({0}))) AS {0}"
+    return lists.selectExpr("*", spare).selectExpr("id", kept.format("neighbors"), kept.format("scores"))
 
 
 def flatten(lists: DataFrame, query: str, target: str, score: str) -> DataFrame:
     """Neighbour lists as rows with a ``rank`` from 1, under the given column names."""
-    return lists.selectExpr("id", "posexplode(neighbors) AS (place, neighbor)").selectExpr(
-        f"id AS {query}", "place + 1 AS rank", f"neighbor.id AS {target}", f"neighbor.score AS {score}"
+    return lists.selectExpr("id", "posexplode(arrays_zip(neighbors, scores)) AS (place, entry)").selectExpr(
+        f"id AS {query}", "place + 1 AS rank", f"entry.neighbors AS {target}", f"entry.scores AS {score}"
     )
 
 
@@ -176,49 +166,3 @@ def _with_excluded(queries: DataFrame, excluded: DataFrame, targets: DataFrame,
     located = lookup(excluded, targets.selectExpr("id AS target_id", *block), "target_id")
     sets = located.groupBy("id", *block).agg(F.collect_set("target_id").alias("excluded"))
     return queries.join(sets, ["id", *block], "left")
-
-
-def _best_in_tile(queries: pa.Table, targets: pa.Table, scorer: Scorer, k: int, cosines: bool) -> pa.Table:
-    targets = targets.sort_by([("part", "ascending"), ("id", "ascending")])
-    queries = queries.filter(pc.is_in(queries["part"], targets["part"])).sort_by("part")
-    ids = np.asarray(targets["id"])
-    floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(queries), NO_FLOOR)
-    excluded = queries["excluded"].to_numpy() if "excluded" in queries.column_names else [None] * len(queries)
-
-    lengths, found_ids, found_scores = [], [ids[:0]], [np.empty(0)]
-    for query, (offered, scores) in enumerate(_scores_by_part(queries, targets, scorer)):
-        if excluded[query] is not None:
-            scores[np.searchsorted(ids[offered], excluded[query])] = -np.inf
-        best = _best_places(scores, k, floors[query], cosines)
-        lengths.append(len(best))
-        found_ids.append(ids[offered][best])
-        found_scores.append(scores[best])
-
-    scores = np.concatenate(found_scores)
-    fields = {"id": np.concatenate(found_ids), "score": scores.clip(-1, 1) if cosines else scores}
-    return pa.table({"id": queries["id"], "neighbors": to_lists(pa.record_batch(fields).to_struct_array(), lengths)})
-
-
-def _scores_by_part(queries: pa.Table, targets: pa.Table, scorer: Scorer) -> Iterator[tuple[slice, np.ndarray]]:
-    """For each query in turn, the range of the targets in its part and its scores against them."""
-    if not len(queries):
-        return
-    score_rows, parts = scorer(queries, targets), pc.unique(targets["part"])
-    asking, offering = (
-        boundaries(np.bincount(places_in(side["part"], parts), minlength=len(parts))) for side in (queries, targets)
-    )
-    for part in range(len(parts)):
-        offered = slice(offering[part], offering[part + 1])
-        for scores in score_rows(slice(asking[part], asking[part + 1]), offered):
-            yield offered, scores
-
-
-def _best_places(scores: np.ndarray, k: int, floor: float, cosines: bool) -> np.ndarray:
-    if len(scores) > k:
-        # The k-th highest of some groups' maxima is a cheap lower bound on the k-th highest score.
-        groups = min(len(scores), 4 * k)
-        maxima = scores[: len(scores) - len(scores) % groups].reshape(-1, groups).max(axis=0)
-        floor = max(floor, np.sort(maxima)[-k])
-    near = np.flatnonzero(scores >= floor - SLACK)
-    keys = np.rint(scores[near] * 10.0**SCORE_DECIMALS) if cosines else scores[near]
-    return near[np.argsort(-keys, kind="stable")[:k]]

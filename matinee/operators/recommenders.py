@@ -45,14 +45,13 @@ def recommend_similar(
     chunk = F.expr(f"pmod(hash(movie_id), ceil(history_size / {HISTORY_CHUNK}))")
     chunks = seeded.history.groupBy("user_id", "seed_id", chunk)
     met = lookup(chunks.agg(F.collect_set("movie_id").alias("films")), pools, "seed_id")
-    seen = met.groupBy("user_id").agg(F.expr("flatten(collect_list(array_intersect(neighbors.id, films))) AS seen"))
+    seen = met.groupBy("user_id").agg(F.expr("flatten(collect_list(array_intersect(neighbors, films))) AS seen"))
 
     offered = lookup(spread(seeds, "user_id").join(seen, "user_id", "left"), pools, "seed_id")
-    within_reach = f"slice(neighbors, 1, {k} + size(coalesce(seen, array())))"
-    unseen = f"slice(filter({within_reach}, film -> array_contains(seen, film.id) IS NOT TRUE), 1, {k})"
-    return offered.selectExpr("user_id", "seed_id", f"posexplode({unseen}) AS (place, film)").selectExpr(
-        "user_id", "place + 1 AS rank", "seed_id", "film.id AS movie_id", "film.score AS sim"
-    )
+    unseen = f"slice(array_except(neighbors, coalesce(seen, array())), 1, {k})"
+    with_sim = "id -> struct(id AS movie_id, element_at(scores, int(array_position(neighbors, id))) AS sim)"
+    films = offered.selectExpr("user_id", "seed_id", f"posexplode(transform({unseen}, {with_sim})) AS (place, film)")
+    return films.selectExpr("user_id", "place + 1 AS rank", "seed_id", "film.*")
 
 
 def fuse_with_popular(

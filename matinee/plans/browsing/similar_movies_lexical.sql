@@ -1,4 +1,9 @@
-WITH scored AS (
+WITH pools AS MATERIALIZED (
+    FROM (SELECT request_id, movie_id AS seed_id FROM resolve_titles) JOIN lexical_neighbors USING (seed_id)
+    WHERE rank <= 249
+), passing AS MATERIALIZED (
+    SELECT * EXCLUDE (title, genre_list, search_text, search_query, picked_title) FROM boosted_films
+), scored AS (
     SELECT request_id, seed_id, movie_id, sim, avg_rating, rating_count,
            CASE strategy WHEN 'weighted' THEN weighted_score
                          WHEN 'average' THEN avg_rating
@@ -7,10 +12,7 @@ WITH scored AS (
                      + w_votes * (rating_count - min(rating_count) OVER pool)
                        / (max(rating_count) OVER pool - min(rating_count) OVER pool + 1e-9)
            END + boost AS personal_score
-    FROM (SELECT request_id, movie_id AS seed_id FROM resolve_titles)
-    JOIN lexical_neighbors USING (seed_id)
-    JOIN boosted_films USING (request_id, movie_id)
-    WHERE rank <= 249
+    FROM pools JOIN passing USING (request_id, movie_id)
     WINDOW pool AS (PARTITION BY request_id)
 )
 SELECT request_id,

@@ -30,7 +30,7 @@ def score_new_users(
 
     def score(users: DataFrame, batch_id: int) -> None:
         lists = model.top_films(k, users=users)
-        nested = f"CAST(neighbors AS {_SCORED_FILMS}) AS recommendations"
+        nested = f"CAST(arrays_zip(neighbors, scores) AS {_SCORED_FILMS}) AS recommendations"
         append_batch(lists.selectExpr("id AS user_id", nested), out_dir, batch_id)
 
     return feed.for_each_batch(first_sightings(watch_rating_events(spark, feed.in_dir, feed.files_per_batch)), score)

@@ -113,10 +113,10 @@ def test_best_matches_skip_cells_without_losing_a_target(spark):
         excluded=table(spark, "id BIGINT, target_id BIGINT", [tuple(pair) for pair in np.argwhere(excluded)]),
     ).collect()
     assert len(lists) == 200
-    for query, neighbors in lists:
-        assert not any(excluded[query, target] for target, _ in neighbors)
+    for query, neighbors, found in lists:
+        assert not any(excluded[query, target] for target in neighbors)
         highest = sorted(scores[query, ~excluded[query]], reverse=True)[:7]
-        assert [score for _, score in neighbors] == pytest.approx(highest)
+        assert found == pytest.approx(highest)
 
 
 def test_ceilings_hold_and_rule_out_most_cells(spark):
