@@ -7,6 +7,7 @@ averaged afterwards. No rating is left out, and the saved model knows only the o
 """
 
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 from pyspark.ml.recommendation import ALS
@@ -124,8 +125,9 @@ class TrainingSet:
             lambda: _codes(ratings, "movie"),
         )
         codes = dict(zip(_SIDES, code_tables))
-        for side in _SIDES:
-            ratings = _with_code(ratings, side, codes[side])
+        split_ids = concurrently(ratings.sparkSession, *(partial(_split_ids, codes[side]) for side in _SIDES))
+        for side, split in zip(_SIDES, split_ids):
+            ratings = _with_code(ratings, side, codes[side], split)
         return cls(stored(ratings.select("user_code", "movie_code", "rating")), codes, size, mean)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -174,10 +176,14 @@ def _codes(ratings: DataFrame, side: str) -> DataFrame:
     return stored(numbered.selectExpr("id", "train_ratings", "shares", "share", code))
 
 
-def _with_code(ratings: DataFrame, side: str, codes: DataFrame) -> DataFrame:
+def _split_ids(codes: DataFrame) -> DataFrame:
+    """The few ids with several shares, stored apart so that they are seen to be small enough to broadcast."""
+    return stored(codes.where("shares > 1 AND share = 0").select("id", "shares"))
+
+
+def _with_code(ratings: DataFrame, side: str, codes: DataFrame, split_ids: DataFrame) -> DataFrame:
     key = f"{side}_id"
-    split_ids = stored(codes.where("shares > 1 AND share = 0").selectExpr(f"id AS {key}", "shares"))
-    shared_out = lookup(ratings, split_ids, key, "left").selectExpr(
+    shared_out = lookup(ratings, split_ids.withColumnRenamed("id", key), key, "left").selectExpr(
         *ratings.columns, f"pmod(hash('{side}', user_id, movie_id, ts), coalesce(shares, 1)) AS share"
     )
     by_share = codes.selectExpr(f"id AS {key}", "share", f"code AS {side}_code")

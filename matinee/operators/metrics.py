@@ -62,24 +62,23 @@ def newest_films(ratings: DataFrame, n: int = 1) -> DataFrame:
 
 def list_metrics(lists: DataFrame, truth: DataFrame, k: int) -> DataFrame:
     """Precision, recall and NDCG at ``k`` of every list whose user has a truth. A short list is not excused."""
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
     truth = stored(truth.selectExpr("user_id", "movie_id", "true AS relevant"))
-    judged = lists.where(f"rank <= {k}").join(truth, ["user_id", "movie_id"], "left")
+    judged = lists.where(f"rank <= {max(k, 1)}").join(truth, ["user_id", "movie_id"], "left")
+    is_hit = F.expr(f"relevant AND rank <= {k}")
     per_list = judged.groupBy("user_id", "recommender").agg(
-        F.count("relevant").alias("hits"),
-        F.sum(F.when(F.col("relevant"), discounted_gain()).otherwise(0)).alias("gain"),
+        F.count_if(is_hit).alias("hits"), F.sum(F.when(is_hit, discounted_gain()).otherwise(0)).alias("gain")
     )
     sizes = truth.groupBy("user_id").agg(F.count("*").alias("truth_size"))
-    ideal_gains = ", ".join(f"{gain!r}D" for gain in accumulate(1 / log2(rank + 1) for rank in range(1, k + 1)))
-    return per_list.join(sizes, "user_id").selectExpr(
+    ideal_gains = accumulate((1 / log2(rank + 1) for rank in range(1, k + 1)), initial=0.0)
+    ideal = F.lit(list(ideal_gains))[F.expr(f"int(least(truth_size, {k}))")]
+    return per_list.join(sizes.withColumn("ideal", ideal), "user_id").selectExpr(
         "user_id",
         "recommender",
         "truth_size",
         "hits",
-        f"hits / {k} AS precision_at_k",
+        f"hits / {max(k, 1)} AS precision_at_k",
         "hits / truth_size AS recall_at_k",
-        f"least(1D, gain / element_at(array({ideal_gains}), int(least(truth_size, {k})))) AS ndcg_at_k",
+        "if(hits = 0, 0D, least(1D, gain / ideal)) AS ndcg_at_k",
     )
 
 

@@ -1,17 +1,22 @@
 """Recommenders that need no training: popular films, films like the last liked one, and their fusion."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import comparable
 from matinee.operators.candidates import LIST, top_candidates, without_seen
+from matinee.operators.catalog import popularity_ranking
 from matinee.operators.joins import lookup, spread
+from matinee.operators.nearest.dense import cosine_neighbors
+from matinee.operators.nearest.sparse import lexical_neighbors, sparse_vectors
 from matinee.operators.nearest.tiles import NeighborsOf
 from matinee.operators.popularity import first_unseen
 from matinee.operators.ranking import top_k_per_group
 from matinee.operators.splits import Holdout
+from matinee.session import concurrently
 from matinee.sources.tables import stored
 
 LIST_LENGTH = 20
@@ -81,6 +86,27 @@ def recommend_fused(
     return fuse_with_popular(similar, popular.join(seeded.users, "user_id", "left_semi"), ranking, k=k)
 
 
+def recommend_all(
+    holdout: Holdout, catalog: DataFrame, tfidf_rows: DataFrame, latent_vectors: DataFrame, k: int = LIST_LENGTH
+) -> dict[str, DataFrame]:
+    """The ``popular``, ``lexical``, ``semantic`` and ``fused`` lists, sharing the work that they have in common."""
+    spark = catalog.sparkSession
+    seeded, ranking, sparse = concurrently(
+        spark,
+        lambda: with_known_seeds(holdout, catalog),
+        lambda: popularity_ranking(catalog),
+        lambda: stored(sparse_vectors(catalog, tfidf_rows)),
+    )
+    popular, lexical, semantic = concurrently(
+        spark,
+        lambda: stored(recommend_popular(holdout, ranking, k)),
+        lambda: recommend_similar(seeded, partial(lexical_neighbors, sparse), k),
+        lambda: stored(recommend_similar(seeded, partial(cosine_neighbors, latent_vectors), k)),
+    )
+    fused = recommend_fused(seeded, semantic, popular, ranking, k)
+    return {"popular": popular, "lexical": lexical, "semantic": semantic, "fused": fused}
+
+
 def fuse_candidates(entries: DataFrame, holdout: Holdout, ranking: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Fuse each active user's best unseen candidates from each recommender with their popular list."""
     entries = stored(lookup(entries, holdout.users, "user_id", "left_semi"))

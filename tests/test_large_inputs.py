@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import candidates, joins, popularity, profiles, recommenders, shelves
+from matinee.operators import candidates, joins, popularity, profiles, recommenders, shortlists
 from matinee.operators.nearest import dense, sparse, tiles
 from matinee.operators.nearest.cells import ceilings, partition
 from matinee.sources import keyed_table
@@ -48,7 +48,8 @@ def tiny_limits(spark):
         patch.setattr(profiles, "HEAVIEST_USER_IN_TILE", 3000)
         patch.setattr(candidates, "LONGEST_SORTED_LIST", 35)
         patch.setattr(recommenders, "HISTORY_CHUNK", 40)
-        patch.setattr(shelves, "SHORTLIST_DISLIKES", 2)
+        patch.setattr(shortlists, "MOST_DISLIKES", 2)
+        patch.setattr(shortlists, "MANY_REACTIONS", 5)
         patch.setattr(popularity, "PAGE_LISTS", 2)
         patch.setattr(keyed_table, "COMPACT_AFTER", 2)
         yield

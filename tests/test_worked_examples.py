@@ -6,7 +6,7 @@ from math import ceil, log, log2, sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import browsing, catalog, metrics, ranking, recommenders, splits
+from matinee.operators import browsing, catalog, metrics, ranking, recommenders, shelves, splits
 from matinee.operators.content import term_weights
 from matinee.operators.feedback import Feedback, feedback_state
 from matinee.operators.ngrams import ngram_tfidf
@@ -37,6 +37,14 @@ def test_controls_filter_and_score(films):
     assert_rows(picks.select("rank", "movie_id", "rank_score"), [(1, 3, 5.0), (2, 1, 4.0)])
 
 
+@pytest.mark.parametrize(("literal", "found"), [(False, []), (True, [(1, "A (1995)")])])
+def test_parentheses_match_themselves_only_in_a_literal_search(spark, films, literal, found):
+    request = (1, None, [], 0, 9999, 0.0, 0, "votes", 0.0, 0.0, 0.0, " a (1995)", None)
+    nobody = Feedback.of(feedback_state(table(spark, schemas.FEEDBACK_EVENTS, [])), films)
+    results = shelves.search_results(table(spark, schemas.BROWSE_REQUESTS, [request]), films, nobody, literal=literal)
+    assert_rows(results.select("rank", "title"), found)
+
+
 def test_display_prefers_the_personal_score_and_sends_halves_to_even(films):
     ranked = films.where("movie_id = 4").withColumn("avg_rating", F.lit(3.125))
     shown = browsing.display_table(ranked.selectExpr("*", "1 AS rank", "9D AS rank_score", "0.1875D AS personal_score"))
@@ -109,6 +117,11 @@ def test_list_metrics(spark, k, hits, gain):
     assert_rows(metrics.list_metrics(lists, truth, k), [(1, "r", 2, hits, hits / k, hits / 2, gain / ideal)])
 
 
+def test_lists_of_no_places_score_zero(spark):
+    lists, truth = table(spark, LISTS, [("r", 1, 2, 1)]), table(spark, PAIRS, [(1, 2)])
+    assert_rows(metrics.list_metrics(lists, truth, 0), [(1, "r", 1, 0, 0.0, 0.0, 0.0)])
+
+
 def test_a_user_without_a_list_is_a_miss(spark):
     lists, truth = table(spark, LISTS, [("r", 1, 5, 2)]), table(spark, PAIRS, [(1, 5), (2, 5)])
     curves = metrics.hit_curves(lists, truth, lists.select("recommender"), [1, 2])
