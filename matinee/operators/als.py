@@ -88,7 +88,7 @@ class FactorModel:
 
         Optionally only for ``users``, only among ``films``, and without the pairs of user and film in ``seen``.
         """
-        excluded = None if seen is None else seen.selectExpr("user_id AS id", "movie_id AS target_id")
+        excluded = None if seen is None else seen.withColumnsRenamed({"user_id": "id", "movie_id": "target_id"})
         return best_matches(self._among("user", users), self._among("movie", films), k, excluded)
 
     def candidates(self, k: int, **limits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ where a film's reach at a term is the length of its row over that term and all c
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from matinee.functions.arrays import boundaries, places_in
 from matinee.operators.joins import lookup, spread
 from matinee.operators.nearest.selection import SLACK, ScoreRows
-from matinee.operators.nearest.tiles import Search, fits_one_tile, nearest_others
+from matinee.operators.nearest.tiles import Route, Search, fits_one_tile, nearest_others
 from matinee.operators.ranking import top_k_per_group
 from matinee.sources.tables import stored
 
 CHAMPIONS_PER_TERM = 500
 REACH_BANDS = 20
+LONGEST_INDEXED_ROW = 512
 
 
 def sparse_vectors(movies: DataFrame, postings: DataFrame) -> DataFrame:
@@ -35,12 +37,24 @@ def sparse_vectors(movies: DataFrame, postings: DataFrame) -> DataFrame:
 
 def lexical_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> DataFrame:
     """Exactly the ``k`` nearest others among stored ``sparse_vectors``. Unrelated films fill short lists."""
-    return nearest_others(vectors, seeds, k, _scorer, None if fits_one_tile(vectors) else _search_within_reach)
+    route = None if fits_one_tile(vectors) else partial(_with_long_rows_apart, _search_within_reach)
+    return nearest_others(vectors, seeds, k, _scorer, route)
 
 
 def approximate_lexical_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> DataFrame:
     """As ``lexical_neighbors``, looking only at each term's champions. The work is linear; the scores are true."""
-    return nearest_others(vectors, seeds, k, _scorer, _search_champions)
+    return nearest_others(vectors, seeds, k, _scorer, partial(_with_long_rows_apart, _search_champions))
+
+
+def _with_long_rows_apart(route: Route, search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """A route copies a row for each of its terms, so the rare row with very many is compared with all rows instead."""
+    is_long = F.size("vec") > LONGEST_INDEXED_ROW
+    if targets.where(is_long).isEmpty():
+        return route(search, queries, targets)
+    among_short_rows = route(search, queries.where(~is_long), targets.where(~is_long))
+    probes = queries.withColumn("cell", F.when(is_long, "all").otherwise("long"))
+    members = targets.withColumn("cell", F.explode(F.when(is_long, F.lit(["all", "long"])).otherwise(F.lit(["all"]))))
+    return search.in_cells(probes, members, found=among_short_rows)
 
 
 def _search_champions(search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tests.exports import odd_tables, write_export
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": "3",
         # Any join that the optimizer would turn into a cartesian product fails its test.
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",

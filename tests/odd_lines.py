@@ -49,6 +49,8 @@ TEXT_LINES = {
         "movieId,title,genres",
         "12,Red Storm of the Night (1999),Sci-Fi|Drama",
         "13,The,",
+        '14,"Wide, ""Very"" Wide",Drama' + ",x" * 25_000,
+        '15,"' + 'Long, ""Very"" Long ' * 2_000 + '"',
     ],
     "tags": [
         "userId,movieId,tag,timestamp",

@@ -7,7 +7,7 @@ from math import log2
 import numpy as np
 import pytest
 
-from matinee.jobs import chain, evaluation, recommend, training
+from matinee.jobs import chain, evaluation, ingest, recommend, training
 from matinee.operators import als
 from matinee.operators.als import AlsSettings, FactorModel, TrainingSet
 from matinee.operators.splits import split_by_time
@@ -183,3 +183,15 @@ def test_tuning_saves_the_best_model(spark, work_dir, tmp_path):
     report = training.tune_als(spark, f"{work_dir}/processed", str(tmp_path), grid)
     assert_rows(report.select("setting", "best"), [("rank2_reg5.0", False), ("rank3_reg0.08", True)])
     assert {len(vec) for side in factors_of(spark, str(tmp_path)) for vec in side.values()} == {3}
+
+
+def test_retraining_replaces_the_model_and_reaches_the_users_of_the_live_feed(spark, odd_export, tmp_path):
+    processed_dir, model_dir, settings = f"{tmp_path}/processed", f"{tmp_path}/model", AlsSettings(rank=2, iterations=1)
+    ingest.clean_export(spark, odd_export, processed_dir)
+    training.train_als(spark, processed_dir, model_dir, settings)
+    served_before = set(predictions_of(spark, model_dir))
+
+    ingest.merge_rating_events(spark, processed_dir, f"{odd_export}/rating_events.parquet")
+    training.retrain_als(spark, processed_dir, model_dir, settings)
+    everyone = set(specified("merge_rating_events", odd_export)["user_id"].to_pylist())
+    assert served_before < set(lists_of(FactorModel.load(spark, model_dir).candidates(1))) == everyone

@@ -45,6 +45,7 @@ def tiny_limits(spark):
         patch.setattr(tiles, "TILE_QUERIES", 150)
         patch.setattr(tiles, "MOST_UNFOLDED_COPIES", 10)
         patch.setattr(sparse, "CHAMPIONS_PER_TERM", 8)
+        patch.setattr(sparse, "LONGEST_INDEXED_ROW", 7)
         patch.setattr(profiles, "HEAVIEST_USER_IN_TILE", 3000)
         patch.setattr(candidates, "LONGEST_SORTED_LIST", 35)
         patch.setattr(recommenders, "HISTORY_CHUNK", 40)
