@@ -8,8 +8,9 @@ from tests.exports import odd_tables, write_export
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.default.parallelism": "3",
         # Any join that the optimizer would turn into a cartesian product fails its test.
@@ -26,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder with the sample tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
