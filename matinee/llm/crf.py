@@ -12,6 +12,8 @@ from matinee.llm.arrays import owners
 
 LANE_TOKENS = 64
 MAX_SCORE = 40.0
+# Until examples say otherwise, label 1 is rare.
+PRIOR_TRANSITIONS = (0.0, -7.0, 0.0, -7.0)
 
 
 class Chain:
@@ -52,12 +54,13 @@ class Weights(NamedTuple):
 def fit_weights(
     word_features: np.ndarray, words: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float, steps: int = 50
 ) -> Weights:
-    """Maximise the likelihood of the labels, less ``penalty`` times half the squared weights, by resilient steps.
+    """Maximise the likelihood of the labels under a Gaussian prior of precision ``penalty``, by resilient steps.
 
     ``word_features`` has a row of feature numbers for each distinct word, and ``words`` names each token's row.
     """
     n_words, per_word = word_features.shape
-    weights = np.zeros(word_features.max(initial=-1) + 5)
+    prior = np.concatenate([np.zeros(word_features.max(initial=-1) + 1), PRIOR_TRANSITIONS])
+    weights = prior.copy()
     features, transitions = weights[:-4], weights[-4:].reshape(2, 2)
     strides, last_slope = np.full_like(weights, 0.3), np.zeros_like(weights)
     for _ in range(steps):
@@ -66,7 +69,7 @@ def fit_weights(
         by_word = np.bincount(words, labels - chain.marginals(), n_words)
         by_feature = np.bincount(word_features.ravel(), np.repeat(by_word, per_word), len(features))
         by_transition = np.bincount(2 * path[:-1] + path[1:], minlength=4) - chain.expected_transitions().ravel()
-        slope = np.concatenate([by_feature, by_transition]) - penalty * weights
+        slope = np.concatenate([by_feature, by_transition]) - penalty * (weights - prior)
         turn = np.sign(slope * last_slope)
         strides = np.minimum(strides * np.select([turn > 0, turn < 0], [1.2, 0.5], 1.0), 1.0)
         last_slope = np.where(turn < 0, 0.0, slope)
