@@ -1,4 +1,4 @@
-"""Splitting a batch of texts into words inside a task, without a Python object per word."""
+"""Splitting a batch of texts into words inside a task, without a Python object for each use of a word."""
 
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matinee.llm.arrays import cut_bytes, joined_bytes, owners, portions, ranges
 
 PORTION_BYTES = 3 << 20
-MEMO_WORDS = 500_000
+MEMO_WORDS = 400_000
 
 
 def text_column() -> Column:
@@ -89,13 +89,14 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
-        self._words = pa.array([], pa.large_string())
-        self._values = compute(self._words)
+        self._places: dict[bytes, int] = {}
+        self._values = compute(pa.array([], pa.large_string()))
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words) if len(self._words) <= MEMO_WORDS else 0
-        # Codes are given in order of first appearance, so the known words keep theirs.
-        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._values = pa.concat_arrays([self._values[:known], self._compute(self._words[known:])])
-        return self._values.take(coded.indices[known:])
+        if len(self._places) > MEMO_WORDS:
+            self._places.clear()
+        coded, places, known = words.dictionary_encode(), self._places, len(self._places)
+        distinct = np.asarray(coded.dictionary.view(pa.large_binary()))
+        at = np.array([places.setdefault(word, len(places)) for word in distinct], dtype=np.int64)
+        self._values = pa.concat_arrays([self._values[:known], self._compute(coded.dictionary.filter(at >= known))])
+        return self._values.take(at).take(coded.indices)
