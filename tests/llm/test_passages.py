@@ -61,7 +61,7 @@ def test_equals_brute_force(spark, monkeypatch, min_bytes, fullest_bucket):
 
 def test_exactly_fifty_bytes_and_never_across_documents(spark):
     fifty = "".join(map(chr, range(65, 115)))
-    rows = [(1, fifty[:25]), (2, fifty[25:]), (3, fifty + fifty), (4, "#" + fifty[:49]), (5, f"#{fifty}#"), (6, fifty)]
+    rows = [(1, fifty[:25]), (2, fifty[25:]), (3, fifty + fifty), (4, "!" + fifty[:49]), (5, f"#{fifty}#"), (6, fifty)]
     removed = {row.doc_id: row.removed for row in remove_repeats(documents(spark, rows)).collect()}
     assert removed == {1: [], 2: [], 3: [], 4: [], 5: [(1, 51)], 6: [(0, 50)]}
 
