@@ -19,8 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     """Join ``rows``, in which any key may be very frequent, to a ``table`` with few rows per key.
 
     The table is broadcast if its size is within the session's broadcast threshold. Otherwise both sides are
-    shuffled and hot keys are split: by adaptive execution if the session guarantees that, or else by salting,
-    which costs an extra pass over the rows.
+    shuffled and hot keys are split: by adaptive execution, or by salting in a session that has turned that off.
+    Either way the rows are computed once.
 
     The table should be stored, or be a projection, filter or aggregate of a stored one, so that its size is
     known. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -30,9 +30,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
         return rows.join(F.broadcast(table), keys, how)
     rows, table = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, table))
     if splits_skewed_joins(spark):
-        # Spark splits a partition only if both sides come straight from a shuffle. The extra key sees to that.
+        # Spark splits a partition only if both sides come straight from a shuffle and nothing later relies on its
+        # partitioning. The extra key sees to both.
         return rows.join(table.hint("merge"), [*keys, "_key"], how).drop("_key")
-    return _salted_join(rows, table, keys, how)
+    return _salted_join(stored(rows), table, keys, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

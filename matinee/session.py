@@ -8,14 +8,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SKEW_JOIN_SWITCHES = (
-    "spark.sql.adaptive.enabled",
-    "spark.sql.adaptive.skewJoin.enabled",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin",
-)
+_SKEW_JOIN_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 # Results never depend on these settings; they only make the jobs faster.
 SETTINGS = {
     **dict.fromkeys(_SKEW_JOIN_SWITCHES, "true"),
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Micro-batches and iterations repeat more stages than the default hundred compiled classes cover.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,7 +30,7 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def splits_skewed_joins(spark: SparkSession) -> bool:
-    """Whether adaptive execution splits an oversized join partition even where that takes another shuffle."""
+    """Whether adaptive execution splits an oversized join partition, as it does by default."""
     return all(spark.conf.get(switch).lower() == "true" for switch in _SKEW_JOIN_SWITCHES)
 
 

@@ -27,9 +27,10 @@ NAMES = [
     "resolve_posters",
     "rank_candidates",
 ]
-SALTING = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+SALTING = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"}
 ADAPTIVE_SPLITTING = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -87,6 +88,20 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, either_skew_handling):
     assert sum(sizes) == 90_000 and max(sizes) < 90_000 / 4
 
 
+def test_chained_lookups_compute_their_rows_once(spark, either_skew_handling):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).mapInArrow(counted, "id BIGINT")
+    for name in ("a", "b", "c"):
+        rows = joins.lookup(rows, spark.range(100).withColumn(name, F.col("id")), "id")
+    assert len(rows.collect()) == computed.value == 100
+
+
 def test_short_lexical_lists_are_exact_although_most_films_are_never_scored(spark):
     rng = np.random.default_rng(3)
     matrix = rng.integers(1, 4, (600, 40)) * (rng.random((600, 40)) < 0.6 / np.arange(1, 41)) * np.log(np.arange(2, 42))
