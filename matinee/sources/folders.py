@@ -5,7 +5,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import islice
 from threading import Lock
 from uuid import uuid4
 
@@ -50,7 +49,7 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def replaceable(spark: SparkSession, path: str) -> str:
     """The path itself if it is unused or looks like an earlier output. A mistyped path should cost nobody a folder."""
-    for name in islice(names_in(spark, path), 100):
+    for name in names_in(spark, path):
         if not _WRITTEN_BY_SPARK.match(name):
             raise FileExistsError(f"Not replacing {path}: it holds {name}, so it is not an earlier output.")
     return path
@@ -94,10 +93,10 @@ def _make_scratch_root(spark: SparkSession) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session whose tasks all run in one JVM may go without one."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matinee-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
