@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matinee.functions.arrays import to_lists
 from matinee.llm.arrays import equal_runs
 from matinee.llm.identifiers import Span, find_identifiers, may_hold_identifiers
+from matinee.llm.sizing import task_count
 from matinee.llm.texts import Texts, text_column, text_portions
 from matinee.operators.joins import lookup, spread
 from matinee.sources.tables import stored
@@ -61,31 +62,33 @@ def document_frequencies(texts: DataFrame) -> DataFrame:
 
 def _disclosing_terms(corpus: DataFrame, suspects: DataFrame, max_disclosure: float, min_support: int) -> DataFrame:
     """For the ``digest`` of each text that has any, the ``terms`` that give one of its entities away."""
+    tasks = task_count(corpus)
+    entities_of, terms_of = (F.arrow_udf(find, "array<string>") for find in (_entities, _terms))
     texts = suspects.groupBy("digest").agg(F.count("*").alias("copies"), F.any_value("text").alias("text"))
-    texts = stored(texts.withColumn("entities", F.arrow_udf(_entities, "array<string>")("text")))
-    circles = _circles(texts, min_support)
-    terms = texts.join(circles, "digest").withColumn("term", F.explode(F.arrow_udf(_terms, "array<string>")("text")))
+    texts = stored(texts.coalesce(tasks).withColumn("entities", entities_of("text")))
+    terms = texts.join(_circles(texts, min_support, tasks), "digest").coalesce(tasks)
+    terms = terms.withColumn("term", F.explode(terms_of("text")))
     sightings = stored(terms.select("digest", "copies", "term", F.inline("circles")))
 
     pairs = sightings.groupBy("circle", "with_entity", "term")
     pairs = pairs.agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
-    pairs = lookup(pairs.where(F.col("support") >= min_support), stored(document_frequencies(corpus)), "term")
-    risky = stored(pairs.where(_discloses(corpus.count(), max_disclosure)).select("circle", "term"))
+    frequencies = stored(document_frequencies(corpus).where(F.col("with_term") >= min_support).coalesce(tasks))
+    pairs = lookup(pairs.where(F.col("support") >= min_support), frequencies, "term")
+    risky = stored(pairs.where(_discloses(corpus.count(), max_disclosure)).select("circle", "term").coalesce(tasks))
     flagged = lookup(sightings, risky, ["circle", "term"], "left_semi")
-    return stored(flagged.groupBy("digest").agg(F.collect_set("term").alias("terms")))
+    return stored(flagged.groupBy("digest").agg(F.collect_set("term").alias("terms")).coalesce(tasks))
 
 
-def _circles(texts: DataFrame, min_support: int) -> DataFrame:
+def _circles(texts: DataFrame, min_support: int, tasks: int) -> DataFrame:
     """For each text, its recurring entities: each as its ``circle`` and the number of documents ``with_entity``.
 
     Entities that stand in exactly the same texts have the same statistics, and share a circle. So a directory with
     thousands of addresses pairs its terms with a few circles rather than with every address.
     """
     mentions = texts.select("digest", "copies", F.explode("entities").alias("entity"))
-    entities = mentions.groupBy("entity").agg(
-        F.bit_xor(F.xxhash64("digest")).alias("circle"), F.sum("copies").alias("with_entity"), F.count("*").alias("texts")
-    )
-    recurring = lookup(mentions, stored(entities.where(F.col("texts") >= min_support)), "entity")
+    figures = {"circle": F.bit_xor(F.xxhash64("digest")), "with_entity": F.sum("copies"), "texts": F.count("*")}
+    entities = mentions.groupBy("entity").agg(*(figure.alias(name) for name, figure in figures.items()))
+    recurring = lookup(mentions, stored(entities.where(F.col("texts") >= min_support).coalesce(tasks)), "entity")
     return recurring.groupBy("digest").agg(F.collect_set(F.struct("circle", "with_entity")).alias("circles"))
 
 
