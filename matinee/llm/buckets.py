@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import to_lists
-from matinee.llm.key_counts import KeyCounter, KeyFunction, dealt_into_packs, with_key_counts
+from matinee.llm.key_counts import KeyCounter, KeyFunction, Packs
 from matinee.operators.joins import lookup
 from matinee.sources.tables import stored
 
@@ -29,9 +29,8 @@ def blocked_rows(rows: DataFrame, keys_of: KeyFunction, keys_per_row: int, block
         buckets = to_lists(pa.array(keys[shared].view(np.int64)), shared.sum(axis=1))
         return pack.select(["id", "weight"]).append_column("buckets", buckets).filter(shared.any(axis=1))
 
-    total_keys = rows.count() * keys_per_row
-    packs = dealt_into_packs(rows, "id", total_keys)
-    members = stored(with_key_counts(packs, keys_of, total_keys, shared_keys, "id long, weight long, buckets array<long>"))
+    packs = Packs(rows, "id", rows.count() * keys_per_row)
+    members = stored(packs.with_key_counts(keys_of, shared_keys, "id long, weight long, buckets array<long>"))
     ends = memberships(members).groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     led = lookup(memberships(members), stored(ends.where("leader < last").drop("last")), "bucket")
     led = stored(led.groupBy("id", "weight").agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets")))

@@ -12,7 +12,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import boundaries
@@ -30,45 +30,47 @@ KeyFunction = Callable[[pa.Table], np.ndarray]
 KeyCounter = Callable[[np.ndarray], np.ndarray]
 
 
-def dealt_into_packs(rows: DataFrame, id_column: str, total_keys: int) -> DataFrame:
-    """The rows with the number of their ``pack``, partitioned by it. ``total_keys`` need only be about right."""
-    slots = task_slots(rows.sparkSession)
-    packs = max(slots, ceil(total_keys / KEYS_PER_PACK))
-    dealt = rows.withColumn("pack", F.pmod(F.xxhash64(id_column), packs).cast("int"))
-    return dealt.repartitionById(max(slots, ceil(packs / PACKS_PER_TASK)), "pack")
+class Packs:
+    """Rows dealt into numbered packs by a hash of their id. However often one plan uses them, they are shuffled once."""
 
+    def __init__(self, rows: DataFrame, id_column: str, expected_keys: int):
+        slots = task_slots(rows.sparkSession)
+        packs = max(slots, ceil(expected_keys / KEYS_PER_PACK))
+        self._tasks = max(slots, ceil(packs / PACKS_PER_TASK))
+        self._shards = max(slots, ceil(expected_keys / KEYS_PER_SHARD))
+        self._rows = rows.withColumn("pack", F.pmod(F.xxhash64(id_column), packs).cast("int"))
 
-def with_key_counts(
-    packs: DataFrame, keys_of: KeyFunction, total_keys: int, work: Callable[[pa.Table, KeyCounter], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``work`` to each pack and to a function that says how often each of the pack's keys occurs in all packs.
+    def with_key_counts(
+        self, keys_of: KeyFunction, work: Callable[[pa.Table, KeyCounter], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply ``work`` to each pack and to a function that says how often each of its keys occurs in all packs.
 
-    ``keys_of`` gives a pack's keys as well-mixed unsigned 64-bit numbers, and ``work`` must ask about the same ones.
-    Counts stop at 65,535. About one key in 3,000 shares its bits with another and is counted too high, so a count
-    above one only makes a candidate; but no count is too low, and all packs are told the same.
-    """
-    shards = max(task_slots(packs.sparkSession), ceil(total_keys / KEYS_PER_SHARD))
+        ``keys_of`` gives a pack's keys as well-mixed unsigned 64-bit numbers, and ``work`` must ask about the same
+        ones. Counts stop at 65,535. About one key in 3,000 shares its bits with another and is counted too high, so a
+        count above one only makes a candidate; but no count is too low, and all packs are told the same.
+        """
+        shards = self._shards
 
-    def ask(pack: pa.Table) -> pa.Table:
-        addresses = np.sort(_addresses(keys_of(pack), shards), axis=None)
-        firsts, counts = equal_runs(addresses)
-        starts, lengths = equal_runs(addresses[firsts] >> 32)
-        senders = np.full(len(starts), pack["pack"][0].as_py())
-        return _messages(senders, addresses[firsts[starts]] >> 32, lengths, addresses[firsts], counts)
+        def ask(pack: pa.Table) -> pa.Table:
+            addresses = np.sort(_addresses(keys_of(pack), shards), axis=None)
+            firsts, counts = equal_runs(addresses)
+            starts, lengths = equal_runs(addresses[firsts] >> 32)
+            senders = np.full(len(starts), pack["pack"][0].as_py())
+            return _messages(senders, addresses[firsts[starts]] >> 32, lengths, addresses[firsts], counts)
 
-    def finish(pack: pa.Table, answers: pa.Table) -> pa.Table:
-        return work(pack, lambda keys: _counts(_addresses(keys, shards).ravel(), answers).reshape(keys.shape))
+        def finish(pack: pa.Table, answers: pa.Table) -> pa.Table:
+            return work(pack, lambda keys: _counts(_addresses(keys, shards).ravel(), answers).reshape(keys.shape))
 
-    questions = packs.groupBy("pack").applyInArrow(ask, _MESSAGE)
-    answers = questions.repartitionById(shards, "shard").groupBy("shard").applyInArrow(_answer, _MESSAGE)
-    return cogroup_packs(packs, answers, finish, schema)
+        questions = self._by_pack(self._rows).applyInArrow(ask, _MESSAGE)
+        answers = questions.repartitionById(shards, "shard").groupBy("shard").applyInArrow(_answer, _MESSAGE)
+        return self.with_notes(answers, finish, schema)
 
+    def with_notes(self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply ``work`` to each pack and the ``notes`` that name it as their ``pack``."""
+        return self._by_pack(self._rows).cogroup(self._by_pack(notes)).applyInArrow(work, schema)
 
-def cogroup_packs(
-    packs: DataFrame, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``work`` to each pack and the ``notes`` addressed to it. Within one plan the packs are shuffled only once."""
-    return packs.toDF(*packs.columns).groupBy("pack").cogroup(notes.groupBy("pack")).applyInArrow(work, schema)
+    def _by_pack(self, rows: DataFrame) -> GroupedData:
+        return rows.toDF(*rows.columns).repartitionById(self._tasks, "pack").groupBy("pack")
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:

@@ -31,7 +31,7 @@ from matinee.llm.arrays import (
     scramble,
     unbundled,
 )
-from matinee.llm.key_counts import KeyCounter, cogroup_packs, dealt_into_packs, shard_of, with_key_counts
+from matinee.llm.key_counts import KeyCounter, Packs, shard_of
 from matinee.llm.suffix_array import GRAM_BYTES, equal_strings, grams
 from matinee.session import task_slots
 
@@ -86,18 +86,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     total_anchors = 2 * total_bytes // (_anchor_choices(min_bytes) + 1)
     shards = max(task_slots(docs.sparkSession), ceil(total_bytes / CORPUS_BYTES_PER_SHARD))
 
-    packs = dealt_into_packs(texts, "doc_id", total_anchors)
-    parcels = with_key_counts(
-        packs,
+    packs = Packs(texts, "doc_id", total_anchors)
+    parcels = packs.with_key_counts(
         lambda rows: _fragments(_Pack(rows), min_bytes).buckets,
-        total_anchors,
         partial(_parcels, min_bytes=min_bytes, shards=shards),
         ", ".join(["shard int, pack int, texts binary", *(f"{name} binary" for name in _PARCEL_COLUMNS)]),
     )
     repeats = parcels.repartitionById(shards, "shard").groupBy("shard")
     repeats = repeats.applyInArrow(lambda rows: _repeats(rows, min_bytes), "pack int, starts binary, windows binary")
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return cogroup_packs(packs, repeats, lambda rows, found: _remove(_Pack(rows), found, min_bytes), schema)
+    return packs.with_notes(repeats, lambda rows, found: _remove(_Pack(rows), found, min_bytes), schema)
 
 
 def _anchor_choices(min_bytes: int) -> int:

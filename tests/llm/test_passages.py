@@ -78,3 +78,11 @@ def test_sample_corpus(spark, sample_export):
         for doc_id, size, runs, kept in brute_force(rows, 50)
     ]
     assert sorted(queries.repeated_passages(spark, sample_export).collect()) == expected
+
+
+def test_the_texts_are_shuffled_once(spark, sample_export, capsys):
+    result = queries.repeated_passages(spark, sample_export)
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert executed.count("ReusedExchange") == 2 and "ENSURE_REQUIREMENTS" not in executed
