@@ -16,8 +16,8 @@ from matinee.operators.joins import lookup
 from matinee.sources.tables import stored
 
 
-def blocked_rows(rows: DataFrame, keys_of: KeyFunction, keys_per_row: int, block_weight: int) -> DataFrame:
-    """The ``id``, the ``block`` and the shared ``buckets`` of every row that may share one with another row.
+def blocked_rows(rows: DataFrame, keys_of: KeyFunction, keys_per_row: int, block_weight: int, tasks: int) -> DataFrame:
+    """The ``id``, the ``block`` and the shared ``buckets`` of every row that shares one with another row.
 
     ``rows`` is stored, with a unique ``id`` and a ``weight``. ``keys_of`` gives some rows' bucket keys as a matrix. The
     weights in a block add up to about ``block_weight`` at most.
@@ -30,14 +30,15 @@ def blocked_rows(rows: DataFrame, keys_of: KeyFunction, keys_per_row: int, block
         return pack.select(["id", "weight"]).append_column("buckets", buckets).filter(shared.any(axis=1))
 
     packs = Packs(rows, "id", rows.count() * keys_per_row)
-    members = stored(packs.with_key_counts(keys_of, shared_keys, "id long, weight long, buckets array<long>"))
-    ends = memberships(members).groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    led = lookup(memberships(members), stored(ends.where("leader < last").drop("last")), "bucket")
-    led = stored(led.groupBy("id", "weight").agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets")))
+    sharing = stored(packs.with_key_counts(keys_of, shared_keys, "id long, weight long, buckets array<long>"))
+    ends = memberships(sharing).groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    leaders = stored(ends.where("leader < last").drop("last").coalesce(tasks))
+    led = lookup(memberships(sharing), leaders, "bucket").groupBy("id", "weight")
+    led = stored(led.agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets")).coalesce(tasks))
 
     crowded = led.groupBy("leader").agg(F.ceil(F.sum("weight") / block_weight).alias("lanes")).where("lanes > 1")
     lane = F.coalesce(F.pmod(F.xxhash64("id"), "lanes"), F.lit(0))
-    blocks = lookup(led, stored(crowded), "leader", "left")
+    blocks = lookup(led, stored(crowded.coalesce(tasks)), "leader", "left")
     return blocks.select("id", F.struct("leader", lane.alias("lane")).alias("block"), "buckets")
 
 
@@ -46,19 +47,15 @@ def memberships(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def own_tiles(blocks: DataFrame) -> DataFrame:
-    """Each ``id`` with the tile of its block against itself. A tile is named by its ``low`` and ``high`` blocks."""
-    return blocks.select(F.col("block").alias("low"), F.col("block").alias("high"), "id")
-
-
-def cross_tiles(members: DataFrame) -> DataFrame:
+def cross_tiles(members: DataFrame, tasks: int) -> DataFrame:
     """The ``id``s in each tile of two different blocks.
 
     ``members`` has an ``id``, its ``block``, a ``bucket`` and whether the row is ``open`` there. Two rows of different
     blocks are both in their tile if they share a bucket in which at least one of them is open.
     """
     open_ids = F.collect_list(F.when(F.col("open"), F.col("id"))).alias("open_ids")
-    cells = stored(members.groupBy("bucket", "block").agg(F.collect_list("id").alias("ids"), open_ids))
+    cells = members.groupBy("bucket", "block").agg(F.collect_list("id").alias("ids"), open_ids)
+    cells = stored(cells.coalesce(tasks))
     askers = cells.where("size(open_ids) > 0").select("bucket", F.col("block").alias("asker"), "open_ids")
     met = cells.drop("open_ids").join(askers, "bucket").where("block <> asker")
     tiles = met.groupBy(F.least("block", "asker").alias("low"), F.greatest("block", "asker").alias("high"))

@@ -1,6 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others 2014).
 
-Before each step every task contracts the edges that it holds, which settles most small components at once.
+Before each step every task contracts the edges that it holds, which settles most small components at once. The
+steps end when the edges form stars, or are few enough for one more contraction to finish.
 """
 
 from collections.abc import Iterator
@@ -20,13 +21,13 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ``id`` and ``other``, each ``id`` that reaches a smaller one, with the least as ``component``."""
     edges = links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("component"))
-    edges = stored(edges.where("id <> component").distinct())
-    while tasks := ceil(edges.count() / EDGES_PER_TASK):
-        edges = stored(edges.repartitionByRange(tasks, "component", "id").mapInArrow(_contract, "id long, component long"))
+    edges = stored(edges.where("id <> component"))
+    while (tasks := ceil(edges.count() / EDGES_PER_TASK)) > 1:
+        edges = stored(edges.repartitionByRange(tasks, "component", "id").mapInArrow(_contract, edges.schema))
         if _are_stars(edges):
-            break
+            return edges
         edges = stored(_small_star(stored(_large_star(edges))))
-    return edges
+    return stored(edges.coalesce(1).mapInArrow(_contract, edges.schema))
 
 
 def least_reachable(nodes: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arrays import boundaries
 from matinee.llm.arrays import portions, scramble
-from matinee.llm.buckets import blocked_rows, cross_tiles, memberships, own_tiles
+from matinee.llm.buckets import blocked_rows, cross_tiles, memberships
 from matinee.llm.components import connected_components, least_reachable
 from matinee.llm.lattice import NEIGHBOUR_STEPS, decode, wall_nearness
+from matinee.llm.sizing import task_count
 from matinee.llm.vectors import is_usable, padded_matrix, unit_rows
 from matinee.operators.joins import lookup
 from matinee.sources.tables import stored
@@ -75,15 +76,16 @@ def embedding_duplicate_groups(
     scope = F.lit("") if within is None else F.col(within).cast("string")
     content = F.when(is_usable() & scope.isNotNull(), F.struct(scope.alias("scope"), "embedding"))
     rows = vectors.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max(content).alias("content"))
-    rows = stored(rows.where("id IS NOT NULL").withColumn("digest", F.unhex(F.sha2(F.to_json("content"), 256))))
-    copies = rows.dropna().groupBy("digest")
-    originals = stored(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("content").alias("content")))
+    tasks, digest = task_count(vectors), F.unhex(F.sha2(F.to_json("content"), 256))
+    rows = stored(rows.where("id IS NOT NULL").withColumn("digest", digest).coalesce(tasks))
+    first_copy = [F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("content").alias("content")]
+    originals = stored(rows.dropna().groupBy("digest").agg(*first_copy).coalesce(tasks))
 
-    found = stored(_linked(originals.select("id", "copies", "content.*"), min_cosine, hashing))
+    found = stored(_linked(originals.select("id", "copies", "content.*"), min_cosine, hashing, tasks))
     others = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = originals.join(others, "id", "left").join(connected_components(found), "id", "left")
-    links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    groups = stored(groups.select("digest", links.alias("links"), F.coalesce("component", "id").alias("least")))
+    links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")
+    groups = stored(groups.select("digest", links, F.coalesce("component", "id").alias("least")).coalesce(tasks))
     component = F.coalesce("least", "id")
     return lookup(rows.drop("content"), groups, "digest", "left").select(
         F.col("id").alias("vec_id"),
@@ -93,7 +95,7 @@ def embedding_duplicate_groups(
     )
 
 
-def _linked(originals: DataFrame, min_cosine: float, hashing: LatticeHash) -> DataFrame:
+def _linked(originals: DataFrame, min_cosine: float, hashing: LatticeHash, tasks: int) -> DataFrame:
     """For each vector and tile where it has ``links``, their number and an ``other`` vector that stands for its group."""
     dimensions = originals.agg(F.max(F.size("embedding"))).first()[0]
 
@@ -102,15 +104,17 @@ def _linked(originals: DataFrame, min_cosine: float, hashing: LatticeHash) -> Da
         return scramble(cells ^ np.asarray(rows["scope"]).view(np.uint64)[:, None])
 
     hashed = originals.select("id", F.lit(1).cast("long").alias("weight"), F.xxhash64("scope").alias("scope"), "embedding")
-    blocks = blocked_rows(hashed, keys_of, hashing.cells_per_vector, BLOCK_VECTORS)
-    tiles = own_tiles(blocks).union(cross_tiles(memberships(blocks).withColumn("open", F.lit(True))))
-    members = lookup(tiles, stored(originals.join(blocks.drop("buckets"), "id")), "id")
+    blocks = blocked_rows(hashed, keys_of, hashing.cells_per_vector, BLOCK_VECTORS, tasks)
+    candidates = stored(originals.join(blocks.drop("buckets"), "id").coalesce(tasks))
+    at_home = candidates.withColumns(dict.fromkeys(["low", "high"], F.col("block")))
+    visits = cross_tiles(memberships(blocks).withColumn("open", F.lit(True)), tasks)
+    members = at_home.unionByName(lookup(visits, candidates, "id"))
     sides = [(F.col("block") == F.col(side)).alias(side) for side in ("low", "high")]
     filled = members.groupBy("low", "high").agg(
         F.sort_array(F.collect_list(F.struct("id", "copies", "scope", *sides, "embedding"))).alias("members")
     )
     verify = partial(_verify, min_cosine=min_cosine, dimensions=dimensions)
-    return filled.select("members").mapInArrow(verify, "id long, other long, links long")
+    return filled.select("members").coalesce(tasks).mapInArrow(verify, "id long, other long, links long")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float, dimensions: int) -> Iterator[pa.RecordBatch]:

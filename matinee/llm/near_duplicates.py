@@ -12,14 +12,15 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import boundaries
 from matinee.llm.arrays import bundled, equal_runs, portions, ranges, run_sums, unbundled
-from matinee.llm.buckets import blocked_rows, cross_tiles, memberships, own_tiles
+from matinee.llm.buckets import blocked_rows, cross_tiles, memberships
 from matinee.llm.components import connected_components
 from matinee.llm.minhash import MultiIndex, ShingleSets
+from matinee.llm.sizing import task_count
 from matinee.llm.texts import Texts, text_column, text_portions
 from matinee.operators.joins import lookup, spread
 from matinee.sources.tables import stored
@@ -46,11 +47,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_column().alias("text")).dropna()
-    signed = stored(_signed(texts, similarity))
-    first_copy = [F.min("id").alias("id"), F.max("weight").alias("weight")]
-    originals = stored(signed.where("n_shingles > 0").groupBy("digest", "signature").agg(*first_copy))
-    components = _components(originals.drop("digest"), texts, similarity)
-    groups = stored(originals.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("least")))
+    tasks = task_count(docs)
+    signed = stored(_signed(texts, similarity).coalesce(tasks))
+    copies = signed.where("n_shingles > 0").groupBy("digest", "signature")
+    originals = stored(copies.agg(F.min("id").alias("id"), F.max("weight").alias("weight")).coalesce(tasks))
+    groups = originals.join(_components(originals.drop("digest"), texts, similarity, tasks), "id", "left")
+    groups = stored(groups.select("digest", F.coalesce("component", "id").alias("least")).coalesce(tasks))
     component = F.coalesce("least", "id")
     columns = [F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id")]
     return lookup(signed, groups, "digest", "left").select(*columns, (F.col("id") == component).alias("kept"))
@@ -85,32 +87,39 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.groupBy("id").agg(F.max(F.struct(*rows.columns[1:])).alias("row")).select("id", "row.*").drop("version")
 
 
-def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
     """Link within blocks first. Between blocks, only pairs that this left in different components need a look."""
     index = similarity.index
 
     def keys_of(rows: pa.Table) -> np.ndarray:
         return index.keys(unbundled(rows["signature"], np.uint8))
 
-    blocks = blocked_rows(originals, keys_of, index.keys_per_signature, BLOCK_BYTES)
-    candidates = texts.join(blocks.select("id"), "id", "semi")
-    candidates = stored(candidates.groupBy("id").agg(F.max_by("text", _version()).alias("text")))
-    within_blocks = connected_components(_links(own_tiles(blocks), candidates, similarity))
+    blocks = blocked_rows(originals, keys_of, index.keys_per_signature, BLOCK_BYTES, tasks)
+    candidates = texts.join(blocks.drop("buckets"), "id").groupBy("id", "block")
+    candidates = stored(candidates.agg(F.max_by("text", _version()).alias("text")).coalesce(tasks))
+    within_blocks = connected_components(_links(candidates.groupBy("block"), similarity, tasks))
 
-    members = memberships(blocks.join(within_blocks, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    unsettled = lookup(members, _unsettled_buckets(members), "bucket").withColumn("open", F.expr("component <> main"))
-    between_blocks = _links(cross_tiles(unsettled), candidates, similarity)
-    return connected_components(between_blocks.union(within_blocks))
+    placed = blocks.join(within_blocks, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members = memberships(stored(placed.coalesce(tasks)))
+    unsettled = stored(_unsettled_buckets(members).coalesce(tasks))
+    if unsettled.isEmpty():
+        return within_blocks
+    members = lookup(members, unsettled, "bucket").withColumn("open", F.expr("component <> main"))
+    tiles = lookup(cross_tiles(members, tasks), candidates, "id").groupBy("low", "high")
+    return connected_components(_links(tiles, similarity, tasks).union(within_blocks))
 
 
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that hold several components, each with the one that has most of its members, as ``main``."""
-    shares = members.groupBy("bucket", "component").count().groupBy("bucket")
-    main = F.max_by("component", F.struct("count", "component")).alias("main")
-    return stored(shares.agg(main, F.count("*").alias("components")).where("components > 1").drop("components"))
+    """The buckets that span several blocks and components, each with the component of most members as ``main``."""
+    blocks = [F.min("low").alias("low"), F.max("high").alias("high")]
+    shares = members.withColumns(dict.fromkeys(["low", "high"], F.xxhash64("block"))).groupBy("bucket", "component")
+    buckets = shares.agg(F.count("*").alias("members"), *blocks).groupBy("bucket")
+    main = F.max_by("component", F.struct("members", "component")).alias("main")
+    spanning = buckets.agg(main, F.count("*").alias("components"), *blocks).where("components > 1 AND low < high")
+    return spanning.select("bucket", "main")
 
 
-def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(tiles: GroupedData, similarity: Similarity, tasks: int) -> DataFrame:
     """Links between an ``id`` and an ``other`` that connect all verified candidate pairs inside each tile."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +131,8 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
                 roots = _connect(ShingleSets.of(Texts(own_texts), similarity.words_per_shingle), similarity)
                 yield pa.record_batch({"id": ids, "other": ids.take(roots)})
 
-    filled = lookup(tiles, texts, "id").groupBy("low", "high")
-    filled = filled.agg(F.sort_array(F.collect_list(F.struct("id", "text"))).alias("docs"))
-    return filled.select("docs").mapInArrow(link, "id long, other long")
+    filled = tiles.agg(F.sort_array(F.collect_list(F.struct("id", "text"))).alias("docs"))
+    return filled.select("docs").coalesce(tasks).mapInArrow(link, "id long, other long")
 
 
 def _connect(sets: ShingleSets, similarity: Similarity) -> np.ndarray:
