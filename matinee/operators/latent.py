@@ -59,11 +59,8 @@ class LatentSpace:
         )
         dims = min(most_dims, terms, max(LEAST_DIMS, terms - 1))
         energies, heavy_axes = _leading_eigenpairs(_heavy_gram(postings, heavy, tiles), dims + SPARE_AXES)
-        if terms <= HEAVY_TERMS:
-            axes = spark.createDataFrame(heavy.append_column("axes", to_vectors(heavy_axes[:, :dims])))
-        else:
-            start = _starting_axes(vocabulary, heavy, heavy_axes)
-            energies, axes = _iterate(postings, start, energies[:dims].sum(), dims, tiles)
+        start = _starting_axes(vocabulary, heavy, heavy_axes)
+        energies, axes = _iterate(postings, start, energies[:dims].sum(), dims, tiles)
         return cls(axes, np.sqrt(energies[:dims]), films)
 
     def project(self, movies: DataFrame, postings: DataFrame) -> DataFrame:
@@ -112,14 +109,14 @@ def _iterate(
     """Multiply the axes by X'X until that gains little; return the energies and the best ``dims`` axes."""
     width = dims + SPARE_AXES + RANDOM_AXES
     summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("axes")))).alias("axes")
-    for iteration in range(1, MOST_ITERATIONS + 1):
+    for _ in range(MOST_ITERATIONS):
         product = stored(_per_tile(postings, axes, tiles, _back_projections, _AXES).groupBy("term").agg(summed))
         energies, rotation = _best_rotation(postings, product, width, tiles)
         captured, before = energies[:dims].sum(), captured
-        if captured - before < SETTLED_GAIN * captured or iteration == MOST_ITERATIONS:
-            break
+        if captured - before <= SETTLED_GAIN * captured:
+            return energies, _rotated(product, rotation[:, :dims])
         axes = stored(_rotated(product, rotation))
-    return energies, _rotated(product, rotation[:, :dims])
+    raise ArithmeticError(f"The latent axes did not settle in {MOST_ITERATIONS} iterations.")
 
 
 def _best_rotation(postings: DataFrame, axes: DataFrame, width: int, tiles: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,6 @@ FIELDS = {
 }
 DAT_DATASETS = ("ratings", "movies", "users")
 
-_LONG_LINE_BYTES = 10_000
 _CSV_FIELD = r'(?:"[^"]*+")*+[^,]*+(?:,|\z)'
 _DOUBLED_QUOTES = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _WITH_HEADER = {**_DOUBLED_QUOTES, "header": "true", "lineSep": "\n"}
@@ -49,9 +48,8 @@ def read_csv(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """
     fields = FIELDS[dataset]
     lines = _lines(spark, f"{folder}/{dataset}.csv").where(f"trim(line) != '' AND line != '{','.join(fields)}'")
-    # Spark's parser fails on a line of very many fields, so long lines lose their extra fields beforehand.
-    wanted_fields = F.regexp_extract("line", rf"\A(?:{_CSV_FIELD}){{{len(fields)}}}", 0)
-    record = F.when(F.octet_length("line") > _LONG_LINE_BYTES, wanted_fields).otherwise(F.col("line"))
+    # Spark's parser fails on a line of very many fields, so a line loses its extra fields beforehand.
+    record = F.regexp_extract("line", rf"\A(?:{_CSV_FIELD}){{{len(fields)}}}", 0)
     # A generator keeps later filters from being pushed into the parser, which would parse a line once per field.
     return lines.select(F.inline(F.array(F.from_csv(record, _text_schema(dataset), _DOUBLED_QUOTES))))
 

@@ -15,8 +15,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_objects(lines: DataFrame, schema: str) -> DataFrame:
     """One row per line that is exactly one JSON object. A field that is missing or of another type is null."""
     # from_json ignores whatever follows the first value, so a line must first parse with an end mark right after it.
-    marked = F.from_json(F.format_string('[%s, "end of line"]', "value"), "ARRAY<STRING>", _STRICT_JSON)
-    whole = lines.where(F.slice(marked, 2, 2) == F.lit(["end of line"]))
+    # The mark is the line's own digest, which no line can contain.
+    mark = F.md5("value")
+    marked = F.from_json(F.format_string('[%s, "%s"]', "value", mark), "ARRAY<STRING>", _STRICT_JSON)
+    whole = lines.where(F.slice(marked, 2, 2) == F.array(mark))
     return whole.select(F.inline(F.array(F.from_json("value", schema, _STRICT_JSON))))
 
 
