@@ -14,9 +14,8 @@ from matinee.functions.arrays import to_lists, to_matrix
 from matinee.operators.joins import spread
 from matinee.sources.tables import stored
 
-# The centres travel with every task, so they hold at most this many numbers (32 MB).
-MAX_CENTER_VALUES = 4_000_000
-TRAINING_VECTORS_PER_CELL = 64
+# The centres are sent to every executor, so they may hold at most this many numbers (256 MB).
+MAX_CENTER_VALUES = 32_000_000
 # How many scores between vectors and centres a task holds at a time.
 SCORES_AT_A_TIME = 2_000_000
 
@@ -33,14 +32,14 @@ class Cells(NamedTuple):
 def partition(vectors: DataFrame, cell_count: Callable[[int], int]) -> tuple[Cells, DataFrame]:
     """Divide stored vectors (``id``, ``vec``), at least one, into cells; return those and each vector's ``cell``.
 
-    ``cell_count`` says how many cells a given number of vectors should get. The centres are fitted to a sample,
-    and then every vector is assigned.
+    ``cell_count`` says how many cells a given number of vectors should get. The centres are fitted to all of them.
     """
     count, dims = vectors.selectExpr("count(*)", "max(size(vec))").first()
-    wanted = max(2, min(cell_count(count), MAX_CENTER_VALUES // dims))
-    sample = vectors.sample(min(1.0, wanted * TRAINING_VECTORS_PER_CELL / count), seed=0)
+    wanted = max(2, cell_count(count))
+    if wanted * dims > MAX_CENTER_VALUES:
+        raise ValueError(f"The centres of {wanted} cells in {dims} dimensions are too large to send to every executor.")
     k_means = KMeans(k=wanted, initMode="random", maxIter=4, seed=0)
-    centers = np.array(k_means.fit(sample.select(array_to_vector("vec").alias("features"))).clusterCenters())
+    centers = np.array(k_means.fit(vectors.select(array_to_vector("vec").alias("features"))).clusterCenters())
 
     def locate(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         points = to_matrix(batch["vec"])
@@ -56,20 +55,31 @@ def partition(vectors: DataFrame, cell_count: Callable[[int], int]) -> tuple[Cel
     return Cells(centers, *extents), members.drop("radius", "length")
 
 
-def probe(queries: DataFrame, cells: Cells, choose: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """A copy of each query for every ``cell`` that ``choose`` marks in its queries-by-cells mask."""
+def probe(
+    queries: DataFrame, cells: Cells, choose: Callable[[pa.RecordBatch], np.ndarray], bundles: np.ndarray
+) -> DataFrame:
+    """The queries with the cells that ``choose`` marks in its queries-by-cells mask, one copy per bundle of cells.
 
-    def chosen_cells(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        mask = choose(batch) & (cells.sizes > 0)
-        return {"cell": to_lists(pa.array(np.nonzero(mask)[1]), mask.sum(axis=1))}
+    ``bundles`` gives each cell's bundle, in ascending order. A copy has its bundle as ``cell`` and the ``subcells`` in
+    it.
+    """
+
+    def visits(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        query, cell = np.nonzero(choose(batch) & (cells.sizes > 0))
+        _, firsts, lengths = np.unique(query * len(bundles) + bundles[cell], return_index=True, return_counts=True)
+        subcells = to_lists(pa.array(cell), lengths)
+        each = pa.StructArray.from_arrays([bundles[cell[firsts]], subcells], ["cell", "subcells"])
+        return {"visits": to_lists(each, np.bincount(query[firsts], minlength=len(batch)))}
 
-    marked = _with_computed(queries, chosen_cells, {"cell": "array<bigint>"}, len(cells.centers))
-    return stored(marked).withColumn("cell", F.explode("cell"))
+    types = {"visits": "array<struct<cell: bigint, subcells: array<bigint>>>"}
+    routed = stored(_with_computed(queries, visits, types, len(cells.centers)))
+    return routed.select(*queries.columns, F.inline("visits"))
 
 
 def most_promising(queries: np.ndarray, cells: Cells, least_cells: int, least_vectors: int) -> np.ndarray:
     """Mark the cells whose centres score highest for each query, until there are enough cells and vectors."""
-    order = np.argsort(-(queries @ cells.centers.T), axis=1, kind="stable")
+    # Unlike a matrix product, this gives a query the same scores in whatever batch it comes, and so the same cells.
+    order = np.argsort(-np.einsum("ij,kj->ik", queries, cells.centers), axis=1, kind="stable")
     sizes = cells.sizes[order]
     mask = np.empty(order.shape, dtype=bool)
     needed = (np.arange(order.shape[1]) < least_cells) | (sizes.cumsum(axis=1) - sizes < least_vectors)

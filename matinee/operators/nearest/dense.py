@@ -1,7 +1,8 @@
 """Exact and approximate search among dense vectors, given as stored tables of ``id`` and ``vec``."""
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 from math import ceil, isqrt, log2
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from matinee.functions.arrays import to_matrix, to_vectors
 from matinee.operators.joins import lookup
 from matinee.operators.nearest import tiles
-from matinee.operators.nearest.cells import SCORES_AT_A_TIME, ceilings, most_promising, partition, probe
+from matinee.operators.nearest.cells import Cells, ceilings, most_promising, partition, probe
 from matinee.operators.nearest.selection import SLACK, ScoreRows
 from matinee.operators.nearest.tiles import Search, fits_one_tile, nearest_others
 from matinee.sources.tables import stored
@@ -31,26 +32,85 @@ def unit_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFra
     return measured.selectExpr("id", "if(length = 0, vec, transform(vec, x -> x / length)) AS vec")
 
 
-def best_matches(queries: DataFrame, targets: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
-    """Exactly the ``k`` targets with the highest dot product for each query, less its ``excluded`` ones."""
-    search = Search(_scorer, k, cosines=False)
-    if fits_one_tile(targets):
-        return search.everywhere(queries, targets, excluded)
-    return _search_bounded_cells(search, queries, targets, excluded)
+@dataclass(frozen=True)
+class CellIndex:
+    """Vectors in k-means cells. Cells are bundled to fill tiles, so that a query travels once to each tile it needs."""
+
+    cells: Cells
+    bundles: np.ndarray
+    members: DataFrame
+
+    @classmethod
+    def of(cls, vectors: DataFrame, cell_count: Callable[[int], int] | None = None) -> "CellIndex":
+        """Index stored vectors, at least one; by default in a few cells per tile."""
+        room = min(tiles.TILE_TARGETS, tiles.TILE_VALUES // max(1, len(vectors.first().vec)))
+        cells, members = partition(vectors, cell_count or (lambda count: ceil(CELLS_PER_TILE * count / room)))
+        opens_bundle, filled = np.zeros(len(cells.sizes), dtype=bool), 0
+        for cell, size in enumerate(cells.sizes):
+            opens_bundle[cell] = filled > 0 and filled + size > room
+            filled = size if opens_bundle[cell] else filled + size
+        bundles = opens_bundle.cumsum()
+        members = members.withColumnRenamed("cell", "subcell").withColumn("cell", F.lit(bundles)[F.col("subcell")])
+        return cls(cells, bundles, members)
+
+    def search_promising(
+        self, search: Search, queries: DataFrame, looks: int, excluded: DataFrame | None = None
+    ) -> DataFrame:
+        """Look into each query's ``looks`` most promising cells, and into more if those hold too few vectors."""
+        cells, k = self.cells, search.k
+
+        def promising(batch: pa.RecordBatch) -> np.ndarray:
+            return most_promising(to_matrix(batch["vec"]), cells, looks, k)
+
+        return search.in_cells(probe(queries, cells, promising, self.bundles), self.members, excluded)
+
+    def search_exactly(self, search: Search, queries: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+        """Look into the most promising cell first, then only into those others that could still improve the list."""
+        cells, k, first = self.cells, search.k, stored(self.search_promising(search, queries, 1, excluded))
+
+        def could_improve(batch: pa.RecordBatch) -> np.ndarray:
+            vectors, floors = to_matrix(batch["vec"]), np.asarray(batch["floor"])[:, None]
+            return (ceilings(vectors, cells) >= floors - SLACK) & ~most_promising(vectors, cells, 1, k)
+
+        probes = probe(search.with_floors(queries, first), cells, could_improve, self.bundles)
+        return search.in_cells(probes, self.members, excluded, found=first)
+
+
+@dataclass(frozen=True)
+class DenseIndex:
+    """Targets made ready for any number of exact searches. Those that fit in one tile need no cells."""
 
+    targets: DataFrame
+    in_cells: CellIndex | None
 
-def approximate_best_matches(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    @classmethod
+    def of(cls, targets: DataFrame) -> "DenseIndex":
+        """Index stored vectors."""
+        return cls(targets, None if fits_one_tile(targets) else CellIndex.of(targets))
+
+    def best_matches(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
+        """Exactly the ``k`` targets with the highest dot product for each query, less its ``excluded`` ones."""
+        search = Search(_scorer, k, cosines=False)
+        if self.in_cells is None:
+            return search.everywhere(queries, self.targets, excluded)
+        return self.in_cells.search_exactly(search, queries, excluded)
+
+
+def approximate_best_matches(
+    queries: DataFrame, targets: DataFrame, k: int, shortlist_per_place: int = SHORTLIST_PER_PLACE
+) -> DataFrame:
     """Nearly the ``k`` best targets for each of very many queries, with their true scores.
 
     Queries that point the same way rank targets alike. They are clustered by direction, each cluster's centre
-    draws up a shortlist, and a query scores only that of its own cluster.
+    draws up a shortlist of ``k * shortlist_per_place``, and a query scores only that of its own cluster.
     """
     search = Search(_scorer, k, cosines=False)
     if queries.isEmpty():
         return search.everywhere(queries, targets.limit(0))
     cells, directions = partition(stored(unit_vectors(queries, "id", "vec")), isqrt)
     centers = pa.table({"id": np.arange(len(cells.centers)), "vec": to_vectors(cells.centers)})
-    shortlists = best_matches(queries.sparkSession.createDataFrame(centers), targets, SHORTLIST_PER_PLACE * k)
+    index = DenseIndex.of(targets)
+    shortlists = index.best_matches(queries.sparkSession.createDataFrame(centers), shortlist_per_place * k)
     members = lookup(shortlists.selectExpr("id AS cell", "explode(neighbors) AS id"), targets, "id")
     return search.in_cells(stored(queries.join(directions.drop("vec"), "id")), stored(members))
 
@@ -60,9 +120,14 @@ def cosine_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> Dat
     return nearest_others(vectors, seeds, k, _scorer, None if fits_one_tile(vectors) else _search_bounded_cells)
 
 
-def approximate_cosine_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> DataFrame:
-    """As ``cosine_neighbors``, looking only into the best log2(n) of sqrt(n) cells. Scores are the true cosines."""
-    return nearest_others(vectors, seeds, k, _scorer, _search_promising_cells)
+def approximate_cosine_neighbors(
+    vectors: DataFrame, seeds: DataFrame | None, k: int, cells: int | None = None, looks: int | None = None
+) -> DataFrame:
+    """As ``cosine_neighbors``, with only some ``looks`` into ``cells``: by default log2(n) of sqrt(n), for n vectors.
+
+    Scores are the true cosines.
+    """
+    return nearest_others(vectors, seeds, k, _scorer, partial(_search_promising_cells, cells, looks))
 
 
 def neighbors_by_length(
@@ -88,36 +153,17 @@ def _search_each_length(search: Search, queries: DataFrame, targets: DataFrame)
     return search.in_cells(queries.withColumn("cell", F.size("vec")), targets.withColumn("cell", F.size("vec")))
 
 
-def _search_promising_cells(search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
-    cells, members = partition(targets, isqrt)
-    k, looks = search.k, ceil(log2(cells.sizes.sum()))
-    probes = probe(queries, cells, lambda batch: most_promising(to_matrix(batch["vec"]), cells, looks, k))
-    return search.in_cells(probes, members)
-
-
-def _search_bounded_cells(
-    search: Search, queries: DataFrame, targets: DataFrame, excluded: DataFrame | None = None
+def _search_promising_cells(
+    cells: int | None, looks: int | None, search: Search, queries: DataFrame, targets: DataFrame
 ) -> DataFrame:
-    """Look into the most promising cell first, then only into cells that could still improve the list."""
-    cells, members = partition(targets, lambda count: ceil(CELLS_PER_TILE * count / tiles.TILE_TARGETS))
-    k = search.k
-    first_probes = probe(queries, cells, lambda batch: most_promising(to_matrix(batch["vec"]), cells, 1, k))
-    first = search.in_cells(first_probes, members, excluded)
+    index = CellIndex.of(targets, lambda count: cells or isqrt(count))
+    return index.search_promising(search, queries, looks or ceil(log2(index.cells.sizes.sum())))
 
-    def could_improve(batch: pa.RecordBatch) -> np.ndarray:
-        return ceilings(to_matrix(batch["vec"]), cells) >= np.asarray(batch["floor"])[:, None] - SLACK
 
-    second_probes = probe(search.with_floors(queries, first), cells, could_improve)
-    return search.in_cells(second_probes, members, excluded)
+def _search_bounded_cells(search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
+    return CellIndex.of(targets).search_exactly(search, queries)
 
 
 def _scorer(queries: pa.Table, targets: pa.Table) -> ScoreRows:
     all_queries, all_targets = to_matrix(queries["vec"]), to_matrix(targets["vec"])
-
-    def score_rows(asking: slice, offered: slice) -> Iterator[np.ndarray]:
-        left, right = all_queries[asking], all_targets[offered]
-        step = max(64, SCORES_AT_A_TIME // len(right))
-        for start in range(0, len(left), step):
-            yield from left[start : start + step] @ right.T
-
-    return score_rows
+    return lambda asking, offered: all_queries[asking] @ all_targets[offered].T

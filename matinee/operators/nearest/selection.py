@@ -1,8 +1,7 @@
 """Picking each query's best targets inside a task."""
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,91 +13,124 @@ from matinee.functions.numbers import SCORE_DECIMALS
 # Scores this close may compare as equal, so every bound leaves this much room.
 SLACK = 2 * 10.0**-SCORE_DECIMALS
 NO_FLOOR = -1e300
-LISTS_PER_MERGE = 32
-LISTS_PER_BATCH = 1_000
+# A step scores about this many pairs, of at least this many queries.
+SCORES_PER_STEP, LEAST_QUERIES_PER_STEP = 500_000, 32
 
-# Given a tile's queries and targets, a scorer returns a function of a range of each, which yields every such
-# query's scores against those targets.
-ScoreRows = Callable[[slice, slice], Iterator[np.ndarray]]
+# Given a tile's queries and targets, a scorer returns a function from some queries' row numbers and a range of the
+# targets to the matrix of their scores.
+ScoreRows = Callable[[np.ndarray, slice], np.ndarray]
 Scorer = Callable[[pa.Table, pa.Table], ScoreRows]
 
 
+class _Pairs(NamedTuple):
+    """Queries, targets and their scores."""
+
+    queries: np.ndarray
+    targets: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: list["_Pairs"]) -> "_Pairs":
+        nothing = cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        return cls(*map(np.concatenate, zip(nothing, *parts)))
+
+    def take(self, chosen: np.ndarray) -> "_Pairs":
+        return _Pairs(*(column[chosen] for column in self))
+
+    def best(self, k: int, cosines: bool) -> "_Pairs":
+        """Each query's ``k`` best distinct targets, by query and then from best to worst."""
+        pairs = self.take(np.lexsort([self.targets, -_keys(self.scores, cosines), self.queries]))
+        again = (pairs.queries[1:] == pairs.queries[:-1]) & (pairs.targets[1:] == pairs.targets[:-1])
+        pairs = pairs.take(np.delete(np.arange(len(pairs.queries)), 1 + np.flatnonzero(again)))
+        return pairs.take(np.arange(len(pairs.queries)) - np.searchsorted(pairs.queries, pairs.queries) < k)
+
+    def as_lists(self, cosines: bool) -> pa.RecordBatch:
+        """A row for each run of pairs with one query."""
+        starts = np.flatnonzero(np.diff(self.queries, prepend=~self.queries[:1]))
+        lengths, scores = np.diff(starts, append=len(self.queries)), self.scores.clip(-1, 1) if cosines else self.scores
+        lists = [to_lists(pa.array(values), lengths) for values in (self.targets, scores)]
+        return pa.record_batch([self.queries[starts], *lists], names=["id", "neighbors", "scores"])
+
+
 def best_in_tile(queries: pa.Table, targets: pa.Table, scorer: Scorer, k: int, cosines: bool) -> pa.Table:
-    """The neighbour list of each query among the targets with the same ``part``, unless it is empty."""
-    targets = targets.sort_by([("part", "ascending"), ("id", "ascending")])
-    queries = queries.filter(pc.is_in(queries["part"], targets["part"])).sort_by("part")
-    query_ids, ids = np.asarray(queries["id"]), np.asarray(targets["id"])
+    """The neighbour list of each query among the targets of all its ``part``s, unless it is empty.
+
+    If targets have a ``subcell``, a query meets only those of its ``subcells``.
+    """
+    queries = queries.filter(pc.is_in(queries["part"], targets["part"])).combine_chunks()
+    if not len(queries):
+        return pa.Table.from_batches([_Pairs.joined([]).as_lists(cosines)])
+    targets, meetings = _meetings(queries, targets)
+    score_rows, query_ids, ids = scorer(queries, targets), np.asarray(queries["id"]), np.asarray(targets["id"])
     floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else np.full(len(queries), NO_FLOOR)
-    excluded = queries["excluded"].to_numpy() if "excluded" in queries.column_names else [None] * len(queries)
 
-    lists = []
-    for query, (offered, scores) in enumerate(_scores_by_part(queries, targets, scorer)):
-        if excluded[query] is not None:
-            scores[np.searchsorted(ids[offered], excluded[query])] = -np.inf
-        best = _best_places(scores, k, floors[query], cosines)
-        if len(best):
-            lists.append((query_ids[query], ids[offered][best], scores[best]))
-    return pa.Table.from_batches([_as_batch(lists, cosines)])
+    found = []
+    for askers, offered in meetings:
+        step = max(LEAST_QUERIES_PER_STEP, SCORES_PER_STEP // (offered.stop - offered.start))
+        for rows in np.split(askers, range(step, len(askers), step)):
+            scores = score_rows(rows, offered)
+            if "excluded" in queries.column_names:
+                _exclude(scores, queries["excluded"].take(rows), ids[offered])
+            row, place = _best_places(scores, k, floors[rows], cosines)
+            found.append(_Pairs(query_ids[rows[row]], ids[offered][place], scores[row, place]))
+    pairs, asked = _Pairs.joined(found), query_ids[np.concatenate([askers for askers, _ in meetings])]
+    lists = pairs if len(np.unique(asked)) == len(asked) else pairs.best(k, cosines)
+    return pa.Table.from_batches([lists.as_lists(cosines)])
 
 
 def merge_lists(batches: Iterator[pa.RecordBatch], k: int, cosines: bool) -> Iterator[pa.RecordBatch]:
-    """Fold each run of neighbour lists with the same id into one, holding only a few lists at a time."""
-
-    def merged(run: Iterator[tuple]) -> tuple:
-        query, ids, scores = next(run)
-        while more := list(islice(run, LISTS_PER_MERGE)):
-            _, all_ids, all_scores = zip((query, ids, scores), *more)
-            floor = max((listed[-1] for listed in all_scores if len(listed) == k), default=NO_FLOOR)
-            ids, scores = np.concatenate(all_ids), np.concatenate(all_scores)
-            near = np.flatnonzero(scores >= floor - SLACK)
-            distinct = near[np.unique(ids[near], return_index=True)[1]]
-            best = distinct[_in_order(scores[distinct], cosines)[:k]]
-            ids, scores = ids[best], scores[best]
-        return query, ids, scores
-
-    rows = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
-    lists = (merged(run) for _, run in groupby(rows, itemgetter(0)))
-    while some_lists := list(islice(lists, LISTS_PER_BATCH)):
-        yield _as_batch(some_lists, cosines)
-
-
-def _scores_by_part(queries: pa.Table, targets: pa.Table, scorer: Scorer) -> Iterator[tuple[slice, np.ndarray]]:
-    """For each query in turn, the range of the targets in its part and its scores against them."""
-    if not len(queries):
-        return
-    score_rows, parts = scorer(queries, targets), pc.unique(targets["part"])
-    asking, offering = (
-        boundaries(np.bincount(places_in(side["part"], parts), minlength=len(parts))) for side in (queries, targets)
-    )
-    for part in range(len(parts)):
-        offered = slice(offering[part], offering[part + 1])
-        for scores in score_rows(slice(asking[part], asking[part + 1]), offered):
-            yield offered, scores
-
-
-def _best_places(scores: np.ndarray, k: int, floor: float, cosines: bool) -> np.ndarray:
-    if len(scores) > k:
+    """Fold the neighbour lists of each id, which come in order of id, into one."""
+    unfinished, step = _Pairs.joined([]), max(1, SCORES_PER_STEP // k)
+    for lists in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        owners = np.asarray(lists["id"]).repeat(pc.list_value_length(lists["neighbors"]))
+        arrived = _Pairs(owners, np.asarray(lists["neighbors"].flatten()), np.asarray(lists["scores"].flatten()))
+        pairs = _Pairs.joined([unfinished, arrived]).best(k, cosines)
+        last = pairs.queries == lists["id"][-1].as_py()
+        unfinished = pairs.take(last)
+        yield pairs.take(~last).as_lists(cosines)
+    yield unfinished.as_lists(cosines)
+
+
+def _meetings(queries: pa.Table, targets: pa.Table) -> tuple[pa.Table, list[tuple[np.ndarray, slice]]]:
+    """The targets sorted into groups, and for each group the rows of the queries that meet it and its range."""
+    parts = pc.unique(targets["part"])
+    askers, asked, held = np.arange(len(queries)), places_in(queries["part"], parts), places_in(targets["part"], parts)
+    if "subcell" in targets.column_names:
+        askers = askers.repeat(pc.list_value_length(queries["subcells"]))
+        asked = asked[askers] + len(parts) * np.asarray(pc.list_flatten(queries["subcells"]))
+        held = held + len(parts) * np.asarray(targets["subcell"])
+    by_group, by_asked = np.lexsort([np.asarray(targets["id"]), held]), np.argsort(asked, kind="stable")
+    groups, sizes = np.unique(held, return_counts=True)
+    firsts, ends = (np.searchsorted(asked, groups, side, by_asked) for side in ("left", "right"))
+    spans = zip(firsts, ends, boundaries(sizes), sizes)
+    return targets.take(by_group), [(askers[by_asked[a:b]], slice(at, at + size)) for a, b, at, size in spans]
+
+
+def _exclude(scores: np.ndarray, excluded: pa.ChunkedArray, ids: np.ndarray) -> None:
+    """Rule out each row's excluded targets, as far as they are among the ascending ``ids``."""
+    barred = np.asarray(pc.list_flatten(excluded))
+    rows = np.arange(len(scores)).repeat(pc.list_value_length(excluded).fill_null(0))
+    places = np.searchsorted(ids, barred).clip(max=len(ids) - 1)
+    here = ids[places] == barred
+    scores[rows[here], places[here]] = -np.inf
+
+
+def _best_places(scores: np.ndarray, k: int, floors: np.ndarray, cosines: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` best scores that reach its floor: best first, ties to the earlier."""
+    count, width = scores.shape
+    if width > k:
         # The k-th highest of some groups' maxima is a cheap lower bound on the k-th highest score.
-        groups = min(len(scores), 4 * k)
-        maxima = scores[: len(scores) - len(scores) % groups].reshape(-1, groups).max(axis=0)
-        floor = max(floor, np.sort(maxima)[-k])
-    near = np.flatnonzero(scores >= floor - SLACK)
-    return near[_in_order(scores[near], cosines)[:k]]
-
-
-def _in_order(scores: np.ndarray, cosines: bool) -> np.ndarray:
-    """The places of scores from best to worst, the earlier of equal ones first."""
-    return np.argsort(-(np.rint(scores * 10.0**SCORE_DECIMALS) if cosines else scores), kind="stable")
-
-
-def _as_batch(lists: list[tuple], cosines: bool) -> pa.RecordBatch:
-    lengths = [len(ids) for _, ids, _ in lists]
-    ids = np.concatenate([np.empty(0, np.int64), *(ids for _, ids, _ in lists)])
-    scores = np.concatenate([np.empty(0), *(scores for _, _, scores in lists)])
-    return pa.record_batch(
-        {
-            "id": pa.array([query for query, _, _ in lists], pa.int64()),
-            "neighbors": to_lists(pa.array(ids), lengths),
-            "scores": to_lists(pa.array(scores.clip(-1, 1) if cosines else scores), lengths),
-        }
-    )
+        groups = min(width, 4 * k)
+        maxima = scores[:, : width - width % groups].reshape(count, width // groups, groups).max(axis=1)
+        floors = np.maximum(floors, np.partition(maxima, -k, axis=1)[:, -k])
+    near = np.flatnonzero(scores >= floors[:, None] - SLACK)
+    starts = np.searchsorted(near, width * np.arange(count + 1))
+    filled = np.arange(np.diff(starts).max(initial=0)) < np.diff(starts)[:, None]
+    keys = np.full(filled.shape, np.inf)
+    keys[filled] = -_keys(scores.take(near), cosines)
+    best = (starts[:-1, None] + np.argsort(keys, axis=1, kind="stable")[:, :k])[filled[:, :k]]
+    return np.divmod(near[best], width)
+
+
+def _keys(scores: np.ndarray, cosines: bool) -> np.ndarray:
+    return np.rint(scores * 10.0**SCORE_DECIMALS) if cosines else scores

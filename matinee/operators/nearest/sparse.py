@@ -6,8 +6,7 @@ term weighs most. And two films can score at most the product of their *reach* a
 where a film's reach at a term is the length of its row over that term and all commoner ones.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import boundaries, places_in
+from matinee.functions.arrays import boundaries, places_in, ranges
 from matinee.operators.joins import lookup, spread
 from matinee.operators.nearest.selection import SLACK, ScoreRows
 from matinee.operators.nearest.tiles import Route, Search, fits_one_tile, nearest_others
@@ -41,9 +40,12 @@ def lexical_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> Da
     return nearest_others(vectors, seeds, k, _scorer, route)
 
 
-def approximate_lexical_neighbors(vectors: DataFrame, seeds: DataFrame | None, k: int) -> DataFrame:
-    """As ``lexical_neighbors``, looking only at each term's champions. The work is linear; the scores are true."""
-    return nearest_others(vectors, seeds, k, _scorer, partial(_with_long_rows_apart, _search_champions))
+def approximate_lexical_neighbors(
+    vectors: DataFrame, seeds: DataFrame | None, k: int, champions_per_term: int = CHAMPIONS_PER_TERM
+) -> DataFrame:
+    """As ``lexical_neighbors``, looking only at so many champions of each term. The work is linear; scores are true."""
+    route = partial(_with_long_rows_apart, partial(_search_champions, champions_per_term))
+    return nearest_others(vectors, seeds, k, _scorer, route)
 
 
 def _with_long_rows_apart(route: Route, search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -57,9 +59,9 @@ def _with_long_rows_apart(route: Route, search: Search, queries: DataFrame, targ
     return search.in_cells(probes, members, found=among_short_rows)
 
 
-def _search_champions(search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
+def _search_champions(per_term: int, search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Each term is a cell of the films with the greatest reach at it. The empty term holds the fillers."""
-    champions = top_k_per_group(_by_term(targets), ["term"], [F.desc("reach"), "id"], CHAMPIONS_PER_TERM)
+    champions = top_k_per_group(_by_term(targets), ["term"], [F.desc("reach"), "id"], per_term)
     fillers = targets.orderBy("id").limit(search.k).selectExpr("*", "'' AS cell")
     members = stored(champions.selectExpr(*targets.columns, "term AS cell").unionByName(fillers))
     return search.in_cells(queries.selectExpr("*", "explode(array_append(terms, '')) AS cell"), members)
@@ -67,7 +69,7 @@ def _search_champions(search: Search, queries: DataFrame, targets: DataFrame) ->
 
 def _search_within_reach(search: Search, queries: DataFrame, targets: DataFrame) -> DataFrame:
     """After the champions have set a floor, look at the films whose reach at some term could still meet it."""
-    first = stored(_search_champions(search, queries, targets))
+    first = stored(_search_champions(CHAMPIONS_PER_TERM, search, queries, targets))
     banded = stored(_by_term(targets).selectExpr("*", f"concat(int(reach * {REACH_BANDS}), ':', term) AS cell"))
     bands = banded.groupBy("term", "cell").agg(F.max("reach").alias("band_reach"), F.count("*").alias("films"))
     # A term has a fixed number of bands, which bounds the window.
@@ -97,17 +99,21 @@ def _scorer(queries: pa.Table, targets: pa.Table) -> ScoreRows:
     query_starts, _, query_terms, query_weights = entries(queries)
     target_starts, *target_entries = entries(targets)
 
-    def score_rows(asking: slice, offered: slice) -> Iterator[np.ndarray]:
-        span = slice(target_starts[offered.start], target_starts[offered.stop])
-        holders, terms, weights = (column[span] for column in target_entries)
+    @lru_cache(maxsize=1)
+    def postings(first: int, end: int) -> tuple[np.ndarray, ...]:
+        """The entries of a range of targets, by term."""
+        holders, terms, weights = (column[target_starts[first] : target_starts[end]] for column in target_entries)
         by_term = np.argsort(terms, kind="stable")
-        holders, terms, weights = holders[by_term] - offered.start, terms[by_term], weights[by_term]
-        for query in range(asking.start, asking.stop):
-            own = slice(query_starts[query], query_starts[query + 1])
-            firsts, ends = terms.searchsorted(query_terms[own]), terms.searchsorted(query_terms[own], "right")
-            scores = np.zeros(offered.stop - offered.start)
-            for first, end, weight in zip(firsts.tolist(), ends.tolist(), query_weights[own].tolist()):
-                np.add.at(scores, holders[first:end], weight * weights[first:end])
-            yield scores
+        return holders[by_term] - first, terms[by_term], weights[by_term]
+
+    def score_rows(asking: np.ndarray, offered: slice) -> np.ndarray:
+        holders, terms, weights = postings(offered.start, offered.stop)
+        lengths, width = query_starts[asking + 1] - query_starts[asking], offered.stop - offered.start
+        own, row_starts = ranges(query_starts[asking], lengths), (width * np.arange(len(asking))).repeat(lengths)
+        firsts = terms.searchsorted(query_terms[own])
+        sharers = terms.searchsorted(query_terms[own], "right") - firsts
+        met = ranges(firsts, sharers)
+        cells, products = row_starts.repeat(sharers) + holders[met], query_weights[own].repeat(sharers) * weights[met]
+        return np.bincount(cells, products, len(asking) * width).astype(float, copy=False).reshape(-1, width)
 
     return score_rows
