@@ -1,34 +1,28 @@
-"""The collaborative model: non-negative factors fitted with MLlib's alternating least squares.
+"""The collaborative model: non-negative factors fitted by alternating least squares.
 
-MLlib needs 32-bit ids and keeps all ratings of one user or film in one task. Ids are therefore replaced by codes
-for the fit, and a user or film with very many ratings gets several codes, each with a random share of them.
-Regularisation grows with the number of ratings, so every share estimates the same factors, and the estimates are
-averaged afterwards. No rating is left out, and the saved model knows only the original ids.
+MLlib's ALS needs 32-bit ids and keeps all ratings of one user or film in one task, so the steps are taken by
+``least_squares`` instead, which keeps ids whole and spreads a busy one over many tasks without changing the fit.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import dot_product
 from matinee.operators.joins import lookup
+from matinee.operators.least_squares import Dealing, Side, as_factors, as_numbers
 from matinee.operators.metrics import rmse
-from matinee.operators.nearest.dense import approximate_best_matches, best_matches
+from matinee.operators.nearest.dense import SHORTLIST_PER_PLACE, DenseIndex, approximate_best_matches
 from matinee.operators.nearest.tiles import flatten
-from matinee.session import concurrently, task_slots
+from matinee.session import concurrently
 from matinee.sources.tables import empty_table, read_table, stored, write_table
 
-RATINGS_PER_CODE = 50_000
-RATINGS_PER_BLOCK = 4_000_000
-# Codes are numbered within this many buckets, so the numbering window holds at most 2^31 / 4096 rows.
-CODE_BUCKETS = 4096
+# The factors are written out this often, which bounds what a lost executor can cost.
+ITERATIONS_PER_CHECKPOINT = 2
 
 _FACTORS = "side STRING, id BIGINT, train_ratings BIGINT, factors ARRAY<FLOAT>"
-_SIDES = ("user", "movie")
 
 
 @dataclass(frozen=True)
@@ -40,6 +34,10 @@ class AlsSettings:
     iterations: int = 10
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.regularisation, self.iterations) <= 0:
+            raise ValueError("The rank, the regularisation and the number of iterations must be positive.")
+
     @property
     def name(self) -> str:
         """A short label, such as ``rank40_reg0.08``."""
@@ -62,9 +60,12 @@ class FactorModel:
         write_table(self.factors, path, partition_by="side")
         return self.load(self.factors.sparkSession, path)
 
-    def vectors(self, side: str) -> DataFrame:
-        """One side's factors as ``id`` and ``vec``."""
-        return self.factors.where(F.col("side") == side).selectExpr("id", "factors AS vec")
+    def vectors(self, side: str, among: DataFrame | None = None) -> DataFrame:
+        """One side's factors as ``id`` and ``vec``; with ``among``, only for the users or films in that table."""
+        vectors = self.factors.where(F.col("side") == side).selectExpr("id", "factors AS vec")
+        if among is None:
+            return vectors
+        return stored(vectors.join(among.selectExpr(f"{side}_id AS id"), "id", "left_semi"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction`` to rows with a user and a film, dropping those that the model lacks."""
@@ -89,102 +90,61 @@ class FactorModel:
         Optionally only for ``users``, only among ``films``, and without the pairs of user and film in ``seen``.
         """
         excluded = None if seen is None else seen.withColumnsRenamed({"user_id": "id", "movie_id": "target_id"})
-        return best_matches(self._among("user", users), self._among("movie", films), k, excluded)
+        return DenseIndex.of(self.vectors("movie", films)).best_matches(self.vectors("user", users), k, excluded)
 
     def candidates(self, k: int, **limits: DataFrame) -> DataFrame:
         """``top_films`` as rows of ``user_id``, ``rank``, ``movie_id`` and ``score``."""
         return flatten(self.top_films(k, **limits), "user_id", "movie_id", "score")
 
-    def approximate_candidates(self, k: int) -> DataFrame:
-        """As ``candidates``, scoring each user only against a shortlist shared by users of similar taste."""
-        lists = approximate_best_matches(self.vectors("user"), self.vectors("movie"), k)
+    def approximate_candidates(self, k: int, shortlist_per_place: int = SHORTLIST_PER_PLACE) -> DataFrame:
+        """As ``candidates``, from a shortlist of ``k * shortlist_per_place`` films shared by users of similar taste."""
+        lists = approximate_best_matches(self.vectors("user"), self.vectors("movie"), k, shortlist_per_place)
         return flatten(lists, "user_id", "movie_id", "score")
 
-    def _among(self, side: str, wanted: DataFrame | None) -> DataFrame:
-        if wanted is None:
-            return self.vectors(side)
-        return stored(self.vectors(side).join(wanted.selectExpr(f"{side}_id AS id"), "id", "left_semi"))
+    def folded_in(self, ratings: DataFrame, regularisation: float = AlsSettings.regularisation) -> "FactorModel":
+        """A model with the same films, for the users that this one lacks but who have rated some of its films."""
+        known_users, films = self.vectors("user").selectExpr("id AS user_id"), self.vectors("movie")
+        usable = lookup(ratings, known_users, "user_id", "left_anti")
+        usable = stored(lookup(usable, films.selectExpr("id AS movie_id"), "movie_id", "left_semi"))
+        dealing = Dealing.of(usable, "user", usable.count())
+        dealt = dealing.with_tile(usable).withColumn("movie_tile", F.lit(0))
+        readers = dealt.groupBy(F.col("movie_id").alias("id")).agg(F.collect_set("user_tile").alias("readers"))
+        given = films.join(readers, "id").withColumn("numbers", as_numbers("vec"))
+        users = stored(Side.of(dealt, dealing, "movie").solve(given, regularisation))
+        return FactorModel(stored(_factor_rows("user", users)).unionByName(self.factors.where("side = 'movie'")))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings prepared for MLlib. Several models can be fitted to one set."""
+    """Ratings arranged by user and by film. Several models can be fitted to one set."""
 
-    coded: DataFrame
-    codes: dict[str, DataFrame]
+    users: Side
+    movies: Side
     size: int
     mean: float | None
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Prepare clean ratings, which should be a stored table or a filter on one."""
-        (size, mean), *code_tables = concurrently(
-            ratings.sparkSession,
-            ratings.selectExpr("count(*)", "avg(rating)").first,
-            lambda: _codes(ratings, "user"),
-            lambda: _codes(ratings, "movie"),
-        )
-        codes = dict(zip(_SIDES, code_tables))
-        split_ids = concurrently(ratings.sparkSession, *(partial(_split_ids, codes[side]) for side in _SIDES))
-        for side, split in zip(_SIDES, split_ids):
-            ratings = _with_code(ratings, side, codes[side], split)
-        return cls(stored(ratings.select("user_code", "movie_code", "rating")), codes, size, mean)
+        """Arrange clean ratings, which should be a stored table or a filter on one."""
+        spark, (size, mean) = ratings.sparkSession, ratings.selectExpr("count(*)", "avg(rating)").first()
+        dealings = (partial(Dealing.of, ratings, side, size) for side in ("user", "movie"))
+        by_user, by_movie = concurrently(spark, *dealings)
+        dealt = by_movie.with_tile(by_user.with_tile(ratings))
+        sides = concurrently(spark, lambda: Side.of(dealt, by_user, "movie"), lambda: Side.of(dealt, by_movie, "user"))
+        return cls(*sides, size, mean)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Fit a model. Save it before using it, so that the fit's lineage is left behind."""
-        spark = self.coded.sparkSession
+        """Fit a model. Each id's factors are penalised by the regularisation times its number of ratings."""
         if not self.size:
-            return FactorModel(empty_table(spark, _FACTORS))
-        blocks = max(task_slots(spark), ceil(self.size / RATINGS_PER_BLOCK))
-        fitted = ALS(
-            userCol="user_code",
-            itemCol="movie_code",
-            rank=settings.rank,
-            regParam=settings.regularisation,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            nonnegative=True,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=5,
-        ).fit(self.coded)
-        users, films = self._decoded("user", fitted.userFactors), self._decoded("movie", fitted.itemFactors)
-        return FactorModel(users.unionByName(films))
-
-    def _decoded(self, side: str, fitted: DataFrame) -> DataFrame:
-        shares = fitted.toDF("code", "factors").join(self.codes[side], "code")
-        split = shares.where("shares > 1").selectExpr("id", "train_ratings", "posexplode(factors) AS (place, value)")
-        means = split.groupBy("id", "train_ratings", "place").agg(F.expr("float(avg(value)) AS value"))
-        averaged = means.groupBy("id", "train_ratings").agg(
-            F.expr("sort_array(collect_list(struct(place, value))).value AS factors")
-        )
-        whole = shares.where("shares = 1").select(*averaged.columns)
-        return whole.unionByName(averaged).selectExpr(f"'{side}' AS side", "*")
-
-
-def _codes(ratings: DataFrame, side: str) -> DataFrame:
-    """A ``code`` for each ``share`` of each id. Equal ratings give equal codes, which keeps fits repeatable."""
-    counts = ratings.groupBy(F.col(f"{side}_id").alias("id")).agg(F.count("*").alias("train_ratings"))
-    shares = counts.selectExpr("*", f"int(ceil(train_ratings / {RATINGS_PER_CODE})) AS shares")
-    bucketed = shares.selectExpr("*", "explode(sequence(0, shares - 1)) AS share").selectExpr(
-        "*", f"pmod(xxhash64(id, share), {CODE_BUCKETS}) AS bucket"
-    )
-    numbered = bucketed.selectExpr(
-        "*", f"bucket + {CODE_BUCKETS}L * (row_number() OVER (PARTITION BY bucket ORDER BY id, share) - 1) AS number"
-    )
-    code = f"coalesce(try_cast(number AS INT), raise_error('MLlib cannot fit more than 2^31 {side} ids')) AS code"
-    return stored(numbered.selectExpr("id", "train_ratings", "shares", "share", code))
-
-
-def _split_ids(codes: DataFrame) -> DataFrame:
-    """The few ids with several shares, stored apart so that they are seen to be small enough to broadcast."""
-    return stored(codes.where("shares > 1 AND share = 0").select("id", "shares"))
-
-
-def _with_code(ratings: DataFrame, side: str, codes: DataFrame, split_ids: DataFrame) -> DataFrame:
-    key = f"{side}_id"
-    shared_out = lookup(ratings, split_ids.withColumnRenamed("id", key), key, "left").selectExpr(
-        *ratings.columns, f"pmod(hash('{side}', user_id, movie_id, ts), coalesce(shares, 1)) AS share"
-    )
-    by_share = codes.selectExpr(f"id AS {key}", "share", f"code AS {side}_code")
-    return lookup(shared_out, by_share, [key, "share"]).drop("share")
+            return FactorModel(empty_table(self.users.rows.sparkSession, _FACTORS))
+        users = self.users.random_factors(settings.rank, settings.seed)
+        for left in reversed(range(settings.iterations)):
+            movies = self.movies.solve(users, settings.regularisation)
+            if left % ITERATIONS_PER_CHECKPOINT == 0:
+                movies = stored(movies)
+            users = self.users.solve(movies, settings.regularisation)
+        return FactorModel(_factor_rows("user", stored(users)).union(_factor_rows("movie", movies)))
+
+
+def _factor_rows(side: str, solved: DataFrame) -> DataFrame:
+    return solved.select(F.lit(side).alias("side"), "id", "train_ratings", as_factors("numbers").alias("factors"))

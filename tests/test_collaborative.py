@@ -1,17 +1,15 @@
 """The collaborative model and what is built on it, against products of its saved factors."""
 
 from collections import defaultdict
-from functools import partial
 from math import log2
 
 import numpy as np
 import pytest
 
 from matinee.jobs import chain, evaluation, ingest, recommend, training
-from matinee.operators import als
+from matinee.operators import least_squares
 from matinee.operators.als import AlsSettings, FactorModel, TrainingSet
 from matinee.operators.splits import split_by_time
-from matinee.session import concurrently
 from matinee.sources.folders import MissingInputError
 from matinee.sources.layout import Processed
 from tests.support import assert_rows, lists_of, rows_of, specified
@@ -55,24 +53,66 @@ def test_model_beats_the_mean_on_both_sides_of_the_split(predictions, sample_exp
         assert np.linalg.norm(ratings - predicted) <= share * np.linalg.norm(ratings - mean)
 
 
-def test_splitting_busy_ids_into_shares_keeps_the_fit(spark, work_dir, tmp_path, monkeypatch):
-    split = split_by_time(Processed(spark, f"{work_dir}/processed").ratings())
-    whole = TrainingSet.of(split.train)
-    monkeypatch.setattr(als, "RATINGS_PER_CODE", 700)
-    shared = TrainingSet.of(split.train)
-    assert all(shared.codes[side].count() > whole.codes[side].count() for side in ("user", "movie"))
-
-    def error(name: str, ratings: TrainingSet, seed: int) -> float:
-        model = ratings.fit(AlsSettings(seed=seed)).save(f"{tmp_path}/{name}{seed}")
-        return model.errors(split.test, ratings.mean).first().rmse
-
-    def mean_error(name: str, ratings: TrainingSet) -> float:
-        """Other codes mean another random start, which alone moves the error, so several starts are compared."""
-        return np.mean(concurrently(spark, *(partial(error, name, ratings, seed) for seed in range(4))))
-
-    assert mean_error("shared", shared) == pytest.approx(mean_error("whole", whole), rel=0.01)
-    saved = [FactorModel.load(spark, f"{tmp_path}/{name}0") for name in ("whole", "shared")]
-    assert_rows(*(model.factors.drop("factors") for model in saved))
+def assert_solves_its_own_problem(vector: np.ndarray, rated: list[tuple[np.ndarray, float]]) -> None:
+    """At a non-negative minimum the slope is zero along positive factors, and nowhere downhill."""
+    films, ratings = map(np.array, zip(*rated))
+    slope = films.T @ (films @ vector - ratings) / len(rated) + 0.08 * vector
+    assert vector.min() >= 0 and slope.min() > -1e-4 and np.abs(slope[vector > 0]).max(initial=0) < 1e-4
+
+
+def test_factors_are_the_same_for_any_share_size(spark, work_dir, tmp_path, monkeypatch):
+    train = split_by_time(Processed(spark, f"{work_dir}/processed").ratings()).train
+    monkeypatch.setattr(least_squares, "RATINGS_PER_SHARE", 90)
+    monkeypatch.setattr(least_squares, "RATINGS_PER_TILE", 15_000)
+    shared = TrainingSet.of(train)
+    assert shared.users.dealing.busy.count() > 10 and shared.movies.dealing.busy.count() > 10
+    shared.fit().save(str(tmp_path))
+    users, films = factors_of(spark, str(tmp_path))
+    for found, whole in zip((users, films), factors_of(spark, f"{work_dir}/model")):
+        assert found.keys() == whole.keys() and all(np.allclose(found[id_], whole[id_], atol=1e-5) for id_ in whole)
+
+    rated = defaultdict(list)
+    for user, film, rating in rows_of(train.select("user_id", "movie_id", "rating")):
+        rated[user].append((films[film], rating))
+    for user, own in rated.items():
+        assert_solves_its_own_problem(users[user], own)
+
+
+def test_predictions_and_errors_are_those_of_the_saved_factors(spark, work_dir, tmp_path):
+    settings = AlsSettings(rank=6, iterations=2)
+    report = training.train_als(spark, f"{work_dir}/processed", str(tmp_path), settings).first()
+    test = split_by_time(Processed(spark, f"{work_dir}/processed").ratings()).test
+    products = predictions_of(spark, str(tmp_path))
+    expected = [(*row, products[row[0]][row[1]]) for row in rows_of(test) if row[1] in products.get(row[0], ())]
+    assert_rows(FactorModel.load(spark, str(tmp_path)).predict(test), expected)
+    assert report.rmse == pytest.approx(np.sqrt(np.mean([(row[2] - row[-1]) ** 2 for row in expected])))
+
+
+def test_retraining_reports_the_error_of_the_saved_factors_and_beats_the_mean(spark, sample_export, tmp_path):
+    processed_dir, model_dir = f"{tmp_path}/processed", f"{tmp_path}/model"
+    ingest.clean_export(spark, sample_export, processed_dir, ("ratings",))
+    merged = rows_of(ingest.merge_rating_events(spark, processed_dir, f"{sample_export}/rating_events.parquet"))
+    report, products = training.retrain_als(spark, processed_dir, model_dir).first(), predictions_of(spark, model_dir)
+    ratings, predicted = np.array([(rating, products[user][film]) for user, film, rating, _ in merged]).T
+    assert report.train_rmse == pytest.approx(np.sqrt(np.mean((ratings - predicted) ** 2)))
+    assert report.baseline_rmse == pytest.approx(ratings.std()) and report.train_rmse <= 0.7 * report.baseline_rmse
+
+
+def test_folded_in_users_solve_their_own_problems(spark, work_dir, tmp_path):
+    (users, films), rated = factors_of(spark, f"{work_dir}/model"), defaultdict(list)
+    ratings = Processed(spark, f"{work_dir}/processed").ratings()
+    for user, film, rating, _ in rows_of(ratings):
+        if user not in users and film in films:
+            rated[user].append((films[film], rating))
+    FactorModel.load(spark, f"{work_dir}/model").folded_in(ratings).save(f"{tmp_path}/model")
+    newcomers, products = factors_of(spark, f"{tmp_path}/model")[0], predictions_of(spark, f"{tmp_path}/model")
+    written = recommend.fold_in_new_users(spark, f"{work_dir}/processed", f"{work_dir}/model", f"{tmp_path}/out")
+    lists = lists_of(written)
+    assert rated and rated.keys() == newcomers.keys() == lists.keys()
+    for user, own in rated.items():
+        assert_solves_its_own_problem(newcomers[user], own)
+        assert_highest([row[:2] for row in lists[user]], products[user], 20)
+        assert {used for *_, used in lists[user]} == {len(own)}
 
 
 def test_highly_predicted_films_are_later_rated_above_average(predictions, sample_export):
