@@ -73,7 +73,7 @@ class Feedback:
     """Everyone's current feedback, ready to adjust scores.
 
     ``state`` has a row per user and film. ``tastes`` has one per user: the distinct labels in ``liked_genres`` and
-    ``disliked_genres``, which the genre vocabulary bounds, and the number of films (``reactions``).
+    ``disliked_genres``, which the catalog's genre vocabulary bounds.
     """
 
     state: DataFrame
@@ -86,14 +86,13 @@ class Feedback:
         tastes = _by_genre(state, movies).groupBy("user_id").agg(
             F.expr("collect_set(genre) FILTER (WHERE state = 'liked') AS liked_genres"),
             F.expr("collect_set(genre) FILTER (WHERE state = 'disliked') AS disliked_genres"),
-            F.expr("count_if(coalesce(label_no, 0) = 0) AS reactions"),
         )
         return cls(state, stored(tastes))
 
     def personalise(self, rows: DataFrame, score: str) -> DataFrame:
         """Add ``state``, ``boost`` and ``personal_score`` to rows with a user, a film and its ``genre_list``."""
         rows = lookup(rows, self.state, ["user_id", "movie_id"], "left")
-        rows = lookup(rows, self.tastes.drop("reactions"), "user_id", "left")
+        rows = lookup(rows, self.tastes, "user_id", "left")
         own = F.expr(f"CASE state WHEN 'liked' THEN {LIKED_FILM}D WHEN 'disliked' THEN {DISLIKED_FILM}D ELSE 0D END")
         boosted = rows.withColumn("boost", own + genre_boost()).drop("liked_genres", "disliked_genres")
         return boosted.selectExpr("*", f"{score} + boost AS personal_score")
@@ -102,4 +101,4 @@ class Feedback:
 def _by_genre(state: DataFrame, movies: DataFrame) -> DataFrame:
     """A row per genre label of each film in the state; an unknown film has one row, with a null ``genre``."""
     known = lookup(state, with_genre_list(movies).select("movie_id", "genre_list"), "movie_id", "left")
-    return known.selectExpr("user_id", "state", "posexplode_outer(genre_list) AS (label_no, genre)")
+    return known.selectExpr("user_id", "state", "explode_outer(genre_list) AS genre")

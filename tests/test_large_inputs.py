@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from matinee.operators import candidates, joins, popularity, profiles, recommenders, shortlists
 from matinee.operators.nearest import dense, sparse, tiles
 from matinee.operators.nearest.cells import ceilings, partition
-from matinee.sources import keyed_table
 from matinee.sources.tables import stored
 from tests.support import assert_as_specified, assert_rows, configured, run_queries, table
 
@@ -50,10 +49,9 @@ def tiny_limits(spark):
         patch.setattr(profiles, "HEAVIEST_USER_IN_TILE", 3000)
         patch.setattr(candidates, "LONGEST_SORTED_LIST", 35)
         patch.setattr(recommenders, "HISTORY_CHUNK", 40)
-        patch.setattr(shortlists, "MOST_DISLIKES", 2)
-        patch.setattr(shortlists, "MANY_REACTIONS", 5)
+        patch.setattr(shortlists, "SPARE_LEADERS", 1)
+        patch.setattr(shortlists, "LEADERS_PER_FIGURE", 12)
         patch.setattr(popularity, "PAGE_LISTS", 2)
-        patch.setattr(keyed_table, "COMPACT_AFTER", 2)
         yield
 
 
@@ -124,8 +122,9 @@ def test_best_matches_skip_cells_without_losing_a_target(spark):
     targets[300:] = targets[0]
     scores = queries @ targets.T
     excluded = (scores > np.quantile(scores, 0.98)) | (np.arange(200)[:, None] == 0) & (np.arange(500) > 2)
-    lists = dense.best_matches(
-        *(stored(table(spark, VECTORS, list(enumerate(side.tolist())))) for side in (queries, targets)),
+    asking, offered = (stored(table(spark, VECTORS, list(enumerate(side.tolist())))) for side in (queries, targets))
+    lists = dense.DenseIndex.of(offered).best_matches(
+        asking,
         k=7,
         excluded=table(spark, "id BIGINT, target_id BIGINT", [tuple(pair) for pair in np.argwhere(excluded)]),
     ).collect()

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from matinee.operators import candidates, cleaning, feedback
+from matinee.operators import candidates, cleaning, feedback, shelves
 from matinee.operators.joins import lookup
-from matinee.sources import delimited
+from matinee.sources import delimited, tables
 from matinee.sources.layout import Export
-from tests.support import configured
+from matinee.sources.schemas import BROWSE_REQUESTS
+from tests.support import configured, table
 
 
 @pytest.fixture
@@ -48,3 +49,26 @@ def test_lookup_broadcasts_only_within_the_threshold(spark, export, plan):
 def test_a_csv_line_is_parsed_once(spark, tmp_path, plan):
     (tmp_path / "ratings.csv").write_text("1,1,3,10\n")
     assert plan(cleaning.clean_ratings(delimited.read_ratings_csv(spark, str(tmp_path)))).count("from_csv") == 1
+
+
+def test_shelves_store_rows_in_step_with_the_requests_when_all_controls_differ(spark, monkeypatch):
+    written, write_table = [], tables.write_table
+
+    def recorded(*arguments):
+        written.append(rows := write_table(*arguments))
+        return rows
+
+    monkeypatch.setattr(tables, "write_table", recorded)
+
+    def rows_stored(scale: int) -> int:
+        figures = ["1950 + id % 70 AS release_year", "1 + id % 397 / 100 AS avg_rating", "id AS rating_count"]
+        films = spark.range(300 * scale).selectExpr("id AS movie_id", "'X' AS genres", *figures)
+        films = films.selectExpr("*", "array(genres) AS genre_list", "avg_rating AS weighted_score")
+        views = [(no, no, [], -no, 9999, 0.0, 0, "blend", 0.5, 0.3, no / 999, None, None) for no in range(30 * scale)]
+        likes = spark.range(30 * scale).selectExpr("id AS user_id", "id AS movie_id", "'liked' AS state")
+        written.clear()
+        picks = shelves.personal_picks(table(spark, BROWSE_REQUESTS, views), films, feedback.Feedback.of(likes, films))
+        assert picks.count() == 10 * len(views)
+        return sum(rows.count() for rows in written)
+
+    assert rows_stored(10) <= 11 * rows_stored(1)
