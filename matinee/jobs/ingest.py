@@ -53,7 +53,7 @@ def convert_dat_to_csv(spark: SparkSession, raw_dir: str, out_dir: str) -> DataF
 def load_csv(spark: SparkSession, raw_dir: str, out_dir: str, table: str) -> DataFrame:
     """Clean one of ratings.csv, movies.csv and tags.csv into a Parquet table."""
     rules = _TABLES[table]
-    return write_table(rules.clean(rules.read_csv(spark, raw_dir)), Processed(spark, out_dir).path(table))
+    return Processed(spark, out_dir).write(table, rules.clean(rules.read_csv(spark, raw_dir)))
 
 
 def prepare_data(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
@@ -86,17 +86,17 @@ def clean_export(spark: SparkSession, export_dir: str, out_dir: str, tables: tup
     """Clean the ratings, movies and optional tags of a Parquet export."""
     export, processed = Export(spark, export_dir), Processed(spark, out_dir)
     clean = {name: _TABLES[name].clean(export.table(_TABLES[name].exported_as)) for name in tables}
-    concurrently(spark, *(partial(write_table, rows, processed.path(name)) for name, rows in clean.items()))
+    concurrently(spark, *(partial(processed.write, name, rows) for name, rows in clean.items()))
 
 
-def merge_rating_events(spark: SparkSession, processed_dir: str, events_path: str) -> DataFrame:
-    """Upsert each delivery of the live feed into the clean ratings.
+def merge_rating_events(
+    spark: SparkSession, processed_dir: str, events_path: str, drop_no: int | None = None
+) -> DataFrame:
+    """Upsert the deliveries of the live feed, or only that numbered ``drop_no``, into the clean ratings.
 
-    Each delivery takes effect as a whole, and merging one again changes nothing. So after a stop, run the job again.
+    Their order does not matter, so those at hand share one pass over the periods that they touch. Merging a delivery
+    again writes nothing. So after a stop, run the job again.
     """
-    table = Processed(spark, processed_dir).ratings_table()
-    events = read_table(spark, events_path, RATING_EVENTS)
-    for delivery in events.select("drop_no").distinct().orderBy("drop_no").toLocalIterator():
-        table.upsert(cleaning.clean_ratings(events.where(F.col("drop_no").eqNullSafe(delivery.drop_no))))
-    table.compact()
+    table, events = Processed(spark, processed_dir).ratings_table(), read_table(spark, events_path, RATING_EVENTS)
+    table.upsert(cleaning.clean_ratings(events if drop_no is None else events.where(F.col("drop_no") == drop_no)))
     return table.read()

@@ -52,7 +52,7 @@ def stream_popular_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     concurrently(spark, data.ratings, data.movies)
     start = partial(recommendations.maintain_popular_lists, processed_dir=data.processed.folder)
     out_dir = _backfill(data.export, start)
-    rows = recommendations.popular_lists(spark, out_dir).read().selectExpr("user_id", "posexplode(movie_ids)")
+    rows = recommendations.read_popular_lists(spark, out_dir).selectExpr("user_id", "posexplode(movie_ids)")
     return rows.selectExpr("user_id", "pos + 1 AS rank", "col AS movie_id")
 
 

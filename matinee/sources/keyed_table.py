@@ -1,95 +1,94 @@
-"""Upserts into a Parquet table, without a table format on the classpath."""
+"""Upserts into a plain partitioned Parquet table, which any Parquet reader sees whole and current."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.operators.joins import lookup
-from matinee.sources.folders import exists, names_in, touch
-from matinee.sources.tables import read_optional_table
+from matinee.sources.folders import exists, names_in, replaceable
+from matinee.sources.tables import read_optional_table, stored, write_table
 
-COMPACT_AFTER = 32
+
+class Partitioning(NamedTuple):
+    """A partition column: its name, and the SQL that derives its few integer values from a table's keys."""
+
+    name: str
+    sql: str
+
+    @classmethod
+    def buckets(cls, key: str, count: int) -> "Partitioning":
+        """So many buckets by the hash of a key."""
+        return cls(f"bucket_of_{count}", f"pmod(hash({key}), {count})")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, written by one job at a time.
+    """A table with one row per key, written by one job at a time. Work on it reaches only the partitions concerned.
 
-    Late and resent events touch keys all over a table, so rewriting the affected partitions would rewrite all of
-    it for every batch. An upsert therefore writes only its own rows, into a numbered folder under ``_upserts``,
-    and they take effect when an empty marker file is created. A job that stops before the marker leaves the
-    table as it was. ``compact`` folds the upserts into a snapshot, after which reading is a plain scan again.
-
-    Of two rows with one key, that with the greater ``precedence`` column stays; by default, the later one.
-    Parquet files directly in ``path`` are the rows that the table starts with.
+    Of two rows with one key, that with the greater ``precedence`` column stays; without one, the later does.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...]
-    precedence: str = "_version"
+    partitioning: Partitioning
+    precedence: str | None = None
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, a stored table of key columns, only those that match one of its rows."""
-        base, changes = self._current_folders()
-        rows = read_optional_table(self.spark, base, self.schema)
-        columns = rows.columns
-        if changes:
-            changed = self.spark.read.schema(f"{self.schema}, _version BIGINT").parquet(*changes)
-            rows = rows.withColumn("_version", F.lit(0)).unionByName(changed)
+        """All rows, or those that match a row of ``among``: a stored table of keys that decide the partition."""
+        name = self.partitioning.name
+        rows = read_optional_table(self.spark, self.path, f"{self.schema}, {name} INT")
         if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi").select(*rows.columns)
-        if not changes:
-            return rows
-        winners = [F.max_by(name, self.precedence).alias(name) for name in columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(F.max("_version"), *winners).select(*columns)
+            wanted = F.col(name).isin(self._partitions(among)) | F.col(name).isNull()
+            rows = lookup(rows.where(wanted), among, among.columns, "left_semi")
+        return rows.select(StructType.fromDDL(self.schema).names)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write rows in place of the whole table, and return them as written."""
+        write_table(self._laid_out(rows), self.path, self.partitioning.name)
+        return self.read()
 
     def start_with(self, rows: Callable[[], DataFrame]) -> "KeyedTable":
-        """Compute and write the table's first snapshot, unless an earlier run has written to it."""
-        if self._next_version() == 1:
-            self._commit(rows(), 1, "snapshot")
+        """Compute and write the table's first rows, unless an earlier run has."""
+        if not exists(self.spark, f"{self.path}/_SUCCESS"):
+            self.replace(rows())
         return self
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, all of them or none. The rows may be computed from this table."""
-        version = self._next_version()
-        self._commit(rows.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
-        if len(self._current_folders()[1]) >= COMPACT_AFTER:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, unless nothing has changed since the last one."""
-        if self._current_folders()[1]:
-            self._commit(self.read(), self._next_version(), "snapshot")
-
-    def superseded(self) -> list[str]:
-        """Folders that new readers no longer use. They are left for the storage's retention policy to expire."""
-        base, changes = self._current_folders()
-        return sorted(folder for folder in self._committed() if folder not in (base, *changes))
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/_upserts/{version:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
-        touch(self.spark, f"{folder}/_COMMITTED")
-
-    def _committed(self) -> Iterator[str]:
-        """The committed folders, newest first."""
-        log = f"{self.path}/_upserts"
-        folders = (f"{log}/{name}" for name in sorted(names_in(self.spark, log), reverse=True))
-        return (folder for folder in folders if exists(self.spark, f"{folder}/_COMMITTED"))
-
-    def _next_version(self) -> int:
-        newest = next(self._committed(), None)
-        return 1 if newest is None else int(newest.rpartition("/")[2].partition("-")[0]) + 1
-
-    def _current_folders(self) -> tuple[str, list[str]]:
-        """The newest snapshot, or else the starting files, and the changes since."""
-        changes = []
-        for folder in self._committed():
-            if folder.endswith("snapshot"):
-                return folder, changes
-            changes.append(folder)
-        return self.path, changes
+        """Insert or replace rows, at most one per key, which may be computed from this table.
+
+        New keys are appended. Only a partition in which a row is replaced is rewritten, and rows that change nothing
+        write nothing, so an upsert that was stopped between two partitions is completed by running it again.
+        """
+        name, keys, rows = self.partitioning.name, list(self.keys), stored(rows)
+        if not all(entry.startswith((f"{name}=", "_", ".")) for entry in names_in(self.spark, self.path)):
+            self.replace(stored(self.read()))
+        old = self.read(rows.select(keys)).select(*keys, F.struct(*rows.columns).alias("old"))
+        differs = F.struct(*rows.columns) != F.col("old")
+        wins = differs if self.precedence is None else F.col(self.precedence) > F.col("old")[self.precedence]
+        changes = stored(rows.join(old, keys, "left").where(F.col("old").isNull() | wins))
+
+        rewritten = self._partitions(changes.where("old IS NOT NULL"))
+        changes, in_rewritten = changes.drop("old"), F.expr(self.partitioning.sql).isin(rewritten)
+        if not (appended := changes.where(~in_rewritten)).isEmpty():
+            self._write(appended, "append")
+        if rewritten:
+            held = read_optional_table(self.spark, self.path, self.schema).where(F.col(name).isin(rewritten)).drop(name)
+            self._write(held.join(changes, keys, "left_anti").unionByName(changes.where(in_rewritten)), "overwrite")
+
+    def _partitions(self, rows: DataFrame) -> list[int]:
+        return [value for (value,) in rows.selectExpr(self.partitioning.sql).distinct().collect()]
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        name, sql = self.partitioning
+        placed = rows.select(StructType.fromDDL(self.schema).names).withColumn(name, F.expr(sql).cast("int"))
+        return placed.hint("rebalance", name).sortWithinPartitions(name, *self.keys)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = self._laid_out(rows).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(replaceable(self.spark, self.path), partitionBy=self.partitioning.name)

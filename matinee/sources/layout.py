@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources import schemas
 from matinee.sources.folders import require
-from matinee.sources.keyed_table import KeyedTable
-from matinee.sources.tables import read_optional_table, read_table
+from matinee.sources.keyed_table import KeyedTable, Partitioning
+from matinee.sources.tables import read_optional_table, read_table, write_table
 
 EXPORT_SCHEMAS = {
     "ratings": schemas.RATINGS,
@@ -27,6 +27,8 @@ EXPORT_SCHEMAS = {
     "dat_lines": schemas.DAT_LINES,
 }
 OPTIONAL_IN_EXPORT = ("movie_tags", "poster_cache")
+# Ratings lie in periods of 2^23 seconds, about 97 days. Times before 1970 or after 2106 share the outermost ones.
+RATING_PERIODS = Partitioning("period", "least(greatest(shiftright(ts, 23), -1), 512)")
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,11 @@ class Processed:
         """Where a table lies."""
         return f"{self.folder}/{name}"
 
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table, and return its rows as written."""
+        path = self.path(name)
+        return ratings_table(self.spark, path).replace(rows) if name == "ratings" else write_table(rows, path)
+
     def ratings_table(self) -> KeyedTable:
         """The ratings as a table that takes upserts."""
         return ratings_table(self.spark, require(self.spark, self.path("ratings")))
@@ -76,7 +83,7 @@ class Processed:
 
 def ratings_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of clean ratings in which the higher of two ratings for one user, film and second stays."""
-    return KeyedTable(spark, path, schemas.RATINGS, ("user_id", "movie_id", "ts"), precedence="rating")
+    return KeyedTable(spark, path, schemas.RATINGS, ("user_id", "movie_id", "ts"), RATING_PERIODS, precedence="rating")
 
 
 def read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:

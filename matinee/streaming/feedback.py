@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from matinee.operators.feedback import last_presses, last_resets, since_reset
 from matinee.operators.joins import lookup
 from matinee.sources.events import watch_feedback_events
-from matinee.sources.keyed_table import KeyedTable
-from matinee.sources.tables import stored
+from matinee.sources.tables import read_optional_table, stored
 from matinee.streaming.runner import Feed
 
+_STATE = "user_id BIGINT, movie_id BIGINT, state STRING, event_id BIGINT"
+
 
 def maintain_feedback_state(spark: SparkSession, feed: Feed, out_dir: str) -> StreamingQuery:
     """Apply each batch of presses to the stored state, in which the row with the higher ``event_id`` stays.
@@ -17,27 +18,23 @@ def maintain_feedback_state(spark: SparkSession, feed: Feed, out_dir: str) -> St
     A removal is a row without a state, and each user's last reset is kept too, so that an older press arriving
     later revives nothing.
     """
-    state = _state(spark, out_dir)
-    resets = KeyedTable(spark, f"{out_dir}/resets", "user_id BIGINT, reset_id BIGINT", ("user_id",), "reset_id")
+    state = feed.table(spark, f"{out_dir}/state", _STATE, "user_id", "movie_id", precedence="event_id")
+    resets = feed.table(spark, f"{out_dir}/resets", "user_id BIGINT, reset_id BIGINT", "user_id", precedence="reset_id")
 
     def apply(events: DataFrame, _: int) -> None:
         new_resets = stored(last_resets(events))
         resets.upsert(new_resets)
-        pressed = since_reset(last_presses(events), resets.read())
+        pressed = stored(since_reset(last_presses(events), resets.read(among=events.select("user_id").distinct())))
         wiped = lookup(state.read(among=new_resets.select("user_id")), new_resets, "user_id")
         removals = wiped.where("state IS NOT NULL AND event_id < reset_id").selectExpr(
             "user_id", "movie_id", "string(NULL) AS state", "reset_id AS event_id"
         )
-        state.upsert(pressed.unionByName(removals))
+        state.upsert(pressed.unionByName(removals.join(pressed, ["user_id", "movie_id"], "left_anti")))
 
     return feed.for_each_batch(watch_feedback_events(spark, feed.in_dir, feed.files_per_batch), apply)
 
 
 def read_feedback_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """The liked and disliked films that ``maintain_feedback_state`` keeps."""
-    return _state(spark, out_dir).read().where("state IS NOT NULL")
-
-
-def _state(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = "user_id BIGINT, movie_id BIGINT, state STRING, event_id BIGINT"
-    return KeyedTable(spark, f"{out_dir}/state", schema, ("user_id", "movie_id"), "event_id")
+    rows = read_optional_table(spark, f"{out_dir}/state", _STATE)
+    return rows.where("state IS NOT NULL").select("user_id", "movie_id", "state", "event_id")

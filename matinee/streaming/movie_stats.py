@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.cleaning import RATING_KEY, clean_ratings, is_valid_rating
 from matinee.sources.events import watch_rating_events
-from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.layout import Processed, ratings_table
-from matinee.sources.tables import stored
+from matinee.sources.tables import read_optional_table, stored
 from matinee.streaming.runner import Feed
 
+_TOTALS = "movie_id BIGINT, rating_count BIGINT, rating_sum DOUBLE, batch_id BIGINT"
+
 
 def maintain_movie_stats(spark: SparkSession, feed: Feed, processed_dir: str, out_dir: str) -> StreamingQuery:
     """Start from the clean ratings and upsert the films that each batch changes.
@@ -19,13 +20,14 @@ def maintain_movie_stats(spark: SparkSession, feed: Feed, processed_dir: str, ou
     table and looked up, with no watermark. The clean ratings must not change for the life of the checkpoint.
     """
     base, counted = Processed(spark, processed_dir).ratings_table(), ratings_table(spark, f"{out_dir}/counted")
-    totals = _totals(spark, out_dir).start_with(lambda: _starting_totals(base.read()))
+    totals = feed.table(spark, f"{out_dir}/totals", _TOTALS, "movie_id")
+    totals.start_with(lambda: _starting_totals(base.read()))
 
     def apply(events: DataFrame, batch_id: int) -> None:
         keys = events.select(*RATING_KEY).distinct()
         news = stored(_new_or_raised(events, base.read(among=keys).unionByName(counted.read(among=keys))))
         # Totals go first and remember their batch, so a replay after either write adds nothing twice.
-        totals.upsert(_updated_totals(totals.read(), news, batch_id))
+        totals.upsert(_updated_totals(totals.read(among=news.select("movie_id").distinct()), news, batch_id))
         counted.upsert(news.drop("earlier"))
 
     events = watch_rating_events(spark, feed.in_dir, feed.files_per_batch)
@@ -34,7 +36,7 @@ def maintain_movie_stats(spark: SparkSession, feed: Feed, processed_dir: str, ou
 
 def read_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ``rating_count`` and ``avg_rating`` per film that ``maintain_movie_stats`` keeps."""
-    totals = _totals(spark, out_dir).read()
+    totals = read_optional_table(spark, f"{out_dir}/totals", _TOTALS)
     return totals.selectExpr("movie_id", "rating_count", "rating_sum / rating_count AS avg_rating")
 
 
@@ -60,8 +62,3 @@ def _updated_totals(totals: DataFrame, news: DataFrame, batch_id: int) -> DataFr
         "rating_sum + raised AS rating_sum",
         f"{batch_id}L AS batch_id",
     )
-
-
-def _totals(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = "movie_id BIGINT, rating_count BIGINT, rating_sum DOUBLE, batch_id BIGINT"
-    return KeyedTable(spark, f"{out_dir}/totals", schema, ("movie_id",))

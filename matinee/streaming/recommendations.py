@@ -6,17 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.als import FactorModel
 from matinee.operators.catalog import build_catalog, popularity_ranking
+from matinee.operators.nearest.dense import DenseIndex
 from matinee.operators.popularity import first_unseen
 from matinee.operators.recommenders import LIST_LENGTH
 from matinee.sources.events import watch_rating_events
-from matinee.sources.folders import scratch_folder
-from matinee.sources.keyed_table import KeyedTable
+from matinee.sources.folders import exists
 from matinee.sources.layout import Processed
-from matinee.sources.tables import stored
+from matinee.sources.tables import read_optional_table, stored
 from matinee.streaming.activity import first_sightings
 from matinee.streaming.runner import Feed, append_batch, read_batches
 
 _SCORED_FILMS = "ARRAY<STRUCT<movie_id: BIGINT, als_score: DOUBLE>>"
+_LISTS = "user_id BIGINT, movie_ids ARRAY<BIGINT>"
 
 
 def score_new_users(
@@ -24,12 +25,17 @@ def score_new_users(
 ) -> StreamingQuery:
     """Append the model's ``k`` best films, as one nested row, for each user that it knows when they are first seen.
 
-    The stream works from its own copy of the model, so retraining does not disturb it.
+    The first start copies the model into the checkpoint folder and every restart uses that copy, so retraining never
+    mixes two models in one output. The films are indexed once per start.
     """
-    model = FactorModel.load(spark, model_dir).save(scratch_folder(spark, "model"))
+    pinned = f"{feed.checkpoint_dir}/model"
+    if not exists(spark, f"{pinned}/_SUCCESS"):
+        FactorModel.load(spark, model_dir).save(pinned)
+    model = FactorModel.load(spark, pinned)
+    films = DenseIndex.of(model.vectors("movie"))
 
     def score(users: DataFrame, batch_id: int) -> None:
-        lists = model.top_films(k, users=users)
+        lists = films.best_matches(model.vectors("user", users), k)
         nested = f"CAST(arrays_zip(neighbors, scores) AS {_SCORED_FILMS}) AS recommendations"
         append_batch(lists.selectExpr("id AS user_id", nested), out_dir, batch_id)
 
@@ -46,19 +52,21 @@ def maintain_popular_lists(
 ) -> StreamingQuery:
     """Whenever a user is active, replace their list with the ``k`` most popular films that they have not seen.
 
-    The order of the films is fixed at the first start. The films seen in the stream are a table beside the lists
-    rather than state of the stream, so that no user's history has to fit in one row.
+    The order of the films is fixed at the first start. So is the table of films seen, which starts from the ratings and
+    lies beside the lists, in buckets by user: a batch reads only its users' buckets, and no history has to fit in a
+    row.
     """
-    processed = Processed(spark, processed_dir)
-    ratings, lists = processed.ratings_table(), popular_lists(spark, out_dir)
-    order = KeyedTable(spark, f"{out_dir}/ranking", "movie_id BIGINT, global_rank BIGINT", ("movie_id",))
-    ranking = order.start_with(lambda: popularity_ranking(build_catalog(processed.movies(), ratings.read()))).read()
-    watched = KeyedTable(spark, f"{out_dir}/seen", "user_id BIGINT, movie_id BIGINT", ("user_id", "movie_id"))
+    processed, lists = Processed(spark, processed_dir), feed.table(spark, f"{out_dir}/lists", _LISTS, "user_id")
+    order = feed.table(spark, f"{out_dir}/ranking", "movie_id BIGINT, global_rank BIGINT", "movie_id")
+    order.start_with(lambda: popularity_ranking(build_catalog(processed.movies(), processed.ratings())))
+    watched = feed.table(spark, f"{out_dir}/seen", "user_id BIGINT, movie_id BIGINT", "user_id", "movie_id")
+    watched.start_with(lambda: processed.ratings().select("user_id", "movie_id").distinct())
+    ranking = order.read()
 
     def refresh(events: DataFrame, _: int) -> None:
         watched.upsert(events.dropna().distinct())
         users = stored(events.select("user_id").distinct())
-        seen = ratings.read(among=users).select("user_id", "movie_id").unionByName(watched.read(among=users))
+        seen = stored(watched.read(among=users))
         in_order = F.expr("sort_array(collect_list(struct(rank, movie_id))).movie_id AS movie_ids")
         fresh = users.join(first_unseen(users, seen, ranking, k).groupBy("user_id").agg(in_order), "user_id", "left")
         lists.upsert(fresh.selectExpr("user_id", "coalesce(movie_ids, array()) AS movie_ids"))
@@ -67,6 +75,6 @@ def maintain_popular_lists(
     return feed.for_each_batch(events.select("user_id", "movie_id"), refresh)
 
 
-def popular_lists(spark: SparkSession, out_dir: str) -> KeyedTable:
+def read_popular_lists(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lists that ``maintain_popular_lists`` keeps."""
-    return KeyedTable(spark, f"{out_dir}/lists", "user_id BIGINT, movie_ids ARRAY<BIGINT>", ("user_id",))
+    return read_optional_table(spark, f"{out_dir}/lists", _LISTS).select("user_id", "movie_ids")

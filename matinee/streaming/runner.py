@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matinee.sources.folders import scratch_scope
+from matinee.sources.keyed_table import KeyedTable, Partitioning
 from matinee.sources.tables import read_optional_table, stored, write_table
 
 
@@ -14,13 +15,21 @@ from matinee.sources.tables import read_optional_table, stored, write_table
 class Feed:
     """A watched folder and a stream's checkpoint. The stream stops once it has caught up, unless it should ``follow``.
 
-    A checkpoint and the tables written under it belong together: start both afresh, or neither.
+    A checkpoint and the tables written under it belong together: start both afresh, or neither. Tables that a stream
+    keeps by user or film have so many ``buckets``; a batch reads and writes only those that it touches.
     """
 
     in_dir: str
     checkpoint_dir: str
     follow: bool = False
     files_per_batch: int | None = None
+    buckets: int = 16
+
+    def table(
+        self, spark: SparkSession, path: str, schema: str, *keys: str, precedence: str | None = None
+    ) -> KeyedTable:
+        """A table that the stream keeps, in buckets by its first key."""
+        return KeyedTable(spark, path, schema, keys, Partitioning.buckets(keys[0], self.buckets), precedence)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream with this checkpoint and trigger."""

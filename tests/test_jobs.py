@@ -2,17 +2,18 @@
 
 import logging
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from matinee import cli
 from matinee.jobs import dashboard, evaluation, features, ingest
-from matinee.sources import folders, keyed_table, schemas
+from matinee.sources import folders, schemas
 from matinee.sources.folders import MissingInputError
-from matinee.sources.keyed_table import KeyedTable
+from matinee.sources.keyed_table import KeyedTable, Partitioning
 from matinee.sources.layout import Processed
 from matinee.sources.tables import stored
-from tests.support import assert_rows, specified, table
+from tests.support import assert_rows, rows_of, specified, table
 
 
 def files(folder: Path, suffix: str, **contents: bytes) -> str:
@@ -91,34 +92,54 @@ def test_features_read_back_as_vectors_and_the_saved_model_reproduces_them(spark
     assert dict(again.select("movie_id", "features").collect()) == vectors
 
 
-def test_a_stopped_merge_carries_on(spark, processed_dir, tmp_path, monkeypatch):
+def test_a_merge_that_stopped_between_deliveries_carries_on(spark, processed_dir, tmp_path):
     events = [(1, 1, 4.0, 10, 1), (2, 1, 2.0, 11, 1), (2, 1, 3.0, 11, 2), (3, 1, 1.0, 12, 3)]
     table(spark, schemas.RATING_EVENTS, events).write.parquet(f"{tmp_path}/events")
-
-    def stop_at_second_commit(spark, path):
-        if "2-changes" in path:
-            raise OSError("stopped")
-        folders.touch(spark, path)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(keyed_table, "touch", stop_at_second_commit)
-        ingest.merge_rating_events(spark, processed_dir, f"{tmp_path}/events")
+    ingest.merge_rating_events(spark, processed_dir, f"{tmp_path}/events", drop_no=1)
     assert_rows(Processed(spark, processed_dir).ratings(), [(1, 1, 5.0, 10), (2, 1, 2.0, 11)])
     for _ in range(2):
         merged = ingest.merge_rating_events(spark, processed_dir, f"{tmp_path}/events")
         assert_rows(merged, [(1, 1, 5.0, 10), (2, 1, 3.0, 11), (3, 1, 1.0, 12)])
 
 
-def test_the_later_upsert_wins_before_and_after_compaction(spark, tmp_path):
+def test_a_delivery_costs_only_the_periods_that_it_touches(spark, tmp_path, monkeypatch):
+    first, second, third = (period << 23 for period in range(3))
+    processed, folder = Processed(spark, str(tmp_path)), tmp_path / "ratings"
+    processed.write("ratings", table(spark, schemas.RATINGS, [(1, 1, 3.0, ts) for ts in (first, second, third)]))
+    events = [(2, 1, 1.0, second, 1), (1, 1, 4.0, third, 1)]
+    table(spark, schemas.RATING_EVENTS, events).write.parquet(f"{tmp_path}/events")
+    untouched, appended_to, rewritten = sorted(folder.rglob("*.parquet"))
+    # Corrupted for the test, so that any read of the untouched period fails.
+    intact = untouched.read_bytes()
+    untouched.write_bytes(b"not parquet")
+
+    def write_then_stop(*arguments, write=KeyedTable._write):
+        write(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(KeyedTable, "_write", write_then_stop)
+        ingest.merge_rating_events(spark, processed.folder, f"{tmp_path}/events")
+    ingest.merge_rating_events(spark, processed.folder, f"{tmp_path}/events")
+    after_merge = set(folder.rglob("*.parquet"))
+    assert {untouched, appended_to} < after_merge and rewritten not in after_merge
+    ingest.merge_rating_events(spark, processed.folder, f"{tmp_path}/events")
+    assert set(folder.rglob("*.parquet")) == after_merge
+
+    untouched.write_bytes(intact)
+    expected = [(1, 1, 3.0, first), (1, 1, 3.0, second), (2, 1, 1.0, second), (1, 1, 4.0, third)]
+    assert_rows(spark.read.parquet(str(folder)).drop("period"), expected)
+
+
+def test_the_later_upsert_wins_and_a_table_is_laid_out_anew_when_it_must_be(spark, tmp_path):
     schema = "id BIGINT, value STRING"
-    keyed = KeyedTable(spark, str(tmp_path), schema, ("id",))
-    keyed.upsert(table(spark, schema, [(1, "z"), (2, "y")]))
-    keyed.upsert(table(spark, schema, [(1, None)]))
-    keyed.compact()
-    keyed.upsert(table(spark, schema, [(2, "a"), (3, "b")]))
-    assert_rows(keyed.read(), [(1, None), (2, "a"), (3, "b")])
+    table(spark, schema, [(1, "z"), (2, "y"), (4, "x")]).write.parquet(f"{tmp_path}/table")
+    for buckets, rows in ((3, [(1, None)]), (2, [(2, "a"), (3, "b")])):
+        keyed = KeyedTable(spark, f"{tmp_path}/table", schema, ("id",), Partitioning.buckets("id", buckets))
+        assert_rows(keyed.read(among=spark.range(4, 9)), [(4, "x")])
+        keyed.upsert(table(spark, schema, rows))
+    assert_rows(keyed.read(), [(1, None), (2, "a"), (3, "b"), (4, "x")])
     assert_rows(keyed.read(among=spark.range(3)), [(1, None), (2, "a")])
-    assert [Path(folder).name.lstrip("0") for folder in keyed.superseded()] == ["1-changes", "2-changes"]
 
 
 def test_poster_cache_starts_empty_and_never_changes_an_entry(spark, processed_dir, tmp_path):
@@ -129,6 +150,14 @@ def test_poster_cache_starts_empty_and_never_changes_an_entry(spark, processed_d
         assert_rows(cache, [(1, "https://img.example/w342/first.jpg"), (2, "https://blank.example/?text=Of")])
 
 
+def test_rebuilding_the_poster_cache_replaces_placeholders(spark, processed_dir, tmp_path):
+    for found, changes in (([], ["added", "added"]), ([("Of", None, 1, "/of.jpg")], ["unchanged", "replaced"])):
+        table(spark, schemas.POSTER_RESULTS, found).write.mode("overwrite").parquet(f"{tmp_path}/results")
+        cache = dashboard.rebuild_poster_cache(spark, processed_dir, f"{tmp_path}/results", f"{tmp_path}/cache")
+        assert_rows(cache.select("movie_id", "change"), list(enumerate(changes, 1)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/cache").where("movie_id = 2"), [(2, "https://img.example/w342/of.jpg")])
+
+
 def test_comparison_says_so_when_nobody_can_be_evaluated(spark, processed_dir, tmp_path, caplog):
     catalog_dir, index_dir, out_dir = (f"{tmp_path}/{name}" for name in ("catalog", "index", "out"))
     dashboard.build_catalog(spark, processed_dir, catalog_dir)
@@ -145,24 +174,34 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     [outer] = stored(spark.range(1, numPartitions=1)).inputFiles()
     with folders.scratch_scope(spark):
         [inner] = stored(spark.range(1, numPartitions=1)).inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or "matinee-") in outer
+    assert spark.conf.get("spark.checkpoint.dir") in outer
     assert folders.exists(spark, outer) and not folders.exists(spark, inner)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
+    context = SimpleNamespace(master=master, applicationId=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folders.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
 def test_command_line_runs_the_dashboard_jobs(spark, odd_export, tmp_path):
     for command in (
         "clean-export --export-dir {export} --out-dir {work}/processed",
         "build-catalog --processed-dir {work}/processed --out-dir {work}/catalog",
         "build-similarity-index --processed-dir {work}/processed --out-dir {work}/index",
         "answer-page-views --catalog-dir {work}/catalog --index-dir {work}/index --out-dir {work}/shelves"
-        " --requests-path {export}/browse_requests.parquet --feedback-path {export}/feedback_events.parquet",
+        " --export-dir {export} --search-size 7 --similar-size 5 --approximate",
     ):
         cli.main([word.format(export=odd_export, work=tmp_path) for word in command.split()])
-    queries = {"picks": "personal_top_picks", "acclaimed": "acclaimed_picks", "search": "search_catalog"}
-    for shelf, name in queries.items():
-        expected = specified(name, odd_export)
-        assert_rows(spark.read.parquet(f"{tmp_path}/shelves/{shelf}").select(expected.column_names), expected)
-    assert not spark.read.parquet(f"{tmp_path}/shelves/similar").isEmpty()
+    cards = spark.read.parquet(f"{tmp_path}/shelves")
+    lengths = cards.where("shelf != 'acclaimed'").groupBy("shelf").max("rank")
+    assert_rows(lengths, [("top", 10), ("search", 7), ("similar", 5)])
+    columns = ["request_id", "rank", "movie_id", "personal_score"]
+    shelves = [("top", "personal_top_picks", 10), ("acclaimed", "acclaimed_picks", 10), ("search", "search_catalog", 7)]
+    for shelf, name, size in shelves:
+        expected = [row for row in rows_of(specified(name, odd_export).select(columns)) if row[1] <= size]
+        assert_rows(cards.where(cards.shelf == shelf).select(columns), expected)
 
 
 def test_command_line_runs_streams_and_queries_and_explains_mistakes(spark, odd_export, tmp_path, capsys):

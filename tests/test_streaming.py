@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from matinee.operators.als import FactorModel
 from matinee.sources import schemas
+from matinee.sources.events import parse_rating_events
 from matinee.sources.keyed_table import KeyedTable
 from matinee.streaming import activity, feedback, movie_stats, recommendations
 from matinee.streaming.runner import Feed
@@ -62,6 +63,13 @@ def test_events_are_ingested_once_across_restarts(spark, tmp_path):
     assert_rows(spark.read.parquet(stream.out_dir), [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, None, None, None)])
 
 
+def test_nothing_may_follow_an_event_on_its_line(spark):
+    # Made up for the test: lines that imitate the end of a line.
+    lines = ['{"user_id": 1}, "end of line"] junk', '{"user_id": 2}] junk', '{"user_id": 3} {}', ' {"user_id": 4} ']
+    events = parse_rating_events(table(spark, "value STRING", [(line,) for line in lines]))
+    assert_rows(events.select("user_id"), [(4,)])
+
+
 def test_users_are_new_only_once(spark, tmp_path):
     stream = Stream(spark, tmp_path, activity.record_new_users, ("user_id", "drop_no"))
     stream.deliver((1, 2), (1, 1), (2, 2), (None, 1))
@@ -78,7 +86,7 @@ def test_active_users_come_again_in_every_delivery(spark, tmp_path):
     assert_rows(activity.read_active_users(spark, stream.out_dir), [(1, 1, 2), (1, 2, 1), (2, 2, 2)])
 
 
-def test_known_users_are_scored_on_first_sight(spark, tmp_path):
+def test_known_users_are_scored_on_first_sight_by_the_model_of_the_first_start(spark, tmp_path):
     sides = {"user": np.eye(2).tolist(), "movie": [[3.0, 1.0], [2.0, 2.0], [1.0, 4.0]]}
     rows = [(side, id_, 1, factors) for side, vectors in sides.items() for id_, factors in enumerate(vectors, 1)]
     factors = table(spark, "side STRING, id BIGINT, train_ratings BIGINT, factors ARRAY<FLOAT>", rows)
@@ -87,6 +95,8 @@ def test_known_users_are_scored_on_first_sight(spark, tmp_path):
     stream = Stream(spark, tmp_path, partial(recommendations.score_new_users, model_dir=f"{tmp_path}/model", k=2))
     stream.deliver((1,), (99,))
     stream.deliver((1,))
+    retrained = factors.selectExpr("side", "id", "train_ratings", "array(9F, 0F) AS factors")
+    FactorModel(retrained).save(f"{tmp_path}/model")
     stream.deliver_with_crash(recommendations, "append_batch", 1, (1,), (2,))
     written = recommendations.read_scored_users(spark, stream.out_dir)
     lists = written.select("user_id", "recommendations.movie_id", "recommendations.als_score")
@@ -96,11 +106,11 @@ def test_known_users_are_scored_on_first_sight(spark, tmp_path):
 
 def test_popular_lists_remember_what_was_seen(spark, tmp_path, processed_dir):
     stream = Stream(spark, tmp_path, partial(recommendations.maintain_popular_lists, processed_dir=processed_dir, k=2))
-    lists = recommendations.popular_lists(spark, stream.out_dir)
+    lists = partial(recommendations.read_popular_lists, spark, stream.out_dir)
     stream.deliver((1, 2), (2, 1), (9, None))
-    assert_rows(lists.read(), [(1, [3, 4]), (2, [4]), (9, [1, 2])])
+    assert_rows(lists(), [(1, [3, 4]), (2, [4]), (9, [1, 2])])
     stream.deliver_with_crash(KeyedTable, "upsert", 2, (1, 3), (2, 4))
-    assert_rows(lists.read(), [(1, [4]), (2, []), (9, [1, 2])])
+    assert_rows(lists(), [(1, [4]), (2, []), (9, [1, 2])])
 
 
 @pytest.mark.parametrize("writes_before_crash", [1, 2])
