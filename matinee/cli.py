@@ -41,15 +41,18 @@ COMMANDS = (
     training.tune_als,
     recommend.recommend_hybrid,
     recommend.recommend_with_fallback,
+    recommend.fold_in_new_users,
     recommend.publish_lists,
     evaluation.evaluate_recommendations,
     evaluation.compare_recommenders,
+    evaluation.summarize_recommenders,
     evaluation.evaluate_hybrid_holdout,
     evaluation.evaluate_popularity_holdout,
     chain.run_batch_chain,
     dashboard.build_catalog,
     dashboard.answer_page_views,
     dashboard.update_poster_cache,
+    dashboard.rebuild_poster_cache,
     activity.ingest_events,
     activity.record_new_users,
     activity.record_active_users,

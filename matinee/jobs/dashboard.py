@@ -3,15 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.jobs.features import read_latent_vectors
 from matinee.operators import catalog, shelves
 from matinee.operators.feedback import Feedback, feedback_state
-from matinee.operators.nearest.dense import cosine_neighbors
-from matinee.operators.posters import PosterHosts, find_uncached_posters
+from matinee.operators.joins import lookup
+from matinee.operators.nearest.dense import approximate_cosine_neighbors, cosine_neighbors
+from matinee.operators.posters import PosterHosts, find_posters, find_uncached_posters, resolve_posters
+from matinee.operators.shelves import PageLayout
+from matinee.session import concurrently
 from matinee.sources import schemas
-from matinee.sources.layout import Processed
-from matinee.sources.tables import read_optional_table, read_table, write_table
+from matinee.sources.layout import Export, Processed
+from matinee.sources.tables import read_optional_table, read_table, stored, write_table
+
+_CARD_COLUMNS = [
+    *("request_id", "shelf", "rank", "movie_id", "personal_score"),
+    *("title", "genres", "release_year", "avg_rating", "rating_count", "poster_url", "reason", "seed_title"),
+]
 
 
 def build_catalog(spark: SparkSession, processed_dir: str, out_dir: str) -> DataFrame:
@@ -21,20 +30,30 @@ def build_catalog(spark: SparkSession, processed_dir: str, out_dir: str) -> Data
 
 
 def answer_page_views(
-    spark: SparkSession, catalog_dir: str, index_dir: str, requests_path: str, feedback_path: str, out_dir: str
-) -> None:
-    """Write the ``picks``, ``acclaimed``, ``search`` and ``similar`` shelves of every page view."""
-    films, latent = read_table(spark, catalog_dir), read_latent_vectors(spark, index_dir)
-    requests = read_table(spark, requests_path, schemas.BROWSE_REQUESTS)
-    feedback = Feedback.of(feedback_state(read_table(spark, feedback_path, schemas.FEEDBACK_EVENTS)), films)
-    fillers = {
-        "picks": shelves.personal_picks,
-        "acclaimed": shelves.acclaimed_picks,
-        "search": shelves.search_results,
-        "similar": partial(shelves.similar_films, neighbors_of=partial(cosine_neighbors, latent)),
-    }
-    for name, fill in fillers.items():
-        write_table(fill(requests, films, feedback), f"{out_dir}/{name}")
+    spark: SparkSession,
+    catalog_dir: str,
+    index_dir: str,
+    export_dir: str,
+    out_dir: str,
+    layout: PageLayout = PageLayout(),
+    hosts: PosterHosts = PosterHosts(),
+    approximate: bool = False,
+) -> DataFrame:
+    """Write the four shelves of every page view of an export, as cards with their reasons and posters.
+
+    The export also supplies the feedback, the poster cache and the poster search results. With ``approximate``, the
+    pools of similar films come from the approximate search.
+    """
+    export, films = Export(spark, export_dir), read_table(spark, catalog_dir)
+    latent = read_latent_vectors(spark, index_dir)
+    feedback = Feedback.of(feedback_state(export.table("feedback_events")), films)
+    neighbors_of = partial(approximate_cosine_neighbors if approximate else cosine_neighbors, latent)
+    cards, posters = concurrently(
+        spark,
+        lambda: shelves.page_cards(export.table("browse_requests"), films, feedback, neighbors_of, layout),
+        lambda: stored(resolve_posters(films, export.table("poster_cache"), export.table("poster_results"), hosts)),
+    )
+    return write_table(lookup(cards, posters, "movie_id").select(_CARD_COLUMNS), out_dir)
 
 
 def update_poster_cache(
@@ -48,3 +67,19 @@ def update_poster_cache(
     cache = read_optional_table(spark, cache_dir, schemas.POSTER_CACHE)
     find_uncached_posters(movies, cache, results, hosts).drop("tier").write.mode("append").parquet(cache_dir)
     return read_table(spark, cache_dir, schemas.POSTER_CACHE)
+
+
+def rebuild_poster_cache(
+    spark: SparkSession, processed_dir: str, results_path: str, cache_dir: str, hosts: PosterHosts = PosterHosts()
+) -> DataFrame:
+    """Replace the whole cache by a fresh search for every film, so that placeholders and outdated posters go.
+
+    Returns the new entries with their ``tier`` and ``change``: ``added``, ``unchanged`` or ``replaced``. A missing
+    cache counts as empty.
+    """
+    movies, results = Processed(spark, processed_dir).movies(), read_table(spark, results_path, schemas.POSTER_RESULTS)
+    earlier = read_optional_table(spark, cache_dir, schemas.POSTER_CACHE).withColumnRenamed("poster_url", "earlier")
+    change = F.expr("if(earlier IS NULL, 'added', if(earlier = poster_url, 'unchanged', 'replaced'))")
+    fresh = stored(find_posters(movies, results, hosts).join(earlier, "movie_id", "left").withColumn("change", change))
+    cache = write_table(fresh.select("movie_id", "poster_url"), cache_dir)
+    return cache.join(fresh.drop("poster_url"), "movie_id").select("movie_id", "tier", "poster_url", "change")

@@ -1,6 +1,6 @@
 """Recommenders that need no training: popular films, films like the last liked one, and their fusion."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from matinee.functions.numbers import comparable
 from matinee.operators.candidates import LIST, top_candidates, without_seen
 from matinee.operators.catalog import popularity_ranking
 from matinee.operators.joins import lookup, spread
-from matinee.operators.nearest.dense import cosine_neighbors
 from matinee.operators.nearest.sparse import lexical_neighbors, sparse_vectors
 from matinee.operators.nearest.tiles import NeighborsOf
 from matinee.operators.popularity import first_unseen
@@ -87,9 +86,12 @@ def recommend_fused(
 
 
 def recommend_all(
-    holdout: Holdout, catalog: DataFrame, tfidf_rows: DataFrame, latent_vectors: DataFrame, k: int = LIST_LENGTH
-) -> dict[str, DataFrame]:
-    """The ``popular``, ``lexical``, ``semantic`` and ``fused`` lists, sharing the work that they have in common."""
+    holdout: Holdout, catalog: DataFrame, tfidf_rows: DataFrame, semantic_neighbors: NeighborsOf, k: int = LIST_LENGTH
+) -> tuple[dict[str, DataFrame], Callable[[int], DataFrame]]:
+    """The ``popular``, ``lexical`` and ``semantic`` lists, and a function for the fused ones of any length to ``k``.
+
+    Shorter lists are the start of longer ones, except for the fused, which draw on lists of their own length.
+    """
     spark = catalog.sparkSession
     seeded, ranking, sparse = concurrently(
         spark,
@@ -101,10 +103,14 @@ def recommend_all(
         spark,
         lambda: stored(recommend_popular(holdout, ranking, k)),
         lambda: recommend_similar(seeded, partial(lexical_neighbors, sparse), k),
-        lambda: stored(recommend_similar(seeded, partial(cosine_neighbors, latent_vectors), k)),
+        lambda: stored(recommend_similar(seeded, semantic_neighbors, k)),
     )
-    fused = recommend_fused(seeded, semantic, popular, ranking, k)
-    return {"popular": popular, "lexical": lexical, "semantic": semantic, "fused": fused}
+
+    def fused(length: int) -> DataFrame:
+        listed = F.col("rank") <= length
+        return recommend_fused(seeded, semantic.where(listed), popular.where(listed), ranking, length)
+
+    return {"popular": popular, "lexical": lexical, "semantic": semantic}, fused
 
 
 def fuse_candidates(entries: DataFrame, holdout: Holdout, ranking: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

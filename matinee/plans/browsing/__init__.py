@@ -4,12 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.jobs import dashboard
 from matinee.operators import browsing, feedback, shelves
 from matinee.operators.cleaning import clean_movies
 from matinee.operators.nearest.dense import cosine_neighbors
 from matinee.operators.nearest.sparse import lexical_neighbors
 from matinee.plans.inputs import Inputs
 from matinee.session import concurrently
+from matinee.sources.folders import scratch_folder
 from matinee.sources.layout import Export
 
 
@@ -67,6 +69,13 @@ def similar_movies_lexical(spark: SparkSession, data_dir: str) -> DataFrame:
     return shelves.similar_films(data.raw("browse_requests"), catalog, likes, partial(lexical_neighbors, vectors))
 
 
+def serve_dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four shelves of every page view as cards, at the largest sizes; a smaller size is their leading rows."""
+    data, largest = Inputs(spark, data_dir), shelves.PageLayout(shelves.MOST_SEARCH_RESULTS, shelves.MOST_SIMILAR_FILMS)
+    catalog_dir, index_dir = concurrently(spark, data.catalog_dir, data.index_dir)
+    return dashboard.answer_page_views(spark, catalog_dir, index_dir, data_dir, scratch_folder(spark, "pages"), largest)
+
+
 def feedback_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that each user currently likes or dislikes."""
     return feedback.feedback_state(Export(spark, data_dir).table("feedback_events"))

@@ -75,6 +75,13 @@ def update_poster_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache.join(exported.selectExpr("movie_id", "false AS added"), "movie_id", "left").fillna(True, "added")
 
 
+def rebuild_poster_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the exported poster cache after every film was looked up afresh, with each entry's ``change``."""
+    data, cache_dir = Inputs(spark, data_dir), scratch_folder(spark, "posters")
+    concurrently(spark, data.movies, lambda: write_table(data.raw("poster_cache"), cache_dir))
+    return dashboard.rebuild_poster_cache(spark, data.processed.folder, data.export.path("poster_results"), cache_dir)
+
+
 def movie_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything on each film's card: title, year, genres, displayed figures, reason and poster."""
     data = Inputs(spark, data_dir)

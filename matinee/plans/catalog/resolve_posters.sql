@@ -1,22 +1,3 @@
-WITH films AS (
-    SELECT *, regexp_replace(replace(regexp_replace(title, '\([0-9]{4}\)[\t-\r\x{85}\p{Z}]*$', ''), '`', ''),
-                             '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS match_title
-    FROM described_movies
-), offers AS (
-    SELECT movie_id, 1 AS preference, 0 AS result_no, 'cache' AS tier, poster_url
-    FROM films JOIN poster_cache USING (movie_id)
-    UNION ALL
-    SELECT movie_id, 2, result_no, 'title_year', 'https://img.example/w342' || poster_path
-    FROM films JOIN poster_results USING (match_title, release_year)
-    WHERE poster_path != '' AND release_year > 1800
-    UNION ALL
-    SELECT movie_id, 3, result_no, 'title', 'https://img.example/w342' || poster_path
-    FROM films JOIN poster_results USING (match_title)
-    WHERE poster_path != ''
-    UNION ALL
-    SELECT movie_id, 4, 0, 'placeholder', 'https://blank.example/?text=' || replace(url_encode(title[:40]), '%20', '+')
-    FROM films
-)
-SELECT movie_id, tier, poster_url
-FROM offers
-QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY preference, result_no, poster_url) = 1
+SELECT movie_id, if(cached.poster_url IS NULL, tier, 'cache') AS tier,
+       coalesce(cached.poster_url, fresh.poster_url) AS poster_url
+FROM searched_posters AS fresh LEFT JOIN poster_cache AS cached USING (movie_id)

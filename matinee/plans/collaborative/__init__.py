@@ -31,16 +31,9 @@ def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reach and fit of a model trained on all ratings and the live feed, and how many users that adds."""
     data = Inputs(spark, data_dir)
-    ratings = data.ratings()
-
-    def retrain() -> DataFrame:
-        ingest.merge_rating_events(spark, data.processed.folder, data.export.path("rating_events"))
-        return training.retrain_als(spark, data.processed.folder, scratch_folder(spark, "model"))
-
-    def count_served() -> int:
-        return split_by_time(ratings).train.select("user_id").distinct().count()
-
-    report, served = concurrently(spark, retrain, count_served)
+    served = split_by_time(data.ratings()).train.select("user_id").distinct().count()
+    ingest.merge_rating_events(spark, data.processed.folder, data.export.path("rating_events"))
+    report = training.retrain_als(spark, data.processed.folder, scratch_folder(spark, "model"))
     new_users = f"users - {served} AS new_users"
     return report.selectExpr("train_rows", "users", "films", new_users, "train_rmse", "baseline_rmse")
 
@@ -83,6 +76,14 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_with_fallback(spark, data.processed.folder, model_dir, out_dir)
 
 
+def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty films for each user whom the model never saw, from their newer ratings and those of the live feed."""
+    data = Inputs(spark, data_dir)
+    model_dir = data.model_dir()
+    ingest.merge_rating_events(spark, data.processed.folder, data.export.path("rating_events"))
+    return recommend.fold_in_new_users(spark, data.processed.folder, model_dir, scratch_folder(spark, "newcomers"))
+
+
 def evaluate_hybrid_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether blending in content improves on the model, with held-out ratings kept from both."""
     data = Inputs(spark, data_dir)

@@ -27,6 +27,12 @@ def convert_dat_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), files)
 
 
+def dat_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ``::``-delimited file, how many lines the conversion to CSV writes and how many it rejects."""
+    raw_dir = restore(Export(spark, data_dir).table("dat_lines"), "dat", *delimited.DAT_DATASETS)
+    return ingest.convert_dat_to_csv(spark, raw_dir, scratch_folder(spark, "csv"))
+
+
 def prepare_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table of the CSV delivery, how many lines were read, invalid, repeated and written."""
     raw_dir = restore(Export(spark, data_dir).table("text_lines"), "csv", "ratings", "movies", "tags")

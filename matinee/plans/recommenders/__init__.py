@@ -48,6 +48,15 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _comparison(Inputs(spark, data_dir), "curves").withColumnRenamed("recommender", "model")
 
 
+def evaluation_page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four recommenders' measures for every position of the evaluation page's list-size slider."""
+    data = Inputs(spark, data_dir)
+    folders = concurrently(spark, data.catalog_dir, data.index_dir)
+    out_dir = scratch_folder(spark, "summary")
+    summary = evaluation.summarize_recommenders(spark, data.processed.folder, *folders, out_dir)
+    return summary.withColumnRenamed("recommender", "model")
+
+
 def fused_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many percent the fused top ten beats the better of the popular and lexical ones, on each measure."""
     return _comparison(Inputs(spark, data_dir), "lift")

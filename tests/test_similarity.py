@@ -1,6 +1,6 @@
 """The latent space and the approximate searches, against dense linear algebra."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,8 @@ import pytest
 
 from matinee.operators import latent
 from matinee.operators.latent import LatentSpace
+from matinee.operators.nearest.sparse import approximate_lexical_neighbors
+from matinee.plans.inputs import Inputs
 from matinee.sources.tables import stored
 from tests.support import assert_rows, lists_of, rows_of, run_queries, specified, table
 
@@ -20,6 +22,8 @@ NAMES = [
     "recommend_fused",
     "compare_recommenders",
     "fused_lift",
+    "evaluation_page_summary",
+    "serve_dashboard_pages",
     "approx_vector_neighbors",
     "approx_lexical_neighbors",
 ]
@@ -161,6 +165,52 @@ def test_comparison_and_lift_follow_from_the_four_recommenders(result, export, t
     assert_rows(result("fused_lift"), expected)
 
 
+def test_the_slider_summary_agrees_with_the_comparison(result):
+    summary = rows_of(result("evaluation_page_summary"))
+    models, grid = ("fused", "lexical", "popular", "semantic"), (5, 10, 15, 20)
+    positions = [(model, k, min(grid, key=lambda size: abs(size - k))) for model in models for k in range(5, 26)]
+    assert [row[:3] for row in summary] == positions
+    assert_rows(result("compare_recommenders"), [(row[0], *row[2:]) for row in summary if row[1] == row[2]])
+    for model in models[1:]:
+        assert np.all(np.diff([row[-1] for row in summary if row[0] == model]) >= 0)
+
+
+def test_pages_hold_the_shelves_as_cards(result, export):
+    cards = result("serve_dashboard_pages").to_pylist()
+    columns = ["request_id", "rank", "movie_id", "personal_score"]
+    shelves = [("similar", 12, result("similar_movies")), ("search", 25, specified("search_catalog", export))]
+    for shelf, size, expected in shelves:
+        leading = [tuple(map(card.get, columns)) for card in cards if card["shelf"] == shelf and card["rank"] <= size]
+        assert_rows(expected.select(columns), leading)
+
+    films = defaultdict(dict)
+    for name in ("build_catalog", "resolve_posters", "recommendation_reasons"):
+        for row in specified(name, export).to_pylist():
+            films[row["movie_id"]] |= row
+    seeds = {request: seed for request, seed, _ in rows_of(specified("resolve_titles", export))}
+    for card in cards:
+        expected = films[card["movie_id"]] | {"seed_title": None}
+        if card["shelf"] == "similar":
+            expected |= {"reason": "similar", "seed_title": films[seeds[card["request_id"]]]["title"]}
+        assert all(card[name] == expected[name] for name in card.keys() & expected.keys() - {"avg_rating"})
+
+
+def test_approximate_lexical_neighbors_keep_their_quality_when_most_films_are_no_champions(spark, sample_export):
+    vectors = Inputs(spark, sample_export).sparse_vectors()
+    assert max(Counter(term for row in vectors.collect() for term in row.terms).values()) > 5 * 30
+    found = approximate_lexical_neighbors(vectors, None, 12, champions_per_term=30).collect()
+    exact = lists_of(specified("lexical_neighbors", sample_export))
+    assert sum(sum(row.scores) for row in found) >= 0.9 * sum(sim for pairs in exact.values() for _, sim in pairs[:12])
+
+
+def test_axes_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(latent, "HEAVY_TERMS", 1)
+    monkeypatch.setattr(latent, "MOST_ITERATIONS", 1)
+    postings = table(spark, "movie_id BIGINT, term STRING, weight DOUBLE", [(n, f"word{n}", 1.0) for n in range(9)])
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        LatentSpace.fit(stored(postings))
+
+
 @pytest.mark.parametrize("name", ["vector_neighbors", "lexical_neighbors"])
 def test_approximate_neighbors_are_nearly_as_good_as_the_exact_ones(result, export, name):
     found, exact = lists_of(result(f"approx_{name}")), lists_of(specified(name, export))
