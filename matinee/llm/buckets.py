@@ -20,7 +20,8 @@ def blocked_rows(rows: DataFrame, keys_of: KeyFunction, keys_per_row: int, block
     """The ``id``, the ``block`` and the shared ``buckets`` of every row that shares one with another row.
 
     ``rows`` is stored, with a unique ``id`` and a ``weight``. ``keys_of`` gives some rows' bucket keys as a matrix. The
-    weights in a block add up to about ``block_weight`` at most.
+    weights in a block add up to about ``block_weight`` at most. A row's ``envoy`` is a random member of its fullest
+    bucket, so the rows of a large group name the same few envoys whatever their blocks.
     """
 
     def shared_keys(pack: pa.Table, count: KeyCounter) -> pa.Table:
@@ -31,15 +32,20 @@ def blocked_rows(rows: DataFrame, keys_of: KeyFunction, keys_per_row: int, block
 
     packs = Packs(rows, "id", rows.count() * keys_per_row)
     sharing = stored(packs.with_key_counts(keys_of, shared_keys, "id long, weight long, buckets array<long>"))
-    ends = memberships(sharing).groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    leaders = stored(ends.where("leader < last").drop("last").coalesce(tasks))
-    led = lookup(memberships(sharing), leaders, "bucket").groupBy("id", "weight")
-    led = stored(led.agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets")).coalesce(tasks))
+    leader, drawn = F.min("id").alias("leader"), F.min_by("id", F.xxhash64("id")).alias("drawn")
+    buckets = memberships(sharing).groupBy("bucket").agg(leader, drawn, F.count("*").alias("members"))
+    led = lookup(memberships(sharing), stored(buckets.where("members > 1").coalesce(tasks)), "bucket")
+    led = led.groupBy("id", "weight").agg(
+        F.min("leader").alias("leader"),
+        F.max_by("drawn", "members").alias("envoy"),
+        F.collect_list("bucket").alias("buckets"),
+    )
+    led = stored(led.coalesce(tasks))
 
     crowded = led.groupBy("leader").agg(F.ceil(F.sum("weight") / block_weight).alias("lanes")).where("lanes > 1")
     lane = F.coalesce(F.pmod(F.xxhash64("id"), "lanes"), F.lit(0))
     blocks = lookup(led, stored(crowded.coalesce(tasks)), "leader", "left")
-    return blocks.select("id", F.struct("leader", lane.alias("lane")).alias("block"), "buckets")
+    return blocks.select("id", F.struct("leader", lane.alias("lane")).alias("block"), "envoy", "buckets")
 
 
 def memberships(rows: DataFrame) -> DataFrame:
@@ -47,15 +53,12 @@ def memberships(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def cross_tiles(members: DataFrame, tasks: int) -> DataFrame:
-    """The ``id``s in each tile of two different blocks.
+def cross_tiles(cells: DataFrame) -> DataFrame:
+    """The ``id``s in each tile of two different blocks, its ``low`` and ``high`` one.
 
-    ``members`` has an ``id``, its ``block``, a ``bucket`` and whether the row is ``open`` there. Two rows of different
-    blocks are both in their tile if they share a bucket in which at least one of them is open.
+    ``cells`` is stored and has, for a ``bucket`` and a ``block``, the ``ids`` in both and the ``open_ids`` among them.
+    Two rows of different blocks are both in their tile if they share a bucket in which at least one of them is open.
     """
-    open_ids = F.collect_list(F.when(F.col("open"), F.col("id"))).alias("open_ids")
-    cells = members.groupBy("bucket", "block").agg(F.collect_list("id").alias("ids"), open_ids)
-    cells = stored(cells.coalesce(tasks))
     askers = cells.where("size(open_ids) > 0").select("bucket", F.col("block").alias("asker"), "open_ids")
     met = cells.drop("open_ids").join(askers, "bucket").where("block <> asker")
     tiles = met.groupBy(F.least("block", "asker").alias("low"), F.greatest("block", "asker").alias("high"))

@@ -107,7 +107,8 @@ def _linked(originals: DataFrame, min_cosine: float, hashing: LatticeHash, tasks
     blocks = blocked_rows(hashed, keys_of, hashing.cells_per_vector, BLOCK_VECTORS, tasks)
     candidates = stored(originals.join(blocks.drop("buckets"), "id").coalesce(tasks))
     at_home = candidates.withColumns(dict.fromkeys(["low", "high"], F.col("block")))
-    visits = cross_tiles(memberships(blocks).withColumn("open", F.lit(True)), tasks)
+    cells = memberships(blocks).groupBy("bucket", "block").agg(F.collect_list("id").alias("ids"))
+    visits = cross_tiles(stored(cells.coalesce(tasks)).withColumn("open_ids", F.col("ids")))
     members = at_home.unionByName(lookup(visits, candidates, "id"))
     sides = [(F.col("block") == F.col(side)).alias(side) for side in ("low", "high")]
     filled = members.groupBy("low", "high").agg(

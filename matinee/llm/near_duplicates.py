@@ -88,7 +88,10 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
-    """Link within blocks first. Between blocks, only pairs that this left in different components need a look."""
+    """Link within blocks first, where envoys tie together the blocks of a large group.
+
+    Between blocks, only the pairs that this has left in different components need a look.
+    """
     index = similarity.index
 
     def keys_of(rows: pa.Table) -> np.ndarray:
@@ -97,15 +100,19 @@ def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity,
     blocks = blocked_rows(originals, keys_of, index.keys_per_signature, BLOCK_BYTES, tasks)
     candidates = texts.join(blocks.drop("buckets"), "id").groupBy("id", "block")
     candidates = stored(candidates.agg(F.max_by("text", _version()).alias("text")).coalesce(tasks))
-    within_blocks = connected_components(_links(candidates.groupBy("block"), similarity, tasks))
+    invited = blocks.select("block", F.col("envoy").alias("id")).distinct()
+    guests = lookup(invited, candidates.withColumnRenamed("block", "home"), "id").where("block <> home").drop("home")
+    within_blocks = connected_components(_links(candidates.unionByName(guests).groupBy("block"), similarity, tasks))
 
     placed = blocks.join(within_blocks, "id", "left").withColumn("component", F.coalesce("component", "id"))
     members = memberships(stored(placed.coalesce(tasks)))
     unsettled = stored(_unsettled_buckets(members).coalesce(tasks))
     if unsettled.isEmpty():
         return within_blocks
-    members = lookup(members, unsettled, "bucket").withColumn("open", F.expr("component <> main"))
-    tiles = lookup(cross_tiles(members, tasks), candidates, "id").groupBy("low", "high")
+    cells = members.groupBy("bucket", "block").agg(F.collect_list(F.struct("id", "component")).alias("docs"))
+    outsiders = F.filter("docs", lambda doc: doc["component"] != F.col("main"))
+    cells = lookup(cells, unsettled, "bucket").withColumns({"ids": F.col("docs.id"), "open_ids": outsiders["id"]})
+    tiles = lookup(cross_tiles(stored(cells.drop("docs").coalesce(tasks))), candidates, "id").groupBy("low", "high")
     return connected_components(_links(tiles, similarity, tasks).union(within_blocks))
 
 

@@ -65,6 +65,14 @@ def test_equals_brute_force_with_a_crowd_split_over_blocks(spark, monkeypatch, w
     assert sorted(found) == brute_force(rows, width)
 
 
+def test_the_blocks_of_a_large_group_are_not_compared_with_one_another(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    monkeypatch.delattr(near_duplicates, "cross_tiles")
+    shared = " ".join(made_up_words(random.Random(8), 200))
+    found = near_duplicate_groups(documents(spark, [(no, f"{shared} {no}") for no in range(600)])).collect()
+    assert {row.component_id for row in found} == {0}
+
+
 def test_exactly_four_fifths_links_and_one_row_of_each_group_stays(spark):
     rows = [(2, "a b c d e f"), (1, "a b c d e"), (1, "a b c d e"), (3, "p q r s t"), (4, "p q r s"), (5, None), (6, None)]
     kept = drop_near_duplicates(documents(spark, rows), Similarity(2)).select("doc_id", "text", "version").collect()
