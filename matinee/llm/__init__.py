@@ -1,6 +1,6 @@
 """Operators that turn a crawl into training data for language models.
 
-Documents have a ``doc_id`` and a ``text``, vectors a ``vec_id`` and an ``embedding``, pages a ``page_id``, a ``url`` and
-``html``. Any other column is ignored or passed through, and is replaced only if a result has its name. A null text is
-an empty one. Nothing else in the library depends on this package.
+Documents have a ``doc_id`` and a ``text``, vectors a ``vec_id`` and an ``embedding``, pages a ``page_id``, a ``url``
+and ``html``. Any other column is ignored or passed through, and is replaced only if a result has its name. A null text
+is an empty one. Nothing else in the library depends on this package.
 """

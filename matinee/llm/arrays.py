@@ -11,12 +11,6 @@ from numpy.typing import DTypeLike
 from matinee.functions.arrays import boundaries
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of several ranges, one range after another."""
-    bounds = boundaries(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
-
-
 def owners(lengths: np.ndarray) -> np.ndarray:
     """For each item of consecutive runs with the given lengths, the number of its run."""
     return np.repeat(np.arange(len(lengths)), lengths)
@@ -30,6 +24,14 @@ def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def marked_runs(marks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs of marked items inside consecutive segments: each one's segment, start there, and length."""
+    marked = np.flatnonzero(marks)
+    segment = np.searchsorted(bounds, marked, side="right") - 1
+    firsts, lengths = equal_runs(marked - np.arange(len(marked)) + segment)
+    return segment[firsts], marked[firsts] - bounds[segment[firsts]], lengths
+
+
 def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the rows between each two neighbouring bounds, which cover all rows. An empty run sums to zero."""
     filled = np.diff(bounds) > 0

@@ -19,7 +19,7 @@ EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between ``id`` and ``other``, each ``id`` that reaches a smaller one, with the least as ``component``."""
+    """From links of an ``id`` to an ``other``, each ``id`` that reaches a smaller one; ``component`` is the least."""
     edges = links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("component"))
     edges = stored(edges.where("id <> component"))
     while (tasks := ceil(edges.count() / EDGES_PER_TASK)) > 1:

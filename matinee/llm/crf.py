@@ -52,7 +52,12 @@ class Weights(NamedTuple):
 
 
 def fit_weights(
-    word_features: np.ndarray, words: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float, steps: int = 50
+    word_features: np.ndarray,
+    words: np.ndarray,
+    labels: np.ndarray,
+    bounds: np.ndarray,
+    penalty: float,
+    steps: int = 50,
 ) -> Weights:
     """Maximise the likelihood of the labels under a Gaussian prior of precision ``penalty``, by resilient steps.
 

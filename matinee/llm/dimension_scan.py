@@ -7,7 +7,8 @@ than the k-th best so far can be rejected.
 
 import numpy as np
 
-from matinee.llm.arrays import equal_runs, ranges
+from matinee.functions.arrays import ranges
+from matinee.llm.arrays import equal_runs
 from matinee.llm.vectors import squared_distances
 
 BLOCK_COLUMNS = 16
@@ -27,7 +28,7 @@ class ColumnBlocks:
 
 
 class NearestSoFar:
-    """Each query's ``k`` best candidates, nearest first and ties to the smaller id. Unfilled places are infinitely far."""
+    """Each query's ``k`` best candidates, nearest first and ties to the smaller id. Empty places are infinitely far."""
 
     def __init__(self, queries: ColumnBlocks, k: int, significance: float):
         self._queries, self._significance = queries, significance

@@ -66,9 +66,9 @@ def embedding_duplicate_groups(
 ) -> DataFrame:
     """Link vectors that share a cell and whose cosine, in double precision, is at least ``min_cosine``.
 
-    Returns each ``vec_id`` with ``n_links``, the least id it reaches (``component_id``) and whether that is it (``kept``).
-    With ``within``, only rows that have the same non-null value in that column are compared. Equal vectors are compared
-    once and links are counted inside tiles, so a large group of copies never becomes a list of pairs.
+    Returns each ``vec_id`` with ``n_links``, the least id it reaches (``component_id``) and whether that is it
+    (``kept``). With ``within``, only rows that have the same non-null value in that column are compared. Equal vectors
+    are compared once and links are counted inside tiles, so a large group of copies never becomes a list of pairs.
 
     A vector that is null or zero, or holds a null or non-finite number, links with nothing. A shorter vector counts as
     continued with zeros. Rows with the same id are one vector, the greatest. Rows without an id are left out.
@@ -96,14 +96,15 @@ def embedding_duplicate_groups(
 
 
 def _linked(originals: DataFrame, min_cosine: float, hashing: LatticeHash, tasks: int) -> DataFrame:
-    """For each vector and tile where it has ``links``, their number and an ``other`` vector that stands for its group."""
+    """For each vector and tile where it has ``links``, their number and an ``other`` vector of its group."""
     dimensions = originals.agg(F.max(F.size("embedding"))).first()[0]
 
     def keys_of(rows: pa.Table) -> np.ndarray:
         cells = hashing.cells(unit_rows(padded_matrix(rows["embedding"], dimensions)), min_cosine)
         return scramble(cells ^ np.asarray(rows["scope"]).view(np.uint64)[:, None])
 
-    hashed = originals.select("id", F.lit(1).cast("long").alias("weight"), F.xxhash64("scope").alias("scope"), "embedding")
+    weight = F.lit(1).cast("long").alias("weight")
+    hashed = originals.select("id", weight, F.xxhash64("scope").alias("scope"), "embedding")
     blocks = blocked_rows(hashed, keys_of, hashing.cells_per_vector, BLOCK_VECTORS, tasks)
     candidates = stored(originals.join(blocks.drop("buckets"), "id").coalesce(tasks))
     at_home = candidates.withColumns(dict.fromkeys(["low", "high"], F.col("block")))

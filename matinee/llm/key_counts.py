@@ -31,7 +31,7 @@ KeyCounter = Callable[[np.ndarray], np.ndarray]
 
 
 class Packs:
-    """Rows dealt into numbered packs by a hash of their id. However often one plan uses them, they are shuffled once."""
+    """Rows dealt into numbered packs by a hash of their id. However often a plan uses them, they are shuffled once."""
 
     def __init__(self, rows: DataFrame, id_column: str, expected_keys: int):
         slots = task_slots(rows.sparkSession)

@@ -7,6 +7,7 @@ text's likelihood is the product of its words', and each distinct word is worked
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from matinee.llm.arrays import grouped, joined_bytes, owners, portions, ranges, run_sums
-from matinee.llm.texts import Texts, WordMemo, Words, text_column, text_portions
+from matinee.functions.arrays import ranges
+from matinee.llm.arrays import grouped, joined_bytes, owners, portions, run_sums
+from matinee.llm.sampling import draw_per_label
+from matinee.llm.texts import PORTION_BYTES, Texts, WordMemo, Words, text_column, text_portions
 from matinee.operators.joins import spread
-from matinee.operators.ranking import top_k_per_group
 from matinee.sources.tables import stored
 
 MAX_LANGUAGES = 1_000
@@ -50,7 +52,7 @@ class PieceTrie:
         return cls([piece.encode() for piece in pieces if piece == piece.lower() and not piece.startswith("<")])
 
     def matches(self, data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Starts, ends and numbers of all pieces in ``data``, by length. A piece ends by the limit of its first byte."""
+        """Starts, ends and numbers of all pieces in ``data`` that end by the limit of their first byte, by length."""
         starts, nodes, length = np.arange(len(data)), np.zeros(len(data), dtype=np.int64), 0
         while len(starts):
             wanted = nodes << 8 | data[starts + length]
@@ -86,7 +88,9 @@ class Lattice:
         stretch = stretch_of_byte[tails]
         # Edges that start and end at the same offsets of their words share no node, so they can be taken at once.
         offsets = (heads - starts[stretch]) * STRETCH_BYTES + tails - starts[stretch]
-        self._steps = [_Edges(tails[at] + stretch[at], heads[at] + stretch[at], pieces[at]) for _, at in grouped(offsets)]
+        self._steps = [
+            _Edges(tails[at] + stretch[at], heads[at] + stretch[at], pieces[at]) for _, at in grouped(offsets)
+        ]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each word and each column of piece log probabilities, the log of the sum over all segmentations."""
@@ -159,7 +163,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, languages = WordMemo(shared.value.word_log_likelihoods), pa.array(shared.value.languages)
         for batch in batches:
-            for rows, portion in text_portions(batch["text"]):
+            for rows, portion in text_portions(batch["text"], PORTION_BYTES // ceil(len(languages) / 8)):
                 words = _words(portion)
                 totals = run_sums(np.asarray(memo(words.strings).values).reshape(-1, len(languages)), words.bounds)
                 posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
@@ -181,13 +185,12 @@ def _lattice_portions(words: pa.Array, models: int) -> Iterator[slice]:
 
 
 def _sample(docs: DataFrame, docs_per_language: int) -> DataFrame:
-    labelled = docs.select(F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"), "text").dropna()
-    last_draws = top_k_per_group(labelled.drop("text"), ["lang"], ["draw"], docs_per_language).groupBy("lang")
-    last_draws = stored(last_draws.agg(F.max("draw").alias("last_draw")))
-    if last_draws.count() > MAX_LANGUAGES:
+    labelled = docs.select("doc_id", F.col("lang").cast("string"), text_column().alias("text"))
+    labelled = labelled.dropna(subset=["doc_id", "lang"])
+    drawn = stored(draw_per_label(labelled.drop("text"), "lang", docs_per_language))
+    if drawn.where("rank = 1").count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    chosen = labelled.join(F.broadcast(last_draws), "lang").where("draw <= last_draw")
-    return chosen.select("lang", "draw", text_column().alias("text")).hint("rebalance", "draw")
+    return labelled.join(F.broadcast(drawn), ["doc_id", "lang"], "semi")
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -195,8 +198,9 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for rows, portion in text_portions(batch["text"]):
                 words = _words(portion)
-                uses = pa.table({"lang": batch["lang"][rows].take(words.text_numbers()), "word": words.strings.cast("string")})
-                yield from uses.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")]).to_batches()
+                uses = pa.table({"lang": batch["lang"][rows].take(words.text_numbers()), "word": words.strings})
+                counts = uses.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
+                yield from counts.set_column(1, "word", counts["word"].cast(pa.string())).to_batches()
 
     partial_counts = texts.mapInArrow(count, "lang string, word string, count_all long")
     return partial_counts.groupBy("lang", "word").agg(F.sum("count_all").alias("uses"))
@@ -212,12 +216,14 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
         for batch in batches:
             for language, rows in grouped(np.asarray(pc.index_in(batch["lang"], pa.array(current.languages)))):
                 own, uses = batch["word"].take(rows), np.asarray(batch["uses"])[rows]
+                log_probabilities = current.log_probabilities[:, language].copy()
                 for part in _lattice_portions(own, 1):
                     lattice = Lattice(own[part], current.trie)
-                    sums[:, language] += lattice.expected_counts(current.log_probabilities[:, language].copy(), uses[part])
+                    sums[:, language] += lattice.expected_counts(log_probabilities, uses[part])
         yield pa.record_batch({"cell": np.flatnonzero(sums), "uses": sums[sums != 0]})
 
-    totals = words.mapInArrow(expect, "cell long, uses double").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+    partial_sums = words.mapInArrow(expect, "cell long, uses double")
+    totals = partial_sums.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     shared.destroy()
     counts = np.zeros_like(model.log_probabilities)
     counts.flat[np.asarray(totals["cell"])] = np.asarray(totals["uses"])

@@ -1,4 +1,4 @@
-"""Shingle sets, their b-bit MinHash signatures (Li and König 2010), and a multi-index over those (Norouzi and others 2012)."""
+"""Shingle sets, b-bit MinHash signatures (Li and König 2010) and multi-index hashing (Norouzi and others 2012)."""
 
 from dataclasses import dataclass
 from itertools import combinations, pairwise
@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from matinee.functions.arrays import boundaries
-from matinee.llm.arrays import owners, portions, ranges, run_sums, scramble
+from matinee.functions.arrays import boundaries, ranges
+from matinee.llm.arrays import owners, portions, run_sums, scramble
 from matinee.llm.texts import Texts
 
 SYMBOLS_PER_CHUNK = 8
@@ -18,7 +18,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class ShingleSets(NamedTuple):
-    """The distinct 64-bit shingles of several texts. Those of text ``i`` lie from ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """The distinct 64-bit shingles of some texts. Text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``."""
 
     shingles: np.ndarray
     bounds: np.ndarray
@@ -52,9 +52,9 @@ class MultiIndex:
     """Signatures of 8-bit MinHash symbols, in ``chunks`` of eight, and the keys under which near ones meet.
 
     Two signatures that differ in at most ``radius`` symbols have, by the pigeonhole principle, a chunk that differs in
-    at most ``chunk_errors``. Each chunk is filed under every way to blank that many symbols, so such signatures are sure
-    to share a key. Most pairs a little farther apart do too: with the defaults, sets of similarity exactly 0.8 share no
-    key about once in 70,000 times, and sets of similarity 0.85 once in 30 million.
+    at most ``chunk_errors``. Each chunk is filed under every way to blank that many symbols, so such signatures are
+    sure to share a key. Most pairs a little farther apart do too: with the defaults, sets of similarity exactly 0.8
+    share no key about once in 70,000 times, and sets of similarity 0.85 once in 30 million.
     """
 
     chunks: int = 16
@@ -72,7 +72,8 @@ class MultiIndex:
 
     def signatures(self, sets: ShingleSets) -> np.ndarray:
         """A row of symbols for each set; zeros for an empty one."""
-        multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=self.chunks * SYMBOLS_PER_CHUNK, dtype=np.uint32)
+        symbols = self.chunks * SYMBOLS_PER_CHUNK
+        multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=symbols, dtype=np.uint32)
         values, sizes = sets.shingles.astype(np.uint32) | 1, np.diff(sets.bounds)
         bounds = boundaries(sizes[sizes > 0])
         minima = np.empty((len(multipliers), len(bounds) - 1), dtype=np.uint32)

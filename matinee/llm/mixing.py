@@ -134,7 +134,7 @@ def _rates(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _ranked(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each ``doc`` with its source's row of ``rates``, its ``chance`` and, unless that is 0 or 1, its Pareto ``rank``."""
+    """Each ``doc`` with its source's ``rates``, its ``chance`` and, unless that is 0 or 1, its Pareto ``rank``."""
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", _stratum().alias("stratum"), _size().alias("size"))
     rows = lookup(rows, rates, "stratum", "left").withColumn("chance", F.col("size") * F.col("chance_per_word"))
     uniform = (F.shiftrightunsigned(F.xxhash64("seed", F.col("doc_id").cast("long")), 12) + 0.5) / float(2**52)

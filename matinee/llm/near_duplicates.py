@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import boundaries
-from matinee.llm.arrays import bundled, equal_runs, portions, ranges, run_sums, unbundled
+from matinee.functions.arrays import boundaries, ranges
+from matinee.llm.arrays import bundled, equal_runs, portions, run_sums, unbundled
 from matinee.llm.buckets import blocked_rows, cross_tiles, memberships
 from matinee.llm.components import connected_components
 from matinee.llm.minhash import MultiIndex, ShingleSets
@@ -40,7 +40,7 @@ class Similarity:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each ``doc_id`` with its ``n_shingles``, the least id it reaches (``component_id``), and whether that is it (``kept``).
+    """Each ``doc_id`` with ``n_shingles``, the least id it reaches (``component_id``) and whether it is ``kept``.
 
     Words are runs of anything but ASCII white space. A text that is null or has no word has an empty set and links with
     nothing. Rows with the same id are one document, whose text is the one with the greatest hash. Rows without an id
@@ -77,7 +77,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in batches:
             for rows, portion in text_portions(batch["text"]):
                 sets = ShingleSets.of(portion, similarity.words_per_shingle)
-                columns = {"id": batch["id"][rows], "version": batch["version"][rows], "n_shingles": np.diff(sets.bounds)}
+                columns = {name: batch[name][rows] for name in ("id", "version")} | {"n_shingles": np.diff(sets.bounds)}
                 for name, matrix in (("digest", sets.digests()), ("signature", similarity.index.signatures(sets))):
                     columns[name] = bundled(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
                 yield pa.record_batch(columns | {"weight": np.diff(portion.bounds) + DOCUMENT_OVERHEAD_BYTES})
@@ -158,7 +158,8 @@ def _connect(sets: ShingleSets, similarity: Similarity) -> np.ndarray:
         mates = np.unique(mates[roots[mates] != roots[pivot]])
         if len(mates):
             marked_by[codes[sets.bounds[pivot] : sets.bounds[pivot + 1]]] = pivot
-            shared = run_sums(marked_by[codes[ranges(sets.bounds[mates], sizes[mates])]] == pivot, boundaries(sizes[mates]))
+            in_pivot = marked_by[codes[ranges(sets.bounds[mates], sizes[mates])]] == pivot
+            shared = run_sums(in_pivot, boundaries(sizes[mates]))
             union = sizes[pivot] + sizes[mates] - shared
             similar = shared * similarity.threshold.denominator >= union * similarity.threshold.numerator
             joined = roots[[pivot, *mates[similar]]]

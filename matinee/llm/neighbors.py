@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by Euclidean distance: inverted lists, each scanned with adaptive dimension sampling.
 
-The lists are laid end to end and cut into tiles of equal size, so short lists share a task and a very long one is split.
-A query travels once to each tile that holds one of the lists it probes.
+The lists are laid end to end and cut into tiles of equal size, so short lists share a task and a very long one is
+split. A query travels once to each tile that holds one of the lists it probes.
 """
 
 from collections.abc import Iterator
@@ -15,8 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import boundaries, to_lists
-from matinee.llm.arrays import equal_runs, grouped, owners, ranges
+from matinee.functions.arrays import boundaries, ranges, to_lists
+from matinee.llm.arrays import equal_runs, grouped, owners
 from matinee.llm.dimension_scan import ColumnBlocks, NearestSoFar
 from matinee.llm.vectors import is_usable, padded_matrix, squared_distances
 from matinee.operators.ranking import top_k_per_group
@@ -69,8 +69,9 @@ def nearest_neighbors(
 ) -> DataFrame:
     """For each query, the ``k`` nearest vectors found among all but the one with its own id.
 
-    Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact
-    distance in double precision; ties go to the smaller id. A query gets fewer rows only if there are fewer vectors.
+    Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
+    exact distance in double precision; ties go to the smaller id. A query gets fewer rows only if there are fewer
+    vectors.
 
     A row takes no part if its id is null, or its vector is null or zero or holds a null or non-finite number. A shorter
     vector counts as continued with zeros. Rows with the same id are one vector, the greatest.
@@ -92,8 +93,10 @@ def nearest_neighbors(
     most_rows = max(1, VALUES_PER_TILE // dimensions)
     tile_rows, query_blocks = min(most_rows, ceil(n_vectors / task_slots(spark))), ceil(n_queries / most_rows)
     slot = F.lit(boundaries(sizes))[F.col("list")] + F.pmod(F.xxhash64("vec_id"), F.lit(sizes)[F.col("list")])
-    tiled = listed.withColumns({"tile": F.floor(slot / tile_rows), "block": F.expr(f"explode(sequence(0L, {query_blocks - 1}))")})
-    routed = _routed(queries, quantizer, sizes, tile_rows, probes, k).withColumn("block", F.pmod(F.xxhash64("vec_id"), query_blocks))
+    every_block = F.expr(f"explode(sequence(0L, {query_blocks - 1}))")
+    tiled = listed.withColumns({"tile": F.floor(slot / tile_rows), "block": every_block})
+    routed = _routed(queries, quantizer, sizes, tile_rows, probes, k)
+    routed = routed.withColumn("block", F.pmod(F.xxhash64("vec_id"), query_blocks))
 
     def search(askers: pa.Table, tile: pa.Table) -> pa.Table:
         return _search_tile(askers, tile, quantizer.value, k, settings.significance)
@@ -148,7 +151,8 @@ def _probes_needed(listed: DataFrame, trial: pa.Table, quantizer: Broadcast, k:
         for rows in _in_steps(batches):
             distances = squared_distances(points, quantizer.value.read(rows)[1])
             distances[ids[:, None] == np.asarray(rows["vec_id"])] = np.inf
-            best, lists = np.hstack([best, distances]), np.hstack([lists, np.broadcast_to(rows["list"], distances.shape)])
+            best = np.hstack([best, distances])
+            lists = np.hstack([lists, np.broadcast_to(rows["list"], distances.shape)])
             nearest = np.argpartition(best, k - 1, axis=1)[:, :k]
             best, lists = np.take_along_axis(best, nearest, axis=1), np.take_along_axis(lists, nearest, axis=1)
         filled = np.isfinite(best)
@@ -161,7 +165,9 @@ def _probes_needed(listed: DataFrame, trial: pa.Table, quantizer: Broadcast, k:
     return 1 + int(np.quantile(needed, recall, method="higher")) if len(needed) else 1
 
 
-def _routed(queries: DataFrame, quantizer: Broadcast, sizes: np.ndarray, tile_rows: int, probes: int, k: int) -> DataFrame:
+def _routed(
+    queries: DataFrame, quantizer: Broadcast, sizes: np.ndarray, tile_rows: int, probes: int, k: int
+) -> DataFrame:
     """Each query once per ``tile`` that it visits, with the ``lists`` that it probes there, nearest first."""
     bounds = boundaries(sizes)
     first_tile = bounds[:-1] // tile_rows
@@ -175,7 +181,8 @@ def _routed(queries: DataFrame, quantizer: Broadcast, sizes: np.ndarray, tile_ro
                 order = np.argsort(tiles, kind="stable")
                 firsts, lengths = equal_runs(tiles[order])
                 visits = rows.take(np.full(len(firsts), row)).append_column("tile", pa.array(tiles[order[firsts]]))
-                yield visits.append_column("lists", to_lists(pa.array(np.repeat(lists, tiles_spanned[lists])[order]), lengths))
+                by_tile = np.repeat(lists, tiles_spanned[lists])[order]
+                yield visits.append_column("lists", to_lists(pa.array(by_tile), lengths))
 
     return queries.mapInArrow(route, f"{queries.schema.toDDL()}, tile long, lists array<long>")
 
@@ -192,6 +199,5 @@ def _search_tile(askers: pa.Table, tile: pa.Table, quantizer: _Quantizer, k: int
         list_no = turn % n_lists
         nearest.scan(asker[visits], vectors, np.arange(bounds[list_no], bounds[list_no + 1]))
     filled = np.isfinite(nearest.distances)
-    return pa.table(
-        {"query_id": queries.ids[np.nonzero(filled)[0]], "vec_id": nearest.ids[filled], "score": nearest.distances[filled]}
-    )
+    query_ids = queries.ids[np.nonzero(filled)[0]]
+    return pa.table({"query_id": query_ids, "vec_id": nearest.ids[filled], "score": nearest.distances[filled]})

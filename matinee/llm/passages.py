@@ -4,7 +4,8 @@ A window is a string of ``min_bytes`` bytes. Sorting all windows of a corpus wou
 each window is first put in the bucket of one of its own q-grams, its anchor: the one that starts with the smallest
 hash. Equal windows choose equal anchors, and neighbouring windows mostly choose the same one and travel together, as
 one fragment of text. Buckets with a single member are settled by counting alone. The fragments of the others are
-suffix-sorted by bucket-pointer refinement, which compares real bytes, so no hash ever decides that two windows are equal.
+suffix-sorted by bucket-pointer refinement, which compares real bytes, so no hash ever decides that two windows are
+equal.
 """
 
 from functools import partial
@@ -18,16 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from matinee.functions.arrays import boundaries, to_lists
+from matinee.functions.arrays import boundaries, ranges, to_lists
 from matinee.llm.arrays import (
     bundled,
     cut_bytes,
     equal_runs,
     grouped,
     joined_bytes,
-    owners,
+    marked_runs,
     portions,
-    ranges,
     scramble,
     unbundled,
 )
@@ -80,8 +80,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     if not 16 <= min_bytes <= 4096:
         raise ValueError("min_bytes must be between 16 and 4096.")
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    texts = texts.dropna()
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text")).dropna()
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     total_anchors = 2 * total_bytes // (_anchor_choices(min_bytes) + 1)
     shards = max(task_slots(docs.sparkSession), ceil(total_bytes / CORPUS_BYTES_PER_SHARD))
@@ -90,7 +90,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     parcels = packs.with_key_counts(
         lambda rows: _fragments(_Pack(rows), min_bytes).buckets,
         partial(_parcels, min_bytes=min_bytes, shards=shards),
-        ", ".join(["shard int, pack int, texts binary", *(f"{name} binary" for name in _PARCEL_COLUMNS)]),
+        ", ".join(["shard int", *(f"{name} binary" for name in _PARCEL_COLUMNS), "texts binary", "pack int"]),
     )
     repeats = parcels.repartitionById(shards, "shard").groupBy("shard")
     repeats = repeats.applyInArrow(lambda rows: _repeats(rows, min_bytes), "pack int, starts binary, windows binary")
@@ -154,19 +154,13 @@ def _parcels(rows: pa.Table, count: KeyCounter, min_bytes: int, shards: int) ->
         texts.append(data[np.repeat(~settled[part], lengths[part])])
 
     shard = np.where(settled, pack.number % shards, shard_of(fragments.buckets, shards).astype(np.int32))
-    order = np.argsort(shard, kind="stable")
-    bounds = np.append(equal_runs(shard[order])[0], len(order))
-    text_parts = cut_bytes(np.concatenate(texts), boundaries((lengths * ~settled)[order])[bounds])
-    columns = zip(_PARCEL_COLUMNS.items(), (doc_ids, *fragments, settled))
+    parcels = _bundled_by("shard", shard, doc_ids=doc_ids, **fragments._asdict(), settled=settled)
+    # The fragments come by bucket, so the texts are already in the order of their shards.
+    sent_bytes = np.bincount(np.searchsorted(parcels["shard"], shard), lengths * ~settled).astype(np.int64)
     compress = ZstdCompressor().compress
-    return pa.table(
-        {
-            "shard": shard[order[bounds[:-1]]],
-            "pack": np.full(len(text_parts), pack.number, dtype=np.int32),
-            "texts": pa.array([compress(part.as_buffer()) for part in text_parts], pa.binary()),
-        }
-        | {name: bundled(values[order].astype(dtype), bounds) for (name, dtype), values in columns}
-    )
+    compressed = [compress(part.as_buffer()) for part in cut_bytes(np.concatenate(texts), boundaries(sent_bytes))]
+    parcels = parcels.append_column("texts", pa.array(compressed, pa.binary()))
+    return parcels.append_column("pack", pa.array(np.full(len(parcels), pack.number, dtype=np.int32)))
 
 
 def _shared_fragments(pack: _Pack, count: KeyCounter, min_bytes: int) -> _Fragments:
@@ -190,37 +184,48 @@ def _distinct(texts: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarra
 
 
 def _repeats(parcels: pa.Table, min_bytes: int) -> pa.Table:
-    """For each pack, the runs of windows in a shard's buckets that also start in an earlier document."""
-    doc_ids, starts, windows, buckets, settled = (unbundled(parcels[name], kind) for name, kind in _PARCEL_COLUMNS.items())
-    packs = np.repeat(np.asarray(parcels["pack"]), pc.binary_length(parcels["settled"]))
-    decompress, sent = ZstdDecompressor().decompress, np.flatnonzero(~settled)
+    """For each pack, the runs of windows in a shard's buckets that also start in an earlier document.
+
+    A fragment that an earlier document has too is one such run. Only the first copy of each is judged by its windows.
+    """
+    doc_ids, starts, windows, buckets, settled = _numbers(parcels, *_PARCEL_COLUMNS)
+    decompress, sent = ZstdDecompressor().decompress, np.flatnonzero(settled == 0)
     data = np.frombuffer(b"".join(decompress(part.as_buffer()) for part in parcels["texts"]), dtype=np.uint8)
-    lengths = windows[sent].astype(np.int64) + min_bytes - 1
-    texts, copy_of, first_doc = _distinct(cut_bytes(data, boundaries(lengths)), doc_ids[sent])
+    texts, copy_of, first_doc = _distinct(cut_bytes(data, boundaries(windows[sent] + min_bytes - 1)), doc_ids[sent])
+    is_first = doc_ids[sent] == first_doc[copy_of]
+    firsts, copies = sent[is_first], np.delete(np.arange(len(doc_ids)), sent[is_first])
 
     bucket_of_text = np.empty(len(texts), dtype=buckets.dtype)
     bucket_of_text[copy_of] = buckets[sent]
-    seen_before, window_bounds = _seen_before(texts, first_doc, bucket_of_text, min_bytes)
-
-    leading = doc_ids[sent] == first_doc[copy_of]
-    counts, first_window = windows[sent[leading]].astype(np.int64), window_bounds[copy_of[leading]]
-    hits = np.flatnonzero(seen_before[ranges(first_window, counts)])
-    holder = owners(counts)[hits]
-    firsts, run_lengths = equal_runs(hits - np.arange(len(hits)) + holder)
-    partly, skipped = sent[leading][holder[firsts]], (hits - boundaries(counts)[holder])[firsts]
-    wholly = np.delete(np.arange(len(packs)), sent[leading])
-
-    pack = np.concatenate([packs[wholly], packs[partly]])
-    order = np.argsort(pack, kind="stable")
-    bounds = np.append(equal_runs(pack[order])[0], len(order))
-    run_starts = np.concatenate([starts[wholly], starts[partly] + skipped]).astype(starts.dtype)[order]
-    run_windows = np.concatenate([windows[wholly], run_lengths]).astype(windows.dtype)[order]
-    return pa.table(
-        {"pack": pack[order[bounds[:-1]]], "starts": bundled(run_starts, bounds), "windows": bundled(run_windows, bounds)}
+    seen_before, bounds = _seen_before(texts, first_doc, bucket_of_text, min_bytes)
+    seen_in_firsts = seen_before[ranges(bounds[copy_of[is_first]], windows[firsts])]
+    holder, skipped, lengths = marked_runs(seen_in_firsts, boundaries(windows[firsts]))
+
+    packs = np.repeat(np.asarray(parcels["pack"]), pc.binary_length(parcels["settled"]))
+    return _bundled_by(
+        "pack",
+        np.concatenate([packs[copies], packs[firsts[holder]]]),
+        starts=np.concatenate([starts[copies], starts[firsts[holder]] + skipped]),
+        windows=np.concatenate([windows[copies], lengths]),
     )
 
 
-def _seen_before(texts: pa.Array, doc_ids: np.ndarray, buckets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _bundled_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """A row for each distinct key, in ascending order, with its values of some parcel columns in their given order."""
+    order = np.argsort(keys, kind="stable")
+    bounds = np.append(equal_runs(keys[order])[0], len(order))
+    typed = {column: values[order].astype(_PARCEL_COLUMNS[column]) for column, values in columns.items()}
+    bundles = {column: bundled(values, bounds) for column, values in typed.items()}
+    return pa.table({name: keys[order[bounds[:-1]]], **bundles})
+
+
+def _numbers(rows: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [unbundled(rows[column], _PARCEL_COLUMNS[column]).astype(np.int64) for column in columns]
+
+
+def _seen_before(
+    texts: pa.Array, doc_ids: np.ndarray, buckets: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For every window of some distinct fragments, whether one of an earlier document equals it; and their bounds."""
     windows = np.asarray(pc.binary_length(texts)) - min_bytes + 1
     bounds = boundaries(windows)
@@ -238,7 +243,7 @@ def _seen_before(texts: pa.Array, doc_ids: np.ndarray, buckets: np.ndarray, min_
 
 
 def _remove(pack: _Pack, repeats: pa.Table, min_bytes: int) -> pa.Table:
-    starts, windows = (unbundled(repeats[name], _PARCEL_COLUMNS[name]).astype(np.int64) for name in ("starts", "windows"))
+    starts, windows = _numbers(repeats, "starts", "windows")
     rows = pack.rows_at(starts)
     # Shifting each document by its row keeps a run that ends one document apart from a run that begins the next.
     starts, ends, rows = np.sort(starts + rows), np.sort(starts + rows + windows + min_bytes - 1), np.sort(rows)

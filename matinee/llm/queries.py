@@ -23,7 +23,12 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
 # Host, path and verdict.
-URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +67,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
-
     return sanitize(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(of_kinds(*KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
     )
 
 
@@ -82,8 +84,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and offending spans. A third of the labels is held out of the fit, and marked."""
     scored = score_toxicity(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    spans = F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"])), ",")
-    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", predicted.alias("predicted"), spans.alias("spans"))
+    held_out, spans = _fold(3) == 1, _listed(F.col("spans"), "start", "end")
+    return scored.withColumns({"held_out": held_out, "predicted": predicted, "spans": spans}).select(
+        "doc_id", "held_out", "score", "predicted", "spans"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +134,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet")
 
 
+def _listed(spans: Column, *fields: str) -> Column:
+    """An array of structs as text: the fields joined by colons, and the structs by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ",")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -34,7 +34,8 @@ def sanitize(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2)
     ``min_support`` different texts, and more often than chance explains; copies of one text are one sighting.
 
     Spans count code points of the original text, the end exclusive, and come by start and then kind. A text without an
-    entity, null or empty ones included, comes back unchanged with no spans. Ids play no part, so every row gets a result.
+    entity, null or empty ones included, comes back unchanged with no spans. Ids play no part, so every row gets a
+    result.
     """
     rows = docs.drop("spans").select(F.struct("*").alias("doc"), text_column().alias("text"))
     suspect = may_hold_identifiers(F.col("text"))

@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from matinee.llm.arrays import equal_runs, portions, ranges
+from matinee.functions.arrays import ranges
+from matinee.llm.arrays import equal_runs, portions
 
 GRAM_BYTES = 8
 SUFFIXES_PER_STEP = 1 << 15

@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import cut_bytes, joined_bytes, owners, portions, ranges
+from matinee.functions.arrays import ranges
+from matinee.llm.arrays import cut_bytes, joined_bytes, owners, portions
 
 PORTION_BYTES = 3 << 20
-MEMO_WORDS = 400_000
+MEMO_BYTES = 64 << 20
+MEMO_BYTES_PER_ENTRY = 120
 
 
 def text_column() -> Column:
@@ -78,25 +80,28 @@ class Texts:
         return cut_bytes(self.data, cuts).take(np.arange(1, len(cuts) - 1, 2)).view(pa.large_string())
 
 
-def text_portions(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Texts]]:
-    """A column's whole texts, a few megabytes at a time, each portion with the rows that it holds."""
+def text_portions(texts: pa.Array | pa.ChunkedArray, limit: int = PORTION_BYTES) -> Iterator[tuple[slice, Texts]]:
+    """A column's whole texts, about ``limit`` bytes at a time, each portion with the rows that it holds."""
     sizes = np.asarray(pc.binary_length(texts), dtype=np.int64) + 1
-    return ((rows, Texts(texts[rows])) for rows in portions(sizes, PORTION_BYTES))
+    return ((rows, Texts(texts[rows])) for rows in portions(sizes, limit))
 
 
 class WordMemo:
-    """Applies a costly function of words to each distinct word once. It forgets all words when it holds too many."""
+    """Applies a costly function of words to each distinct word once. It forgets all words when it is too large."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
         self._places: dict[bytes, int] = {}
         self._values = compute(pa.array([], pa.large_string()))
+        self._word_bytes = 0
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if len(self._places) > MEMO_WORDS:
-            self._places.clear()
+        if self._word_bytes + self._values.nbytes > MEMO_BYTES:
+            self._places, self._word_bytes = {}, 0
         coded, places, known = words.dictionary_encode(), self._places, len(self._places)
         distinct = np.asarray(coded.dictionary.view(pa.large_binary()))
         at = np.array([places.setdefault(word, len(places)) for word in distinct], dtype=np.int64)
-        self._values = pa.concat_arrays([self._values[:known], self._compute(coded.dictionary.filter(at >= known))])
+        new = coded.dictionary.filter(at >= known)
+        self._values = pa.concat_arrays([self._values[:known], self._compute(new)])
+        self._word_bytes += new.nbytes + MEMO_BYTES_PER_ENTRY * len(new)
         return self._values.take(at).take(coded.indices)

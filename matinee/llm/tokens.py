@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from matinee.functions.arrays import boundaries
-from matinee.llm.arrays import bundled, cut_bytes, owners, ranges
+from matinee.functions.arrays import boundaries, ranges
+from matinee.llm.arrays import bundled, cut_bytes, owners
 from matinee.llm.texts import Texts, WordMemo, text_column, text_portions
 from matinee.operators.joins import spread
 

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import boundaries, places_in, to_lists
-from matinee.llm.arrays import equal_runs, owners, ranges, run_sums
+from matinee.functions.arrays import boundaries, places_in, ranges, to_lists
+from matinee.llm.arrays import equal_runs, marked_runs, owners, run_sums
 from matinee.llm.crf import Chain, Weights, fit_weights
 from matinee.llm.texts import Texts, WordMemo, Words, text_column, text_portions
 from matinee.operators.joins import spread
@@ -198,9 +198,8 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def _spans(texts: Texts, words: Words, flagged: np.ndarray) -> pa.Array:
     """For each text, the list of its runs of flagged words."""
-    tokens = np.flatnonzero(flagged)
-    text = np.searchsorted(words.bounds, tokens, side="right") - 1
-    firsts, lengths = equal_runs(tokens - np.arange(len(tokens)) + text)
-    offsets = np.stack([words.starts[tokens[firsts]], words.ends[tokens[firsts] + lengths - 1]])
-    spans = pa.StructArray.from_arrays(list(texts.code_points_before(offsets, text[firsts])), ["start", "end"])
-    return to_lists(spans, np.bincount(text[firsts], minlength=len(words.bounds) - 1))
+    text, skipped, lengths = marked_runs(flagged, words.bounds)
+    firsts = words.bounds[text] + skipped
+    offsets = texts.code_points_before(np.stack([words.starts[firsts], words.ends[firsts + lengths - 1]]), text)
+    spans = pa.StructArray.from_arrays(list(offsets), ["start", "end"])
+    return to_lists(spans, np.bincount(text, minlength=len(words.bounds) - 1))

@@ -18,14 +18,14 @@ _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, min_distrust: float = 0.05, damping: float = 0.85) -> DataFrame:
-    """Every page's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, and its host's ``trust`` and ``distrust``.
+    """Each ``page_id`` with its ``host``, ``path``, ``rule`` and ``verdict``, and the host's two scores.
 
-    ``rules`` has a ``host``, a ``path`` and a ``verdict``, which is ``allow`` or ``block``. A rule fits its host and all
-    subdomains if the URL's path starts with its own. The longest wins; among equally long ones, blocking does.
+    ``rules`` has a ``host``, a ``path`` and a ``verdict``, which is ``allow`` or ``block``. A rule fits its host and
+    all subdomains if the URL's path starts with its own. The longest wins; among equally long ones, blocking does.
 
     The rules also choose the seeds: the hosts most of whose pages they allow, or block. A host that is only linked to
     is judged by its front page. A page without a rule is blocked if its host's distrust reaches ``min_distrust`` and
-    exceeds its trust. Both are in units of what one seed starts with.
+    exceeds its trust. Both ``trust`` and ``distrust`` are in units of what one seed starts with.
 
     A URL that is null or lacks ``://`` has an empty host and path, takes no part in the graph and is allowed. Null
     HTML has no links. Every row gets a result, whether or not its id is null or repeated.

@@ -12,12 +12,15 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
 # Names that the operators use for their own working and result columns.
-CLASHING_NAMES = """band block bucket buckets chance component component_id content copies count digest doc draw held_out
+CLASHING_NAMES = """band block bucket buckets chance component component_id content copies count digest doc draw envoy
     hidden host id ids kept lang_pred leader length list n_bytes number offset pack path piece place rank row rule rules
-    scope score seed sequence_id signature spans start stratum target term terms tile toxic toxicity turn verdict version
-    weight""".split()
+    scope score seed sequence_id signature spans start stratum target term terms tile toxic toxicity turn verdict
+    version weight""".split()
 
-ODD_TEXTS = [None, "", " \t\r\n ", "x", "1234 !!", "naïve café 東京 🙂\u00a0e\u0301", "a\x00b", "word " * 20_000, "z" * 30_000]
+ODD_TEXTS = [
+    *(None, "", " \t\r\n ", "x", "1234 !!", "naïve café 東京 🙂 é", "a\x00b"),
+    *("word " * 20_000, "z" * 30_000),
+]
 UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
 
 

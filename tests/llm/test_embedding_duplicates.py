@@ -13,7 +13,8 @@ def test_decoding_gives_a_lattice_point_with_no_nearer_neighbour():
     assert len(np.unique(NEIGHBOUR_STEPS, axis=0)) == 240 and (np.square(NEIGHBOUR_STEPS).sum(axis=1) == 8).all()
     assert (doubled.sum(axis=1) % 4 == 0).all() and (doubled % 2 == doubled[:, :1] % 2).all()
     offsets = 2 * points - doubled
-    assert (np.linalg.norm(offsets[:, None] - NEIGHBOUR_STEPS, axis=2).min(axis=1) >= np.linalg.norm(offsets, axis=1)).all()
+    to_neighbours = np.linalg.norm(offsets[:, None] - NEIGHBOUR_STEPS, axis=2)
+    assert (to_neighbours.min(axis=1) >= np.linalg.norm(offsets, axis=1)).all()
 
 
 def test_pairs_at_the_threshold_share_a_cell_and_unrelated_ones_do_not():
@@ -40,15 +41,15 @@ def test_equals_brute_force_with_a_crowd_split_over_blocks(spark, monkeypatch):
 
     vectors = embeddings(spark, list(zip(ids, points.tolist(), labels.tolist())))
     found = embedding_duplicate_groups(vectors, within="label").collect()
-    assert sorted(found) == sorted((no, links, least[no], no == least[no]) for no, links in zip(ids, linked.sum(axis=1)))
+    assert sorted(found) == sorted((no, row.sum(), least[no], no == least[no]) for no, row in zip(ids, linked))
 
 
 def test_odd_rows(spark):
     alone = [(no, vector, 1) for no, vector in enumerate(UNUSABLE_VECTORS * 2, 10)]
     alone += [(30, [3.0, 4.0], None), (31, [3.0, 4.0], None), (32, [3.0, 4.0], 2), (33, [-3.0, -4.0], 1)]
-    alike = [(1, [3.0, 4.0], 1), (1, [3.0, 4.0], 1), (2, [3e37, 4e37, 0.0], 1), (3, [3e-30, 4e-30], 1), (None, [3.0, 4.0], 1)]
+    alike = [(1, [3.0, 4.0], 1)] * 2 + [(2, [3e37, 4e37, 0.0], 1), (3, [3e-30, 4e-30], 1), (None, [3.0, 4.0], 1)]
     found = embedding_duplicate_groups(embeddings(spark, alone + alike), within="label").collect()
-    assert sorted(found) == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *((no, 0, no, True) for no, *_ in alone)]
+    assert sorted(found) == [(no, 2, 1, no == 1) for no in (1, 2, 3)] + [(no, 0, no, True) for no, *_ in alone]
 
 
 def test_no_vectors(spark):

@@ -16,7 +16,8 @@ def expected_targets(sizes: dict) -> dict:
     full = set()
     while True:
         left = 1.5 * sum(sizes.values()) - sum(2 * sizes[name] for name in full)
-        shares = {name: left * weights[name] / sum(map(weights.get, sizes.keys() - full)) for name in sizes.keys() - full}
+        open_weight = sum(map(weights.get, sizes.keys() - full))
+        shares = {name: left * weights[name] / open_weight for name in sizes.keys() - full}
         if not (above := {name for name, share in shares.items() if share > 2 * sizes[name]}):
             return shares | {name: 2 * sizes[name] for name in full}
         full |= above
@@ -28,7 +29,8 @@ def check_mix(found: list) -> None:
         sizes[row.source] += row.size
         taken[row.source] += row.size * row.copies
     targets = expected_targets(sizes)
-    assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in found)
+    assert all(row.source_size == sizes[row.source] for row in found)
+    assert all(row.target == pytest.approx(targets[row.source]) for row in found)
     assert all(row.copies in (0, 1, 2) for row in found)
     for source, target in targets.items():
         assert abs(taken[source] - target) <= 1 + max(row.size for row in found if row.source == source) / 2
@@ -57,9 +59,10 @@ def test_targets_are_met_with_a_hot_source_and_odd_rows(spark, monkeypatch):
 
 
 def test_samples_have_a_fixed_size_and_chances_that_follow_the_sizes(spark):
-    # Beyond one whole copy, each source needs 1,300 words: the longest is certain, and the others' chance is size / 100.
+    # Beyond a whole copy each source needs 1,300 words: the longest is certain, and the others' chance is size / 100.
     sizes = [10, 20, 30, 40] * 10 + [1_000]
-    docs = table(spark, [(100 * source + no, str(source), size) for source in range(200) for no, size in enumerate(sizes)], SIZES)
+    rows = [(100 * source + no, str(source), size) for source in range(200) for no, size in enumerate(sizes)]
+    docs = table(spark, rows, SIZES)
     targets = table(spark, [(str(source), 2_000, 3_300.0) for source in range(200)], TARGETS)
     found = mixing.with_copies(docs, mixing.plan_mix(docs, targets, fixed="documents")).collect()
     assert set(Counter(row.source for row in found if row.copies == 2).values()) == {11}

@@ -14,7 +14,10 @@ from tests.llm.support import ODD_TEXTS, documents, least_linked, made_up_words,
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     words = {no: (text or "").encode().lower().split() for no, text in rows if no is not None}
-    sets = {no: {b" ".join(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for no, own in words.items()}
+    sets = {
+        no: {b" ".join(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
+        for no, own in words.items()
+    }
 
     def similar(left: set, right: set) -> bool:
         comparable = left and 5 * min(len(left), len(right)) >= 4 * max(len(left), len(right))
@@ -24,7 +27,7 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     return sorted((no, len(own), least[no], least[no] == no) for no, own in sets.items())
 
 
-@pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(chunks=4, chunk_errors=2), MultiIndex(chunks=5, chunk_errors=0)])
+@pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(4, chunk_errors=2), MultiIndex(5, chunk_errors=0)])
 def test_signatures_within_the_radius_share_a_key(index):
     rng = np.random.default_rng(0)
     signatures = rng.integers(255, size=(300, index.chunks, 8), dtype=np.uint8)
@@ -57,7 +60,8 @@ def test_equals_brute_force_with_a_crowd_split_over_blocks(spark, monkeypatch, w
     for _ in range(40):
         chain.append(edited(chain[-1], 4))
     pairs = [made_up_words(rng, 50 * width) for _ in range(40)]
-    variants = [edited(crowd, rng.randint(1, 7)) for _ in range(120)] + chain + pairs + [edited(own, 6) for own in pairs]
+    variants = [edited(crowd, rng.randint(1, 7)) for _ in range(120)] + chain
+    variants += pairs + [edited(own, 6) for own in pairs]
     texts = [" ".join(words) for words in variants] + [" \n".join(pairs[0]).upper()] * 30 + ODD_TEXTS * 2 + ["É", "é"]
     rows = list(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts))
     rows += [rows[0], (None, texts[0])]
@@ -74,7 +78,7 @@ def test_the_blocks_of_a_large_group_are_not_compared_with_one_another(spark, mo
 
 
 def test_exactly_four_fifths_links_and_one_row_of_each_group_stays(spark):
-    rows = [(2, "a b c d e f"), (1, "a b c d e"), (1, "a b c d e"), (3, "p q r s t"), (4, "p q r s"), (5, None), (6, None)]
+    rows = [(2, "a b c d e f"), *[(1, "a b c d e")] * 2, (3, "p q r s t"), (4, "p q r s"), (5, None), (6, None)]
     kept = drop_near_duplicates(documents(spark, rows), Similarity(2)).select("doc_id", "text", "version").collect()
     assert sorted(kept) == [(no, text, "extra") for no, text in rows[2:]]
 
@@ -86,7 +90,8 @@ def test_no_documents(spark):
 def test_components_across_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
     path = random.Random(7).sample(range(1_000), 50)
-    links = [*zip(path, path[1:]), *((5_000, leaf) for leaf in range(2_000, 2_060)), (7_000, 7_001), (7_001, 7_000), (8, 8)]
+    star = [(5_000, leaf) for leaf in range(2_000, 2_060)]
+    links = [*zip(path, path[1:]), *star, (7_000, 7_001), (7_001, 7_000), (8, 8)]
     least = least_linked([node for link in links for node in link], links)
     found = components.connected_components(table(spark, links, "id long, other long")).collect()
     assert sorted(found) == sorted((node, root) for node, root in least.items() if node != root)

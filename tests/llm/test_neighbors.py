@@ -42,7 +42,7 @@ def test_recall_with_split_lists_query_blocks_and_a_crowd_of_copies(spark, monke
 
 
 def test_odd_rows_and_ties(spark):
-    rows = [(0, [1.0, 1.0]), (5, [1.0, 2.0]), (5, [1.0, 2.0]), (4, [2.0, 1.0]), (3, [1.0]), (2, [4.0, 5.0]), (None, [1.0, 1.0])]
+    rows = [(0, [1.0, 1.0]), *[(5, [1.0, 2.0])] * 2, (4, [2.0, 1.0]), (3, [1.0]), (2, [4.0, 5.0]), (None, [1.0, 1.0])]
     vectors = embeddings(spark, rows + list(enumerate(UNUSABLE_VECTORS, 10)))
     found = nearest_neighbors(vectors, vectors.where("vec_id = 0 OR vec_id >= 10")).collect()
     assert sorted(found) == [(0, 1, 3, 1.0), (0, 2, 4, 1.0), (0, 3, 5, 1.0), (0, 4, 2, 5.0)]

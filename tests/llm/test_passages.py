@@ -40,7 +40,7 @@ def patchwork(seed: int) -> list[tuple]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"ab", b"\x00", b"\xff", b"a" * 9, b"ab" * 13]), max_size=60), st.integers(8, 70))
+@given(st.lists(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"a" * 9, b"ab" * 13]), max_size=60), st.integers(8, 70))
 def test_suffixes_are_sorted_to_the_depth(parts, depth):
     data = b"".join(parts)
     with pytest.MonkeyPatch.context() as patch:

@@ -19,7 +19,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark, sample_export):
         23: prose + " more",
         24: "write to nobody@example.org today",
     }
-    rows = [(no, text, None, [None, "a"][no % 2], None) for no, text in [*enumerate(ODD_TEXTS), *planted.items(), (21, prose)]]
+    texts = [*enumerate(ODD_TEXTS), *planted.items(), (21, prose)]
+    rows = [(no, text, None, [None, "a"][no % 2], None) for no, text in texts]
     docs, after = table(spark, [*rows, (None, "no id")], DOCUMENTS), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == corpus_pipeline.DOCUMENT_COLUMNS
@@ -29,7 +30,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark, sample_export):
 
     assert ids["toxicity"] == Counter([*range(len(ODD_TEXTS)), 21, 21, 22, 23, 24, None])
     assert ids["near_duplicates"] == ids["personal_data"] == Counter([*range(len(ODD_TEXTS)), 21, 24])
-    assert set(after["personal_data"]) - set(after["near_duplicates"]) == {(24, "write to <EMAIL> today", None, None, 22)}
+    rewritten = set(after["personal_data"]) - set(after["near_duplicates"])
+    assert rewritten == {(24, "write to <EMAIL> today", None, None, 22)}
     assert set(after["mixing"]) <= set(after["personal_data"]) and max(ids["mixing"].values()) == 2
     assert Counter(row.doc_id for row in after["packing"] if row.piece == 0) == ids["mixing"]
     checked_sequences(after["packing"], 2048)

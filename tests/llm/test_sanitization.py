@@ -35,7 +35,8 @@ PLAIN_RULES = {
 
 def plain_spans(text: str) -> list[tuple]:
     found = [(kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in found if PLAIN_RULES[kind][1](match[0])), key=lambda s: s[1])
+    passing = [(kind, *match.span()) for kind, match in found if PLAIN_RULES[kind][1](match[0])]
+    return sorted(passing, key=lambda span: span[1])
 
 
 def test_identifiers_equal_the_plain_patterns(spark):

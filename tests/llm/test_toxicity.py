@@ -46,12 +46,15 @@ def test_spans_scores_and_odd_rows(spark):
         tokens = made_up_words(rng, words) + rng.choices(INSULTS, k=insults)
         return " ".join(rng.sample(tokens, len(tokens)))
 
-    training = [(no, prose(rng.randint(10, 300), 3 * (no % 5 == 0))) for no in range(200)] + list(enumerate(ODD_TEXTS, 300))
-    labels = [(no, int(no % 5 == 0 and no < 300)) for no, _ in training] + [(0, 1), (0, 0), (1, None), (None, 1), (999, 1)]
+    training = [(no, prose(rng.randint(10, 300), 3 * (no % 5 == 0))) for no in range(200)]
+    training += enumerate(ODD_TEXTS, 300)
+    labels = [(no, int(no % 5 == 0 and no < 300)) for no, _ in training]
+    labels += [(0, 1), (0, 0), (1, None), (None, 1), (999, 1)]
     model = fit_toxicity(documents(spark, training + training[:3]), table(spark, labels, LABELS))
 
     rude = "é東 bado GROBNIK, snäfflewit lume ki quexhead"
-    rows = [*enumerate(ODD_TEXTS), (20, rude), (20, rude), (None, prose(20_000, 0) + " " + prose(10, 6)), (22, prose(20_000, 0))]
+    rude_at_the_end = prose(20_000, 0) + " " + prose(10, 6)
+    rows = [*enumerate(ODD_TEXTS), (20, rude), (20, rude), (None, rude_at_the_end), (22, prose(20_000, 0))]
     found = score_toxicity(documents(spark, rows), model).collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     assert {row.doc_id for row in found if row.score >= 0.7} == {row.doc_id for row in found if row.spans} == {20, None}
@@ -72,5 +75,6 @@ def test_held_out_accuracy(spark, data_root):
     truth = dict(spark.read.parquet(f"{corpus}/labels.parquet").select("doc_id", "toxic").collect())
     found = queries.toxicity_scores(spark, corpus).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
-    predicted, toxic = np.array([(row.predicted, truth[row.doc_id]) for row in found if row.held_out and row.doc_id in truth]).T
+    held_out = [row for row in found if row.held_out and row.doc_id in truth]
+    predicted, toxic = np.array([(row.predicted, truth[row.doc_id]) for row in held_out]).T
     assert predicted[toxic == 1].mean() >= 0.9 and predicted[toxic == 0].mean() <= 0.01

@@ -52,7 +52,8 @@ def test_links_decide_where_no_rule_does(spark):
     }
     found = judged(spark, [(no, *page) for no, page in enumerate(pages.items())])
     assert len(found) == len(pages)
-    assert {row.host for row in found if row.verdict == "block"} == {"spam.net", "farm.example", "feeder.example", "tout.example"}
+    blocked = {row.host for row in found if row.verdict == "block"}
+    assert blocked == {"spam.net", "farm.example", "feeder.example", "tout.example"}
 
 
 def test_scores_solve_the_pagerank_equations(spark):
