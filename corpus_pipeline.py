@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 through every stage and gives no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from matinee.llm import mixing, queries
 from matinee.llm.near_duplicates import drop_near_duplicates
 from matinee.llm.sanitization import sanitize
 from matinee.llm.toxicity import toxicity
-from matinee.sources.tables import read_table, stored
+from matinee.session import session_builder
+from matinee.sources.tables import read_table, stored, write_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -38,7 +41,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row as often as the mix takes it: never, once or twice. A null text has no words; null is a source."""
+    """Return each row as often as the mix takes it, up to twice. A null text has no words, and null is a source."""
     plan = queries.mix_plan(queries.document_sizes(docs))
     sized = docs.select(*DOCUMENT_COLUMNS, mixing.word_count().alias("size"))
     return mixing.repeat_copies(mixing.with_copies(sized, plan)).select(DOCUMENT_COLUMNS)
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus folder into a manifest of packed training sequences.")
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--out-dir", required=True)
+    options = parser.parse_args()
+    write_table(run(session_builder("corpus pipeline").getOrCreate(), options.data_dir), options.out_dir)
