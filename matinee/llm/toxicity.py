@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from matinee.functions.arrays import boundaries, places_in, ranges, to_lists
 from matinee.llm.arrays import equal_runs, marked_runs, owners, run_sums
 from matinee.llm.crf import Chain, Weights, fit_weights
+from matinee.llm.sampling import draw_per_label
 from matinee.llm.texts import Texts, WordMemo, Words, text_column, text_portions
 from matinee.operators.joins import spread
-from matinee.operators.ranking import top_k_per_group
 
 STEM_LENGTHS = (4, 5, 6, 7)
 # The least share of a cue's uses that lie in toxic documents, and how many cues are expected to pass by chance.
@@ -111,7 +111,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _sample(docs: DataFrame, labels: DataFrame, docs_per_label: int, bytes_per_label: int) -> pa.Table:
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = top_k_per_group(known, ["toxic"], [F.xxhash64("doc_id")], docs_per_label)
+    drawn = draw_per_label(known, "toxic", docs_per_label)
     texts = docs.select("doc_id", text_column().alias("text")).join(F.broadcast(drawn), "doc_id")
     size, so_far = F.octet_length("text"), Window.partitionBy("toxic").orderBy("rank")
     texts = texts.groupBy("toxic", "rank").agg(F.max(F.when(size <= bytes_per_label, F.col("text"))).alias("text"))
