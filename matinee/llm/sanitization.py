@@ -57,7 +57,7 @@ def document_frequencies(texts: DataFrame) -> DataFrame:
                 terms, _, term = _distinct_terms(portion)
                 yield pa.record_batch({"term": terms, "rows": np.bincount(term, minlength=len(terms))})
 
-    partial_counts = spread(texts, "text").mapInArrow(count, "term string, rows long")
+    partial_counts = spread(texts).mapInArrow(count, "term string, rows long")
     return partial_counts.groupBy("term").agg(F.sum("rows").alias("with_term"))
 
 
