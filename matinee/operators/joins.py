@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -42,11 +42,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(slots, *keys) if _size_in_bytes(rows) < slots * SMALL_SCAN_BYTES_PER_TASK else rows
 
 
+def by_tile(rows: DataFrame, tiles: int) -> GroupedData:
+    """Group rows by their ``tile``, numbered from 0, each tile in its own task."""
+    # New column identities keep two groupings apart when both come from one table.
+    return rows.toDF(*rows.columns).repartitionById(tiles, "tile").groupBy("tile")
+
+
 def cogroup_tiles(left: DataFrame, right: DataFrame, tiles: int) -> PandasCogroupedOps:
-    """Bring together the rows of two tables with the same ``tile``, numbered from 0, each tile in its own task."""
-    # New column identities keep the sides apart when both come from one table.
-    sides = [side.toDF(*side.columns).repartitionById(tiles, "tile").groupBy("tile") for side in (left, right)]
-    return sides[0].cogroup(sides[1])
+    """Bring together the rows of two tables with the same ``tile``."""
+    return by_tile(left, tiles).cogroup(by_tile(right, tiles))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

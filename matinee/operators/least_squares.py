@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import to_lists
-from matinee.operators.joins import cogroup_tiles, lookup
+from matinee.operators.joins import by_tile, cogroup_tiles, lookup
 from matinee.session import task_slots
 from matinee.sources.tables import stored
 
-RATINGS_PER_SHARE = 50_000
 RATINGS_PER_TILE = 1_000_000
+# Adding up parts costs a shuffle in every step, so an id is dealt out only if it would take up much of a tile.
+RATINGS_PER_SHARE = RATINGS_PER_TILE // 4
 # A task's fixed cost is not worth paying for fewer ratings than this.
 LEAST_RATINGS_PER_TILE = 50_000
 IDS_PER_SOLVE = 256
@@ -67,8 +68,7 @@ class Side:
         """From ratings ``with_tile`` on this side and on the ``other``."""
         own = (F.col(f"{dealing.side}_{name}").alias(name) for name in ("tile", "id", "busy"))
         rows = ratings.select(*own, F.expr(f"{other}_id AS other"), F.expr(f"{other}_tile AS reader"), "rating")
-        by_tile = rows.repartitionById(dealing.tiles, "tile").groupBy("tile")
-        return cls(dealing, stored(by_tile.applyInArrow(_tile, _TILE)))
+        return cls(dealing, stored(by_tile(rows, dealing.tiles).applyInArrow(_tile, _TILE)))
 
     def random_factors(self, rank: int, seed: int) -> DataFrame:
         """Factors to start from, in the form that ``solve`` returns. They depend only on the id and the seed."""
@@ -82,7 +82,7 @@ class Side:
             factors = mixed.view(np.int64) / np.linalg.norm(mixed.view(np.int64).astype(float), axis=1, keepdims=True)
             return _rows(ids, np.zeros_like(ids), factors.astype(np.float32), tile["readers"][0].values, part=False)
 
-        return self.rows.groupBy("tile").applyInArrow(start, _ROWS)
+        return by_tile(self.rows, self.dealing.tiles).applyInArrow(start, _ROWS)
 
     def solve(self, others: DataFrame, regularisation: float) -> DataFrame:
         """Each ``id``'s best non-negative factors, given those of the other side.
