@@ -44,6 +44,6 @@ def to_places(column: str, places: int) -> Column:
     return F.expr(f"rint({column} * 1e{places}) / 1e{places}")
 
 
-def dot_product(left: str, right: str, length: int) -> Column:
-    """The dot product of two arrays of a known length, written out so that it is compiled with its stage."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)) or "0D")
+def dot_product(left: str, right: str) -> Column:
+    """The dot product of two arrays of one length, in double precision."""
+    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)")

@@ -69,10 +69,9 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction`` to rows with a user and a film, dropping those that the model lacks."""
-        rank = max((size for (size,) in self.factors.selectExpr("size(factors)").take(1)), default=0)
         known = lookup(pairs, self.vectors("user").toDF("user_id", "_user"), "user_id")
         known = lookup(known, self.vectors("movie").toDF("movie_id", "_movie"), "movie_id")
-        return known.select(*pairs.columns, dot_product("_user", "_movie", rank).alias("prediction"))
+        return known.select(*pairs.columns, dot_product("_user", "_movie").alias("prediction"))
 
     def errors(self, ratings: DataFrame, baseline: float | None) -> DataFrame:
         """One row: how many ratings can be scored, and the error on them of the model and of a constant."""
