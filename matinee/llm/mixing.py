@@ -77,11 +77,12 @@ def plan_mix(
     bands = bands.withColumn("room", F.round(F.round(F.sum("expected").over(source), 3)) - before)
     last_bands = stored(bands.where("room > 0 AND room <= held").select("stratum", "band", "room"))
 
-    up_to_here = Window.partitionBy("stratum").orderBy("rank")
-    tied = up_to_here.rangeBetween(Window.currentRow, Window.currentRow)
-    midpoint = F.sum("measure").over(up_to_here) - F.sum("measure").over(tied) / 2
+    # Rows that repeat one another share a rank. They are summed first, so that no number of them can swell the window.
+    midpoint = F.sum("held").over(source.orderBy("rank")) - F.col("held") / 2
     cuts = (
-        drawn.join(last_bands, ["stratum", "band"])
+        lookup(drawn, last_bands, ["stratum", "band"])
+        .groupBy("stratum", "band", "room", "rank")
+        .agg(F.sum("measure").alias("held"))
         .withColumn("inside", midpoint <= F.col("room"))
         .groupBy("stratum", F.col("band").alias("last_band"))
         .agg(F.max(F.when(F.col("inside"), F.col("rank"))).alias("last_rank"))

@@ -71,6 +71,13 @@ def test_samples_have_a_fixed_size_and_chances_that_follow_the_sizes(spark):
         assert copies == pytest.approx(1 + min(1, size / 100), abs=0.04)
 
 
+@pytest.mark.parametrize(("target", "copies"), [(36_000.0, 1), (54_000.0, 2)])
+def test_a_row_repeated_throughout_a_source_goes_whichever_way_is_nearer(spark, target, copies):
+    docs, targets = table(spark, [(1, "a", 10)] * 3_000, SIZES), table(spark, [("a", 30_000, target)], TARGETS)
+    found = mixing.with_copies(docs, mixing.plan_mix(docs.repartition(4), targets)).collect()
+    assert Counter(row.copies for row in found) == {copies: 3_000}
+
+
 def test_no_documents(spark):
     sizes = queries.document_sizes(documents(spark, []))
     assert mixing.with_copies(sizes, queries.mix_plan(sizes)).isEmpty()
