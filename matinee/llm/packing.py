@@ -54,10 +54,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From packed pieces that have their ``ids``, each sequence's ``ids`` and the ``offsets`` where pieces begin."""
-    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+    """From packed pieces that have their ``ids``, each sequence's ``ids``.
+
+    ``offsets`` says where each of its pieces begins, and ``doc_ids`` which document that piece came from.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
-    return parts.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+    sequences = packed.groupBy("sequence_id").agg(in_order.alias("parts")).withColumn("ids", ids)
+    return sequences.selectExpr("sequence_id", "ids", "parts.offset AS offsets", "parts.doc_id AS doc_ids")
 
 
 def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:

@@ -9,7 +9,7 @@ from matinee.llm.identifiers import KINDS
 from matinee.llm.language import PieceTrie, fit_languages, identify_languages
 from matinee.llm.near_duplicates import Similarity, near_duplicate_groups
 from matinee.llm.neighbors import nearest_neighbors
-from matinee.llm.packing import pack
+from matinee.llm.packing import assemble_sequences, pack
 from matinee.llm.passages import remove_repeats
 from matinee.llm.sanitization import sanitize
 from matinee.llm.tokens import token_pieces, vocabulary_file
@@ -126,8 +126,16 @@ def mix_plan(sizes: DataFrame) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The documents' pieces with their places in the sequences, each with a checksum instead of its token ids."""
-    pieces = token_pieces(docs, vocabulary_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that ``packing_manifest`` describes, with their token ids."""
+    return assemble_sequences(pack(_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs, vocabulary_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
