@@ -6,6 +6,7 @@ through every stage and gives no pieces.
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from matinee.sources.tables import read_table, stored, write_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the corpus's toxicity model rejects. Null and empty texts stay, and so do repeated rows."""
@@ -63,15 +66,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents. Each result is written to the shared folder and read by the next."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    """Write the cleaned and mixed texts as the table ``documents``, and their packed token ids as ``sequences``."""
+    mixed = write_table(_apply(STAGES[:-1], spark, sf_dir), f"{out_dir}/documents")
+    write_table(queries.training_sequences(mixed), f"{out_dir}/sequences")
+
+
+def _apply(stages: list[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Turn a corpus folder into a manifest of packed training sequences.")
+    parser = argparse.ArgumentParser(description="Turn a corpus folder into clean texts and packed training sequences.")
     parser.add_argument("--data-dir", required=True)
     parser.add_argument("--out-dir", required=True)
     options = parser.parse_args()
-    write_table(run(session_builder("corpus pipeline").getOrCreate(), options.data_dir), options.out_dir)
+    write_training_data(session_builder("corpus pipeline").getOrCreate(), options.data_dir, options.out_dir)
