@@ -1,13 +1,14 @@
 """The addresses here are made up for the tests."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
 from matinee.sources.tables import stored
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, table, with_clashes
-from tests.llm.test_packing import checked_sequences
+from tests.llm.test_packing import BYTE_LEVEL, checked_sequences, expected_pieces
 
 
 def test_every_stage_takes_effect_on_odd_rows(spark, sample_export):
@@ -45,3 +46,15 @@ def test_an_empty_table_passes(spark, sample_export, name, stage):
 def test_sample_corpus_fills_its_sequences(spark, sample_export):
     pieces = corpus_pipeline.run(spark, sample_export).collect()
     assert sum(piece.length for piece in pieces) > 0.99 * 2048 * len(checked_sequences(pieces, 2048))
+
+
+def test_written_sequences_hold_exactly_the_tokens_of_the_written_texts(spark, data_root, tmp_path):
+    corpus_pipeline.write_training_data(spark, str(data_root / "sf0.001"), str(tmp_path))
+    texts = spark.read.parquet(f"{tmp_path}/documents").select("doc_id", "text").collect()
+    found = Counter()
+    for sequence in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        assert len(sequence.ids) <= 4 * 2048
+        cuts = pairwise([*(4 * offset for offset in sequence.offsets), len(sequence.ids)])
+        found.update(zip(sequence.doc_ids, (bytes(sequence.ids[start:end]) for start, end in cuts), strict=True))
+    expected = expected_pieces(texts, BYTE_LEVEL, 2048).elements()
+    assert texts and found == Counter((doc_id, ids) for doc_id, *_, ids in expected)
