@@ -19,6 +19,7 @@ from matinee.sources.tables import stored
 
 # Ranks are log odds, so no band holds more than 1 / (4 * BANDS_PER_UNIT) of a source's documents on average.
 BANDS_PER_UNIT = 4096
+BANDS_PER_ZONE = 256
 
 
 def word_count() -> Column:
@@ -69,18 +70,10 @@ def plan_mix(
     drawn = _ranked(docs, rates.withColumn("seed", F.lit(seed))).where(F.col("rank").isNotNull())
     drawn = drawn.select("stratum", "band", "rank", "chance", measure.alias("measure"))
 
-    bands = drawn.groupBy("stratum", "band").agg(
-        F.sum("measure").alias("held"), F.sum(F.col("chance") * F.col("measure")).alias("expected")
-    )
-    source = Window.partitionBy("stratum")
-    before = F.sum("held").over(source.orderBy("band")) - F.col("held")
-    bands = bands.withColumn("room", F.round(F.round(F.sum("expected").over(source), 3)) - before)
-    last_bands = stored(bands.where("room > 0 AND room <= held").select("stratum", "band", "room"))
-
     # Rows that repeat one another share a rank. They are summed first, so that no number of them can swell the window.
-    midpoint = F.sum("held").over(source.orderBy("rank")) - F.col("held") / 2
+    midpoint = F.sum("held").over(Window.partitionBy("stratum").orderBy("rank")) - F.col("held") / 2
     cuts = (
-        lookup(drawn, last_bands, ["stratum", "band"])
+        lookup(drawn, _last_bands(drawn), ["stratum", "band"])
         .groupBy("stratum", "band", "room", "rank")
         .agg(F.sum("measure").alias("held"))
         .withColumn("inside", midpoint <= F.col("room"))
@@ -134,6 +127,27 @@ def _rates(docs: DataFrame, targets: DataFrame) -> DataFrame:
     return rates.groupBy(*sources.columns).agg(F.max("rate").alias("chance_per_word"))
 
 
+def _last_bands(drawn: DataFrame) -> DataFrame:
+    """Per source, the ``band`` in which its sample ends and the ``room`` that is left for that band.
+
+    The zone of bands is found first, so that a source's running total covers a few hundred rows at a time.
+    """
+    expected = F.sum(F.col("chance") * F.col("measure")).alias("expected")
+    bands = drawn.groupBy("stratum", "band").agg(F.sum("measure").alias("held"), expected)
+    bands = stored(bands.withColumn("zone", F.floor(F.col("band") / BANDS_PER_ZONE)))
+    zones = bands.groupBy("stratum", "zone").agg(*(F.sum(name).alias(name) for name in ("held", "expected")))
+    sample_size = F.round(F.round(F.sum("expected").over(Window.partitionBy("stratum")), 3))
+    last_zones = _filling_up(zones.withColumn("room", sample_size), "zone")
+    return _filling_up(lookup(bands, last_zones, ["stratum", "zone"]), "band")
+
+
+def _filling_up(parts: DataFrame, position: str) -> DataFrame:
+    """Per source, the ``position`` at which the total ``held`` reaches its ``room``, and the room left before it."""
+    before = F.sum("held").over(Window.partitionBy("stratum").orderBy(position)) - F.col("held")
+    left = parts.withColumn("room", F.col("room") - before)
+    return stored(left.where("room > 0 AND room <= held").select("stratum", position, "room"))
+
+
 def _ranked(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each ``doc`` with its source's ``rates``, its ``chance`` and, unless that is 0 or 1, its Pareto ``rank``."""
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", _stratum().alias("stratum"), _size().alias("size"))

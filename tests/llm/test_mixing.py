@@ -43,6 +43,7 @@ def test_word_counts(spark):
 
 def test_targets_are_met_with_a_hot_source_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BANDS_PER_UNIT", 2)
+    monkeypatch.setattr(mixing, "BANDS_PER_ZONE", 3)
     rng = random.Random(6)
     sources = ["hot"] * 5 + ["Z", "a", "é", "\uff21", "🙂", "", None]
     rows = [(no, rng.choice(sources), int(rng.expovariate(0.01))) for no in range(3_000)]
