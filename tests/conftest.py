@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny stages, which never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.default.parallelism": "3",
         # Any join that the optimizer would turn into a cartesian product fails its test.
         "spark.sql.crossJoin.enabled": "false",
