@@ -30,7 +30,7 @@ def tune_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_als(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reach and fit of a model trained on all ratings and the live feed, and how many users that adds."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, by_period=True)
     served = split_by_time(data.ratings()).train.select("user_id").distinct().count()
     ingest.merge_rating_events(spark, data.processed.folder, data.export.path("rating_events"))
     report = training.retrain_als(spark, data.processed.folder, scratch_folder(spark, "model"))
@@ -78,7 +78,7 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty films for each user whom the model never saw, from their newer ratings and those of the live feed."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, by_period=True)
     model_dir = data.model_dir()
     ingest.merge_rating_events(spark, data.processed.folder, data.export.path("rating_events"))
     return recommend.fold_in_new_users(spark, data.processed.folder, model_dir, scratch_folder(spark, "newcomers"))

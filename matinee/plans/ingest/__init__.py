@@ -82,7 +82,7 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean ratings after every delivery of the live feed has been upserted."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, by_period=True)
     data.ratings()
     return ingest.merge_rating_events(spark, data.processed.folder, data.export.path("rating_events"))
 

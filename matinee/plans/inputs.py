@@ -23,7 +23,7 @@ from matinee.operators.splits import LIKED_STARS, Holdout, leave_last_out
 from matinee.session import concurrently
 from matinee.sources.folders import scratch_folder
 from matinee.sources.layout import Export, Processed
-from matinee.sources.tables import stored
+from matinee.sources.tables import stored, write_table
 
 Result = TypeVar("Result")
 
@@ -42,10 +42,14 @@ def _once(build: Callable[["Inputs"], Result]) -> Callable[["Inputs"], Result]:
 
 
 class Inputs:
-    """One query's view of an export. Each result is built when first asked for, in a scratch folder of its own."""
+    """One query's view of an export. Each result is built when first asked for, in a scratch folder of its own.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    Laying the ratings out ``by_period`` costs a second shuffle, which only upserts and lookups by key repay.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, by_period: bool = False) -> None:
         self.spark = spark
+        self.by_period = by_period
         self.export = Export(spark, data_dir)
         self.processed = Processed(spark, scratch_folder(spark, "processed"))
         self._locks: dict[Callable, Lock] = {}
@@ -58,6 +62,8 @@ class Inputs:
     @_once
     def ratings(self) -> DataFrame:
         """The clean ratings, written to the processed folder."""
+        if not self.by_period:
+            return write_table(clean_ratings(self.raw("ratings")), self.processed.path("ratings"))
         clean_export(self.spark, self.export.folder, self.processed.folder, ("ratings",))
         return self.processed.ratings()
 

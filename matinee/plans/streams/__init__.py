@@ -58,7 +58,7 @@ def stream_popular_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's rating count and mean over the clean ratings and the live feed, counting no rating twice."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, by_period=True)
     data.ratings()
     out_dir = _backfill(data.export, partial(movie_stats.maintain_movie_stats, processed_dir=data.processed.folder))
     return movie_stats.read_movie_stats(spark, out_dir)
