@@ -63,16 +63,19 @@ def host_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tol
 
     ``seeds`` has a ``host`` and a ``verdict``. Each starts with one unit, and in each step a host passes ``damping``
     times what it just got to its neighbours, in equal parts. A score is all that a host got; divided by the sum of the
-    scores, it is the PageRank of a walk that restarts at the seeds. The steps end when no host gets ``tolerance``.
+    scores, it is the PageRank of a walk that restarts at the seeds.
+
+    The steps end when all that is still under way could not raise a score by ``tolerance`` even if it met in one host.
+    So no score is farther than that from the exact one, however thinly a link farm spreads it on the way.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and less than 1.")
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and less than 1, and tolerance must be positive.")
     node = ["trusting", "host"]
     forward = links.select(F.lit(True).alias("trusting"), "host", "target")
     edges = forward.union(links.select(F.lit(False), "target", "host"))
     degrees = stored(edges.groupBy(*node).count())
     steps = [stored(seeds.select((F.col("verdict") == "allow").alias("trusting"), "host", F.lit(1.0).alias("got")))]
-    while not steps[-1].where(F.col("got") >= tolerance).isEmpty():
+    while _under_way(steps[-1]) * damping / (1 - damping) >= tolerance:
         parts = steps[-1].join(degrees, node).select(*node, (damping * F.col("got") / F.col("count")).alias("part"))
         arrived = lookup(edges, parts, node).groupBy("trusting", F.col("target").alias("host"))
         steps.append(stored(arrived.agg(F.sum("part").alias("got"))))
@@ -83,6 +86,12 @@ def host_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tol
     return stored(reduce(DataFrame.union, steps).groupBy("host").agg(*scores))
 
 
+def _under_way(step: DataFrame) -> float:
+    """All the trust or all the distrust that hosts got in a step, whichever is more."""
+    totals = (F.sum(F.when(F.col("trusting") == trusting, F.col("got"))) for trusting in (True, False))
+    return step.agg(F.greatest(*totals, F.lit(0.0))).first()[0]
+
+
 def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Add to each host the ``rules`` for it and for the domains above it, as structs that sort by precedence."""
     domain, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))

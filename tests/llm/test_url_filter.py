@@ -68,6 +68,14 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert scores == pytest.approx(np.linalg.solve(np.eye(30) - 0.5 * walk.T, np.isin(range(30), starts)), abs=3e-3)
 
 
+def test_distrust_that_thins_out_over_a_wide_farm_still_reaches_the_host_behind_it(spark):
+    farm = [f"farm{no}" for no in range(2_000)]
+    links = [link for host in farm for link in (("hub", host), (host, "spam"))]
+    seeds = table(spark, [("spam", "block")], "host string, verdict string")
+    standing = host_standing(table(spark, links, "host string, target string"), seeds)
+    assert [row.distrust for row in standing.where("host = 'hub'").collect()] == pytest.approx([0.85**2])
+
+
 def test_no_pages_or_no_rules(spark):
     assert judged(spark, []) == []
     assert judged(spark, [(1, "http://a.net/")], []) == [(1, "a.net", "/", None, "allow", 0, 0)]
