@@ -1,11 +1,12 @@
 """Building small tables and comparing results."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +69,23 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the stages of an action write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    tracker, engine = context.statusTracker(), context._jsc.sc()
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    assert stages
+    known = (stage for stage in stages if tracker.getStageInfo(stage))
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
 def run_queries(spark: SparkSession, export_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
     """Run named queries several at a time, since on small tables each mostly waits. A failure stays with its query."""
     queries = named_queries()
