@@ -30,3 +30,9 @@ def test_popular_lists_shuffle_only_the_ratings_of_the_first_page(spark, holdout
 def test_counted_stars_give_the_catalog_of_the_remaining_ratings(holdout: Holdout, ranking):
     movies = ranking.selectExpr("movie_id", "'Film' AS title", "'X' AS genres")
     assert_rows(build_catalog(movies, holdout.remaining_stars), build_catalog(movies, holdout.remaining))
+
+
+def test_fusion_shuffles_the_ratings_of_users_without_candidates_only_once(spark, holdout: Holdout, ranking):
+    entries = spark.range(30).selectExpr("3L AS user_id", "'chart' AS recommender", "id AS movie_id", "1D AS score")
+    moved = shuffled_rows(spark, lambda: recommenders.fuse_candidates(entries, holdout, ranking).collect())
+    assert moved < 1.5 * RATINGS
