@@ -1,15 +1,20 @@
 """Jobs keep on disk only what they will read again."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from matinee.jobs.training import train_als
 from matinee.operators.als import AlsSettings, TrainingSet
 from matinee.operators.least_squares import Side
+from matinee.plans.inputs import Inputs
 from matinee.sources.folders import scratch_folder, scratch_scope
 from matinee.sources.layout import Processed
 from matinee.sources.tables import write_table
 
+QUICK = AlsSettings(rank=2, iterations=1)
+
 
 @pytest.fixture(scope="module")
 def processed(spark, tmp_path_factory) -> Processed:
@@ -39,3 +44,9 @@ def test_a_fit_keeps_the_factors_of_two_half_steps_at_most(processed, scratch_ta
     monkeypatch.setattr(Side, "solve", recorded)
     assert training.fit(AlsSettings(rank=2, iterations=2)).factors.count() == 20 + 15
     assert kept == [1, 2, 2, 2]
+
+
+def test_a_query_keeps_only_the_ratings_and_the_model_after_training(spark, odd_export, scratch_tables, monkeypatch):
+    monkeypatch.setattr("matinee.jobs.training.train_als", partial(train_als, settings=QUICK))
+    assert not Inputs(spark, odd_export).model().factors.isEmpty()
+    assert scratch_tables() == ["model", "ratings"]
