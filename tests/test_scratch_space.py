@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from matinee.jobs.training import train_als
+from matinee.jobs.training import train_als, tune_als
 from matinee.operators.als import AlsSettings, TrainingSet
 from matinee.operators.least_squares import Side
 from matinee.plans.inputs import Inputs
@@ -50,3 +50,9 @@ def test_a_query_keeps_only_the_ratings_and_the_model_after_training(spark, odd_
     monkeypatch.setattr("matinee.jobs.training.train_als", partial(train_als, settings=QUICK))
     assert not Inputs(spark, odd_export).model().factors.isEmpty()
     assert scratch_tables() == ["model", "ratings"]
+
+
+def test_tuning_keeps_no_packs_but_the_two_arrangements_of_the_ratings(spark, processed, scratch_tables, tmp_path):
+    report = tune_als(spark, processed.folder, str(tmp_path), (QUICK, AlsSettings(rank=3, iterations=1)))
+    assert report.where("best").count() == 1
+    assert scratch_tables().count("packs") == 2
