@@ -3,15 +3,18 @@
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from matinee.jobs.training import train_als, tune_als
 from matinee.operators.als import AlsSettings, TrainingSet
 from matinee.operators.least_squares import Side
+from matinee.operators.profiles import with_content_score
 from matinee.plans.inputs import Inputs
 from matinee.sources.folders import scratch_folder, scratch_scope
 from matinee.sources.layout import Processed
-from matinee.sources.tables import write_table
+from matinee.sources.tables import stored, write_table
+from tests.support import assert_rows
 
 QUICK = AlsSettings(rank=2, iterations=1)
 
@@ -25,11 +28,15 @@ def processed(spark, tmp_path_factory) -> Processed:
 
 
 @pytest.fixture
-def scratch_tables(spark):
-    """A function that lists the purposes of the test's scratch tables that are on disk."""
+def scratch(spark):
     with scratch_scope(spark):
-        root = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
-        yield lambda: sorted(marker.parent.name.partition("-")[0] for marker in root.rglob("_SUCCESS"))
+        yield Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
+
+
+@pytest.fixture
+def scratch_tables(scratch):
+    """A function that lists the purposes of the test's scratch tables that are on disk."""
+    return lambda: sorted(marker.parent.name.partition("-")[0] for marker in scratch.rglob("_SUCCESS"))
 
 
 def test_a_fit_keeps_the_factors_of_two_half_steps_at_most(processed, scratch_tables, monkeypatch):
@@ -56,3 +63,12 @@ def test_tuning_keeps_no_packs_but_the_two_arrangements_of_the_ratings(spark, pr
     report = tune_als(spark, processed.folder, str(tmp_path), (QUICK, AlsSettings(rank=3, iterations=1)))
     assert report.where("best").count() == 1
     assert scratch_tables().count("packs") == 2
+
+
+def test_candidates_are_not_kept_as_rows_beside_their_tiles(spark, scratch):
+    candidates = spark.range(6).selectExpr("id DIV 2 AS user_id", "id % 2 AS movie_id", "0.5D AS score")
+    likes = spark.range(3).selectExpr("id AS user_id", "1L AS movie_id", "1L AS times")
+    postings = stored(spark.range(2).selectExpr("id AS movie_id", "id AS term", "2D AS weight"))
+    scored = with_content_score(candidates, likes, postings)
+    assert not any("score" in pq.read_schema(file).names for file in scratch.rglob("part-*.parquet"))
+    assert_rows(scored, [(user, film, 0.5, float(film)) for user in range(3) for film in range(2)])
