@@ -5,7 +5,7 @@ import numpy as np
 from matinee.operators import als, least_squares, packs
 from matinee.operators.als import AlsSettings, TrainingSet
 from matinee.sources.tables import stored
-from tests.support import assert_rows, rows_of, shuffled_rows
+from tests.support import assert_rows, configured, rows_of, shuffled_rows
 
 
 def ratings_of(spark):
@@ -30,3 +30,18 @@ def test_factors_and_predictions_are_the_same_for_any_crews(spark, monkeypatch):
     vectors = {(side, id_): np.array(vec) for side, id_, _, vec in rows_of(whole.factors)}
     expected = [(*row, vectors["user", row[0]] @ vectors["movie", row[1]]) for row in rows_of(ratings)]
     assert_rows(dealt.predict(ratings), expected)
+
+
+def test_ratings_reach_their_tiles_in_bundles(spark):
+    ratings = ratings_of(spark)
+    assert shuffled_rows(spark, lambda: TrainingSet.of(ratings)) < ratings.count() / 4
+
+
+def test_factors_are_the_same_with_short_bundles_and_without_any(spark, monkeypatch):
+    ratings, settings = ratings_of(spark), AlsSettings(rank=3, iterations=1)
+    monkeypatch.setattr(least_squares, "RATINGS_PER_TILE", 2000)
+    monkeypatch.setattr(packs, "BUNDLED_BYTES", 20_000)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        bundled = TrainingSet.of(ratings).fit(settings)
+    monkeypatch.setattr(packs, "MOST_BUNDLED_TILES", 2)
+    assert rows_of(TrainingSet.of(ratings).fit(settings).factors) == rows_of(bundled.factors)
