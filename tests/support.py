@@ -71,6 +71,15 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the stages of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the stages of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid4().hex
     tracker, engine = context.statusTracker(), context._jsc.sc()
     context.addJobTag(tag)
@@ -83,7 +92,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     assert stages
     known = (stage for stage in stages if tracker.getStageInfo(stage))
-    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return [engine.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def run_queries(spark: SparkSession, export_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
