@@ -2,9 +2,10 @@
 
 import pytest
 
+from matinee.operators import recommenders
 from matinee.operators.joins import lookup
 from matinee.sources.tables import stored
-from tests.support import configured, shuffled_bytes
+from tests.support import assert_rows, configured, shuffled_bytes, shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -18,3 +19,12 @@ def test_a_lookup_shuffles_hardly_more_than_a_plain_join(spark):
     films = stored(spark.range(50_000).selectExpr("id AS movie_id", "id % 9 AS terms"))
     plain = shuffled_bytes(spark, pairs.join(films, "movie_id").toArrow)
     assert shuffled_bytes(spark, lookup(pairs, films, "movie_id").toArrow) < 1.2 * plain
+
+
+def test_fusion_shuffles_the_lists_once_by_film_and_once_by_user(spark):
+    ranking = stored(spark.range(5000).selectExpr("id AS movie_id", "id + 1 AS global_rank"))
+    own = stored(spark.range(10_000).selectExpr("id DIV 2 AS user_id", "id % 2 + 2 AS movie_id", "id % 2 + 1 AS rank"))
+    popular = own.selectExpr("user_id", "movie_id - 2 AS movie_id")
+    fused = recommenders.fuse_with_popular(own, popular, ranking, k=3).select("user_id", "rank", "movie_id")
+    expected = [(user, rank, film) for user in range(5000) for rank, film in enumerate((2, 3, 0), 1)]
+    assert shuffled_rows(spark, lambda: assert_rows(fused, expected)) <= 2 * 20_000 + 5000
