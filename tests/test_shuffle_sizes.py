@@ -4,8 +4,9 @@ import pytest
 
 from matinee.operators import recommenders
 from matinee.operators.joins import lookup
+from matinee.operators.splits import leave_last_out
 from matinee.sources.tables import stored
-from tests.support import assert_rows, configured, shuffled_bytes, shuffled_rows
+from tests.support import assert_rows, configured, shuffled_bytes, shuffled_rows, table
 
 
 @pytest.fixture(autouse=True)
@@ -28,3 +29,28 @@ def test_fusion_shuffles_the_lists_once_by_film_and_once_by_user(spark):
     fused = recommenders.fuse_with_popular(own, popular, ranking, k=3).select("user_id", "rank", "movie_id")
     expected = [(user, rank, film) for user in range(5000) for rank, film in enumerate((2, 3, 0), 1)]
     assert shuffled_rows(spark, lambda: assert_rows(fused, expected)) <= 2 * 20_000 + 5000
+
+
+def test_similar_lists_are_exact_from_one_shuffle_of_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(recommenders, "HISTORY_CHUNK", 60)
+    given = {
+        user: [((user + 7 * ts * ts) % 211, 1.0 + (user + ts) % 5, ts) for ts in range(50 if user % 200 else 300)]
+        for user in range(600)
+    }
+    rows = [(user, *rating) for user, own in given.items() for rating in own]
+    holdout = leave_last_out(stored(table(spark, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT", rows)))
+    expected = []
+    for user, (*history, _) in given.items():
+        seed, seen = max((stars >= 4, ts, film) for film, stars, ts in history)[2], {film for film, _, _ in history}
+        unseen = [film for film in range(seed + 1, seed + 13) if film not in seen and seed < 200]
+        expected += [(user, rank, seed, film, 1 / (film - seed)) for rank, film in enumerate(unseen[:8], 1)]
+
+    def following_films(seeds, pool):
+        scores = f"transform(sequence(1, {pool}), place -> 1 / place) AS scores"
+        return seeds.distinct().selectExpr("id", f"sequence(id + 1, id + {pool}) AS neighbors", scores)
+
+    def recommend():
+        seeded = recommenders.with_known_seeds(holdout, spark.range(200).toDF("movie_id"))
+        assert_rows(recommenders.recommend_similar(seeded, following_films, k=8, pool=12), expected)
+
+    assert shuffled_rows(spark, recommend) < 1.3 * len(rows)
