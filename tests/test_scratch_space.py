@@ -2,6 +2,7 @@
 
 from functools import partial
 from pathlib import Path
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,3 +73,24 @@ def test_candidates_are_not_kept_as_rows_beside_their_tiles(spark, scratch):
     scored = with_content_score(candidates, likes, postings)
     assert not any("score" in pq.read_schema(file).names for file in scratch.rglob("part-*.parquet"))
     assert_rows(scored, [(user, film, 0.5, float(film)) for user in range(3) for film in range(2)])
+
+
+def test_a_stored_table_leaves_no_shuffle_files_and_no_setting(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    rows, deadline = stored(spark.range(1000).repartition(4)), monotonic() + 10
+    while shuffle_files() - earlier and monotonic() < deadline:
+        sleep(0.05)
+    assert not shuffle_files() - earlier
+    assert spark.conf.getAll == settings
+    assert rows.count() == 1000
+
+
+def test_the_files_of_the_fit_are_gone_before_the_model_is_scored(spark, processed, scratch_tables, tmp_path):
+    report = train_als(spark, processed.folder, str(tmp_path), QUICK)
+    assert scratch_tables() == ["packs", "packs"]
+    assert report.first()["scored_rows"] == 40
