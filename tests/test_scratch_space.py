@@ -94,3 +94,11 @@ def test_the_files_of_the_fit_are_gone_before_the_model_is_scored(spark, process
     report = train_als(spark, processed.folder, str(tmp_path), QUICK)
     assert scratch_tables() == ["packs", "packs"]
     assert report.first()["scored_rows"] == 40
+
+
+def test_scratch_ratings_take_less_room_than_a_plain_copy(spark, scratch, tmp_path):
+    ids = (f"pmod(xxhash64(id, '{name}'), 200000) AS {name}" for name in ("user_id", "movie_id", "ts"))
+    ratings = write_table(spark.range(50_000).selectExpr(*ids, "1D + id % 5 AS rating"), f"{tmp_path}/ratings.parquet")
+    assert_rows(Inputs(spark, str(tmp_path)).ratings().select(ratings.columns), ratings)
+    kept, plain = (sum(file.stat().st_size for file in folder.rglob("part-*")) for folder in (scratch, tmp_path))
+    assert kept < 0.8 * plain
