@@ -2,7 +2,8 @@
 
 import pytest
 
-from matinee.operators import recommenders
+from matinee.operators import joins, recommenders
+from matinee.operators.als import FactorModel
 from matinee.operators.joins import lookup
 from matinee.operators.splits import leave_last_out
 from matinee.sources.tables import stored
@@ -15,6 +16,21 @@ def few_broadcasts(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def ratings(spark):
+    """Forty ratings by each of 2,000 users."""
+    columns = ["xxhash64(id DIV 40) AS user_id", "pmod(xxhash64(id), 1500) AS movie_id", "1D + id % 5 AS rating"]
+    return stored(spark.range(80_000).selectExpr(*columns, "id AS ts"))
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    """A model of the first 1,500 users, who all prefer the films with higher ids."""
+    users = spark.range(1500).selectExpr("'user' AS side", "xxhash64(id) AS id", "array(1F) AS factors")
+    films = spark.range(1490).selectExpr("'movie'", "id", "array(float(id))")
+    return FactorModel(stored(users.union(films).selectExpr("side", "id", "1L AS train_ratings", "factors")))
+
+
 def test_a_lookup_shuffles_hardly_more_than_a_plain_join(spark):
     pairs = stored(spark.range(50_000).selectExpr("id DIV 20 AS user_id", "pmod(xxhash64(id), 50000) AS movie_id"))
     films = stored(spark.range(50_000).selectExpr("id AS movie_id", "id % 9 AS terms"))
@@ -54,3 +70,19 @@ def test_similar_lists_are_exact_from_one_shuffle_of_the_ratings(spark, monkeypa
         assert_rows(recommenders.recommend_similar(seeded, following_films, k=8, pool=12), expected)
 
     assert shuffled_rows(spark, recommend) < 1.3 * len(rows)
+
+
+def test_folding_in_shuffles_only_the_ratings_of_new_users(spark, ratings, model):
+    def fold_in():
+        users = model.folded_in(ratings).factors.where("side = 'user'").select("id", "train_ratings")
+        assert_rows(users, expected)
+
+    expected = ratings.where("ts >= 60000 AND movie_id < 1490").groupBy("user_id").count().toArrow()
+    assert shuffled_rows(spark, fold_in) < 60_000
+
+
+def test_a_crowded_screen_lets_no_wrong_row_through(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", 64)
+    rows = spark.range(10_000).selectExpr("int(nullif(id, 3)) AS key")
+    wanted = stored(spark.range(0, 30_000, 3).selectExpr("nullif(id, 3) AS key"))
+    assert_rows(joins.matching(rows, wanted, "key"), [(key,) for key in range(0, 10_000, 3) if key != 3])
