@@ -6,6 +6,7 @@ from matinee.operators import joins, recommenders
 from matinee.operators.als import FactorModel
 from matinee.operators.joins import lookup
 from matinee.operators.splits import leave_last_out
+from matinee.sources.layout import ratings_table
 from matinee.sources.tables import stored
 from tests.support import assert_rows, configured, shuffled_bytes, shuffled_rows, table
 
@@ -86,3 +87,18 @@ def test_a_crowded_screen_lets_no_wrong_row_through(spark, monkeypatch):
     rows = spark.range(10_000).selectExpr("int(nullif(id, 3)) AS key")
     wanted = stored(spark.range(0, 30_000, 3).selectExpr("nullif(id, 3) AS key"))
     assert_rows(joins.matching(rows, wanted, "key"), [(key,) for key in range(0, 10_000, 3) if key != 3])
+
+
+def test_an_upsert_shuffles_the_rows_that_it_rewrites_only_once(spark, ratings, tmp_path):
+    held = ratings_table(spark, str(tmp_path))
+    held.replace(ratings)
+    raised = ratings.where("ts % 50 = 0").selectExpr("user_id", "movie_id", "rating + 1 AS rating", "ts")
+    added = raised.selectExpr("user_id", "movie_id", "rating", "ts + 100000 AS ts")
+    assert shuffled_rows(spark, lambda: held.upsert(raised.union(added))) < 1.5 * 80_000
+    assert_rows(held.read(), ratings.where("ts % 50 > 0").union(raised).union(added))
+
+
+def test_errors_are_measured_without_carrying_the_times(spark, ratings, model):
+    timed = ratings.selectExpr("user_id", "movie_id", "rating", "xxhash64(ts) AS ts")
+    whole = shuffled_bytes(spark, lambda: model.predict(timed).toArrow())
+    assert shuffled_bytes(spark, lambda: model.errors(timed, 3.0).first()) < 0.7 * whole
