@@ -8,7 +8,7 @@ from matinee.operators.joins import lookup
 from matinee.operators.splits import leave_last_out
 from matinee.sources.layout import ratings_table
 from matinee.sources.tables import stored
-from tests.support import assert_rows, configured, shuffled_bytes, shuffled_rows, table
+from tests.support import assert_rows, configured, rows_of, shuffled_bytes, shuffled_rows, table
 
 
 @pytest.fixture(autouse=True)
@@ -102,3 +102,13 @@ def test_errors_are_measured_without_carrying_the_times(spark, ratings, model):
     timed = ratings.selectExpr("user_id", "movie_id", "rating", "xxhash64(ts) AS ts")
     whole = shuffled_bytes(spark, lambda: model.predict(timed).toArrow())
     assert shuffled_bytes(spark, lambda: model.errors(timed, 3.0).first()) < 0.7 * whole
+
+
+def test_seen_films_are_left_out_without_shuffling_the_ratings_by_film(spark, ratings, model):
+    seen, users = set(rows_of(ratings.select("user_id", "movie_id"))), rows_of(model.vectors("user"))
+    expected = [(user, next(film for film in range(1489, 0, -1) if (user, film) not in seen)) for user, _ in users]
+
+    def recommend():
+        assert_rows(model.candidates(1, seen=ratings).select("user_id", "movie_id"), expected)
+
+    assert shuffled_rows(spark, recommend) < 40_000
