@@ -2,7 +2,7 @@
 
 import pytest
 
-from matinee.operators import joins, recommenders
+from matinee.operators import hybrid, joins, profiles, recommenders
 from matinee.operators.als import FactorModel
 from matinee.operators.joins import lookup
 from matinee.operators.splits import leave_last_out
@@ -112,3 +112,18 @@ def test_seen_films_are_left_out_without_shuffling_the_ratings_by_film(spark, ra
         assert_rows(model.candidates(1, seen=ratings).select("user_id", "movie_id"), expected)
 
     assert shuffled_rows(spark, recommend) < 40_000
+
+
+def test_only_the_best_blended_candidates_are_shuffled_with_their_scores(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "HEAVIEST_USER_IN_TILE", 1500)
+    columns = ["id DIV 100 AS user_id", "id % 100 AS movie_id", "sin(id) AS score"]
+    candidates = stored(spark.range(20_000).selectExpr(*columns))
+    liked = candidates.where("user_id = 0 OR score > 0.99").selectExpr("user_id", "movie_id", "5D AS rating")
+    postings = stored(spark.range(0, 200, 1, 1).selectExpr("id DIV 2 AS movie_id", "id % 7 AS term", "1D AS weight"))
+    scored = profiles.with_content_score(candidates, profiles.count_likes(liked), postings)
+    expected = hybrid.blend(hybrid.with_scaled_scores(scored, ["user_id"], short_lists=True), ["user_id"], 5).toArrow()
+
+    def recommend():
+        assert_rows(hybrid.blend(hybrid.score_predictions(candidates, liked, postings), ["user_id"], 5), expected)
+
+    assert shuffled_rows(spark, recommend) < 10_000
