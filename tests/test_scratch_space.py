@@ -7,6 +7,7 @@ from time import monotonic, sleep
 import pyarrow.parquet as pq
 import pytest
 
+from matinee.jobs import evaluation
 from matinee.jobs.training import train_als, tune_als
 from matinee.operators.als import AlsSettings, TrainingSet
 from matinee.operators.least_squares import Side
@@ -102,3 +103,13 @@ def test_scratch_ratings_take_less_room_than_a_plain_copy(spark, scratch, tmp_pa
     assert_rows(Inputs(spark, str(tmp_path)).ratings().select(ratings.columns), ratings)
     kept, plain = (sum(file.stat().st_size for file in folder.rglob("part-*")) for folder in (scratch, tmp_path))
     assert kept < 0.8 * plain
+
+
+def test_the_hybrid_evaluation_keeps_no_copy_of_ratings_or_candidates(
+    spark, processed, scratch_tables, tmp_path, monkeypatch
+):
+    postings = spark.range(15).selectExpr("id AS movie_id", "int(id % 4) AS bucket", "1D AS weight")
+    monkeypatch.setattr(evaluation, "read_feature_postings", lambda *_: postings)
+    report = evaluation.evaluate_hybrid_holdout(spark, processed.folder, "unused", str(tmp_path), 2, QUICK)
+    assert scratch_tables() == ["rows"]
+    assert_rows(report.select("recommender", "train_rows"), [("als", 180), ("hybrid", 180)])
