@@ -55,3 +55,9 @@ def test_packs_that_span_other_directions_are_not_scored(rng):
     targets = unit(np.concatenate([rng.normal(size=(200, 6)) @ rng.normal(size=(6, 64)) for _ in range(10)]))
     targets[[7, 900]], targets[1500] = 0, targets[3]
     assert share_scored_in_one_cell(targets) < 0.2
+
+
+def test_packs_that_point_elsewhere_are_not_scored(rng):
+    targets = unit(np.eye(10).repeat(200, axis=0) + rng.normal(0, 0.05, (2000, 10)))
+    targets[7], targets[1500] = 0, targets[3]
+    assert share_scored_in_one_cell(targets) < 0.25
