@@ -5,7 +5,7 @@ import pytest
 from matinee.operators import hybrid, joins, profiles, recommenders
 from matinee.operators.als import FactorModel
 from matinee.operators.joins import lookup
-from matinee.operators.splits import leave_last_out
+from matinee.operators.splits import Holdout, leave_last_out
 from matinee.sources.layout import ratings_table
 from matinee.sources.tables import stored
 from tests.support import assert_rows, configured, rows_of, shuffled_bytes, shuffled_rows, table
@@ -127,3 +127,12 @@ def test_only_the_best_blended_candidates_are_shuffled_with_their_scores(spark,
         assert_rows(hybrid.blend(hybrid.score_predictions(candidates, liked, postings), ["user_id"], 5), expected)
 
     assert shuffled_rows(spark, recommend) < 10_000
+
+
+def test_fusion_shuffles_the_popular_lists_only_once(spark):
+    ranking = stored(spark.range(5000).selectExpr("id AS movie_id", "id + 1 AS global_rank"))
+    own = stored(spark.range(1, 2000).selectExpr("id AS user_id", "25L AS movie_id", "1 AS rank"))
+    popular = stored(spark.range(40_000).selectExpr("id DIV 20 user_id", "id % 20 movie_id", "id % 20 + 1 global_rank"))
+    fused = recommenders.recommend_fused(Holdout(own, own.select("user_id")), own, popular, ranking, k=3)
+    expected = [(user, rank, film) for user in range(1, 2000) for rank, film in enumerate((25, 0, 1), 1)]
+    assert shuffled_rows(spark, lambda: assert_rows(fused.select("user_id", "rank", "movie_id"), expected)) < 60_000
