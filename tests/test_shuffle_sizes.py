@@ -136,3 +136,17 @@ def test_fusion_shuffles_the_popular_lists_only_once(spark):
     fused = recommenders.recommend_fused(Holdout(own, own.select("user_id")), own, popular, ranking, k=3)
     expected = [(user, rank, film) for user in range(1, 2000) for rank, film in enumerate((25, 0, 1), 1)]
     assert shuffled_rows(spark, lambda: assert_rows(fused.select("user_id", "rank", "movie_id"), expected)) < 60_000
+
+
+def test_each_length_of_fused_lists_costs_one_shuffle_of_the_lists(spark, ratings):
+    figures = ["3D AS weighted_score", "3D AS avg_rating", "id AS rating_count"]
+    catalog = stored(spark.range(1500).selectExpr("id AS movie_id", *figures))
+    words = catalog.selectExpr("movie_id", "string(movie_id % 9) AS term", "1D AS weight", "2L AS df")
+
+    def first_films(seeds, pool):
+        return seeds.distinct().selectExpr("id", f"sequence(1L, {pool}) neighbors", f"array_repeat(1D, {pool}) scores")
+
+    _, fused = recommenders.recommend_all(leave_last_out(ratings), catalog, words, first_films, k=6)
+    lists = []
+    assert shuffled_rows(spark, lambda: lists.extend(rows_of(fused(5)))) <= 2 * 10_000 + 2000
+    assert len(lists) == 10_000
