@@ -1,11 +1,14 @@
 """How much work and memory a single task needs, with results that stay exact."""
 
+import tracemalloc
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from matinee.functions.arrays import to_vectors
-from matinee.operators.nearest import dense
+from matinee.operators.nearest import cells, dense
 from matinee.operators.nearest.cells import Cells
 from matinee.operators.nearest.selection import Leaders
 
@@ -33,6 +36,15 @@ def rng():
     return np.random.default_rng(0)
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
@@ -61,3 +73,13 @@ def test_packs_that_point_elsewhere_are_not_scored(rng):
     targets = unit(np.eye(10).repeat(200, axis=0) + rng.normal(0, 0.05, (2000, 10)))
     targets[7], targets[1500] = 0, targets[3]
     assert share_scored_in_one_cell(targets) < 0.25
+
+
+def test_an_exact_search_holds_few_bytes_for_each_query_and_cell(rng, monkeypatch):
+    monkeypatch.setattr(cells, "SCORES_AT_A_TIME", 10_000)
+    many = Cells(unit(rng.normal(size=(500, 4))), np.full(500, 9), np.full(500, 0.1), np.ones(500))
+    queries = rng.normal(size=(4000, 4)) * rng.integers(0, 9, (4000, 1))
+    leaders = Leaders(dense_rows(queries), 5, cosines=False)
+    assert peak_bytes(lambda: dense._sweep_exactly(many, leaders, iter([]))) < 4 * 500 * 4000
+    coarse, exact = cells.coarse_ceilings(queries, many), cells.ceilings(queries, many)
+    assert all(np.all(coarse(cell) >= exact[:, cell]) for cell in range(500))
