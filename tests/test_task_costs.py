@@ -83,3 +83,13 @@ def test_an_exact_search_holds_few_bytes_for_each_query_and_cell(rng, monkeypatc
     assert peak_bytes(lambda: dense._sweep_exactly(many, leaders, iter([]))) < 4 * 500 * 4000
     coarse, exact = cells.coarse_ceilings(queries, many), cells.ceilings(queries, many)
     assert all(np.all(coarse(cell) >= exact[:, cell]) for cell in range(500))
+
+
+def test_an_approximate_search_holds_only_the_cells_that_each_query_looks_into(rng, monkeypatch):
+    monkeypatch.setattr(cells, "SCORES_AT_A_TIME", 10_000)
+    many = Cells(unit(rng.normal(size=(1000, 4))), np.full(1000, 9), np.full(1000, 0.1), np.ones(1000))
+    queries = unit(rng.normal(size=(3000, 4)))
+    leaders, packs = Leaders(dense_rows(queries), 5, cosines=True), [dense_rows(many.centers[:1])]
+    assert peak_bytes(lambda: dense._sweep_promising(many, 5, leaders, iter(packs))) < 1000 * 3000 / 2
+    looking = np.flatnonzero((np.argsort(-queries @ many.centers.T)[:, :5] == 0).any(axis=1))
+    assert pa.concat_tables(leaders.lists())["id"].to_pylist() == looking.tolist() != []
