@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from matinee.functions.arrays import to_vectors
-from matinee.operators.nearest import cells, dense
+from matinee.operators.nearest import cells, dense, sparse
 from matinee.operators.nearest.cells import Cells
 from matinee.operators.nearest.selection import Leaders
 
@@ -93,3 +93,14 @@ def test_an_approximate_search_holds_only_the_cells_that_each_query_looks_into(r
     assert peak_bytes(lambda: dense._sweep_promising(many, 5, leaders, iter(packs))) < 1000 * 3000 / 2
     looking = np.flatnonzero((np.argsort(-queries @ many.centers.T)[:, :5] == 0).any(axis=1))
     assert pa.concat_tables(leaders.lists())["id"].to_pylist() == looking.tolist() != []
+
+
+def test_most_films_that_share_only_one_word_are_not_scored(rng, monkeypatch):
+    monkeypatch.setattr(sparse, "BLOCK_BYTES", 1)
+    matrix = unit(rng.random((4000, 100)) * (rng.random((4000, 100)) < 0.04))
+    terms, weights = [np.flatnonzero(row).astype(str).tolist() for row in matrix], [row[row > 0] for row in matrix]
+    rows = pa.table({"id": np.arange(4000), "terms": terms, "vec": weights})
+    leaders = CountingLeaders(rows[:200], 5, cosines=True)
+    sparse._sweep_within_reach(leaders, (rows[start : start + 500] for start in range(3500, -1, -500)))
+    leaders.assert_best_of(matrix[:200] @ matrix.T)
+    assert leaders.singly < 0.15 * np.count_nonzero(matrix[:200] @ matrix.T)
