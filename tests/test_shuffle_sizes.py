@@ -150,3 +150,12 @@ def test_each_length_of_fused_lists_costs_one_shuffle_of_the_lists(spark, rating
     lists = []
     assert shuffled_rows(spark, lambda: lists.extend(rows_of(fused(5)))) <= 2 * 10_000 + 2000
     assert len(lists) == 10_000
+
+
+def test_users_are_weighed_without_shuffling_their_likes(spark, ratings, monkeypatch):
+    monkeypatch.setattr(profiles, "LONGEST_FILMS", 100, raising=False)
+    monkeypatch.setattr(profiles, "HEAVIEST_USER_IN_TILE", 385)
+    likes = stored(ratings.selectExpr("user_id", "movie_id", "1L AS times"))
+    postings = stored(spark.range(1599).selectExpr("id % 1500 AS movie_id", "id % 7 AS term", "1D AS weight"))
+    expected = likes.join(postings, "movie_id").groupBy("user_id", "term").sum("weight").toArrow()
+    assert shuffled_rows(spark, lambda: assert_rows(profiles.user_profiles(likes, postings), expected)) < 40_000
