@@ -2,11 +2,12 @@
 
 import pytest
 
-from matinee.operators import hybrid, joins, profiles, recommenders
+from matinee.operators import feedback, hybrid, joins, profiles, recommenders, shelves
 from matinee.operators.als import FactorModel
 from matinee.operators.joins import lookup
 from matinee.operators.splits import Holdout, leave_last_out
 from matinee.sources.layout import ratings_table
+from matinee.sources.schemas import BROWSE_REQUESTS
 from matinee.sources.tables import stored
 from tests.support import assert_rows, configured, rows_of, shuffled_bytes, shuffled_rows, table
 
@@ -159,3 +160,20 @@ def test_users_are_weighed_without_shuffling_their_likes(spark, ratings, monkeyp
     postings = stored(spark.range(1599).selectExpr("id % 1500 AS movie_id", "id % 7 AS term", "1D AS weight"))
     expected = likes.join(postings, "movie_id").groupBy("user_id", "term").sum("weight").toArrow()
     assert shuffled_rows(spark, lambda: assert_rows(profiles.user_profiles(likes, postings), expected)) < 40_000
+
+
+def test_a_search_that_misses_the_leaders_does_not_shuffle_every_match_for_every_view(spark):
+    figures = [f"id / 500D AS {name}" for name in ("avg_rating", "weighted_score")]
+    texts = [f"if(id < 1500, 'quiet', 'loud') AS {name}" for name in ("title", "search_text")]
+    labels = ["string(id % 2) AS genres", "array(string(id % 2)) AS genre_list", "2000 AS release_year"]
+    films = stored(spark.range(2000).selectExpr("id AS movie_id", "id AS rating_count", *figures, *texts, *labels))
+    views = [(no, no % 2, [], -no, 9999, 0.0, 0, "weighted", 0.5, 0.3, 0.2, "quiet", None) for no in range(100)]
+    opinions = spark.range(1).selectExpr("1L AS user_id", "1499L AS movie_id", "'disliked' AS state")
+    best = {0: (1499, 1498, 1497), 1: (1498, 1496, 1494)}
+    expected = [(no, rank, film) for no in range(100) for rank, film in enumerate(best[no % 2], 1)]
+
+    def search():
+        requests, tastes = table(spark, BROWSE_REQUESTS, views), feedback.Feedback.of(opinions, films)
+        assert_rows(shelves.search_results(requests, films, tastes, 3)["request_id", "rank", "movie_id"], expected)
+
+    assert shuffled_rows(spark, search) < 100 * 1500
