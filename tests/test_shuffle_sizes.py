@@ -177,3 +177,20 @@ def test_a_search_that_misses_the_leaders_does_not_shuffle_every_match_for_every
         assert_rows(shelves.search_results(requests, films, tastes, 3)["request_id", "rank", "movie_id"], expected)
 
     assert shuffled_rows(spark, search) < 100 * 1500
+
+
+def test_pools_travel_only_as_far_as_their_users_can_read(spark, ratings):
+    seeded = recommenders.with_known_seeds(leave_last_out(ratings), spark.range(1500).toDF("movie_id"))
+    results = []
+
+    def first_films(seeds, pool):
+        scores = f"transform(sequence(1, {pool}), place -> sin(id * place)) AS scores"
+        return seeds.distinct().selectExpr("id", f"sequence(1L, {pool}) AS neighbors", scores)
+
+    def cost(pool: int) -> int:
+        return shuffled_bytes(
+            spark, lambda: results.append(recommenders.recommend_similar(seeded, first_films, 5, pool).toArrow())
+        )
+
+    assert cost(299) < 1.2 * cost(5 + 39)
+    assert_rows(*results)
