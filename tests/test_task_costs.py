@@ -2,15 +2,20 @@
 
 import tracemalloc
 from collections.abc import Callable
+from inspect import currentframe
+from traceback import walk_stack
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from matinee.functions.arrays import to_vectors
+from matinee.operators import packs
 from matinee.operators.nearest import cells, dense, sparse
 from matinee.operators.nearest.cells import Cells
 from matinee.operators.nearest.selection import Leaders
+from matinee.operators.packs import packed
+from tests.support import configured
 
 
 class CountingLeaders(Leaders):
@@ -89,8 +94,8 @@ def test_an_approximate_search_holds_only_the_cells_that_each_query_looks_into(r
     monkeypatch.setattr(cells, "SCORES_AT_A_TIME", 10_000)
     many = Cells(unit(rng.normal(size=(1000, 4))), np.full(1000, 9), np.full(1000, 0.1), np.ones(1000))
     queries = unit(rng.normal(size=(3000, 4)))
-    leaders, packs = Leaders(dense_rows(queries), 5, cosines=True), [dense_rows(many.centers[:1])]
-    assert peak_bytes(lambda: dense._sweep_promising(many, 5, leaders, iter(packs))) < 1000 * 3000 / 2
+    leaders, passing = Leaders(dense_rows(queries), 5, cosines=True), [dense_rows(many.centers[:1])]
+    assert peak_bytes(lambda: dense._sweep_promising(many, 5, leaders, iter(passing))) < 1000 * 3000 / 2
     looking = np.flatnonzero((np.argsort(-queries @ many.centers.T)[:, :5] == 0).any(axis=1))
     assert pa.concat_tables(leaders.lists())["id"].to_pylist() == looking.tolist() != []
 
@@ -104,3 +109,22 @@ def test_most_films_that_share_only_one_word_are_not_scored(rng, monkeypatch):
     sparse._sweep_within_reach(leaders, (rows[start : start + 500] for start in range(3500, -1, -500)))
     leaders.assert_best_of(matrix[:200] @ matrix.T)
     assert leaders.singly < 0.15 * np.count_nonzero(matrix[:200] @ matrix.T)
+
+
+def test_a_task_lets_go_of_the_first_batch_of_packs(spark):
+    def megabytes(batches):
+        for _ in range(sum(map(len, batches))):
+            yield from packed(pa.table({"filler": np.zeros(125_000)}), 0).to_batches()
+
+    def batches_held(_, passing):
+        """An Arrow scalar keeps its whole batch in memory."""
+        held = [sum(isinstance(value, pa.BinaryScalar) for value in outer_values()) for _ in passing]
+        yield pa.table({"held": held})
+
+    def outer_values():
+        return [value for frame, _ in walk_stack(currentframe()) for value in frame.f_locals.values()]
+
+    stream = packs.stored_packs(spark.range(0, 12, 1, 1).mapInArrow(megabytes, packs.PACKS))
+    tile = packs.Tiles.of(spark.range(1).selectExpr("id", "0 AS tile"), 1)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert [row.held for row in tile.meet(stream, batches_held, "held BIGINT").collect()] == [0] * 12
