@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from matinee.functions.arrays import to_vectors
-from matinee.operators import packs
+from matinee.operators import packs, profiles
 from matinee.operators.nearest import cells, dense, sparse
 from matinee.operators.nearest.cells import Cells
 from matinee.operators.nearest.selection import Leaders
@@ -128,3 +128,13 @@ def test_a_task_lets_go_of_the_first_batch_of_packs(spark):
     tile = packs.Tiles.of(spark.range(1).selectExpr("id", "0 AS tile"), 1)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         assert [row.held for row in tile.meet(stream, batches_held, "held BIGINT").collect()] == [0] * 12
+
+
+def test_a_tile_holds_little_more_than_a_number_and_a_weight_for_each_posting(rng):
+    films, words, weights = rng.integers(0, 500, 100_000), rng.integers(0, 50, 100_000).astype(str), rng.random(100_000)
+    postings = pa.table({"movie_id": films, "term": words, "weight": weights})
+    held = profiles._films_among((postings[at : at + 5000] for at in range(0, 100_001, 5000)), np.arange(400))
+    expected = postings.filter(films < 400).sort_by("movie_id")
+    assert held.vocabulary.take(held.terms).to_pylist() == expected["term"].to_pylist()
+    assert held.weights.tolist() == expected["weight"].to_pylist()
+    assert sum(part.nbytes for part in held) < 13 * len(expected)
